@@ -1,0 +1,20 @@
+"""Response sizes."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from footfall.functions.columns import as_column
+
+# Stricter than Spark's cast, which also takes `nan`, `inf`, `1d` and hexadecimal floats.
+_DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+
+
+def response_size(text: Column | str) -> Column:
+    """The logged size as a number; 0 unless it is a finite decimal, so that sums stay finite."""
+    text = as_column(text)
+    number = text.try_cast("double")
+    return F.when((F.abs(number) < math.inf) & text.rlike(_DECIMAL), number).otherwise(0.0)
