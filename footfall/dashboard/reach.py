@@ -15,6 +15,7 @@ from footfall.jobs.rollup import scratch_rollups
 from footfall.operators.joins import lookup_join
 from footfall.plans.cover import calendar_runs, cell_label
 from footfall.plans.ranges import TimeRange
+from footfall.session import shuffle_partitions
 from footfall.sinks.rollups import RollupStore
 from footfall.sources.dataset import Dataset
 
@@ -60,7 +61,7 @@ def rolling_reach(store: RollupStore, first_day: date, last_day: date) -> DataFr
         Grain.DAILY, _midnight(first_day - timedelta(days=29)), _midnight(last_day)
     )
     return (
-        cells.repartition("cik")
+        cells.repartition(shuffle_partitions(store.spark), "cik")
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(29))))
         .withColumn("day_label", F.date_add(F.to_date("date_time"), "age"))
         .where(F.col("day_label").between(first_day, last_day))

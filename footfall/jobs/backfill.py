@@ -76,13 +76,13 @@ class Backfill:
 
     def pending(self) -> list[Portion]:
         """The portions that are not recorded as finished."""
-        plan = f"{self._progress}/plan.json"
-        if not files.exists(self._spark, plan):
-            files.write_json(self._spark, plan, self._split_files())
-        portions = [Portion(*entry) for entry in files.read_json(self._spark, plan)]
-        return [
-            portion for portion in portions if not files.exists(self._spark, self._marker(portion))
-        ]
+        path = f"{self._progress}/plan.json"
+        plan = files.read_json(self._spark, path)
+        if plan is None:
+            plan = self._split_files()
+            files.write_json(self._spark, path, plan)
+        portions = [Portion(*entry) for entry in plan]
+        return [each for each in portions if not files.read_json(self._spark, self._marker(each))]
 
     def write(self, portion: Portion) -> int:
         """Store one portion's cells and return their number. The scan skips all other files."""

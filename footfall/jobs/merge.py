@@ -7,12 +7,15 @@ of a cell; for corrected files, see `footfall.jobs.corrections`.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.labels import Grain
 from footfall.jobs.rollup import scratch_rollups
 from footfall.operators.joins import only_companies
 from footfall.operators.rollups import merge_cells, sketch_cells
+from footfall.session import run_together
 from footfall.sinks.rollups import RollupStore
 from footfall.sinks.scratch import materialize
 from footfall.sinks.tables import Table
@@ -24,9 +27,14 @@ from footfall.sources.dataset import Dataset
 def merge_hourly_cells(store: RollupStore, hourly: DataFrame) -> None:
     """Add the visitors of written hourly cells to all three tables, rewriting only their months."""
     months = store.table(Grain.HOURLY).months_of(hourly)
-    store.unite(Grain.HOURLY, hourly, months)
-    for grain in (Grain.DAILY, Grain.MONTHLY):
-        store.unite(grain, merge_cells(hourly, grain, store.labelling), months)
+    cells = {
+        Grain.HOURLY: hourly,
+        Grain.DAILY: merge_cells(hourly, Grain.DAILY, store.labelling),
+        Grain.MONTHLY: merge_cells(hourly, Grain.MONTHLY, store.labelling),
+    }
+    run_together(
+        store.spark, [partial(store.unite, grain, cells[grain], months) for grain in Grain]
+    )
 
 
 def merge_deliveries(

@@ -27,6 +27,7 @@ def retrack(store: RollupStore, visits: DataFrame, old: DataFrame, new: DataFram
     )
     for grain in grains:
         table = store.table(grain)
+        table.recover()
         inserted = history if grain is grains[0] else merge_cells(history, grain, store.labelling)
         deleted = without_companies(table.read(), new).select(inserted.columns)
         months = table.months_of(inserted.unionByName(deleted))

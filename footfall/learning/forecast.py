@@ -1,48 +1,56 @@
-"""Forecasting each company's visitors one day ahead."""
+"""Forecasting each company's visitors one day ahead.
+
+One linear model serves all companies. It weighs four signals of a company's recent days, with its
+own weights for each weekday.
+"""
 
 from __future__ import annotations
 
 import logging
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.vectors import dot
 from footfall.operators.rollups import daily_visitors
-from footfall.sinks.scratch import materialize_measured
+from footfall.session import shuffle_partitions
+from footfall.sinks.scratch import materialize, materialize_measured
 from footfall.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
 
-_SIGNALS = ("day_ago", "two_days_ago", "week_mean", "month_mean")
-
+# The signals, and the weight that each keeps where there is little to learn from.
+_PRIOR_WEIGHTS = {"day_ago": 0.0, "two_days_ago": 0.0, "week_mean": 1.0, "month_mean": 0.0}
+_SIGNALS = list(_PRIOR_WEIGHTS)
 
-def daily_history(visits: DataFrame, known_before: date, last_day: date) -> DataFrame:
-    """Each company's `actual` visitors on every day since its first, with signals of earlier days.
 
-    Companies take part if their first day is before `known_before`.
-    """
+def daily_history(counts: DataFrame, last_day: date) -> DataFrame:
+    """Each company's `actual` visitors on every day since its first, with signals of earlier days."""
     in_order = Window.partitionBy("cik").orderBy("day_label")
     quiet_until = F.coalesce(F.date_sub(F.lead("day_label").over(in_order), 1), F.lit(last_day))
+    every_day = F.posexplode(F.sequence("day_label", "quiet_until")).alias("offset", "day_label")
 
     def mean_of_last(days: int) -> Column:
-        return F.coalesce(F.sum("actual").over(in_order.rowsBetween(-days, -1)), F.lit(0)) / days
+        total_before = [F.lag("total", back, 0).over(in_order) for back in (1, days + 1)]
+        return (total_before[0] - total_before[1]) / days
 
     return (
-        daily_visitors(visits)
-        .where(F.col("day_label") <= last_day)
-        .withColumns({"first_day": F.first("day_label").over(in_order), "quiet_until": quiet_until})
-        .where(F.col("first_day") < known_before)
-        .select(
-            "cik",
-            "visitors",
-            F.posexplode(F.sequence("day_label", "quiet_until")).alias("offset", "day_label"),
+        counts.where(F.col("day_label") <= last_day)
+        .repartition(shuffle_partitions(counts.sparkSession), "cik")
+        .withColumns(
+            {
+                "first_day": F.first("day_label").over(in_order),
+                "total": F.sum("visitors").over(in_order),
+                "quiet_until": quiet_until,
+            }
         )
+        .select("cik", "first_day", "visitors", "total", every_day)
         .withColumn("actual", F.when(F.col("offset") == 0, F.col("visitors")).otherwise(0))
         .select(
             "cik",
+            "first_day",
             "day_label",
             "actual",
             F.lag("actual", 1, 0).over(in_order).alias("day_ago"),
@@ -54,43 +62,40 @@ def daily_history(visits: DataFrame, known_before: date, last_day: date) -> Data
     )
 
 
+def fit_weights(history: DataFrame) -> list[list[float]]:
+    """The signals' weights for each weekday from Monday, by regularised least squares.
+
+    One aggregation yields the normal equations. Counts vary more as they grow, so a busy company's
+    days weigh less.
+    """
+    importance = 1 / (1 + F.col("week_mean"))
+    products = [
+        F.sum(importance * F.col(a) * F.col(b)) for a in _SIGNALS for b in (*_SIGNALS, "actual")
+    ]
+    equations = history.groupBy(F.weekday("day_label")).agg(F.array(products))
+
+    prior = np.array(list(_PRIOR_WEIGHTS.values()))
+    weights = np.tile(prior, (7, 1))
+    for weekday, sums in equations.collect():
+        sums = np.reshape(sums, (len(prior), -1))
+        weights[weekday] = np.linalg.solve(sums[:, :-1] + np.eye(len(prior)), sums[:, -1] + prior)
+    return weights.tolist()
+
+
 def forecast_visitors(
     visits: DataFrame, first_day: date, last_day: date
 ) -> tuple[DataFrame, dict[str, float | None]]:
     """Day-ahead forecasts for a period, and the squared errors of the model and the week-ago guess.
 
-    One linear model for all companies, with its own weights for each weekday, is learned on the
-    days before the period. Counts vary more as they grow, so busy companies' days weigh less.
+    The model is learned on the days before the period, and serves the companies visited by then.
     """
+    history = daily_history(materialize(daily_visitors(visits)), last_day)
     training = F.col("day_label") < first_day
-    history, spread = materialize_measured(
-        daily_history(visits, first_day, last_day),
-        signal=F.max(F.when(training, F.col("month_mean"))),
-    )
-    by_weekday = [
-        F.when(F.weekday("day_label") == weekday, F.col(signal)).otherwise(0.0)
-        for weekday in range(7)
-        for signal in _SIGNALS
-    ]
-    examples = history.withColumns(
-        {"features": array_to_vector(F.array(by_weekday)), "weight": 1 / (1 + F.col("week_mean"))}
-    )
-    if spread["signal"]:
-        regression = LinearRegression(
-            labelCol="actual", weightCol="weight", solver="normal", regParam=1e-4
-        )
-        forecasts = regression.fit(examples.where(training)).transform(examples.where(~training))
-    else:
-        forecasts = history.where(~training).withColumn("prediction", F.col("week_mean"))
-
+    weights = F.lit(fit_weights(history.where(training)))[F.weekday("day_label")]
+    predicted = F.greatest(dot(F.array(_SIGNALS), weights), F.lit(0.0)).alias("predicted")
+    period = history.where(~training & (F.col("first_day") < first_day))
     forecasts, errors = materialize_measured(
-        forecasts.select(
-            "cik",
-            "day_label",
-            "actual",
-            F.greatest("prediction", F.lit(0.0)).alias("predicted"),
-            "week_ago",
-        ),
+        period.select("cik", "day_label", "actual", predicted, "week_ago"),
         model=F.sum((F.col("predicted") - F.col("actual")) ** 2),
         week_ago_guess=F.sum((F.col("week_ago") - F.col("actual")) ** 2),
     )

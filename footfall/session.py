@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Used only where the cluster has not chosen a value. No result depends on them.
 TUNING = {
     # Sketch aggregation starts to sort its input after this many groups (Spark's default: 128).
@@ -49,6 +54,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at once, so that small ones use the cores a large one leaves."""
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(in_callers_job_group(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:

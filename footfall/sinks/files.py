@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,23 +23,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Create a small JSON file. It appears complete or not at all."""
+    """Write a small file of one line of JSON. The line's end shows that it is complete."""
     file_system, location = hadoop_path(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}")
-    stream = file_system.create(draft)
-    try:
-        stream.write(json.dumps(value).encode())
-    finally:
-        stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    with closing(file_system.create(location)) as stream:
+        stream.write(f"{json.dumps(value)}\n".encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a file made by `write_json`."""
+    """What `write_json` wrote; None if the file is missing or its writer stopped half-way."""
     file_system, location = hadoop_path(spark, path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        line = bytes(stream.readAllBytes())
+    return json.loads(line) if line.endswith(b"\n") else None

@@ -40,7 +40,7 @@ class RollupStore:
     def open(cls, spark: SparkSession, root: str) -> RollupStore:
         """The store at `root`, with the sketch size and labelling that it was written with."""
         paths = [f"{_table_path(root, grain)}/{_LAYOUT_FILE}" for grain in Grain]
-        layouts = [files.read_json(spark, path) for path in paths if files.exists(spark, path)]
+        layouts = [layout for path in paths if (layout := files.read_json(spark, path))]
         if not layouts:
             raise FileNotFoundError(f"no rollups are stored at {root}")
         if any(layout != layouts[0] for layout in layouts):
@@ -107,9 +107,10 @@ class RollupStore:
     def _record_layout(self, grain: Grain) -> None:
         path = f"{_table_path(self.root, grain)}/{_LAYOUT_FILE}"
         layout = {"lg_k": self.lg_k, "labelling": self.labelling.name}
-        if not files.exists(self.spark, path):
+        stored = files.read_json(self.spark, path)
+        if stored is None:
             files.write_json(self.spark, path, layout)
-        elif (stored := files.read_json(self.spark, path)) != layout:
+        elif stored != layout:
             raise ValueError(f"cannot add cells of layout {layout} to a table of layout {stored}")
 
 

@@ -28,7 +28,11 @@ def months_later(month: int, count: int) -> int:
 
 
 class Table:
-    """A folder of Parquet files. One that was never written reads as empty."""
+    """A folder of Parquet files. One that was never written reads as empty.
+
+    Rows are rebalanced before they are written, which gives a small partition one file and splits
+    a large one over many tasks. Turn that off where they already come in pieces of a good size.
+    """
 
     def __init__(
         self,
@@ -37,12 +41,14 @@ class Table:
         schema: str,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.path = path
         self._schema = StructType.fromDDL(schema)
         self._partition_by = list(partition_by)
         self._sort_by = [*partition_by, *(name for name in sort_by if name not in partition_by)]
+        self._rebalance = rebalance
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -56,40 +62,47 @@ class Table:
         """Replace the whole table and return its row count."""
         return self._write(rows, "overwrite", partitionOverwriteMode="static")["rows"]
 
-    def clear(self) -> None:
-        """Leave the table without rows."""
-        if self.exists():
-            self.overwrite(self._no_rows())
+    def overwrite_partitions(self, rows: DataFrame) -> int:
+        """Replace the partitions that `rows` fall into, keep the others, and return the count."""
+        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")["rows"]
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their count."""
         return self._write(rows, "append")["rows"]
 
-    def overwrite_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that `rows` fall into, keep the others, and return the count."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")["rows"]
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        if self.exists():
+            self.overwrite(self._no_rows())
 
     def _scan(self) -> DataFrame:
-        if self.exists():
-            return (
-                self.spark.read.schema(self._schema).parquet(self.path).select(self._schema.names)
-            )
-        return self._no_rows()
+        if not self.exists():
+            return self._no_rows()
+        return (
+            self.spark.read.schema(self._schema).parquet(self.path).selectExpr(*self._schema.names)
+        )
 
     def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-        return self.spark.range(0).select(nulls).limit(0)
+        nulls = self.spark.range(0).selectExpr([f"NULL AS {name}" for name in self._schema.names])
+        return self._typed(nulls).limit(0)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        types = {field.name: field.dataType.simpleString() for field in self._schema}
+        return rows.selectExpr(
+            [f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()]
+        )
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
+        return self._typed(rows)
 
     def _measures(self) -> list[Column]:
         return [F.count("*").alias("rows")]
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> dict:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        rows = self._stored_form(rows)
+        if self._rebalance:
+            rows = rows.hint("rebalance", *self._partition_by)
         observation = Observation()
-        rows = self._stored_form(rows).hint("rebalance", *self._partition_by)
         rows = rows.observe(observation, *self._measures())
         if self._sort_by:
             rows = rows.sortWithinPartitions(self._sort_by)
@@ -102,6 +115,10 @@ class MonthlyTable(Table):
 
     `dated_by` is the date or timestamp, computed from a row, whose month the row is filed under.
     Files are sorted by `key`, which lets Parquet skip row groups on its leading column.
+
+    Spark replaces partitions one by one, deleting each before it moves the new one in. An update
+    therefore writes its months aside and notes them first, and `recover` finishes it after a stop.
+    A table takes one writer at a time.
     """
 
     def __init__(
@@ -116,6 +133,8 @@ class MonthlyTable(Table):
         super().__init__(spark, path, f"{schema}, {MONTH} int", [MONTH, *partition_by], key)
         self.key = list(key)
         self._month = month_number(dated_by)
+        self._pending_rows = f"{path}/_update/rows"
+        self._pending_months = f"{path}/_update/months.json"
 
     def read(self) -> DataFrame:
         return self._scan().drop(MONTH)
@@ -136,15 +155,27 @@ class MonthlyTable(Table):
     def replace_months(self, rows: DataFrame, months: Collection[int]) -> None:
         """Make `months` hold exactly those of `rows` that belong to them, which may be none.
 
-        `rows` may be computed from this table: Spark swaps the new files in once all are written.
+        `rows` may be computed from this table, if `recover` was called before reading it.
         """
+        self.recover()
+        if months:
+            rows = self._stored_form(rows).where(F.col(MONTH).isin(list(months)))
+            rows.write.mode("overwrite").parquet(self._pending_rows)
+            files.write_json(self.spark, self._pending_months, sorted(months))
+            self.recover()
+
+    def recover(self) -> None:
+        """Put in place the months that an update has written aside, if there are any."""
+        months = files.read_json(self.spark, self._pending_months)
         if not months:
             return
-        rows = rows.where(self._month.isin(list(months)))
+        rows = self.spark.read.schema(self._schema).parquet(self._pending_rows)
         written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")["months"]
-        for month in set(months) - set(written):
-            nothing = self._no_rows().drop(MONTH)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{MONTH}={month}")
+        for emptied in set(months) - set(written):
+            partition = f"{self.path}/{MONTH}={emptied}"
+            if files.exists(self.spark, partition):
+                self._no_rows().drop(MONTH).write.mode("overwrite").parquet(partition)
+        files.write_json(self.spark, self._pending_months, [])
 
     def upsert(
         self,
@@ -158,6 +189,7 @@ class MonthlyTable(Table):
         (null if there is none) and the change as structs, and returns the value columns to store.
         `changes` is read twice unless its `months` are passed in.
         """
+        self.recover()
         if months is None:
             months = self.months_of(changes)
         stored = self.read_months(months)
@@ -176,7 +208,7 @@ class MonthlyTable(Table):
         return rows.select(*self.key, F.struct(values).alias(name))
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
-        return super()._stored_form(rows.withColumn(MONTH, self._month))
+        return self._typed(rows.withColumn(MONTH, self._month))
 
     def _measures(self) -> list[Column]:
         return [*super()._measures(), F.collect_set(MONTH).alias("months")]

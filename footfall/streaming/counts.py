@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, epoch_seconds, shifted
+from footfall.functions.clock import HOUR, epoch_seconds
 from footfall.functions.labels import NEAREST
 from footfall.operators.joins import only_companies
 from footfall.operators.ranking import top_per_group
@@ -117,10 +117,9 @@ class SurgeAlerts(UpdatingJob):
         hour_before = (
             Window.partitionBy("cik").orderBy(epoch_seconds("date_time")).rangeBetween(-HOUR, -HOUR)
         )
-        visitors = F.col("visitors")
-        alerts = counts.withColumn(
-            "previous_visitors", F.coalesce(F.sum("visitors").over(hour_before), F.lit(0))
-        ).where((visitors >= self._min_visitors) & (visitors >= self._factor * F.col("previous_visitors")))
+        previous = F.coalesce(F.sum("visitors").over(hour_before), F.lit(0))
+        enough = F.greatest(F.col("previous_visitors") * self._factor, F.lit(self._min_visitors))
+        alerts = counts.withColumn("previous_visitors", previous).where(F.col("visitors") >= enough)
         self._alerts.replace_months(alerts, months)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.jobs.ingest import QUARANTINE_SCHEMA, REQUEST_SCHEMA, dated_requests
 from footfall.jobs.traffic import bytes_table
@@ -11,13 +12,14 @@ from footfall.operators.rollups import traffic_per_hour
 from footfall.sinks.tables import Table
 from footfall.sources import deliveries
 from footfall.sources.access_log import requests_of
-from footfall.streaming.job import UpdatingJob
+from footfall.streaming.job import StreamJob, UpdatingJob
 
 
-class LineIngest(UpdatingJob):
+class LineIngest(StreamJob):
     """Appends each line of a listing's daily files either to the requests or to the quarantine.
 
-    Every batch has a partition of its own in both tables, which a replay replaces.
+    Every batch has a partition of its own in both tables, which a replay replaces. Requests are
+    written by the tasks that parse them, without a shuffle.
     """
 
     name = "line_ingest"
@@ -29,14 +31,14 @@ class LineIngest(UpdatingJob):
             spark,
             f"{root}/streamed_requests",
             f"{REQUEST_SCHEMA}, batch_id bigint",
-            ["batch_id"],
-            ["request_date"],
+            partition_by=["batch_id"],
+            rebalance=False,
         )
         self.quarantine = Table(
             spark,
             f"{root}/streamed_quarantine",
             f"{QUARANTINE_SCHEMA}, batch_id bigint",
-            ["batch_id"],
+            partition_by=["batch_id"],
         )
 
     def result(self) -> DataFrame:
@@ -51,15 +53,19 @@ class LineIngest(UpdatingJob):
             )
         )
 
-    def _stream(self, source: DataFrame) -> DataFrame:
+    def _writer(self, source: DataFrame) -> DataStreamWriter:
         lines = deliveries.lines_of(source, deliveries.daily_deliveries(self._listing))
         text_of_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-        return deliveries.parse_lines(lines).withColumn("line_text", text_of_rejected)
-
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        parsed = changes.withColumn("batch_id", F.lit(batch_id))
-        self.requests.overwrite_partitions(dated_requests(parsed))
-        self.quarantine.overwrite_partitions(deliveries.rejected(parsed))
+        parsed = deliveries.parse_lines(lines).withColumn("line_text", text_of_rejected)
+        return parsed.writeStream.foreachBatch(self._append)
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = batch.persist().withColumn("batch_id", F.lit(batch_id))
+        try:
+            self.requests.overwrite_partitions(dated_requests(parsed))
+            self.quarantine.overwrite_partitions(deliveries.rejected(parsed))
+        finally:
+            batch.unpersist()
 
 
 class HourlyBytes(UpdatingJob):

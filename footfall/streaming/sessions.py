@@ -67,6 +67,7 @@ class VisitorSessions(UpdatingJob):
         if earliest is None:
             return
         self._activity.overwrite_partitions(changes.withColumn("batch_id", F.lit(batch_id)))
+        self._sessions.recover()
 
         slots = changes.groupBy("ip", "slot").agg(
             F.min("start").alias("session_start"), F.max("end").alias("session_end")
