@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.keys import is_registrant_key
+from footfall.functions.columns import evaluated_once
+from footfall.functions.keys import is_registrant_key, subject_key
 from footfall.functions.labels import NEAREST, Grain
 from footfall.operators.joins import only_companies, without_companies
 from footfall.operators.ranking import top, top_per_group
-from footfall.operators.rollups import daily_visitors, hourly_arrivals, sketch_cells
+from footfall.operators.rollups import daily_visitors, hourly_arrivals, merge_cells, sketch_cells
 from footfall.sources.dataset import Dataset
 
 
@@ -115,8 +116,10 @@ def most_visited_untracked(
 
 def subject_visitors(visits: DataFrame, tracked: DataFrame) -> DataFrame:
     """Estimated daily visitors of the documents about each tracked company, whoever sent them."""
-    about = only_companies(visits.withColumn("cik", F.col("subject_cik")), tracked)
-    return sketch_cells(about, Grain.DAILY).select(
+    # The field's spellings are sketched as they are, so it is parsed per cell and not per request.
+    spellings = sketch_cells(visits, Grain.DAILY, by=["logged_cik"])
+    keyed = spellings.withColumn("cik", evaluated_once(subject_key("logged_cik")))
+    return merge_cells(only_companies(keyed, tracked), Grain.DAILY).select(
         F.to_date("date_time").alias("day_label"),
         "cik",
         F.hll_sketch_estimate("hll").alias("unique_requests"),

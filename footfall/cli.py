@@ -1,0 +1,307 @@
+"""The command line: one subcommand per job, dashboard answer, stream and report."""
+
+from __future__ import annotations
+
+import inspect
+import json
+import logging
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from footfall.dashboard.reach import window_reach
+from footfall.dashboard.top_lists import most_popular, widest_reach
+from footfall.dashboard.trends import chart_series, trend
+from footfall.functions.labels import LABELLINGS, NEAREST
+from footfall.functions.sketches import DEFAULT_LG_K
+from footfall.jobs import dimensions
+from footfall.jobs.backfill import Backfill
+from footfall.jobs.corrections import CorrectableBytes, CorrectableRollups
+from footfall.jobs.ingest import ingest_landing_folder
+from footfall.jobs.merge import merge_deliveries
+from footfall.jobs.publish import publish, published_summary, verify
+from footfall.jobs.retrack import retrack
+from footfall.jobs.rollup import run_rollup_job
+from footfall.plans.ranges import DEFAULT_RANGE
+from footfall.quality.rollups import find_faults
+from footfall.reports import all_reports
+from footfall.session import build_session
+from footfall.sinks.database import Database
+from footfall.sinks.rollups import RollupStore
+from footfall.sources import access_log, companies, deliveries
+from footfall.streaming.counts import FirstVisits, MonthlyTopLists, SurgeAlerts
+from footfall.streaming.ingest import HourlyBytes
+from footfall.streaming.job import StreamJob
+from footfall.streaming.sessions import VisitorSessions
+from footfall.streaming.sketches import ClosedHours, LiveRollups, SlidingVisitors
+
+_STREAMS: dict[str, Callable[[SparkSession, Namespace], StreamJob]] = {
+    HourlyBytes.name: lambda spark, args: HourlyBytes(spark, args.store),
+    VisitorSessions.name: lambda spark, args: VisitorSessions(spark, args.store),
+    LiveRollups.name: lambda spark, args: LiveRollups(
+        _store_or_new(spark, args), _tracked(spark, args)
+    ),
+    SlidingVisitors.name: lambda spark, args: SlidingVisitors(
+        spark, args.store, _tracked(spark, args)
+    ),
+    ClosedHours.name: lambda spark, args: ClosedHours(spark, args.store, _tracked(spark, args)),
+    SurgeAlerts.name: lambda spark, args: SurgeAlerts(spark, args.store, _tracked(spark, args)),
+    FirstVisits.name: lambda spark, args: FirstVisits(spark, args.store, _tracked(spark, args)),
+    MonthlyTopLists.name: lambda spark, args: MonthlyTopLists(
+        spark, args.store, _tracked(spark, args), _names(spark, args)
+    ),
+}
+
+_OPTIONS = {
+    "--store": dict(required=True, help="folder of the stored tables"),
+    "--logs": dict(required=True, help="folder of the daily CSV logs"),
+    "--landing": dict(required=True, help="folder of deliveries, as file_id=<n>/<file name>"),
+    "--tracked": dict(required=True, help="CSV list of the tracked companies"),
+    "--previous": dict(required=True, help="the CSV list that the rollups were built for"),
+    "--names": dict(required=True, help="the public file of NAME:KEY: lines"),
+    "--dataset": dict(required=True, help="folder of a dataset's Parquet tables"),
+    "--cik": dict(required=True, help="a company's ten-character key"),
+    "--ciks": dict(required=True, nargs="+", help="companies' ten-character keys"),
+    "--range": dict(default=DEFAULT_RANGE, help="both ends count (default: %(default)s)"),
+    "--lg-k": dict(type=int, default=DEFAULT_LG_K, help="sketches get 2 ** LG_K registers"),
+    "--labelling": dict(choices=LABELLINGS, default=NEAREST.name, help="how times are labelled"),
+    "--name-glob": dict(default=access_log.DAILY_FILE_GLOB, help="names of the files to read"),
+    "--quoted": dict(action="store_true", help="the logs quote fields that hold commas"),
+    "--portions": dict(type=int, default=12, help="how many portions to work in"),
+    "--interval": dict(help="keep running, with a batch this often, such as '5 minutes'"),
+    "--files-per-batch": dict(type=int, help="the most log files to take into one batch"),
+    "--limit": dict(type=int, default=200, help="the most rows to print (default: %(default)s)"),
+    "--save": dict(help="write all rows to this new Parquet folder instead of printing"),
+    "job": dict(choices=_STREAMS),
+    "name": dict(choices=all_reports(), metavar="NAME", help="one of: %(choices)s"),
+}
+_LOGS = "--logs --name-glob --quoted"
+_ROWS = "--limit --save"
+
+
+def _rollup(spark: SparkSession, args: Namespace) -> dict:
+    """Build the three rollups and the hourly byte totals from the daily logs."""
+    labelling = LABELLINGS[args.labelling]
+    report = run_rollup_job(
+        spark,
+        args.logs,
+        args.tracked,
+        args.store,
+        args.lg_k,
+        labelling,
+        args.name_glob,
+        args.quoted,
+    )
+    return asdict(report)
+
+
+def _load_names(spark: SparkSession, args: Namespace) -> dict:
+    """Replace the name dimension."""
+    return asdict(dimensions.load_company_names(spark, args.names, args.store))
+
+
+def _load_tracked(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge an edition of the tracked list into the stored one, and list the changes."""
+    stored = dimensions.tracked_table(spark, args.store)
+    changes = dimensions.merge_tracked_list(
+        stored, dimensions.load_tracked_list(spark, args.tracked)
+    )
+    return changes.where(F.col("action") != "keep")
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> dict:
+    """Parse a landing folder into the table of typed requests."""
+    return asdict(ingest_landing_folder(spark, args.landing, args.store))
+
+
+def _merge(spark: SparkSession, args: Namespace) -> dict:
+    """Add the visitors of new deliveries to the rollups."""
+    store = RollupStore.open(spark, args.store)
+    return {"merged": merge_deliveries(store, *_landed(spark, args), _tracked(spark, args))}
+
+
+def _start_corrections(spark: SparkSession, args: Namespace) -> dict:
+    """Build the rollups and byte totals so that corrected files can replace archived ones."""
+    store = RollupStore(spark, args.store, args.lg_k)
+    requests = access_log.requests_of(_log_rows(spark, args))
+    CorrectableRollups(store, _tracked(spark, args)).load_archive(requests)
+    CorrectableBytes(spark, args.store).load_archive(requests)
+    return {grain.value: store.read(grain).count() for grain in store.grains()}
+
+
+def _correct(spark: SparkSession, args: Namespace) -> dict:
+    """Put the latest delivery of each daily file in force, in the rollups and the byte totals."""
+    rollups = CorrectableRollups(RollupStore.open(spark, args.store), _tracked(spark, args))
+    landed = _landed(spark, args)
+    return {
+        "applied_to_rollups": rollups.apply(*landed),
+        "applied_to_bytes": CorrectableBytes(spark, args.store).apply(*landed),
+    }
+
+
+def _retrack(spark: SparkSession, args: Namespace) -> dict:
+    """Backfill the companies that a new tracked list adds, and delete those it drops."""
+    store = RollupStore.open(spark, args.store)
+    previous = companies.tracked_keys(companies.read_tracked_list(spark, args.previous))
+    visits = access_log.visits_of(access_log.requests_of(_log_rows(spark, args)))
+    retrack(store, visits, previous, _tracked(spark, args))
+    return {grain.value: store.read(grain).count() for grain in store.grains()}
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> dict:
+    """Build the daily table of a long history in portions; run it again after a stop."""
+    job = Backfill(
+        _log_rows(spark, args), _tracked(spark, args), args.store, args.portions, args.lg_k
+    )
+    return {"portions": [asdict(portion) for portion in job.run()]}
+
+
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the rollup cells that are repeated, missing or without finer cells."""
+    return find_faults(RollupStore.open(spark, args.store))
+
+
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the rollups and names to the configured database, and verify them."""
+    database = Database.configured(spark)
+    if database is None:
+        raise ValueError("set FOOTFALL_DATABASE_URL or spark.footfall.database.url")
+    store, names = RollupStore.open(spark, args.store), _names(spark, args)
+    publish(store, names, database)
+    verify(store, names, database)
+    return published_summary(database)
+
+
+def _top(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The ten companies with most summed visitors in a range."""
+    return most_popular(RollupStore.open(spark, args.store), _names(spark, args), args.range)
+
+
+def _top_reach(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The ten of a range's leading companies with most distinct visitors."""
+    return widest_reach(RollupStore.open(spark, args.store), _names(spark, args), args.range)
+
+
+def _trend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """One company's visitors over a range."""
+    return trend(RollupStore.open(spark, args.store), args.cik, args.range)
+
+
+def _chart(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Several companies' trends on one scale."""
+    store = RollupStore.open(spark, args.store)
+    return chart_series(store, _names(spark, args), args.ciks, args.range)
+
+
+def _reach(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Every company's distinct visitors over a range of any length."""
+    reach = window_reach(RollupStore.open(spark, args.store), args.range)
+    return reach.orderBy(F.desc("window_uniques"), "cik")
+
+
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Feed the daily logs that a streaming job has not seen yet to it."""
+    job = _STREAMS[args.job](spark, args)
+    rows = access_log.stream_daily_logs(
+        spark, args.logs, args.files_per_batch, args.name_glob, args.quoted
+    )
+    job.start(rows, args.interval).awaitTermination()
+    return job.result()
+
+
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a report on a dataset."""
+    return all_reports()[args.name](spark, args.dataset)
+
+
+_COMMANDS = {
+    "rollup": (_rollup, f"{_LOGS} --tracked --store --lg-k --labelling"),
+    "load-names": (_load_names, "--names --store"),
+    "load-tracked": (_load_tracked, f"--tracked --store {_ROWS}"),
+    "ingest": (_ingest, "--landing --store"),
+    "merge": (_merge, "--landing --tracked --store"),
+    "start-corrections": (_start_corrections, f"{_LOGS} --tracked --store --lg-k"),
+    "correct": (_correct, "--landing --tracked --store"),
+    "retrack": (_retrack, f"{_LOGS} --previous --tracked --store"),
+    "backfill": (_backfill, f"{_LOGS} --tracked --store --portions --lg-k"),
+    "audit": (_audit, f"--store {_ROWS}"),
+    "publish": (_publish, f"--store {_ROWS}"),
+    "top": (_top, f"--store --range {_ROWS}"),
+    "top-reach": (_top_reach, f"--store --range {_ROWS}"),
+    "trend": (_trend, f"--store --cik --range {_ROWS}"),
+    "chart": (_chart, f"--store --ciks --range {_ROWS}"),
+    "reach": (_reach, f"--store --range {_ROWS}"),
+    "stream": (_stream, f"job {_LOGS} --tracked --store --interval --files-per-batch {_ROWS}"),
+    "report": (_report, f"name --dataset {_ROWS}"),
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, print its result as JSON lines, and return the exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
+    try:
+        result = args.run(spark or build_session(), args)
+    except (ValueError, FileNotFoundError) as error:
+        print(f"footfall: {error}", file=sys.stderr)
+        return 2
+    if not isinstance(result, DataFrame):
+        print(json.dumps(result))
+    elif args.save:
+        result.write.parquet(args.save)
+    else:
+        _print_rows(result, args.limit)
+    return 0
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="footfall", description="Company popularity from access logs.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (run, options) in _COMMANDS.items():
+        summary = inspect.getdoc(run)
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.set_defaults(run=run)
+        for option in options.split():
+            command.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def _print_rows(rows: DataFrame, limit: int) -> None:
+    lines = rows.limit(limit + 1).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    for number, (line,) in enumerate(lines.collect()):
+        if number < limit:
+            print(line)
+        else:
+            print("footfall: there are more rows; raise --limit or use --save", file=sys.stderr)
+
+
+def _log_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    return access_log.read_daily_logs(
+        spark, args.logs, name_glob=args.name_glob, quoted=args.quoted
+    )
+
+
+def _landed(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    listing = deliveries.read_landing_listing(spark, args.landing)
+    return listing, deliveries.read_landing_lines(spark, args.landing)
+
+
+def _tracked(spark: SparkSession, args: Namespace) -> DataFrame:
+    return companies.tracked_keys(companies.read_tracked_list(spark, args.tracked))
+
+
+def _names(spark: SparkSession, args: Namespace) -> DataFrame:
+    table = dimensions.names_table(spark, args.store)
+    if not table.exists():
+        raise FileNotFoundError(f"no names are stored at {args.store}; run load-names first")
+    return table.read()
+
+
+def _store_or_new(spark: SparkSession, args: Namespace) -> RollupStore:
+    new = RollupStore(spark, args.store)
+    return RollupStore.open(spark, args.store) if new.grains() else new

@@ -19,7 +19,7 @@ from footfall.jobs.rollup import scratch_exact_rollups
 from footfall.operators.joins import lookup_join, only_companies, spread_join
 from footfall.operators.ranking import top_per_group
 from footfall.operators.rollups import exact_cells
-from footfall.plans.cover import Run, aligned_blocks, calendar_runs, cell_label
+from footfall.plans.cover import Run, aligned_blocks, calendar_runs
 from footfall.plans.ranges import DEFAULT_RANGE, TimeRange, preset_ranges, route_forms
 from footfall.session import shuffle_partitions
 from footfall.sinks.scratch import materialize
@@ -97,19 +97,14 @@ def covers(forms: DataFrame) -> DataFrame:
         )
         for grain, run in calendar_runs(F.col("range_start"), F.col("range_end"))
     ]
-    label = F.coalesce(
-        *(
-            F.when(F.col("grain") == grain.value, cell_label(grain, F.col("number")))
-            for grain in Grain
-        )
-    )
+    labels = [F.when(F.col("grain") == grain.value, grain.label("number")) for grain in Grain]
     return (
         route_forms(forms)
         .where(F.col("status") == "ok")
         .select("request_id", F.array(cells).alias("runs"))
         .select("request_id", F.inline("runs"))
         .withColumn("number", F.explode(Run(F.col("first"), F.col("stop")).numbers()))
-        .select("request_id", "grain", label.alias("date_time"))
+        .select("request_id", "grain", F.coalesce(*labels).alias("date_time"))
     )
 
 

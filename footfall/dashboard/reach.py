@@ -13,7 +13,7 @@ from footfall.functions.labels import Grain
 from footfall.functions.sketches import merged_estimate
 from footfall.jobs.rollup import scratch_rollups
 from footfall.operators.joins import lookup_join
-from footfall.plans.cover import calendar_runs, cell_label
+from footfall.plans.cover import calendar_runs
 from footfall.plans.ranges import TimeRange
 from footfall.session import shuffle_partitions
 from footfall.sinks.rollups import RollupStore
@@ -27,11 +27,9 @@ LONG_WINDOW = "2017-01-20 05:00 - 2017-06-10 17:00"
 
 def window_reach(store: RollupStore, range_text: str) -> DataFrame:
     """Each company's visitors over a range's hour labels, merged from the fewest stored cells."""
-    runs = calendar_runs(*TimeRange.parse(range_text).bounds, store.labelling)
     cells = [
-        store.between(grain, cell_label(grain, run.first), cell_label(grain, run.stop - 1))
-        .select("cik", "hll")
-        for grain, run in runs
+        store.between(grain, grain.label(run.first), grain.label(run.stop - 1)).select("cik", "hll")
+        for grain, run in calendar_runs(*TimeRange.parse(range_text).bounds, store.labelling)
     ]
     return (
         reduce(DataFrame.unionByName, cells)

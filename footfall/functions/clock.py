@@ -18,7 +18,6 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_LOGGED_TIME = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -27,8 +26,12 @@ def logged_time(date: Column | str, time: Column | str) -> Column:
 
     Parts may be unpadded (`2017-6-9`, `1:2:3`); spaces, fractions and zones are not accepted.
     """
-    text = F.concat(date, F.lit(" "), time)
-    return F.when(text.rlike(_LOGGED_TIME), text.try_cast("timestamp_ntz"))
+    # This runs on every log row, and a regular expression would triple its cost. The cast checks
+    # the rest once the year has four digits; the added fraction makes it refuse any other suffix.
+    date = as_column(date)
+    four_digit_year = (F.instr(date, "-") == 5) & (date >= "0001")
+    text = F.concat(date, F.lit(" "), time, F.lit(".0"))
+    return F.when(four_digit_year, text.try_cast("timestamp_ntz"))
 
 
 def time_literal(moment: datetime) -> Column:

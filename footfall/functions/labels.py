@@ -1,4 +1,8 @@
-"""The hour, day and month that a request is counted in."""
+"""The hour, day and month that a request is counted in.
+
+Cells are numbered within their grain, from the first of 1970 on. Numbers are cheaper to compute and
+to group by than timestamps, so scans of the log use them and turn them into labels afterwards.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,8 @@ from enum import StrEnum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, MINUTE, floored, shifted
+from footfall.functions.clock import DAY, HOUR, MINUTE, epoch_seconds, from_epoch_seconds
+from footfall.functions.columns import as_column
 
 
 class Grain(StrEnum):
@@ -18,12 +23,19 @@ class Grain(StrEnum):
     DAILY = "daily"
     MONTHLY = "monthly"
 
+    def label(self, number: Column | str) -> Column:
+        """The label of a numbered cell, as a timestamp."""
+        if self is Grain.HOURLY:
+            return from_epoch_seconds(as_column(number) * HOUR)
+        day = _date_of_day(number) if self is Grain.DAILY else first_of_month(number)
+        return day.cast("timestamp_ntz")
+
 
 @dataclass(frozen=True)
 class Labelling:
     """A rule that assigns moments to hours, hours to days and days to months.
 
-    The cells nest, so each method gives the same label for a request's time and for any finer
+    The cells nest, so each method gives the same answer for a request's time and for any finer
     label of that request. Coarse cells can therefore be merged from fine ones.
     """
 
@@ -31,24 +43,30 @@ class Labelling:
     hour_shift_minutes: int
     day_shift_hours: int
 
+    def number(self, grain: Grain, moment: Column | str) -> Column:
+        """The number of the cell that holds a moment."""
+        if grain is Grain.MONTHLY:
+            return month_of_day(self.number(Grain.DAILY, moment))
+        width, hours = (DAY, self.day_shift_hours) if grain is Grain.DAILY else (HOUR, 0)
+        shift = hours * HOUR + self.hour_shift_minutes * MINUTE
+        return F.floor((epoch_seconds(moment) + shift) / width)
+
+    def label(self, grain: Grain, moment: Column | str) -> Column:
+        """The label of that cell, as a timestamp."""
+        return grain.label(self.number(grain, moment))
+
     def hour(self, moment: Column | str) -> Column:
         """The hour label, a timestamp."""
-        return floored(moment, HOUR, offset=self.hour_shift_minutes * MINUTE)
+        return self.label(Grain.HOURLY, moment)
 
     def day(self, moment: Column | str) -> Column:
         """The day label, a date."""
-        shift = self.day_shift_hours * HOUR + self.hour_shift_minutes * MINUTE
-        return shifted(moment, shift).cast("date")
+        return _date_of_day(self.number(Grain.DAILY, moment))
 
     def month(self, moment: Column | str) -> Column:
         """The month label, the date of the month's first day."""
         return F.trunc(self.day(moment), "month")
 
-    def label(self, grain: Grain, moment: Column | str) -> Column:
-        """The label of any grain, as a timestamp."""
-        rule = {Grain.HOURLY: self.hour, Grain.DAILY: self.day, Grain.MONTHLY: self.month}[grain]
-        return rule(moment).cast("timestamp_ntz")
-
 
 # The dashboard's labels: the nearest hour, and the midnight nearest to that hour. Hour 01:00 holds
 # 00:30:00 to 01:29:59, and a day holds 11:30:00 of the day before to its own 11:29:59.
@@ -58,3 +76,18 @@ NEAREST = Labelling("nearest", hour_shift_minutes=30, day_shift_hours=12)
 CALENDAR = Labelling("calendar", hour_shift_minutes=0, day_shift_hours=0)
 
 LABELLINGS = {labelling.name: labelling for labelling in (NEAREST, CALENDAR)}
+
+
+def month_of_day(day: Column) -> Column:
+    """The number of the month that holds a numbered day."""
+    date = _date_of_day(day)
+    return ((F.year(date) - 1970) * 12 + F.month(date) - 1).cast("bigint")
+
+
+def first_of_month(month: Column | str) -> Column:
+    """The date on which a numbered month starts."""
+    return F.add_months(F.expr("DATE '1970-01-01'"), as_column(month).cast("int"))
+
+
+def _date_of_day(day: Column | str) -> Column:
+    return F.date_from_unix_date(as_column(day).cast("int"))

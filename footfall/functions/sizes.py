@@ -7,14 +7,17 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import as_column
-
-# Stricter than Spark's cast, which also takes `nan`, `inf`, `1d` and hexadecimal floats.
-_DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-
 
 def response_size(text: Column | str) -> Column:
-    """The logged size as a number; 0 unless it is a finite decimal, so that sums stay finite."""
-    text = as_column(text)
-    number = text.try_cast("double")
-    return F.when((F.abs(number) < math.inf) & text.rlike(_DECIMAL), number).otherwise(0.0)
+    """The logged size as a number; 0 unless it is a finite decimal, so that sums stay finite.
+
+    A sign, an exponent and outer spaces are allowed.
+    """
+    # A regular expression would cost four times as much as the cast, so the cast is made strict
+    # instead. It takes one type suffix; supplying it rules out `1d`, `nan` and trailing tabs.
+    text = F.trim(text)
+    number = F.concat(text, F.lit("d")).try_cast("double")
+    leading_control = text < "+"
+    hexadecimal = text.contains("x") | text.contains("X")
+    decimal = (F.abs(number) < math.inf) & ~leading_control & ~hexadecimal
+    return F.when(decimal, number).otherwise(0.0)

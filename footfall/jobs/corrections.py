@@ -62,6 +62,10 @@ class CorrectableTables(ABC):
 
     def update(self, listing: DataFrame, lines: DataFrame) -> DataFrame:
         """The first two steps of `apply`. Returns the deliveries that are yet to be recorded."""
+        if not self._contributions.exists():
+            raise FileNotFoundError(
+                f"load the archive first: {self._contributions.path} is missing"
+            )
         applied = self.applied.read()
         known = deliveries.daily_deliveries(listing).unionByName(applied)
         in_force = materialize(deliveries.latest_deliveries(known))

@@ -28,15 +28,20 @@ def behaviour(visits: DataFrame) -> DataFrame:
     def share(condition: Column) -> Column:
         return F.count_if(condition) / F.count("*")
 
-    def log_distinct(values: Column | str) -> Column:
-        return F.log1p(F.approx_count_distinct(values, rsd=0.15))
+    def variety(values: Column | str) -> Column:
+        # The values are hashed to the bits of one number. That tells few from many, and unlike
+        # several distinct counts it needs no copies of the rows.
+        bit = F.call_function(
+            "shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(values), F.lit(64))
+        )
+        return F.log(F.bit_count(F.bit_or(bit)))
 
     features = [
         F.log(F.count("*")),
-        log_distinct("cik"),
-        log_distinct("accession"),
-        log_distinct(F.to_date("request_time")),
-        log_distinct(F.floor(epoch_seconds("request_time") / MINUTE)),
+        variety("cik"),
+        variety("accession"),
+        variety(F.to_date("request_time")),
+        variety(F.floor(epoch_seconds("request_time") / MINUTE)),
         share(F.col("idx") == "1.0"),
         share(F.col("norefer") == "1.0"),
         share(F.col("noagent") == "1.0"),

@@ -23,8 +23,9 @@ def sketch_cells(
     by: Sequence[str] = ("cik",),
 ) -> DataFrame:
     """One visitor sketch (`hll`) per label (`date_time`) and company."""
-    label = labelling.label(grain, "request_time").alias("date_time")
-    return visits.groupBy(label, *by).agg(visitor_sketch("ip", lg_k).alias("hll"))
+    cell = labelling.number(grain, "request_time").alias("cell")
+    cells = visits.groupBy(cell, *by).agg(visitor_sketch("ip", lg_k).alias("hll"))
+    return cells.select(grain.label("cell").alias("date_time"), *by, "hll")
 
 
 def merge_cells(cells: DataFrame, grain: Grain, labelling: Labelling = NEAREST) -> DataFrame:
@@ -35,8 +36,10 @@ def merge_cells(cells: DataFrame, grain: Grain, labelling: Labelling = NEAREST)
 
 def traffic_per_hour(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `requests` and bytes (`total_size`) of each hour label (`date_time`)."""
-    return requests.groupBy(NEAREST.hour("request_time").alias("date_time"), *by).agg(
-        F.count("*").alias("requests"), F.sum("doc_size").alias("total_size")
+    return (
+        requests.groupBy(NEAREST.number(Grain.HOURLY, "request_time").alias("hour"), *by)
+        .agg(F.count("*").alias("requests"), F.sum("doc_size").alias("total_size"))
+        .select(Grain.HOURLY.label("hour").alias("date_time"), *by, "requests", "total_size")
     )
 
 
@@ -52,8 +55,11 @@ def hourly_arrivals(visits: DataFrame) -> DataFrame:
     `hourly` counts the hour's visitors; `daily` and `monthly` count those among them who had not
     been to the company earlier that day or month. `requests` counts all rows.
     """
-    hour = NEAREST.hour("request_time").alias("date_time")
-    visitor_hours = visits.groupBy(hour, "cik", "ip").agg(F.count("*").alias("requests"))
+    visitor_hours = (
+        visits.groupBy(NEAREST.number(Grain.HOURLY, "request_time").alias("hour"), "cik", "ip")
+        .agg(F.count("*").alias("requests"))
+        .withColumn("date_time", Grain.HOURLY.label("hour"))
+    )
     in_month = Window.partitionBy("cik", "ip", NEAREST.month("date_time")).orderBy("date_time")
     previous_day = F.col("previous_day")
     return (

@@ -1,8 +1,7 @@
 """Covers: a run of labels expressed as few coarse cells, with fine ones only at its edges.
 
-Cells are numbered within their grain (hours and days since 1970, months since year 0), so that a
-cover is plain integer arithmetic. The same expressions serve a column of ranges and a single
-literal range, which Catalyst folds into constants that prune the scan.
+A cover is plain arithmetic on cell numbers. The same expressions serve a column of ranges and a
+single literal range, which Catalyst folds into constants that prune the scan.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import DAY, HOUR, epoch_seconds, from_epoch_seconds
-from footfall.functions.labels import NEAREST, Grain, Labelling
+from footfall.functions.clock import HOUR, epoch_seconds
+from footfall.functions.labels import NEAREST, Grain, Labelling, first_of_month, month_of_day
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,7 @@ def calendar_runs(
     shift = labelling.day_shift_hours
     hours = Run.of_labels(start, end, HOUR)
     days = Run(F.ceil((hours.first + shift) / 24), F.floor((hours.stop + shift) / 24))
-    months = Run(_month_of_day(days.first - 1) + 1, _month_of_day(days.stop))
+    months = Run(month_of_day(days.first - 1) + 1, month_of_day(days.stop))
     edge_days = days.edges(_first_day(months.first), _first_day(months.stop))
     edge_hours = hours.edges(days.first * 24 - shift, days.stop * 24 - shift)
     return [
@@ -62,13 +61,6 @@ def calendar_runs(
     ]
 
 
-def cell_label(grain: Grain, number: Column) -> Column:
-    """The label of a numbered cell, as a timestamp."""
-    if grain is Grain.HOURLY:
-        return from_epoch_seconds(number * HOUR)
-    return from_epoch_seconds((number if grain is Grain.DAILY else _first_day(number)) * DAY)
-
-
 def aligned_blocks(run: Run, widths: Sequence[int]) -> Column:
     """A run as an array of the fewest (width, block) pairs.
 
@@ -92,11 +84,5 @@ def _blocks(width: int, run: Run) -> Column:
     )
 
 
-def _month_of_day(day: Column) -> Column:
-    date = F.date_from_unix_date(day.cast("int"))
-    return (F.year(date) * 12 + F.month(date) - 1).cast("bigint")
-
-
 def _first_day(month: Column) -> Column:
-    first = F.add_months(F.expr("DATE '1970-01-01'"), (month - 1970 * 12).cast("int"))
-    return F.unix_date(first).cast("bigint")
+    return F.unix_date(first_of_month(month)).cast("bigint")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, epoch_seconds, shifted
-from footfall.functions.labels import NEAREST
+from footfall.functions.columns import evaluated_once
+from footfall.functions.keys import accession_key, subject_key
+from footfall.functions.labels import NEAREST, Grain
 from footfall.operators.ranking import cumulative_share
 from footfall.sources.access_log import file_date
 from footfall.sources.dataset import Dataset
@@ -14,18 +15,17 @@ from footfall.sources.dataset import Dataset
 
 def coverage_gaps(requests: DataFrame) -> DataFrame:
     """The runs of hour labels without any request, between the first and the last that has one."""
-    hours = requests.select(NEAREST.hour("request_time").alias("hour")).distinct()
+    hours = requests.select(NEAREST.number(Grain.HOURLY, "request_time").alias("hour")).distinct()
+    hour, following = F.col("hour"), F.col("following")
     # One task orders the hours, of which a year has 8,760 however large the log is.
-    following = F.lead("hour").over(Window.orderBy("hour"))
-    missing = F.floor((epoch_seconds("following") - epoch_seconds("hour")) / HOUR) - 1
     return (
-        hours.withColumn("following", following)
+        hours.withColumn("following", F.lead("hour").over(Window.orderBy("hour")))
+        .where(following > hour + 1)
         .select(
-            shifted("hour", HOUR).alias("gap_start"),
-            shifted("following", -HOUR).alias("gap_end"),
-            missing.alias("missing_hours"),
+            Grain.HOURLY.label(hour + 1).alias("gap_start"),
+            Grain.HOURLY.label(following - 1).alias("gap_end"),
+            (following - hour - 1).alias("missing_hours"),
         )
-        .where(F.col("missing_hours") > 0)
     )
 
 
@@ -44,9 +44,13 @@ def lateness(requests: DataFrame) -> DataFrame:
 def key_mismatches(requests: DataFrame) -> DataFrame:
     """Requests and documents per pair of a sender's key and a different subject company's key."""
     return (
-        requests.where(F.col("cik") != F.col("subject_cik"))
-        .groupBy(F.col("cik").alias("accession_cik"), "subject_cik")
-        .agg(F.count("*").alias("requests"), F.count_distinct("accession").alias("documents"))
+        requests.groupBy("accession", "logged_cik")
+        .count()
+        .withColumn("accession_cik", accession_key("accession"))
+        .withColumn("subject_cik", evaluated_once(subject_key("logged_cik")))
+        .where(F.col("accession_cik") != F.col("subject_cik"))
+        .groupBy("accession_cik", "subject_cik")
+        .agg(F.sum("count").alias("requests"), F.count_distinct("accession").alias("documents"))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.functions.clock import logged_time
 from footfall.functions.columns import as_column, empty_to_null, evaluated_once
-from footfall.functions.keys import accession_key, subject_key
+from footfall.functions.keys import accession_key
 from footfall.functions.sizes import response_size
 from footfall.operators.joins import only_companies
 
@@ -92,14 +92,14 @@ def typed_rows(rows: DataFrame) -> DataFrame:
     """Every log row with its fields read; `request_time` is null where the time is not valid.
 
     `cik` becomes the key of the document's sender, which is the company that a request counts
-    for, and the log's own company field becomes `subject_cik`. An empty `ip` becomes null.
+    for, and the log's own company field becomes `logged_cik`. An empty `ip` becomes null.
     """
     return rows.withColumn(
         "request_time", evaluated_once(logged_time("req_date", "req_time"))
     ).withColumns(
         {
             "ip": empty_to_null("ip"),
-            "subject_cik": subject_key("cik"),
+            "logged_cik": F.col("cik"),
             "cik": accession_key("accession"),
             "doc_size": response_size("doc_size"),
         }
