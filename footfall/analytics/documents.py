@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY, epoch_seconds
 from footfall.functions.keys import accession_key
+from footfall.functions.labels import NEAREST
+from footfall.functions.responses import response_status
 from footfall.functions.sketches import DEFAULT_LG_K, visitor_sketch
 from footfall.operators.joins import spread_join
 from footfall.operators.ranking import cumulative_share, top_per_group
@@ -26,8 +30,8 @@ def document_visitors(visits: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
 
 def leading_documents(visits: DataFrame, n: int = 3) -> DataFrame:
     """Each company's `n` most read documents, and the share of its visitors that each reached."""
-    # Both aggregations start from the same shuffle, which Spark runs once.
-    readings = visits.select("cik", "accession", "ip").distinct()
+    pairs = materialize(visits.select("accession", "ip").distinct())
+    readings = pairs.withColumn("cik", accession_key("accession"))
     documents = readings.groupBy("cik", "accession").agg(F.count("*").alias("visitors"))
     audiences = readings.groupBy("cik").agg(F.count_distinct("ip").alias("audience"))
     return (
@@ -58,6 +62,23 @@ def attention_decay(visits: DataFrame) -> DataFrame:
     )
 
 
+def depth_of_reading(visits: DataFrame) -> DataFrame:
+    """Of each company's monthly `visitors`, the `readers` who got past the index pages.
+
+    A reader was sent a file of a filing, or was told that their own copy is current.
+    """
+    status = response_status("status_code")
+    served = status.between(200, 299) | (status == HTTPStatus.NOT_MODIFIED.value)
+    read = served & ~F.col("idx").eqNullSafe("1.0")
+    return (
+        visits.groupBy(NEAREST.month("request_time").alias("month_start"), "cik", "ip")
+        .agg(F.max(read).alias("read"))
+        .groupBy("month_start", "cik")
+        .agg(F.count("*").alias("visitors"), F.count_if("read").alias("readers"))
+        .withColumn("reader_share", F.col("readers") / F.col("visitors"))
+    )
+
+
 def document_uniques(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct visitors of every document of the tracked companies."""
     return document_visitors(Dataset(spark, sf_dir).tracked_visits())
@@ -71,3 +92,8 @@ def top_documents_per_company(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_attention_decay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How fast interest in a document fades after its first request."""
     return attention_decay(Dataset(spark, sf_dir).tracked_visits())
+
+
+def reading_depth(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of a company's visitors open its filings, rather than only look them up."""
+    return depth_of_reading(Dataset(spark, sf_dir).tracked_visits())

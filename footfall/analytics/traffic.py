@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE, floored, nearest_grid_point, time_text
 from footfall.functions.labels import NEAREST
+from footfall.functions.responses import response_status
 from footfall.sources.dataset import Dataset
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -31,7 +32,7 @@ def traffic_on_grids(requests: DataFrame, widths: Sequence[int]) -> DataFrame:
 
 
 def size_quantiles(requests: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Each day's largest response size, and quantiles whose rank is off by at most 1 / `accuracy`."""
+    """Each day's largest response, and quantiles whose rank is off by at most 1 / `accuracy`."""
     quantiles = F.percentile_approx("doc_size", list(_QUANTILES.values()), accuracy)
     return (
         requests.groupBy(NEAREST.day("request_time").alias("day_label"))
@@ -45,6 +46,21 @@ def size_quantiles(requests: DataFrame, accuracy: int = 2000) -> DataFrame:
     )
 
 
+def status_mix(requests: DataFrame) -> DataFrame:
+    """Each day's requests and bytes per class of status, such as `4xx`, or else `unknown`."""
+    day = NEAREST.day("request_time").alias("day_label")
+    hundreds = F.floor(response_status("status_code") / 100).cast("string")
+    status_class = F.coalesce(F.concat(hundreds, F.lit("xx")), F.lit("unknown"))
+    day_total = F.sum("requests").over(Window.partitionBy("day_label"))
+    return (
+        requests.groupBy(day, "status_code")
+        .agg(F.count("*").alias("requests"), F.sum("doc_size").alias("total_size"))
+        .groupBy("day_label", status_class.alias("status_class"))
+        .agg(F.sum("requests").alias("requests"), F.sum("total_size").alias("total_size"))
+        .withColumn("share", F.col("requests") / day_total)
+    )
+
+
 def requests_per_time_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests and bytes on grids of one and of seven minutes."""
     return traffic_on_grids(Dataset(spark, sf_dir).requests(), [1, 7])
@@ -53,3 +69,8 @@ def requests_per_time_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
 def response_size_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typical and extreme response sizes per day, which explain the byte totals."""
     return size_quantiles(Dataset(spark, sf_dir).requests())
+
+
+def response_status_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each day's requests were served, redirected, refused or failed."""
+    return status_mix(Dataset(spark, sf_dir).requests())

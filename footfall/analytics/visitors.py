@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE, epoch_seconds
 from footfall.functions.labels import NEAREST
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import marked_companies
 from footfall.sources.access_log import is_declared_crawler
 from footfall.sources.dataset import Dataset
 
@@ -29,12 +29,11 @@ def robot_days(visits: DataFrame) -> DataFrame:
         is_declared_crawler().alias("declared"),
     )
     day = ["ip", "request_date"]
-    minutes_and_companies = requests.groupingSets([[*day, "minute"], [*day, "cik"]], *day, "minute", "cik").agg(
-        F.count("*").alias("requests"), F.max("declared").alias("declared")
-    )
     in_minute = F.when(F.col("minute").isNotNull(), F.col("requests"))
     return (
-        minutes_and_companies.groupBy(day)
+        requests.groupingSets([[*day, "minute"], [*day, "cik"]], *day, "minute", "cik")
+        .agg(F.count("*").alias("requests"), F.max("declared").alias("declared"))
+        .groupBy(day)
         .agg(
             F.sum(in_minute).alias("requests"),
             F.count("cik").alias("companies"),
@@ -51,14 +50,13 @@ def human_popularity(visits: DataFrame, tracked: DataFrame) -> DataFrame:
     Robots are judged by all their requests. Untracked companies are folded into one null key first,
     so an address has at most two rows per date and tracked company when the window sees it.
     """
-    marks = tracked.select("cik").distinct().withColumn("tracked_cik", F.col("cik"))
     activity = (
-        lookup_join(visits, marks, ["cik"], "left")
+        marked_companies(visits, tracked, "tracked")
         .groupBy(
             "ip",
             F.to_date("request_time").alias("request_date"),
             NEAREST.day("request_time").alias("day_label"),
-            F.col("tracked_cik").alias("cik"),
+            F.when(F.col("tracked"), F.col("cik")).alias("cik"),
         )
         .agg(F.count("*").alias("requests"), F.max(is_declared_crawler()).alias("declared"))
     )

@@ -12,7 +12,7 @@ from footfall.sources.dataset import Dataset
 
 
 def transitions(visits: DataFrame) -> DataFrame:
-    """The moves and moving visitors from one company to another, and their share of all its moves."""
+    """The moves and moving visitors from one company to another, and their share of its moves."""
     return (
         moves(visits)
         .groupBy("from_cik", "to_cik")

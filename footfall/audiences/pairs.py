@@ -34,6 +34,8 @@ def leading_overlaps(sketches: DataFrame, n: int = 20) -> DataFrame:
     """For every two of the `n` most requested companies, the visitors of either and of both."""
     leaders = sketches.orderBy(F.desc("requests"), "cik").limit(n)
     in_key_order = F.sort_array(F.collect_list(F.struct("cik", "theta"))).alias("leaders")
+    either = F.theta_sketch_estimate(F.theta_union("a.theta", "b.theta", _THETA_LG_K))
+    both = F.theta_sketch_estimate(F.theta_intersection("a.theta", "b.theta"))
     return (
         leaders.agg(in_key_order)
         .select("leaders", F.posexplode("leaders").alias("place", "a"))
@@ -41,21 +43,16 @@ def leading_overlaps(sketches: DataFrame, n: int = 20) -> DataFrame:
         .select(
             F.col("a.cik").alias("cik_a"),
             F.col("b.cik").alias("cik_b"),
-            F.theta_sketch_estimate(
-                F.theta_union("a.theta", "b.theta", _THETA_LG_K)
-            ).alias("either_visitors"),
-            F.theta_sketch_estimate(
-                F.theta_intersection("a.theta", "b.theta")
-            ).alias("shared_visitors"),
+            either.alias("either_visitors"),
+            F.least(both, either).alias("shared_visitors"),
         )
-        .withColumn("shared_visitors", F.least("shared_visitors", "either_visitors"))
     )
 
 
 def near_identical_audiences(
     visits: DataFrame, threshold: float = 0.5, min_visitors: int = 5
 ) -> DataFrame:
-    """All pairs of registrants whose shared visitors are at least `threshold` of those of either."""
+    """Registrants whose shared visitors are at least `threshold` of the visitors of either."""
     memberships = visits.where(is_registrant_key("cik")).select("cik", "ip").toDF("set", "member")
     return similar_sets(memberships, threshold, min_visitors).toDF("cik_a", "cik_b", "similarity")
 
@@ -69,18 +66,14 @@ def correlated_trends(
     """
     days = F.sequence(F.lit(first_day), F.lit(last_day))
     counts = F.map_from_entries(F.collect_list(F.struct("day_label", "visitors"))).alias("counts")
+    with_zeros = F.transform(days, lambda day: F.coalesce(F.col("counts")[day], F.lit(0)))
     series = (
         daily_visitors(visits)
         .where(F.col("day_label").between(first_day, last_day))
         .groupBy(F.col("cik").alias("key"))
         .agg(counts)
         .where(F.size("counts") >= min_days)
-        .select(
-            "key",
-            F.transform(
-                days, lambda day: F.coalesce(F.col("counts")[day], F.lit(0))
-            ).alias("series"),
-        )
+        .select("key", with_zeros.alias("series"))
         .where(F.array_min("series") < F.array_max("series"))
     )
     return correlated_pairs(series, threshold).toDF("cik_a", "cik_b", "correlation")

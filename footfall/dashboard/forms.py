@@ -12,16 +12,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.dashboard.top_lists import LIST_LENGTH
+from footfall.dashboard.top_lists import CANDIDATES, LIST_LENGTH
 from footfall.functions.clock import DAY, HOUR, epoch_millis, epoch_seconds
-from footfall.functions.labels import Grain
-from footfall.jobs.rollup import scratch_exact_rollups
+from footfall.functions.labels import NEAREST, Grain, Labelling
+from footfall.functions.sketches import merged_estimate
+from footfall.jobs.rollup import scratch_exact_rollups, scratch_rollups
 from footfall.operators.joins import lookup_join, only_companies, spread_join
 from footfall.operators.ranking import top_per_group
 from footfall.operators.rollups import exact_cells
 from footfall.plans.cover import Run, aligned_blocks, calendar_runs
 from footfall.plans.ranges import DEFAULT_RANGE, TimeRange, preset_ranges, route_forms
 from footfall.session import shuffle_partitions
+from footfall.sinks.rollups import RollupStore
 from footfall.sinks.scratch import materialize
 from footfall.sources.dataset import Dataset
 
@@ -89,13 +91,13 @@ def trend_charts(forms: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def covers(forms: DataFrame) -> DataFrame:
+def covers(forms: DataFrame, labelling: Labelling = NEAREST) -> DataFrame:
     """The fewest month, day and hour cells that make up each form's range."""
     cells = [
         F.struct(
             F.lit(grain.value).alias("grain"), run.first.alias("first"), run.stop.alias("stop")
         )
-        for grain, run in calendar_runs(F.col("range_start"), F.col("range_end"))
+        for grain, run in calendar_runs(F.col("range_start"), F.col("range_end"), labelling)
     ]
     labels = [F.when(F.col("grain") == grain.value, grain.label("number")) for grain in Grain]
     return (
@@ -108,6 +110,32 @@ def covers(forms: DataFrame) -> DataFrame:
     )
 
 
+def reach_lists(
+    forms: DataFrame, store: RollupStore, names: DataFrame, n: int = LIST_LENGTH
+) -> DataFrame:
+    """Each form's leading companies re-ranked by their distinct visitors, keeping `n`.
+
+    Each distinct range is answered once, by merging its leaders' sketches over the range's cover.
+    """
+    ranges = materialize(
+        forms.groupBy("date_time_range").agg(F.min("request_id").alias("request_id"))
+    )
+    cells = store.read_all()
+    leaders = top_lists(ranges, cells, names, CANDIDATES).drop("rank", "grain")
+    wanted = materialize(leaders.join(covers(ranges, store.labelling), "request_id"))
+    reach = (
+        spread_join(wanted, cells, ["grain", "date_time", "cik"], "left")
+        .groupBy(leaders.columns)
+        .agg(merged_estimate().alias("window_uniques"))
+    )
+    lists = top_per_group(reach, ["request_id"], [F.desc("window_uniques"), "cik"], n)
+    answers = materialize(lists.join(ranges, "request_id").drop("request_id"))
+    asked = forms.select("request_id", "date_time_range")
+    return spread_join(asked, answers, ["date_time_range"]).select(
+        "request_id", "rank", "cik", "company_name", "sum_unique_requests", "window_uniques"
+    )
+
+
 def range_totals(cells: DataFrame, ranges: Mapping[str, TimeRange]) -> DataFrame:
     """Every company's summed visitors in each of a few named ranges (`preset`), in one scan."""
     presets = [
@@ -144,6 +172,13 @@ def dashboard_top_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_lists(dataset.table("range_requests"), cells, dataset.names())
 
 
+def dashboard_reach_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every submitted form, the ten of its twenty leaders that most different people read."""
+    dataset = Dataset(spark, sf_dir)
+    store = scratch_rollups(dataset, *Grain)
+    return reach_lists(dataset.table("range_requests"), store, dataset.names())
+
+
 def dashboard_trend_charts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scaled chart of the ticked companies for every submitted form."""
     dataset = Dataset(spark, sf_dir)

@@ -17,7 +17,9 @@ from footfall.plans.ranges import DEFAULT_RANGE, TimeRange
 from footfall.sinks.rollups import RollupStore
 from footfall.sources.dataset import Dataset
 
+# The length of a top list, and of the short list that is re-ranked by distinct visitors.
 LIST_LENGTH = 10
+CANDIDATES = 20
 
 
 def most_popular(
@@ -33,7 +35,7 @@ def widest_reach(
     store: RollupStore,
     names: DataFrame,
     range_text: str,
-    candidates: int = 20,
+    candidates: int = CANDIDATES,
     n: int = LIST_LENGTH,
 ) -> DataFrame:
     """Re-rank the `candidates` leaders by summed hourly visitors by their distinct visitors.

@@ -1 +1 @@
-"""Column expressions: times, labels, company keys, sizes and visitor sketches."""
+"""Column expressions: times, labels, company keys, responses and visitor sketches."""

@@ -1,4 +1,4 @@
-"""Response sizes."""
+"""What the server answered: the size and the status of a response."""
 
 from __future__ import annotations
 
@@ -21,3 +21,10 @@ def response_size(text: Column | str) -> Column:
     hexadecimal = text.contains("x") | text.contains("X")
     decimal = (F.abs(number) < math.inf) & ~leading_control & ~hexadecimal
     return F.when(decimal, number).otherwise(0.0)
+
+
+def response_status(text: Column | str) -> Column:
+    """The HTTP status as a number, null unless the log has one such as `404` or `404.0`."""
+    digits, rest = F.substring(text, 1, 3), F.substring(text, 4, 3)
+    status = digits.try_cast("int")
+    return F.when(rest.isin("", ".0") & status.between(100, 599), status)

@@ -68,8 +68,10 @@ class Backfill:
         pending = self.pending()
         for portion in pending:
             self.record(portion, cells=self.write(portion))
-        cells = self._parts.read().groupBy("day_label", "cik").agg(
-            F.sum("requests").alias("requests"), F.hll_union_agg("hll").alias("hll")
+        cells = (
+            self._parts.read()
+            .groupBy("day_label", "cik")
+            .agg(F.sum("requests").alias("requests"), F.hll_union_agg("hll").alias("hll"))
         )
         self.daily.overwrite(cells.withColumn("unique_requests", F.hll_sketch_estimate("hll")))
         return pending

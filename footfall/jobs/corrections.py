@@ -24,7 +24,7 @@ from footfall.functions.labels import Grain
 from footfall.jobs.rollup import store_cells
 from footfall.jobs.traffic import bytes_table
 from footfall.operators.joins import lookup_join, only_companies
-from footfall.operators.rollups import merge_cells, sketch_cells, traffic_per_hour
+from footfall.operators.rollups import merge_cells, merge_traffic, sketch_cells, traffic_per_hour
 from footfall.sinks.rollups import RollupStore
 from footfall.sinks.scratch import materialize, scratch_folder
 from footfall.sinks.tables import MonthlyTable, Table
@@ -40,7 +40,9 @@ class CorrectableTables(ABC):
     """
 
     def __init__(self, spark: SparkSession, folder: str, values: str, dated_by: Column) -> None:
-        self.applied = Table(spark, f"{folder}/applied_deliveries", deliveries.LISTING_SCHEMA)
+        self.applied = Table(
+            spark, f"{folder}/applied_deliveries", deliveries.LISTING_SCHEMA, rebalance=False
+        )
         self._contributions = MonthlyTable(
             spark,
             f"{folder}/contributions",
@@ -109,17 +111,11 @@ class CorrectableBytes(CorrectableTables):
         return traffic_per_hour(requests, by=["log_file", "file_id"])
 
     def _build(self, contributions: DataFrame) -> None:
-        self.totals.overwrite(self._add_up(contributions))
+        self.totals.overwrite(merge_traffic(contributions))
 
     def _rebuild(self, contributions: DataFrame, months: Collection[int]) -> None:
         once = contributions.dropDuplicates(["log_file", "date_time"])
-        self.totals.replace_months(self._add_up(once), months)
-
-    @staticmethod
-    def _add_up(contributions: DataFrame) -> DataFrame:
-        return contributions.groupBy("date_time").agg(
-            F.sum("requests").alias("requests"), F.sum("total_size").alias("total_size")
-        )
+        self.totals.replace_months(merge_traffic(once), months)
 
 
 class CorrectableRollups(CorrectableTables):
@@ -169,7 +165,7 @@ def bytes_upsert_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rollup_replace_corrected_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily visitors per company once each file's latest delivery has replaced its older editions."""
+    """Daily visitors per company once each file's latest edition has replaced the older ones."""
     dataset = Dataset(spark, sf_dir)
     store = RollupStore(spark, scratch_folder(spark))
     job = CorrectableRollups(store, dataset.tracked_keys())

@@ -61,13 +61,11 @@ def merge_tracked_list(stored: Table, edition: DataFrame) -> DataFrame:
     edition again keeps everything.
     """
     old, new = F.col("old"), F.col("new")
-    unchanged = old["company_name"].eqNullSafe(new["company_name"]) & old["ticker"].eqNullSafe(
-        new["ticker"]
-    )
+    same_name, same_ticker = (old[key].eqNullSafe(new[key]) for key in ("company_name", "ticker"))
     action = (
         F.when(old.isNull(), "insert")
         .when(new.isNull(), "delete")
-        .when(unchanged, "keep")
+        .when(same_name & same_ticker, "keep")
         .otherwise("update")
     )
     before = stored.read().select("cik", F.struct("*").alias("old"))

@@ -1,4 +1,4 @@
-"""Parsing delivered log files once: requests into a typed table, all other lines into quarantine."""
+"""Parsing delivered log files once: requests into a typed table, other lines into quarantine."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ class IngestReport:
 
 def requests_table(spark: SparkSession, root: str) -> Table:
     """Typed requests, partitioned by their own date rather than that of their file."""
-    return Table(spark, f"{root}/requests", REQUEST_SCHEMA, partition_by=["request_date"])
+    return Table(spark, f"{root}/requests", REQUEST_SCHEMA, ["request_date"], rebalance=False)
 
 
 def quarantine_table(spark: SparkSession, root: str) -> Table:
@@ -40,20 +40,18 @@ def quarantine_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
 
-def dated_requests(parsed: DataFrame) -> DataFrame:
-    """The accepted lines with their `request_date`."""
-    return deliveries.accepted(parsed).withColumn("request_date", F.to_date("request_time"))
-
-
 def ingest_landing_folder(spark: SparkSession, landing: str, output: str) -> IngestReport:
     """Replace the requests table below `output` by the daily files of a landing folder."""
-    lines = deliveries.read_landing_lines(spark, landing)
-    scan = Observation()
-    parsed = deliveries.parse_lines(lines.observe(scan, F.count("*").alias("lines")))
-    requests = requests_table(spark, output).overwrite(dated_requests(parsed))
-    # Spark discards the measurements of a stage that yields no rows.
-    total = scan.get["lines"] if requests else lines.count()
-    report = IngestReport(requests, rejected_lines=total - requests)
+    parsed = deliveries.parse_lines(deliveries.read_landing_lines(spark, landing))
+    # Rejects are counted after the shuffle: Spark adds up a repeated map task's counts twice.
+    rejects = Observation()
+    by_date = (
+        parsed.drop("line_text")
+        .hint("rebalance", "request_date")
+        .observe(rejects, F.count("reason").alias("lines"))
+    )
+    requests = requests_table(spark, output).overwrite(deliveries.accepted(by_date))
+    report = IngestReport(requests, rejected_lines=rejects.get["lines"])
     log.info("ingested %s: %s", landing, report)
     return report
 

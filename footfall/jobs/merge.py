@@ -41,7 +41,9 @@ def merge_deliveries(
     store: RollupStore, listing: DataFrame, lines: DataFrame, tracked: DataFrame
 ) -> int:
     """Merge the daily files of a listing that have not been merged yet, and return their number."""
-    merged = Table(store.spark, f"{store.root}/merged_deliveries", deliveries.LISTING_SCHEMA)
+    # The record lies within the hourly table, so rebuilding the rollups starts it afresh.
+    record = f"{store.table(Grain.HOURLY).path}/_merged/deliveries"
+    merged = Table(store.spark, record, deliveries.LISTING_SCHEMA, rebalance=False)
     pending = deliveries.daily_deliveries(listing).join(merged.read(), "file_id", "left_anti")
     visits = only_companies(visits_of(deliveries.delivered_requests(lines, pending)), tracked)
     hourly = sketch_cells(visits, Grain.HOURLY, store.lg_k, store.labelling)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.labels import Grain
 from footfall.jobs.rollup import scratch_rollups
-from footfall.operators.joins import lookup_join, only_companies, without_companies
+from footfall.operators.joins import marked_companies, only_companies, without_companies
 from footfall.operators.rollups import merge_cells, sketch_cells
 from footfall.sinks.rollups import RollupStore
 from footfall.sinks.scratch import materialize
@@ -32,7 +32,7 @@ def retrack(store: RollupStore, visits: DataFrame, old: DataFrame, new: DataFram
         deleted = without_companies(table.read(), new).select(inserted.columns)
         months = table.months_of(inserted.unionByName(deleted))
         staying = only_companies(table.read_months(months), kept).select(inserted.columns)
-        store.replace_months(grain, staying.unionByName(inserted), months)
+        store.revise_months(grain, staying.unionByName(inserted), months)
 
 
 def rollup_retrack(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,10 +41,9 @@ def rollup_retrack(spark: SparkSession, sf_dir: str) -> DataFrame:
     old, new = dataset.tracked_keys(), dataset.tracked_keys("tracked_revision")
     store = scratch_rollups(dataset, Grain.DAILY)
     retrack(store, dataset.visits(), old, new)
-    listed_before = old.distinct().withColumn("listed_before", F.lit(True))
-    return lookup_join(store.read(Grain.DAILY), listed_before, ["cik"], "left").select(
+    return marked_companies(store.read(Grain.DAILY), old, "listed_before").select(
         F.to_date("date_time").alias("day_label"),
         "cik",
-        F.col("listed_before").isNull().alias("backfilled"),
+        (~F.col("listed_before")).alias("backfilled"),
         "unique_requests",
     )

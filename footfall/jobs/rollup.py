@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,9 @@ from footfall.functions.clock import time_text
 from footfall.functions.labels import CALENDAR, NEAREST, Grain, Labelling
 from footfall.functions.sketches import DEFAULT_LG_K, visitor_sketch
 from footfall.jobs.traffic import bytes_table
-from footfall.operators.joins import lookup_join
-from footfall.operators.rollups import exact_cells, merge_cells, sketch_cells
+from footfall.operators.joins import marked_companies
+from footfall.operators.rollups import exact_cells, merge_cells, merge_traffic, sketch_cells
+from footfall.session import run_together, tune
 from footfall.sinks.rollups import RollupStore, exact_rollup_table
 from footfall.sinks.scratch import materialize_measured, scratch_folder
 from footfall.sinks.tables import Table
@@ -54,6 +56,7 @@ def run_rollup_job(
     The CSV files are read once. A single aggregation reduces them to hourly cells, and everything
     that is stored is derived from those.
     """
+    tune(spark)
     store = RollupStore(spark, output, lg_k, labelling)
     rows = read_daily_logs(spark, log_folder, name_glob=name_glob, quoted=quoted)
     tracked = tracked_keys(read_tracked_list(spark, tracked_list))
@@ -64,25 +67,25 @@ def run_rollup_job(
         bad_times=F.sum(F.when(reason == "bad_time", F.col("requests"))),
     )
 
-    set_aside = summary.where(F.col("date_time").isNull())
-    rejects_table(spark, output).overwrite(
-        set_aside.select("reject.*", F.col("requests").alias("copies"))
-    )
-
+    timed = F.col("date_time").isNotNull()
+    set_aside = summary.where(~timed).select("reject.*", F.col("requests").alias("copies"))
     totals = bytes_table(spark, output)
-    byte_hours = totals.overwrite(
-        summary.where(F.col("date_time").isNotNull())
-        .groupBy("date_time")
-        .agg(F.sum("requests").alias("requests"), F.sum("total_size").alias("total_size"))
+    cells, byte_hours, _ = run_together(
+        spark,
+        [
+            partial(store_cells, summary.where(F.col("cik").isNotNull()), store),
+            partial(totals.overwrite, merge_traffic(summary.where(timed))),
+            partial(rejects_table(spark, output).overwrite, set_aside),
+        ],
     )
-    earliest = totals.read().orderBy("date_time").limit(_HOURS_IN_REPORT)
 
+    earliest = totals.read().orderBy("date_time").limit(_HOURS_IN_REPORT)
     report = RollupReport(
         header_lines=rejects["header_lines"] or 0,
         bad_times=rejects["bad_times"] or 0,
         byte_hours=byte_hours,
         first_hours=dict(earliest.select(time_text("date_time"), "total_size").collect()),
-        cells=store_cells(summary.where(F.col("cik").isNotNull()), store),
+        cells=cells,
     )
     log.info("rolled up %s: %s", log_folder, report)
     return report
@@ -158,7 +161,7 @@ def uniques_calendar_rollups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def uniques_exact_rollups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Exact visitors and requests per hour, day and month, for figures that must not be estimates."""
+    """Exact visitors and requests per hour, day and month, for when an estimate will not do."""
     return scratch_exact_rollups(Dataset(spark, sf_dir), *Grain)
 
 
@@ -168,15 +171,14 @@ def _summarize(rows: DataFrame, tracked: DataFrame, store: RollupStore) -> DataF
     An hour's other requests form a group with a null `cik`. Rows without a valid time have no
     `date_time` and are grouped by their content, `reject`.
     """
-    marks = tracked.distinct().withColumn("tracked", F.lit(True))
     valid = F.col("request_time").isNotNull()
     visit = valid & F.col("tracked") & F.col("ip").isNotNull()
     reason = F.when(is_header_row(), "header").otherwise("bad_time").alias("reason")
     reject = F.struct("log_file", reason, "ip", "req_date", "req_time", "accession")
     return (
-        lookup_join(typed_rows(rows), marks, ["cik"], "left")
+        marked_companies(typed_rows(rows), tracked, "tracked")
         .groupBy(
-            store.labelling.hour("request_time").alias("date_time"),
+            store.labelling.number(Grain.HOURLY, "request_time").alias("hour"),
             F.when(visit, F.col("cik")).alias("cik"),
             F.when(~valid, reject).alias("reject"),
         )
@@ -185,6 +187,7 @@ def _summarize(rows: DataFrame, tracked: DataFrame, store: RollupStore) -> DataF
             F.sum("doc_size").alias("total_size"),
             visitor_sketch(F.when(visit, F.col("ip")), store.lg_k).alias("hll"),
         )
+        .withColumn("date_time", Grain.HOURLY.label("hour"))
     )
 
 

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.labels import NEAREST
+from footfall.functions.labels import NEAREST, Grain
 from footfall.functions.sketches import DEFAULT_LG_K, visitor_sketch
 from footfall.operators.rollups import traffic_per_hour
 from footfall.sinks.scratch import materialize_measured, scratch_folder
@@ -50,11 +50,13 @@ def hourly_totals(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def store_site_traffic(requests: DataFrame, root: str, lg_k: int = DEFAULT_LG_K) -> int:
     """Replace the site traffic table below `root` and return its row count."""
-    hours = requests.groupBy(NEAREST.hour("request_time").alias("date_time")).agg(
-        F.sum("doc_size").alias("total_size"), visitor_sketch("ip", lg_k).alias("hll")
+    hours = (
+        requests.groupBy(NEAREST.number(Grain.HOURLY, "request_time").alias("hour"))
+        .agg(F.sum("doc_size").alias("total_size"), visitor_sketch("ip", lg_k).alias("hll"))
+        .withColumn("date_time", Grain.HOURLY.label("hour"))
+        .withColumn("unique_requests", F.hll_sketch_estimate("hll"))
     )
-    table = site_traffic_table(requests.sparkSession, root)
-    return table.overwrite(hours.withColumn("unique_requests", F.hll_sketch_estimate("hll")))
+    return site_traffic_table(requests.sparkSession, root).overwrite(hours)
 
 
 def bytes_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:

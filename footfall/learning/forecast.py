@@ -27,7 +27,7 @@ _SIGNALS = list(_PRIOR_WEIGHTS)
 
 
 def daily_history(counts: DataFrame, last_day: date) -> DataFrame:
-    """Each company's `actual` visitors on every day since its first, with signals of earlier days."""
+    """Each company's `actual` visitors on every day since its first, and signals of its past."""
     in_order = Window.partitionBy("cik").orderBy("day_label")
     quiet_until = F.coalesce(F.date_sub(F.lead("day_label").over(in_order), 1), F.lit(last_day))
     every_day = F.posexplode(F.sequence("day_label", "quiet_until")).alias("offset", "day_label")

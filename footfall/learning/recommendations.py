@@ -34,18 +34,21 @@ def recommend(audiences: Audiences, n: int = 5, cells_per_task: int = 1 << 24) -
 
     before = F.size(F.filter("peer", lambda peer: peer < F.col("block") * width))
     through = F.size(F.filter("peer", lambda peer: peer < (F.col("block") + 1) * width))
+    follow = F.transform("shared", lambda shared: (shared / F.col("audience")).cast("float"))
     columns = (
         audiences.overlap_rows()
+        .withColumn("follow", follow)
         .withColumn("block", blocks)
-        .withColumns({"before": before, "through": through})
-        .withColumns(
-            {
-                name: F.slice(name, F.col("before") + 1, F.col("through") - F.col("before"))
-                for name in ("peer", "peer_audience", "shared")
-            }
+        .select(
+            "block",
+            "company",
+            "audience",
+            F.slice("peer", before + 1, through - before).alias("peer"),
+            F.slice("follow", before + 1, through - before).alias("follow"),
         )
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     )
+    # New aliases keep Spark from confusing the two sides of the cogroup, which share a source.
     readings = audiences.readings.select(
         F.col("ip").alias("ip"),
         F.col("company").alias("company"),

@@ -16,7 +16,7 @@ _HOURS = range(24)
 
 
 def hourly_profiles(visits: DataFrame) -> DataFrame:
-    """Each company's distinct pairs of hour label and visitor, and their 24 shares by hour of day."""
+    """Each company's distinct pairs of hour label and visitor, and their shares by hour of day."""
     shares = [F.count_if(F.col("hour") == hour) / F.count("*") for hour in _HOURS]
     return (
         visits.select("cik", "ip", NEAREST.hour("request_time").alias("date_time"))

@@ -66,7 +66,7 @@ def _move_nodes(graph: DataFrame, total: float) -> tuple[DataFrame, float, float
 
 
 def _sweep(edges: DataFrame, split: DataFrame, total: float, seed: int) -> DataFrame:
-    """The next split, with each node's part in the old one's `modularity` and its possible `gain`."""
+    """The next split, with each node's part in the old `modularity` and its possible `gain`."""
     candidates = split.select(F.col("node").alias("dst"), "community", "community_strength")
     links = (
         lookup_join(edges, candidates, ["dst"])
@@ -78,9 +78,8 @@ def _sweep(edges: DataFrame, split: DataFrame, total: float, seed: int) -> DataF
     )
     own, share = F.col("loop").isNotNull(), F.col("strength") / total
     surplus = (F.col("link") - share * F.col("community_strength")) / total
-    pull = F.when(
-        own, surplus - (F.col("loop") - share * F.col("strength")) / total
-    ).otherwise(surplus)
+    surplus_alone = (F.col("loop") - share * F.col("strength")) / total
+    pull = F.when(own, surplus - surplus_alone).otherwise(surplus)
     option = F.struct(pull.alias("pull"), own.alias("own"), "community", surplus.alias("surplus"))
     choices = links.groupBy(F.col("src").alias("node"), "strength").agg(
         F.max(option).alias("best"), F.max(F.when(own, option)).alias("current")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.operators.kernels import correlate_tile
+from footfall.session import shuffle_partitions
 from footfall.sinks.scratch import materialize_measured
 
 
@@ -28,16 +30,26 @@ def correlated_pairs(series: DataFrame, threshold: float, block_size: int = 1024
     rows = series.select(
         "*", own.alias("row"), F.explode(F.sequence(own, F.lit(blocks - 1))).alias("column")
     )
+    # New aliases keep Spark from confusing the two sides of the cogroup, which share a source.
     columns = series.select(
         F.col("key").alias("key"),
         F.col("series").alias("series"),
         F.explode(F.sequence(F.lit(0), own)).alias("row"),
         own.alias("column"),
     )
-    tiles = rows.groupBy("row", "column").cogroup(columns.groupBy("row", "column"))
-    pairs = tiles.applyInArrow(
-        lambda left, right: correlate_tile(threshold, left, right),
-        "a string, b string, correlation double",
+
+    def tiles(side: DataFrame) -> GroupedData:
+        # A tile is little input but much work, so Spark must not merge these partitions by size.
+        spread = side.repartition(shuffle_partitions(series.sparkSession), "row", "column")
+        return spread.groupBy("row", "column")
+
+    def correlate(left: pa.Table, right: pa.Table) -> pa.Table:
+        return correlate_tile(threshold, left, right)
+
+    pairs = (
+        tiles(rows)
+        .cogroup(tiles(columns))
+        .applyInArrow(correlate, "a string, b string, correlation double")
     )
     # A tile on the diagonal finds each pair in both orders, and each key with itself.
     once = (block_of("a") != block_of("b")) | (F.col("a") < F.col("b"))

@@ -51,6 +51,12 @@ def without_companies(rows: DataFrame, companies: DataFrame) -> DataFrame:
     return lookup_join(rows, companies.select("cik"), ["cik"], "left_anti")
 
 
+def marked_companies(rows: DataFrame, companies: DataFrame, mark: str) -> DataFrame:
+    """All rows, with a column `mark` that says whether their `cik` occurs in `companies`."""
+    marks = companies.select("cik").distinct().withColumn(mark, F.lit(True))
+    return lookup_join(rows, marks, ["cik"], "left").withColumn(mark, F.col(mark).isNotNull())
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

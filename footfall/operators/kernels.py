@@ -85,13 +85,14 @@ def best_unread(block: range, n: int, readings: pa.Table, overlaps: pa.Table) ->
     """Each visitor's `n` best unread companies within one block of company numbers.
 
     A company scores the sum, over the companies a visitor has read, of the share of their readers
-    who read it too, plus its own share of all readings.
+    who read it too (`follow`), plus its own share of all readings.
     """
     follow = np.zeros((overlaps.num_rows, len(block)), np.float32)
     audiences = np.zeros(overlaps.num_rows)
-    for row in _read_rows(overlaps.to_batches()):
-        follow[row.company, row.peer - block.start] = row.shared / row.audience
-        audiences[row.company] = row.audience
+    audiences[overlaps["company"]] = overlaps["audience"]
+    peers, shares = (overlaps[name].combine_chunks() for name in ("peer", "follow"))
+    owners = np.repeat(overlaps["company"].to_numpy(), peers.value_lengths())
+    follow[owners, peers.flatten().to_numpy() - block.start] = shares.flatten()
     follow[block, range(len(block))] = -np.inf
     prior = (audiences[block] / audiences.sum()).astype(np.float32)
 
@@ -138,9 +139,7 @@ def local_components(batches: Batches) -> Batches:
     edges = _whole(batches)
     if edges is None:
         return
-    ends = (
-        pa.chunked_array(edges["a"].chunks + edges["b"].chunks).combine_chunks().dictionary_encode()
-    )
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
     order = np.empty(len(ends.dictionary), np.int64)
     order[ends.indices] = np.concatenate([edges["order_a"], edges["order_b"]])
     by_order = np.argsort(order)

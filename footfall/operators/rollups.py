@@ -43,6 +43,13 @@ def traffic_per_hour(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def merge_traffic(parts: DataFrame) -> DataFrame:
+    """Add up several rows of `requests` and `total_size` per hour to one."""
+    return parts.groupBy("date_time").agg(
+        F.sum("requests").alias("requests"), F.sum("total_size").alias("total_size")
+    )
+
+
 def daily_visitors(visits: DataFrame) -> DataFrame:
     """The exact `visitors` of each `day_label` and company."""
     day = NEAREST.day("request_time").alias("day_label")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import evaluated_once
 from footfall.functions.keys import accession_key, subject_key
 from footfall.functions.labels import NEAREST, Grain
+from footfall.operators.joins import marked_companies
 from footfall.operators.ranking import cumulative_share
 from footfall.sources.access_log import file_date
 from footfall.sources.dataset import Dataset
@@ -54,6 +55,28 @@ def key_mismatches(requests: DataFrame) -> DataFrame:
     )
 
 
+def agents(requests: DataFrame, tracked: DataFrame, min_clients: int = 3) -> DataFrame:
+    """Senders whose requested documents are mostly about `min_clients` or more other companies.
+
+    Requests whose subject is unknown play no part.
+    """
+    for_client = F.col("cik") != F.col("subject_cik")
+    senders = (
+        requests.groupBy("cik", "logged_cik")
+        .count()
+        .withColumn("subject_cik", evaluated_once(subject_key("logged_cik")))
+        .where(F.col("subject_cik").isNotNull())
+        .groupBy("cik")
+        .agg(
+            F.count_distinct(F.when(for_client, F.col("subject_cik"))).alias("clients"),
+            F.sum("count").alias("requests"),
+            (F.sum(F.when(for_client, F.col("count"))) / F.sum("count")).alias("client_share"),
+        )
+        .where((F.col("clients") >= min_clients) & (F.col("client_share") > 0.5))
+    )
+    return marked_companies(senders, tracked, "tracked")
+
+
 def log_coverage_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stretches without any request, so that lost files are not read as lost interest."""
     return coverage_gaps(Dataset(spark, sf_dir).requests())
@@ -67,3 +90,9 @@ def late_row_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def company_key_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where requests count for a document's sender, often an agent, rather than its subject."""
     return key_mismatches(Dataset(spark, sf_dir).requests())
+
+
+def filing_agents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The keys that file for others. A tracked one owes its popularity to its clients."""
+    dataset = Dataset(spark, sf_dir)
+    return agents(dataset.requests(), dataset.tracked_keys())

@@ -41,11 +41,11 @@ def check_headers(listing: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def audit_deliveries(listing: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each delivery's total, accepted, repeated and late lines, and whether a newer one replaces it.
+    """Each delivery's total, accepted, repeated and late lines, and whether it has been replaced.
 
     A line is late if it is dated before its file, which only a well-named file can tell.
     """
-    day = F.to_date("request_time")
+    day = F.col("request_date")
     day_digits = F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
     file_digits = F.substring("log_file", 4, 8).try_cast("int")
     is_accepted, copies = F.col("request_time").isNotNull(), F.col("count")

@@ -1,7 +1,8 @@
-"""The Spark session that the command line starts, and settings read from any session."""
+"""The Spark session that the command line starts, and what the library asks of any session."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,11 +13,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Used only where the cluster has not chosen a value. No result depends on them.
 TUNING = {
     # Sketch aggregation starts to sort its input after this many groups (Spark's default: 128).
     # One input split holds a few hours of a few thousand companies, mostly with tiny sketches.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
+    # Sketches compress well, so a megabyte of them is much more work than Spark assumes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -34,10 +36,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    _set_missing(spark, TUNING)
+    tune(spark)
     return spark
 
 
+def tune(spark: SparkSession) -> None:
+    """Apply `TUNING` where the session has no value of its own. It changes speed, not results."""
+    _set_missing(spark, TUNING)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of `settings` for which the session has no value of its own."""
@@ -49,16 +56,21 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions at once, so that small ones use the cores a large one leaves."""
-    in_callers_job_group = inheritable_thread_target(spark)
+    """Run independent Spark actions at once, so that small ones use cores that would be idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(in_callers_job_group(action)) for action in actions]
+        # Each thread needs its own copy of the caller's job group and other local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
 

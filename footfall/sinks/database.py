@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.session import is_local
+
 _SETTING_PREFIX = "spark.footfall.database."
 _ENVIRONMENT = {
     "url": "FOOTFALL_DATABASE_URL",
@@ -51,6 +53,8 @@ class Database:
 
         It opens no port, so executors in other processes cannot reach it.
         """
+        if not is_local(spark):
+            raise ValueError(f"on a cluster, name a shared database in {_SETTING_PREFIX}url")
         spark.sparkContext.setSystemProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )

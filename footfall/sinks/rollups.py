@@ -1,4 +1,4 @@
-"""The stored rollups: per company, a visitor sketch or exact counts for each hour, day and month."""
+"""The stored rollups: each company's visitor sketch or exact counts per hour, day and month."""
 
 from __future__ import annotations
 
@@ -93,6 +93,11 @@ class RollupStore:
         self._record_layout(grain)
         self.table(grain).replace_months(_with_estimate(cells), months)
 
+    def revise_months(self, grain: Grain, cells: DataFrame, months: Collection[int]) -> None:
+        """`replace_months` for cells that are computed from the table itself."""
+        self._record_layout(grain)
+        self.table(grain).revise_months(_with_estimate(cells), months)
+
     def unite(self, grain: Grain, cells: DataFrame, months: Collection[int]) -> None:
         """Add the visitors of `cells`, which lie in `months`. Adding them again changes nothing."""
         self._record_layout(grain)
@@ -125,7 +130,8 @@ def exact_rollup_table(spark: SparkSession, root: str) -> MonthlyTable:
     return MonthlyTable(
         spark,
         f"{root}/exact_requests",
-        "grain string, date_time timestamp_ntz, cik string, unique_requests bigint, requests bigint",
+        "grain string, date_time timestamp_ntz, cik string, "
+        "unique_requests bigint, requests bigint",
         key=["grain", "date_time", "cik"],
         dated_by="date_time",
         partition_by=["grain"],

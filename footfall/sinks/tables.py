@@ -114,11 +114,8 @@ class MonthlyTable(Table):
     """A table partitioned by month, so that reads and updates touch only the months they concern.
 
     `dated_by` is the date or timestamp, computed from a row, whose month the row is filed under.
-    Files are sorted by `key`, which lets Parquet skip row groups on its leading column.
-
-    Spark replaces partitions one by one, deleting each before it moves the new one in. An update
-    therefore writes its months aside and notes them first, and `recover` finishes it after a stop.
-    A table takes one writer at a time.
+    Files are sorted by `key`, which lets Parquet skip row groups on its leading column. A table
+    takes one writer at a time.
     """
 
     def __init__(
@@ -155,27 +152,30 @@ class MonthlyTable(Table):
     def replace_months(self, rows: DataFrame, months: Collection[int]) -> None:
         """Make `months` hold exactly those of `rows` that belong to them, which may be none.
 
-        `rows` may be computed from this table, if `recover` was called before reading it.
+        Spark replaces partitions one by one, so a stop can leave some of the months missing until
+        the call is repeated. For rows that are computed from this table, use `revise_months`.
         """
         self.recover()
         if months:
-            rows = self._stored_form(rows).where(F.col(MONTH).isin(list(months)))
-            rows.write.mode("overwrite").parquet(self._pending_rows)
+            self._put(rows, months)
+
+    def revise_months(self, rows: DataFrame, months: Collection[int]) -> None:
+        """`replace_months` for rows that a stop would make it impossible to compute again.
+
+        They are written aside and noted first, so that `recover` can finish the update. Call
+        `recover` before reading the rows that a revision starts from.
+        """
+        if months:
+            self._stored_form(rows).write.mode("overwrite").parquet(self._pending_rows)
             files.write_json(self.spark, self._pending_months, sorted(months))
             self.recover()
 
     def recover(self) -> None:
-        """Put in place the months that an update has written aside, if there are any."""
+        """Put in place the months that a revision has written aside, if there are any."""
         months = files.read_json(self.spark, self._pending_months)
-        if not months:
-            return
-        rows = self.spark.read.schema(self._schema).parquet(self._pending_rows)
-        written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")["months"]
-        for emptied in set(months) - set(written):
-            partition = f"{self.path}/{MONTH}={emptied}"
-            if files.exists(self.spark, partition):
-                self._no_rows().drop(MONTH).write.mode("overwrite").parquet(partition)
-        files.write_json(self.spark, self._pending_months, [])
+        if months:
+            self._put(self.spark.read.schema(self._schema).parquet(self._pending_rows), months)
+            files.write_json(self.spark, self._pending_months, [])
 
     def upsert(
         self,
@@ -196,13 +196,26 @@ class MonthlyTable(Table):
         values = [name for name in stored.columns if name not in self.key]
         old, new = F.col("old"), F.col("new")
         updated = combine(old, new) if combine else {name: new[name] for name in values}
-        rows = self._keyed(stored, "old").join(self._keyed(changes, "new"), self.key, "full")
         columns = {
             name: F.when(new.isNull(), old[name]).otherwise(updated[name]) for name in values
         }
-        self.replace_months(rows.withColumns(columns), months)
+        pairs = self._keyed(stored, "old").join(self._keyed(changes, "new"), self.key, "full")
+        if any(files.exists(self.spark, self._partition(month)) for month in months):
+            self.revise_months(pairs.withColumns(columns), months)
+        else:
+            self.replace_months(pairs.withColumns(columns), months)
         return months
 
+    def _put(self, rows: DataFrame, months: Collection[int]) -> None:
+        inside = rows.where(self._month.isin(list(months)))
+        written = self._write(inside, "overwrite", partitionOverwriteMode="dynamic")["months"]
+        for emptied in map(self._partition, set(months) - set(written)):
+            if files.exists(self.spark, emptied):
+                self._no_rows().drop(MONTH).write.mode("overwrite").parquet(emptied)
+
+    def _partition(self, month: int) -> str:
+        return f"{self.path}/{MONTH}={month}"
+
     def _keyed(self, rows: DataFrame, name: str) -> DataFrame:
         values = [column for column in rows.columns if column not in self.key]
         return rows.select(*self.key, F.struct(values).alias(name))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from footfall.functions.clock import logged_time
 from footfall.functions.columns import as_column, empty_to_null, evaluated_once
 from footfall.functions.keys import accession_key
-from footfall.functions.sizes import response_size
+from footfall.functions.responses import response_size
 from footfall.operators.joins import only_companies
 
 # The header line of the archive's log files, and the fields that no log may lack.
@@ -37,6 +37,9 @@ COLUMN_NAMES = {
 
 ROW_SCHEMA = ", ".join(f"{COLUMN_NAMES.get(name, name)} string" for name in ("log_file", *FIELDS))
 
+# A line with more fields stops the CSV reader. This leaves room for files that lost line ends.
+_MOST_FIELDS = 1_000_000
+
 
 def check_fields(fields: Sequence[str]) -> None:
     """Refuse a log layout that does not name each required field exactly once."""
@@ -94,16 +97,15 @@ def typed_rows(rows: DataFrame) -> DataFrame:
     `cik` becomes the key of the document's sender, which is the company that a request counts
     for, and the log's own company field becomes `logged_cik`. An empty `ip` becomes null.
     """
-    return rows.withColumn(
-        "request_time", evaluated_once(logged_time("req_date", "req_time"))
-    ).withColumns(
-        {
-            "ip": empty_to_null("ip"),
-            "logged_cik": F.col("cik"),
-            "cik": accession_key("accession"),
-            "doc_size": response_size("doc_size"),
-        }
-    )
+    fields = {
+        "ip": empty_to_null("ip"),
+        "logged_cik": F.col("cik"),
+        "cik": accession_key("accession"),
+        "doc_size": response_size("doc_size"),
+    }
+    # The time costs most to read and comes last, so that Catalyst filters by company before it.
+    request_time = evaluated_once(logged_time("req_date", "req_time"))
+    return rows.withColumns(fields).withColumn("request_time", request_time)
 
 
 def requests_of(rows: DataFrame) -> DataFrame:
@@ -144,6 +146,6 @@ def _log_rows(
     schema = StructType([StructField(name, StringType()) for name in fields])
     quoting = {"quote": '"', "escape": '"'} if quoted else {"quote": ""}
     reader = reader.options(pathGlobFilter=name_glob, recursiveFileLookup=True, **quoting)
-    rows = reader.schema(schema).csv(folder)
+    rows = reader.schema(schema).csv(folder, maxColumns=_MOST_FIELDS)
     named = rows.select(F.col("_metadata.file_name").alias("log_file"), "*")
     return named.withColumnsRenamed(COLUMN_NAMES)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.joins import only_companies
+from footfall.session import tune
 from footfall.sources import access_log, companies, deliveries
 
 SCHEMAS = {
@@ -30,9 +31,16 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
+    def path(self, name: str) -> str:
+        """Where one table lies, as a file or a folder."""
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """One table as it is stored."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def requests(self) -> DataFrame:
         """The archived log's rows that have a valid time, typed. Repeated rows stay."""

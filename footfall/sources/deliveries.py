@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import epoch_seconds, logged_time
 from footfall.functions.columns import empty_to_null, evaluated_once
 from footfall.functions.keys import accession_key
-from footfall.functions.sizes import response_size
+from footfall.functions.responses import response_size
 from footfall.operators.joins import lookup_join
 from footfall.sources.access_log import DAILY_FILE_GLOB, FIELDS, REQUIRED_FIELDS, is_daily_file
 
@@ -54,9 +54,8 @@ def latest_deliveries(listing: DataFrame) -> DataFrame:
 def earlier_half(listing: DataFrame) -> DataFrame:
     """The listing as it stood when half of its deliveries had arrived."""
     arrival = epoch_seconds("arrived_at")
-    return listing.where(
-        arrival <= F.lit(listing.agg(F.percentile_approx(arrival, 0.5)).first()[0])
-    )
+    median = listing.agg(F.percentile_approx(arrival, 0.5)).first()[0]
+    return listing.where(arrival <= F.lit(median))
 
 
 def lines_of(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -91,6 +90,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "reason": reason,
+                "request_date": F.to_date("request_time"),
                 "ip": empty_to_null(field["ip"]),
                 "accession": accession,
                 "cik": accession_key(accession),

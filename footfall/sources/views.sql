@@ -18,6 +18,8 @@ WITH log_rows AS (
             THEN try_cast(doc_size AS DOUBLE)
             ELSE 0
         END AS size,
+        if(regexp_full_match(status_code, '[1-5][0-9]{2}(\.0)?'), status_code[1:3], NULL)::INT AS status,
+        idx IS NOT DISTINCT FROM '1.0' AS index_page,
         crawler IS NOT DISTINCT FROM '1.0' AS declared
     FROM access_log
 ),

@@ -16,7 +16,7 @@ from footfall.operators.ranking import top_per_group
 from footfall.sinks.scratch import materialize
 from footfall.sinks.tables import MonthlyTable, months_later
 from footfall.sources.access_log import tracked_visits_of
-from footfall.streaming.job import STATE_ON_DISK, UpdatingJob, add_counts, first_seen
+from footfall.streaming.job import STATE_ON_DISK, UpdatingJob, add_counts, batch_mark, first_seen
 
 
 class MonthlyTopLists(UpdatingJob):
@@ -41,7 +41,8 @@ class MonthlyTopLists(UpdatingJob):
         self._lists = MonthlyTable(
             spark,
             f"{root}/monthly_top_lists",
-            "month_start date, rank int, cik string, company_name string, sum_unique_requests bigint",
+            "month_start date, rank int, cik string, company_name string, "
+            "sum_unique_requests bigint",
             key=["month_start", "rank"],
             dated_by="month_start",
         )
@@ -149,20 +150,15 @@ class FirstVisits(UpdatingJob):
         return self._days.read().select("day_label", "cik", "new_visitors", returning)
 
     def _stream(self, source: DataFrame) -> DataFrame:
-        batch = F.current_timestamp()
+        batch = batch_mark()
         sighting = F.struct(NEAREST.day("request_time").alias("day"), batch.alias("batch"))
+        earlier = F.filter("sightings", lambda seen: seen["batch"] != batch)
         return (
             tracked_visits_of(source, self._tracked)
             .select("cik", "ip", sighting.alias("sighting"))
             .groupBy("cik", "ip")
             .agg(F.collect_set("sighting").alias("sightings"))
-            .select(
-                "cik",
-                F.col("sightings.day").alias("days"),
-                F.filter(
-                    "sightings", lambda seen: seen["batch"] != batch
-                )["day"].alias("known_days"),
-            )
+            .select("cik", F.col("sightings.day").alias("days"), earlier["day"].alias("known_days"))
         )
 
     def _changes(self, batch: DataFrame) -> DataFrame:

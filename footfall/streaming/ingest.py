@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.jobs.ingest import QUARANTINE_SCHEMA, REQUEST_SCHEMA, dated_requests
+from footfall.jobs.ingest import QUARANTINE_SCHEMA, REQUEST_SCHEMA
 from footfall.jobs.traffic import bytes_table
 from footfall.operators.rollups import traffic_per_hour
 from footfall.sinks.tables import Table
@@ -62,7 +62,7 @@ class LineIngest(StreamJob):
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         parsed = batch.persist().withColumn("batch_id", F.lit(batch_id))
         try:
-            self.requests.overwrite_partitions(dated_requests(parsed))
+            self.requests.overwrite_partitions(deliveries.accepted(parsed))
             self.quarantine.overwrite_partitions(deliveries.rejected(parsed))
         finally:
             batch.unpersist()

@@ -23,7 +23,7 @@ STATE_ON_DISK = {
 
 
 class StreamJob(ABC):
-    """A job that writes its tables below `root` and resumes from the checkpoint that it keeps there."""
+    """A job that keeps its tables below `root`, and also the checkpoint that it resumes from."""
 
     name: str
     settings: dict[str, str] = {}
@@ -52,6 +52,12 @@ class StreamJob(ABC):
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         """The stream's plan and sink."""
 
+    def _staged(self, name: str, rows: DataFrame) -> DataFrame:
+        """`rows` as a written table that lasts until the next batch stages the same name."""
+        path = f"{self._progress}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
 
 class UpdatingJob(StreamJob):
     """A job that turns each batch into a set of changes, and applies those to its tables.
@@ -68,12 +74,6 @@ class UpdatingJob(StreamJob):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._apply(self._staged("changes", self._changes(batch)), batch_id)
 
-    def _staged(self, name: str, rows: DataFrame) -> DataFrame:
-        """`rows` as a written table that lasts until the next batch stages the same name."""
-        path = f"{self._progress}/{name}"
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
     @abstractmethod
     def _stream(self, source: DataFrame) -> DataFrame:
         """The part of the work that runs as a stream, with or without state."""
@@ -87,14 +87,18 @@ class UpdatingJob(StreamJob):
         """Update the tables."""
 
 
+def batch_mark() -> Column:
+    """A value that tells a stream's batches apart, and stays the same when one is replayed."""
+    return F.current_timestamp()
+
+
 def first_seen(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it; for update mode.
 
-    Unlike `dropDuplicates`, an aggregation combines a row's copies before the shuffle. A stream's
-    current timestamp is that of its batch, and stays the same when the batch is replayed.
+    Unlike `dropDuplicates`, an aggregation combines a row's copies before the shuffle.
     """
     return (
-        stream.withColumn("batch", F.current_timestamp())
+        stream.withColumn("batch", batch_mark())
         .groupBy(stream.columns)
         .agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
         .where(F.col("first_batch") == F.col("last_batch"))

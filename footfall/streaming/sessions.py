@@ -10,34 +10,36 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.clock import epoch_seconds, from_epoch_seconds, shifted
+from footfall.functions.clock import epoch_seconds, shifted
 from footfall.operators.sequences import LONGEST_PAUSE
-from footfall.sinks.tables import MonthlyTable, month_number
+from footfall.sinks.tables import MonthlyTable, Table, month_number
 from footfall.sources.access_log import requests_of, visits_of
-from footfall.streaming.job import UpdatingJob
+from footfall.streaming.job import StreamJob
 
 _SESSION = ["ip", "session_start", "session_end"]
 
 
-class VisitorSessions(UpdatingJob):
+class VisitorSessions(StreamJob):
     """Keeps one row per session, with its requests and distinct documents.
 
-    A batch appends to the activity per address, slot and document. Only the sessions that it starts,
-    extends or joins are counted again from that activity, so a replay gives the same table.
+    Each batch has a partition of its own in the activity per address, slot and document. Only the
+    sessions that it extends or joins are counted again from that activity, so a replay gives the
+    same table.
     """
 
     name = "visitor_sessions"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._activity = MonthlyTable(
+        self._activity = Table(
             spark,
             f"{root}/session_activity",
-            "slot bigint, ip string, accession string, requests bigint, batch_id bigint",
-            key=["slot", "ip", "accession", "batch_id"],
-            dated_by=from_epoch_seconds(F.col("slot") * LONGEST_PAUSE),
-            partition_by=["batch_id"],
+            "ip string, slot bigint, accession string, requests bigint, "
+            "first_request timestamp_ntz, last_request timestamp_ntz, month int, batch_id bigint",
+            partition_by=["month", "batch_id"],
+            rebalance=False,
         )
         self._sessions = MonthlyTable(
             spark,
@@ -51,59 +53,56 @@ class VisitorSessions(UpdatingJob):
     def result(self) -> DataFrame:
         return self._sessions.read()
 
-    def _stream(self, source: DataFrame) -> DataFrame:
-        return visits_of(requests_of(source)).select("ip", "accession", "request_time")
+    def _writer(self, source: DataFrame) -> DataStreamWriter:
+        visits = visits_of(requests_of(source)).select("ip", "accession", "request_time")
+        return visits.writeStream.foreachBatch(self._on_batch)
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(_slot("request_time").alias("slot"), "ip", "accession").agg(
-            F.count("*").alias("requests"),
-            F.min("request_time").alias("start"),
-            F.max("request_time").alias("end"),
-        )
-
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        within_reach = month_number(shifted(F.min("start"), -LONGEST_PAUSE))
-        earliest = changes.agg(within_reach).first()[0]
-        if earliest is None:
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._activity.overwrite_partitions(_activity_of(batch, batch_id)):
             return
-        self._activity.overwrite_partitions(changes.withColumn("batch_id", F.lit(batch_id)))
+        activity = self._activity.read()
+        added = activity.where(F.col("batch_id") == batch_id)
+        within_reach = shifted(F.min("first_request"), -LONGEST_PAUSE)
         self._sessions.recover()
+        stored = self._sessions.read_span(added.agg(month_number(within_reach)).first()[0])
 
-        slots = changes.groupBy("ip", "slot").agg(
-            F.min("start").alias("session_start"), F.max("end").alias("session_end")
-        )
-        sessions = self._staged("sessions", _merge(self._sessions.read_span(earliest), slots))
-        changed = sessions.where("changed").select(_SESSION)
-        spanned = F.sequence(
-            F.trunc("session_start", "month"),
-            F.trunc("session_end", "month"),
-            F.expr("INTERVAL 1 MONTH"),
-        )
-        months = self._sessions.months_of(changed.select(F.explode(spanned).alias("session_end")))
-
-        recounted = (
-            changed.withColumn(
-                "slot", F.explode(F.sequence(_slot("session_start"), _slot("session_end")))
-            )
-            .join(self._activity.read_months(months), ["ip", "slot"])
-            .groupBy(_SESSION)
-            .agg(
-                F.sum("requests").alias("requests"),
-                F.count_distinct("accession").alias("documents"),
-            )
+        sessions = self._staged("sessions", _merge(stored, _slots_of(added)))
+        months = self._sessions.months_of(_spanned_months(sessions.where("changed")))
+        joined = F.col("pieces") > 1
+        recounted = _recount(sessions.where(joined), activity.where(F.col("month").isin(months)))
+        single = sessions.where(~joined).select(recounted.columns)
+        self._sessions.revise_months(single.unionByName(recounted), months)
+
+
+def _activity_of(visits: DataFrame, batch_id: int) -> DataFrame:
+    return (
+        visits.groupBy("ip", _slot("request_time").alias("slot"), "accession")
+        .agg(
+            F.count("*").alias("requests"),
+            F.min("request_time").alias("first_request"),
+            F.max("request_time").alias("last_request"),
         )
-        unchanged = sessions.where(~F.col("changed")).drop("changed")
-        self._sessions.replace_months(unchanged.unionByName(recounted), months)
+        .withColumns({"month": month_number("first_request"), "batch_id": F.lit(batch_id)})
+    )
+
+
+def _slots_of(activity: DataFrame) -> DataFrame:
+    """One batch's slots, each as a session of its own."""
+    return activity.groupBy("ip", "slot").agg(
+        F.min("first_request").alias("session_start"),
+        F.max("last_request").alias("session_end"),
+        F.sum("requests").alias("requests"),
+        F.count("accession").alias("documents"),
+    )
 
 
 def _merge(stored: DataFrame, slots: DataFrame) -> DataFrame:
-    """Join stored sessions and new slots where they touch. Counts hold only if not `changed`."""
+    """Join stored sessions and new slots where they touch. Counts hold only for a single piece."""
     in_order = Window.partitionBy("ip").orderBy("session_start", "session_end")
     ended = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = epoch_seconds("session_start") - epoch_seconds(ended) > LONGEST_PAUSE
     return (
         stored.unionByName(slots, allowMissingColumns=True)
-        .withColumn("opens", opens)
+        .withColumn("opens", epoch_seconds("session_start") - epoch_seconds(ended) > LONGEST_PAUSE)
         .withColumn("number", F.count_if("opens").over(in_order))
         .groupBy("ip", "number")
         .agg(
@@ -111,11 +110,29 @@ def _merge(stored: DataFrame, slots: DataFrame) -> DataFrame:
             F.max("session_end").alias("session_end"),
             F.max("requests").alias("requests"),
             F.max("documents").alias("documents"),
+            F.count("*").alias("pieces"),
             (F.count("slot") > 0).alias("changed"),
         )
         .drop("number")
     )
 
 
+def _spanned_months(sessions: DataFrame) -> DataFrame:
+    """A `session_end` in each month that a session lasts into, where its pieces may be filed."""
+    first, last = F.trunc("session_start", "month"), F.trunc("session_end", "month")
+    months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
+    return sessions.select(F.explode(months).alias("session_end"))
+
+
+def _recount(sessions: DataFrame, activity: DataFrame) -> DataFrame:
+    slots = F.sequence(_slot("session_start"), _slot("session_end"))
+    return (
+        sessions.select(*_SESSION, F.explode(slots).alias("slot"))
+        .join(activity, ["ip", "slot"])
+        .groupBy(_SESSION)
+        .agg(F.sum("requests").alias("requests"), F.count_distinct("accession").alias("documents"))
+    )
+
+
 def _slot(moment: str) -> Column:
     return F.floor(epoch_seconds(moment) / LONGEST_PAUSE)
