@@ -40,7 +40,8 @@ from footfall.quality.rollups import find_faults
 from footfall.reports import all_reports
 from footfall.sinks.database import Database
 from footfall.sinks.rollups import RollupStore
-from footfall.sources import access_log, companies, deliveries
+from footfall.sources import access_log, deliveries
+from footfall.sources.companies import read_name_file, read_tracked_keys, read_tracked_list
 from footfall.streaming.counts import FirstVisits, MonthlyTopLists, SurgeAlerts
 from footfall.streaming.ingest import HourlyBytes
 from footfall.streaming.job import StreamJob
@@ -154,7 +155,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> dict:
 @_command("merge", LANDING, TRACKED, STORE)
 def _merge(spark: SparkSession, args: Namespace) -> dict:
     """Add the visitors of new deliveries to the rollups."""
-    store, tracked = RollupStore.open(spark, args.store), _list_keys(spark, args.tracked)
+    store, tracked = RollupStore.open(spark, args.store), read_tracked_keys(spark, args.tracked)
     return {"merged": merge_deliveries(store, *_landed(spark, args), tracked)}
 
 
@@ -163,7 +164,7 @@ def _start_corrections(spark: SparkSession, args: Namespace) -> dict:
     """Build the rollups and byte totals so that corrected files can replace archived ones."""
     store = RollupStore(spark, args.store, args.lg_k)
     requests = access_log.requests_of(_log_rows(spark, args))
-    CorrectableRollups(store, _list_keys(spark, args.tracked)).load_archive(requests)
+    CorrectableRollups(store, read_tracked_keys(spark, args.tracked)).load_archive(requests)
     CorrectableBytes(spark, args.store).load_archive(requests)
     return _cell_counts(store)
 
@@ -171,7 +172,7 @@ def _start_corrections(spark: SparkSession, args: Namespace) -> dict:
 @_command("correct", LANDING, TRACKED, STORE)
 def _correct(spark: SparkSession, args: Namespace) -> dict:
     """Put the latest delivery of each daily file in force, in the rollups and the byte totals."""
-    store, tracked = RollupStore.open(spark, args.store), _list_keys(spark, args.tracked)
+    store, tracked = RollupStore.open(spark, args.store), read_tracked_keys(spark, args.tracked)
     landed = _landed(spark, args)
     return {
         "applied_to_rollups": CorrectableRollups(store, tracked).apply(*landed),
@@ -183,15 +184,15 @@ def _correct(spark: SparkSession, args: Namespace) -> dict:
 def _retrack(spark: SparkSession, args: Namespace) -> dict:
     """Backfill the companies that a new tracked list adds, and delete those it drops."""
     store = RollupStore.open(spark, args.store)
-    visits = access_log.visits_of(access_log.requests_of(_log_rows(spark, args)))
-    retrack(store, visits, _list_keys(spark, args.previous), _list_keys(spark, args.tracked))
+    old, new = (read_tracked_keys(spark, path) for path in (args.previous, args.tracked))
+    retrack(store, _log_rows(spark, args), old, new)
     return _cell_counts(store)
 
 
 @_command("backfill", LOGS, TRACKED, STORE, option("--portions", type=int, default=12), LG_K)
 def _backfill(spark: SparkSession, args: Namespace) -> dict:
     """Build the daily table of a long history in portions; run it again after a stop."""
-    rows, tracked = _log_rows(spark, args), _list_keys(spark, args.tracked)
+    rows, tracked = _log_rows(spark, args), read_tracked_keys(spark, args.tracked)
     finished = Backfill(rows, tracked, args.store, args.portions, args.lg_k).run()
     return {"portions": [asdict(portion) for portion in finished]}
 
@@ -225,8 +226,8 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("create-dataset", LOGS, TRACKED, NAMES, DATASET)
 def _create_dataset(spark: SparkSession, args: Namespace) -> dict:
     """Store the raw files as the Parquet tables that reports read."""
-    tracked_list = companies.read_tracked_list(spark, args.tracked)
-    name_lines = companies.read_name_file(spark, args.names)
+    tracked_list = read_tracked_list(spark, args.tracked)
+    name_lines = read_name_file(spark, args.names)
     dataset = create_dataset(_log_rows(spark, args), tracked_list, name_lines, args.dataset)
     return {"log_rows": dataset.table("access_log").count()}
 
@@ -253,10 +254,6 @@ def _landed(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]
     return listing, deliveries.read_landing_lines(spark, args.landing)
 
 
-def _list_keys(spark: SparkSession, path: str) -> DataFrame:
-    return companies.tracked_keys(companies.read_tracked_list(spark, path))
-
-
 def _names(spark: SparkSession, args: Namespace) -> DataFrame:
     table = dimensions.names_table(spark, args.store)
     if not table.exists():
@@ -274,7 +271,7 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
         return job(spark, args.store)
     if not args.tracked:
         raise ValueError(f"{args.job} needs --tracked")
-    tracked = _list_keys(spark, args.tracked)
+    tracked = read_tracked_keys(spark, args.tracked)
     if job is LiveRollups:
         new = RollupStore(spark, args.store)
         return job(RollupStore.open(spark, args.store) if new.grains() else new, tracked)

@@ -11,20 +11,20 @@ from footfall.operators.joins import marked_companies, only_companies, without_c
 from footfall.operators.rollups import merge_cells, sketch_cells
 from footfall.sinks.rollups import RollupStore
 from footfall.sinks.scratch import materialize
+from footfall.sources.access_log import tracked_visits_of
 from footfall.sources.dataset import Dataset
 
 
-def retrack(store: RollupStore, visits: DataFrame, old: DataFrame, new: DataFrame) -> None:
+def retrack(store: RollupStore, log_rows: DataFrame, old: DataFrame, new: DataFrame) -> None:
     """Backfill the companies that only the `new` list has, and delete those it no longer has.
 
-    `visits` is the whole history, of which only the added companies' rows are aggregated. Other
+    `log_rows` is the whole history, of which only the added companies' rows are parsed. Other
     companies' sketches are carried over unchanged. Running it again gives the same tables.
     """
     grains = store.grains()
     added, kept = without_companies(new, old), only_companies(new, old)
-    history = materialize(
-        sketch_cells(only_companies(visits, added), grains[0], store.lg_k, store.labelling)
-    )
+    visits = tracked_visits_of(log_rows, added)
+    history = materialize(sketch_cells(visits, grains[0], store.lg_k, store.labelling))
     for grain in grains:
         table = store.table(grain)
         table.recover()
@@ -40,7 +40,7 @@ def rollup_retrack(spark: SparkSession, sf_dir: str) -> DataFrame:
     dataset = Dataset(spark, sf_dir)
     old, new = dataset.tracked_keys(), dataset.tracked_keys("tracked_revision")
     store = scratch_rollups(dataset, Grain.DAILY)
-    retrack(store, dataset.visits(), old, new)
+    retrack(store, dataset.table("access_log"), old, new)
     return marked_companies(store.read(Grain.DAILY), old, "listed_before").select(
         F.to_date("date_time").alias("day_label"),
         "cik",

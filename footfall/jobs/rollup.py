@@ -22,7 +22,7 @@ from footfall.sinks.rollups import RollupStore, exact_rollup_table
 from footfall.sinks.scratch import materialize_measured, scratch_folder
 from footfall.sinks.tables import Table
 from footfall.sources.access_log import DAILY_FILE_GLOB, is_header_row, read_daily_logs, typed_rows
-from footfall.sources.companies import read_tracked_list, tracked_keys
+from footfall.sources.companies import read_tracked_keys
 from footfall.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def run_rollup_job(
     tune(spark)
     store = RollupStore(spark, output, lg_k, labelling)
     rows = read_daily_logs(spark, log_folder, name_glob=name_glob, quoted=quoted)
-    tracked = tracked_keys(read_tracked_list(spark, tracked_list))
+    tracked = read_tracked_keys(spark, tracked_list)
     reason = F.col("reject.reason")
     summary, rejects = materialize_measured(
         _summarize(rows, tracked, store),

@@ -9,8 +9,12 @@ from __future__ import annotations
 from importlib.resources import files
 
 
-def statement(package: str, name: str) -> str:
-    """The file `<name>.sql` of a package as a whole statement, with the views that it builds on."""
+def with_views(query: str) -> str:
+    """A query over the cleaned views of `sources/views.sql`, as a whole statement."""
     views = files("footfall.sources").joinpath("views.sql").read_text()
-    body = files(package).joinpath(f"{name}.sql").read_text()
-    return f"{views}SELECT * FROM (\n{body})"
+    return f"{views}SELECT * FROM (\n{query})"
+
+
+def statement(package: str, name: str) -> str:
+    """The file `<name>.sql` of a package, as a whole statement."""
+    return with_views(files(package).joinpath(f"{name}.sql").read_text())

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.session import is_local
@@ -47,19 +51,6 @@ class Database:
                 options[key.removeprefix(_SETTING_PREFIX)] = value
         return cls(spark, {**_DEFAULT_OPTIONS, **options}) if "url" in options else None
 
-    @classmethod
-    def embedded(cls, spark: SparkSession) -> Database:
-        """The in-memory database that ships with Spark, for trials in a local session.
-
-        It opens no port, so executors in other processes cannot reach it.
-        """
-        if not is_local(spark):
-            raise ValueError(f"on a cluster, name a shared database in {_SETTING_PREFIX}url")
-        spark.sparkContext.setSystemProperty(
-            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-        )
-        return cls(spark, {**_DEFAULT_OPTIONS, "url": "jdbc:derby:memory:footfall;create=true"})
-
     def overwrite(self, table: str, rows: DataFrame) -> None:
         """Replace a table."""
         writer = rows.write.format("jdbc").options(**self.options, dbtable=table)
@@ -77,3 +68,22 @@ class Database:
     def query(self, statement: str) -> DataFrame:
         """The result of a statement that the database itself evaluates."""
         return self.spark.read.format("jdbc").options(**self.options, query=statement).load()
+
+
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[Database]:
+    """Within the block, a new in-memory database of the kind that ships with Spark, for trials.
+
+    It opens no port, so only the tasks of a local session can reach it.
+    """
+    if not is_local(spark):
+        raise ValueError(f"on a cluster, name a shared database in {_SETTING_PREFIX}url")
+    context = spark.sparkContext
+    context.setSystemProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:footfall-{uuid.uuid4().hex}"
+    try:
+        yield Database(spark, {**_DEFAULT_OPTIONS, "url": f"{url};create=true"})
+    finally:
+        # Derby confirms that it has freed a database by raising an exception.
+        with suppress(Py4JJavaError):
+            context._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from contextlib import closing
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -22,6 +24,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_files(spark: SparkSession, glob: str) -> Iterator[tuple[str, str, datetime]]:
+    """For each file that matches: its folder's name, its own, and when it last changed (UTC)."""
+    file_system, pattern = hadoop_path(spark, glob)
+    for status in file_system.globStatus(pattern):
+        path = status.getPath()
+        changed = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+        yield path.getParent().getName(), path.getName(), changed
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small file of one line of JSON. The line's end shows that it is complete."""
     file_system, location = hadoop_path(spark, path)

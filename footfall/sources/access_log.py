@@ -97,15 +97,7 @@ def typed_rows(rows: DataFrame) -> DataFrame:
     `cik` becomes the key of the document's sender, which is the company that a request counts
     for, and the log's own company field becomes `logged_cik`. An empty `ip` becomes null.
     """
-    fields = {
-        "ip": empty_to_null("ip"),
-        "logged_cik": F.col("cik"),
-        "cik": accession_key("accession"),
-        "doc_size": response_size("doc_size"),
-    }
-    # The time costs most to read and comes last, so that Catalyst filters by company before it.
-    request_time = evaluated_once(logged_time("req_date", "req_time"))
-    return rows.withColumns(fields).withColumn("request_time", request_time)
+    return _with_time(_with_fields(rows))
 
 
 def requests_of(rows: DataFrame) -> DataFrame:
@@ -119,9 +111,12 @@ def visits_of(requests: DataFrame) -> DataFrame:
 
 
 def tracked_visits_of(rows: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Who read which tracked company when (request_time, cik, ip), straight from log rows."""
-    visits = only_companies(visits_of(requests_of(rows)), tracked)
-    return visits.select("request_time", "cik", "ip")
+    """The visits to tracked companies among log rows.
+
+    The time costs most to read, so other companies' rows are dropped before that.
+    """
+    kept = only_companies(visits_of(_with_fields(rows)), tracked)
+    return _with_time(kept).where(F.col("request_time").isNotNull())
 
 
 def is_header_row() -> Column:
@@ -135,6 +130,21 @@ def is_declared_crawler() -> Column:
     return F.col("crawler").eqNullSafe("1.0")
 
 
+def _with_fields(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            "ip": empty_to_null("ip"),
+            "logged_cik": F.col("cik"),
+            "cik": accession_key("accession"),
+            "doc_size": response_size("doc_size"),
+        }
+    )
+
+
+def _with_time(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("request_time", evaluated_once(logged_time("req_date", "req_time")))
+
+
 def _log_rows(
     reader: DataFrameReader | DataStreamReader,
     folder: str,

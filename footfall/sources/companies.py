@@ -33,8 +33,12 @@ _NAME_LINE = r"(?s)^(.*): *+([0-9]++) *+:?\z"
 
 def read_tracked_list(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a tracked list, a CSV file with a header and quoted fields."""
-    rows = spark.read.schema(LIST_SCHEMA).csv(path, header=True, escape='"', multiLine=True)
-    return rows.select(_file_order().alias("line_no"), "*")
+    return _list_rows(spark, path).select(_file_order().alias("line_no"), "*")
+
+
+def read_tracked_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Only the keys of such a file. Unlike its numbered rows, they can be joined with a stream."""
+    return tracked_keys(_list_rows(spark, path))
 
 
 def tracked_keys(rows: DataFrame) -> DataFrame:
@@ -83,6 +87,10 @@ def company_names(lines: DataFrame) -> DataFrame:
     return name_entries(lines).groupBy("cik").agg(first)
 
 
+def _list_rows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LIST_SCHEMA).csv(path, header=True, escape='"', multiLine=True)
+
+
 def _file_order() -> Column:
     # Spark deals out splits by size, so the row id alone is in file order only within a split.
     return F.struct(

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators.joins import only_companies
 from footfall.session import tune
 from footfall.sources import access_log, companies, deliveries
 
@@ -52,7 +51,7 @@ class Dataset:
 
     def tracked_visits(self) -> DataFrame:
         """The visits to documents of tracked companies."""
-        return only_companies(self.visits(), self.tracked_keys())
+        return access_log.tracked_visits_of(self.table("access_log"), self.tracked_keys())
 
     def reader_visits(self) -> DataFrame:
         """The tracked visits that do not declare themselves a crawler's."""

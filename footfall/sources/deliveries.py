@@ -6,14 +6,17 @@ lines of all deliveries (file_id, line_text) are kept as raw text.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.clock import epoch_seconds, logged_time
 from footfall.functions.columns import empty_to_null, evaluated_once
 from footfall.functions.keys import accession_key
 from footfall.functions.responses import response_size
 from footfall.operators.joins import lookup_join
+from footfall.sinks.files import list_files
 from footfall.sources.access_log import DAILY_FILE_GLOB, FIELDS, REQUIRED_FIELDS, is_daily_file
 
 LISTING_SCHEMA = "file_id bigint, file_name string, arrived_at timestamp_ntz"
@@ -31,12 +34,14 @@ def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_landing_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The listing of such a folder; a delivery arrived when its file was last changed (UTC)."""
-    found = spark.read.format("binaryFile").load(folder)
-    arrived = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
-    return found.groupBy(
-        F.col("file_id").cast("bigint").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-    ).agg(F.max(arrived).alias("arrived_at"))
+    # Spark's readers pass over empty files, but an empty delivery also replaces earlier ones.
+    found = [
+        (int(parent.removeprefix("file_id=")), name, changed)
+        for parent, name, changed in list_files(spark, f"{folder}/file_id=*/*")
+    ]
+    columns = StructType.fromDDL(LISTING_SCHEMA)
+    table = pa.table({name: [row[at] for row in found] for at, name in enumerate(columns.names)})
+    return spark.createDataFrame(table, columns)
 
 
 def daily_deliveries(listing: DataFrame) -> DataFrame:

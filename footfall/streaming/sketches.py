@@ -34,7 +34,7 @@ class LiveRollups(UpdatingJob):
         return self._store.read_all()
 
     def _stream(self, source: DataFrame) -> DataFrame:
-        return tracked_visits_of(source, self._tracked)
+        return tracked_visits_of(source, self._tracked).select("request_time", "cik", "ip")
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         return sketch_cells(batch, Grain.HOURLY, self._store.lg_k, self._store.labelling)
@@ -70,7 +70,7 @@ class SlidingVisitors(UpdatingJob):
         return self._windows.read().select("window_start", "cik", window_end, "unique_requests")
 
     def _stream(self, source: DataFrame) -> DataFrame:
-        return tracked_visits_of(source, self._tracked)
+        return tracked_visits_of(source, self._tracked).select("request_time", "cik", "ip")
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         starts = F.array([shifted("pane", -back) for back in range(0, self._LENGTH, self._SLIDE)])
