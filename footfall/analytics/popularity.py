@@ -9,24 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import evaluated_once
+from footfall.functions.columns import evaluated_once, single_bit
 from footfall.functions.keys import is_registrant_key, subject_key
 from footfall.functions.labels import NEAREST, Grain
 from footfall.operators.joins import only_companies, without_companies
 from footfall.operators.ranking import top, top_per_group
-from footfall.operators.rollups import daily_visitors, hourly_arrivals, merge_cells, sketch_cells
+from footfall.operators.rollups import daily_visitors, merge_cells, sketch_cells
 from footfall.sources.dataset import Dataset
 
 
 def compare_measures(visits: DataFrame) -> DataFrame:
     """Per month and company, visitors summed by hour, summed by day, and counted once."""
+    # The hours in which a visitor came on one day are the bits of one number.
+    hour_of_day = F.pmod(NEAREST.number(Grain.HOURLY, "request_time"), F.lit(24)).cast("int")
     return (
-        hourly_arrivals(visits)
-        .groupBy(NEAREST.month("date_time").alias("month_start"), "cik")
+        visits.groupBy(NEAREST.day("request_time").alias("day_label"), "cik", "ip")
+        .agg(F.bit_or(single_bit(hour_of_day)).alias("hours"))
+        .groupBy(F.trunc("day_label", "month").alias("month_start"), "cik")
         .agg(
-            F.sum(Grain.HOURLY.value).alias("hourly_sum"),
-            F.sum(Grain.DAILY.value).alias("daily_sum"),
-            F.sum(Grain.MONTHLY.value).alias("window_uniques"),
+            F.sum(F.bit_count("hours")).alias("hourly_sum"),
+            F.count("*").alias("daily_sum"),
+            F.count_distinct("ip").alias("window_uniques"),
         )
         .withColumn("inflation", F.col("hourly_sum") / F.col("window_uniques"))
     )

@@ -19,7 +19,7 @@ def mutual_peer_groups(visits: DataFrame, closest: int = 3) -> DataFrame:
     """Groups of companies chained by links in which each is among the other's `closest` peers."""
     audiences = Audiences.of(visits)
     ends = F.least("cik", "peer_cik").alias("a"), F.greatest("cik", "peer_cik").alias("b")
-    mutual = audiences.similarities(closest).groupBy(*ends).count().where(F.col("count") == 2)
+    mutual = audiences.closest_peers(closest).groupBy(*ends).count().where(F.col("count") == 2)
     groups = connected_groups(
         audiences.companies.select(F.col("cik").alias("node")), mutual.drop("count")
     )
@@ -35,17 +35,17 @@ def attention_sectors(visits: DataFrame, min_shared: int = 2) -> tuple[DataFrame
     """
     audiences = Audiences.of(visits)
     links = (
-        audiences.similarities()
+        audiences.pairs()
         .where(F.col("shared_visitors") >= min_shared)
-        .select("cik", "peer_cik", F.ceil(F.col("similarity") * 1_000_000))
+        .select("company", "peer", F.ceil(F.col("similarity") * 1_000_000))
         .toDF("src", "dst", "weight")
     )
-    companies = audiences.companies.withColumnRenamed("cik", "node")
+    companies = audiences.companies.withColumnRenamed("company", "node")
     members, modularity = communities(companies.select("node"), links)
     community = Window.partitionBy("community")
     sectors = members.join(companies, "node").select(
-        F.col("node").alias("cik"),
-        F.first("node").over(community.orderBy(F.desc("audience"), "node")).alias("community_cik"),
+        "cik",
+        F.first("cik").over(community.orderBy(F.desc("audience"), "cik")).alias("community_cik"),
         F.count("*").over(community).alias("community_size"),
         F.col("audience").alias("visitors"),
     )
@@ -54,7 +54,7 @@ def attention_sectors(visits: DataFrame, min_shared: int = 2) -> tuple[DataFrame
 
 def co_viewed_peers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each company's five closest peers, judged by the visitors they share."""
-    return Audiences.of(Dataset(spark, sf_dir).reader_visits()).similarities(closest=5)
+    return Audiences.of(Dataset(spark, sf_dir).reader_visits()).closest_peers(5)
 
 
 def peer_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,22 +14,20 @@ from pyspark.sql import functions as F
 
 from footfall.dashboard.top_lists import CANDIDATES, LIST_LENGTH
 from footfall.functions.clock import DAY, HOUR, epoch_millis, epoch_seconds
-from footfall.functions.labels import NEAREST, Grain, Labelling
+from footfall.functions.labels import NEAREST, Grain, Labelling, cell_label
 from footfall.functions.sketches import merged_estimate
 from footfall.jobs.rollup import scratch_exact_rollups, scratch_rollups
 from footfall.operators.joins import lookup_join, only_companies, spread_join
+from footfall.operators.range_sums import RANGE, leading_sums
 from footfall.operators.ranking import top_per_group
 from footfall.operators.rollups import exact_cells
-from footfall.plans.cover import Run, aligned_blocks, calendar_runs
+from footfall.plans.cover import Run, calendar_runs
 from footfall.plans.ranges import DEFAULT_RANGE, TimeRange, preset_ranges, route_forms
-from footfall.session import shuffle_partitions
 from footfall.sinks.rollups import RollupStore
 from footfall.sinks.scratch import materialize
 from footfall.sources.dataset import Dataset
 
-_BLOCK_WIDTHS = (1, 4, 16, 64)
 _CHART_BLOCK_WIDTH = 32
-_RANGE = ["grain", "first", "stop"]
 
 
 def top_lists(
@@ -38,32 +36,14 @@ def top_lists(
     """The `n` named companies with most summed visitors for each form that has a valid range.
 
     `cells` holds `unique_requests` per grain, label and company. Forms that ask for the same labels
-    share one answer, and a range reads about a dozen block sums per company instead of every cell.
+    share one answer.
     """
-    spark = forms.sparkSession
-    served = _served(forms).select("request_id", *_RANGE)
+    served = _served(forms).select("request_id", *RANGE)
     named = materialize(names.join(cells.select("cik").distinct(), "cik", "left_semi"))
-
-    needed = materialize(
-        served.select(_RANGE)
-        .distinct()
-        .repartition(shuffle_partitions(spark), *_RANGE)
-        .select("*", F.inline(aligned_blocks(Run(F.col("first"), F.col("stop")), _BLOCK_WIDTHS)))
-    )
-    block_sums = (
-        only_companies(_numbered(cells), named)
-        .withColumn("width", F.explode(F.lit(list(_BLOCK_WIDTHS))))
-        .groupBy("grain", "width", F.floor(F.col("number") / F.col("width")).alias("block"), "cik")
-        .agg(F.sum("unique_requests").alias("visitors"))
-    )
-    sums = (
-        spread_join(needed, block_sums, ["grain", "width", "block"])
-        .groupBy(*_RANGE, "cik")
-        .agg(F.sum("visitors").alias("sum_unique_requests"))
-    )
-    leaders = top_per_group(sums, _RANGE, [F.desc("sum_unique_requests"), "cik"], n)
+    ranges, values = served.select(RANGE).distinct(), only_companies(_numbered(cells), named)
+    leaders = leading_sums(ranges, values, n).withColumnRenamed("total", "sum_unique_requests")
     answers = materialize(lookup_join(leaders, named, ["cik"]))
-    return spread_join(served, answers, _RANGE).select(
+    return spread_join(served, answers, RANGE).select(
         "request_id", "rank", "grain", "cik", "company_name", "sum_unique_requests"
     )
 
@@ -74,11 +54,11 @@ def trend_charts(forms: DataFrame, cells: DataFrame) -> DataFrame:
     blocks = Run(first_block, F.ceil(F.col("stop") / _CHART_BLOCK_WIDTH))
     wanted = (
         _served(forms)
-        .select("request_id", *_RANGE, F.explode(F.array_distinct("checked_ciks")).alias("cik"))
+        .select("request_id", *RANGE, F.explode(F.array_distinct("checked_ciks")).alias("cik"))
         .withColumn("block", F.explode(blocks.numbers()))
     )
     points = _numbered(cells).withColumn("block", F.floor(F.col("number") / _CHART_BLOCK_WIDTH))
-    peak = F.max("unique_requests").over(Window.partitionBy("request_id"))
+    peak = F.max("value").over(Window.partitionBy("request_id"))
     return (
         spread_join(wanted, points, ["grain", "cik", "block"])
         .where(F.col("number").between(F.col("first"), F.col("stop") - 1))
@@ -86,7 +66,7 @@ def trend_charts(forms: DataFrame, cells: DataFrame) -> DataFrame:
             "request_id",
             "cik",
             epoch_millis("date_time").alias("x"),
-            (F.col("unique_requests") / peak).alias("y"),
+            (F.col("value") / peak).alias("y"),
         )
     )
 
@@ -99,14 +79,13 @@ def covers(forms: DataFrame, labelling: Labelling = NEAREST) -> DataFrame:
         )
         for grain, run in calendar_runs(F.col("range_start"), F.col("range_end"), labelling)
     ]
-    labels = [F.when(F.col("grain") == grain.value, grain.label("number")) for grain in Grain]
     return (
         route_forms(forms)
         .where(F.col("status") == "ok")
         .select("request_id", F.array(cells).alias("runs"))
         .select("request_id", F.inline("runs"))
         .withColumn("number", F.explode(Run(F.col("first"), F.col("stop")).numbers()))
-        .select("request_id", "grain", F.coalesce(*labels).alias("date_time"))
+        .select("request_id", "grain", cell_label("grain", "number").alias("date_time"))
     )
 
 
@@ -225,4 +204,4 @@ def _served(forms: DataFrame) -> DataFrame:
 def _numbered(cells: DataFrame) -> DataFrame:
     served = cells.where(F.col("grain") != Grain.MONTHLY.value)
     number = F.floor(epoch_seconds("date_time") / _label_seconds())
-    return served.select("grain", "date_time", "cik", "unique_requests", number.alias("number"))
+    return served.withColumns({"number": number, "value": F.col("unique_requests")})

@@ -30,3 +30,8 @@ def empty_to_null(text: Column | str) -> Column:
 def trimmed(text: Column | str) -> Column:
     """`text` without outer spaces, null if nothing is left."""
     return empty_to_null(F.trim(text))
+
+
+def single_bit(position: Column) -> Column:
+    """The 64-bit number in which only one bit is set; `bit_or` collects those into a small set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)

@@ -78,6 +78,12 @@ CALENDAR = Labelling("calendar", hour_shift_minutes=0, day_shift_hours=0)
 LABELLINGS = {labelling.name: labelling for labelling in (NEAREST, CALENDAR)}
 
 
+def cell_label(grain: Column | str, number: Column | str) -> Column:
+    """`Grain.label` for rows of mixed grains."""
+    labels = [F.when(as_column(grain) == each.value, each.label(number)) for each in Grain]
+    return F.coalesce(*labels)
+
+
 def month_of_day(day: Column) -> Column:
     """The number of the month that holds a numbered day."""
     date = _date_of_day(day)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE, epoch_seconds
+from footfall.functions.columns import single_bit
 from footfall.functions.vectors import dot
 from footfall.sinks.scratch import materialize_measured
 from footfall.sources.access_log import is_declared_crawler
@@ -31,10 +32,7 @@ def behaviour(visits: DataFrame) -> DataFrame:
     def variety(values: Column | str) -> Column:
         # The values are hashed to the bits of one number. That tells few from many, and unlike
         # several distinct counts it needs no copies of the rows.
-        bit = F.call_function(
-            "shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(values), F.lit(64))
-        )
-        return F.log(F.bit_count(F.bit_or(bit)))
+        return F.log(F.bit_count(F.bit_or(single_bit(F.pmod(F.hash(values), F.lit(64))))))
 
     features = [
         F.log(F.count("*")),

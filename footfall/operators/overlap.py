@@ -65,27 +65,31 @@ class Audiences:
             .mapInArrow(add_shards, kernels.OVERLAP_SCHEMA)
         )
 
-    def similarities(self, closest: int | None = None) -> DataFrame:
-        """`overlap_rows` as (cik, rank, peer_cik, shared_visitors, similarity).
+    def pairs(self, closest: int | None = None) -> DataFrame:
+        """`overlap_rows` as (company, rank, peer, shared_visitors, similarity).
 
         The similarity of two audiences is their intersection divided by their union. `rank` is the
         peer's position in its row, which is by similarity if `closest` is given.
         """
         cells = F.posexplode(F.arrays_zip("peer", "peer_audience", "shared")).alias("place", "cell")
-        pairs = (
+        shared = F.col("cell.shared")
+        either = F.col("audience") + F.col("cell.peer_audience") - shared
+        return (
             self.overlap_rows(closest)
             .select("company", "audience", cells)
-            .select("company", "audience", "place", "cell.*")
+            .select(
+                "company",
+                (F.col("place") + 1).alias("rank"),
+                "cell.peer",
+                shared.alias("shared_visitors"),
+                (shared / either).alias("similarity"),
+            )
         )
+
+    def closest_peers(self, n: int) -> DataFrame:
+        """Each company's `n` most similar `pairs`, under their keys `cik` and `peer_cik`."""
         keys = self.companies.select("company", "cik")
-        keyed = lookup_join(
-            lookup_join(pairs, keys, ["company"]), keys.toDF("peer", "peer_cik"), ["peer"]
-        )
-        either = F.col("audience") + F.col("peer_audience") - F.col("shared")
-        return keyed.select(
-            "cik",
-            (F.col("place") + 1).alias("rank"),
-            "peer_cik",
-            F.col("shared").alias("shared_visitors"),
-            (F.col("shared") / either).alias("similarity"),
+        keyed = lookup_join(self.pairs(n), keys, ["company"])
+        return lookup_join(keyed, keys.toDF("peer", "peer_cik"), ["peer"]).select(
+            "cik", "rank", "peer_cik", "shared_visitors", "similarity"
         )

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.labels import NEAREST, Grain, Labelling
+from footfall.functions.labels import NEAREST, Grain, Labelling, cell_label
 from footfall.functions.sketches import DEFAULT_LG_K, visitor_sketch
 
 
@@ -56,45 +56,14 @@ def daily_visitors(visits: DataFrame) -> DataFrame:
     return visits.groupBy(day, "cik").agg(F.count_distinct("ip").alias("visitors"))
 
 
-def hourly_arrivals(visits: DataFrame) -> DataFrame:
-    """Exact counts per hour label and company that add up to the visitors of days and months.
-
-    `hourly` counts the hour's visitors; `daily` and `monthly` count those among them who had not
-    been to the company earlier that day or month. `requests` counts all rows.
-    """
-    visitor_hours = (
-        visits.groupBy(NEAREST.number(Grain.HOURLY, "request_time").alias("hour"), "cik", "ip")
-        .agg(F.count("*").alias("requests"))
-        .withColumn("date_time", Grain.HOURLY.label("hour"))
-    )
-    in_month = Window.partitionBy("cik", "ip", NEAREST.month("date_time")).orderBy("date_time")
-    previous_day = F.col("previous_day")
-    return (
-        visitor_hours.withColumn("day", NEAREST.day("date_time"))
-        .withColumn("previous_day", F.lag("day").over(in_month))
-        .groupBy("date_time", "cik")
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.count("*").alias(Grain.HOURLY.value),
-            F.count_if(~previous_day.eqNullSafe(F.col("day"))).alias(Grain.DAILY.value),
-            F.count_if(previous_day.isNull()).alias(Grain.MONTHLY.value),
-        )
-    )
-
-
 def exact_cells(visits: DataFrame, grains: Sequence[Grain] = tuple(Grain)) -> DataFrame:
     """Exact `unique_requests` and `requests` per `grain`, label and company, from one scan."""
-    shares = [
-        F.struct(
-            F.lit(grain.value).alias("grain"),
-            NEAREST.label(grain, "date_time").alias("date_time"),
-            F.col(grain.value).alias("arrivals"),
-        )
-        for grain in grains
-    ]
+    numbers = F.array([NEAREST.number(grain, "request_time") for grain in grains])
     return (
-        hourly_arrivals(visits)
-        .select("cik", "requests", F.inline(F.array(shares)))
-        .groupBy("grain", "date_time", "cik")
-        .agg(F.sum("arrivals").alias("unique_requests"), F.sum("requests").alias("requests"))
+        visits.select("cik", "ip", F.posexplode(numbers).alias("level", "number"))
+        .groupBy("level", "number", "cik")
+        .agg(F.count_distinct("ip").alias("unique_requests"), F.count("*").alias("requests"))
+        .withColumn("grain", F.lit([grain.value for grain in grains])[F.col("level")])
+        .withColumn("date_time", cell_label("grain", "number"))
+        .select("grain", "date_time", "cik", "unique_requests", "requests")
     )

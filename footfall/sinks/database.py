@@ -25,7 +25,7 @@ _DEFAULT_OPTIONS = {
     "numPartitions": "8",
     "batchsize": "5000",
     "preferTimestampNTZ": "true",
-    "createTableColumnTypes": "cik VARCHAR(1000)",
+    "createTableColumnTypes": "cik VARCHAR(4000)",
 }
 
 

@@ -35,6 +35,7 @@ class RollupStore:
         self.root = root
         self.lg_k = checked_lg_k(lg_k)
         self.labelling = labelling
+        self._day = labelling.day("date_time")
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> RollupStore:
@@ -55,9 +56,14 @@ class RollupStore:
             _table_path(self.root, grain),
             f"date_time {label_type}, cik string, hll binary, unique_requests bigint",
             key=["date_time", "cik"],
-            dated_by=self.labelling.day("date_time"),
+            dated_by=self._day,
         )
 
+    def create_missing(self) -> None:
+        """Start the tables that are not stored yet as empty ones, and check the others' layout."""
+        for grain in Grain:
+            self._record_layout(grain)
+
     def grains(self) -> list[Grain]:
         """The grains that are stored, finest first."""
         return [grain for grain in Grain if files.exists(self.spark, _table_path(self.root, grain))]

@@ -27,9 +27,10 @@ _FEWEST_FIELDS = max(FIELDS.index(name) for name in REQUIRED_FIELDS) + 1
 
 def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the daily files in a landing folder laid out as `file_id=<n>/<file name>`."""
-    reader = spark.read.schema("value string, file_id bigint")
-    lines = reader.text(folder, pathGlobFilter=DAILY_FILE_GLOB)
-    return lines.select("file_id", F.col("value").alias("line_text"))
+    lines = spark.read.text(folder, pathGlobFilter=DAILY_FILE_GLOB)
+    # Spark finds the partition column only once a daily file has landed.
+    file_id = F.col("file_id") if "file_id" in lines.columns else F.lit(None)
+    return lines.select(file_id.cast("bigint").alias("file_id"), F.col("value").alias("line_text"))
 
 
 def read_landing_listing(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footfall.session import default_settings
+from footfall.session import default_settings, is_local
 from footfall.sinks.tables import MonthlyTable
 
 # State with a key per visitor outgrows the heap, so such jobs keep it in RocksDB.
@@ -26,7 +26,7 @@ class StreamJob(ABC):
     """A job that keeps its tables below `root`, and also the checkpoint that it resumes from."""
 
     name: str
-    settings: dict[str, str] = {}
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -37,7 +37,12 @@ class StreamJob(ABC):
         """Process a batch every `interval`; without one, process what has landed and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(source).option("checkpointLocation", f"{self._progress}/checkpoint")
-        with default_settings(self.spark, self.settings):
+        settings = dict(self.settings)
+        if is_local(self.spark):
+            # Each partition has a state store, and Spark cannot merge a stream's small partitions.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with default_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, source: DataFrame) -> None:

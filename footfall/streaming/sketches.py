@@ -27,6 +27,7 @@ class LiveRollups(UpdatingJob):
 
     def __init__(self, store: RollupStore, tracked: DataFrame) -> None:
         super().__init__(store.spark, store.root)
+        store.create_missing()
         self._store = store
         self._tracked = tracked
 

@@ -5,7 +5,7 @@ Each test runs twice: as small input would be planned, and with nothing small en
 
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 from random import Random
 
 import numpy as np
@@ -18,6 +18,7 @@ from footfall.operators.correlation import correlated_pairs
 from footfall.operators.joins import LOOKUP_LIMIT_SETTING, lookup_join, spread_join
 from footfall.operators.overlap import Audiences
 from footfall.operators.pagerank import pagerank
+from footfall.operators.range_sums import leading_sums
 from footfall.operators.sequences import moves
 from footfall.operators.set_similarity import similar_sets
 from tests.support.samples import at, frame, tuples, visits
@@ -72,6 +73,31 @@ def test_joins_spread_a_hot_key_over_tasks(spark, setting, join):
     assert rows_per_task.agg(F.max("count")).first()[0] < 16_000
 
 
+def test_leading_sums_weigh_steady_companies_against_bursty_ones(spark):
+    random = Random(11)
+    values = {(number, "steady"): 12 for number in range(-40, 100)}
+    for number, company in product(range(-40, 100), range(40)):
+        if random.random() < 0.1:
+            values[number, f"bursty {company}"] = random.choice([1, 12, 100, 100])
+    ranges = {("daily", *sorted(random.choices(range(-50, 110), k=2))) for _ in range(300)}
+    expected = []
+    for grain, first, stop in ranges:
+        totals = Counter()
+        for (number, cik), value in values.items():
+            if first <= number < stop:
+                totals[cik] += value
+        best = sorted(totals, key=lambda cik: (-totals[cik], cik))[:3]
+        expected += [(grain, first, stop, cik, totals[cik], best.index(cik) + 1) for cik in best]
+
+    cells = [("daily", *cell, value) for cell, value in values.items()]
+    found = leading_sums(
+        frame(spark, "grain string, first bigint, stop bigint", ranges),
+        frame(spark, "grain string, number bigint, cik string, value bigint", cells),
+        n=3,
+    )
+    assert tuples(found) == sorted(expected)
+
+
 @pytest.mark.parametrize("reach", [1, 3])
 def test_moves_cross_the_cuts_between_slices(spark, reach):
     random = Random(4)
@@ -164,7 +190,7 @@ def test_closest_peers_count_every_visitor(spark, audiences):
         )
         for rank, (negated, peer, shared) in enumerate(peers[:5], 1):
             expected.append((cik, rank, peer, shared, -negated))
-    assert tuples(Audiences.of(visits(spark, rows)).similarities(closest=5)) == sorted(expected)
+    assert tuples(Audiences.of(visits(spark, rows)).closest_peers(5)) == sorted(expected)
 
 
 def test_correlated_pairs_are_found_in_every_tile(spark):

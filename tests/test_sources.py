@@ -76,8 +76,12 @@ def test_the_first_reason_for_a_reject_is_given(spark):
     assert dict(tuples(parsed, "line_text", "reason")) == reasons
 
 
-def test_a_landing_folder_lists_its_deliveries_even_if_they_are_empty(spark, tmp_path):
+def test_a_landing_folder_may_be_empty(spark, tmp_path):
     assert deliveries.read_landing_listing(spark, str(tmp_path)).isEmpty()
+    assert deliveries.read_landing_lines(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_landing_folder_lists_its_deliveries_even_if_they_are_empty(spark, tmp_path):
     for file_id, text in [(7, HEADER), (8, "")]:
         path = tmp_path / f"file_id={file_id}" / "log20170605.csv"
         path.parent.mkdir()

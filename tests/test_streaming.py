@@ -59,6 +59,7 @@ def test_hourly_bytes_take_late_rows_once(spark, feed):
 
 def test_live_rollups_count_a_visitor_of_two_batches_once(spark, feed):
     job = LiveRollups(RollupStore(spark, feed.root), keys(spark, ACME))
+    assert job.result().isEmpty()
     feed.deliver(job, "20170605", *crowd("2017-06-05 21:00:00", ACME, "ab"))
     feed.deliver(job, "20170606", *crowd("2017-06-06 09:00:00", ACME, "bc"))
     feed.repeat_last_batch(job)
