@@ -70,8 +70,10 @@ class CorrectableTables(ABC):
             )
         applied = self.applied.read()
         known = deliveries.daily_deliveries(listing).unionByName(applied)
-        in_force = materialize(deliveries.latest_deliveries(known))
-        pending = in_force.join(applied, "file_id", "left_anti")
+        recorded = applied.select("file_id", F.lit(True).alias("recorded"))
+        latest = deliveries.latest_deliveries(known)
+        in_force = materialize(latest.join(recorded, "file_id", "left"))
+        pending = in_force.where(F.col("recorded").isNull())
         self._contributions.append(self._summarize(deliveries.delivered_requests(lines, pending)))
 
         replaced = pending.select(F.col("file_name").alias("log_file"))

@@ -74,7 +74,8 @@ def spread_join(
 
     most = 4 * shuffle_partitions(spark)
     slices_needed = F.least(F.ceil(F.col("count") / _ROWS_PER_SLICE), F.lit(most))
-    hottest = left.groupBy(on).count().orderBy(F.desc("count"), *on).limit(most)
+    large = left.groupBy(on).count().where(F.col("count") > _ROWS_PER_SLICE)
+    hottest = large.orderBy(F.desc("count"), *on).limit(most)
     hot_keys = F.broadcast(hottest.select(*on, slices_needed.alias(_SLICE)))
 
     slices = F.coalesce(_SLICE, F.lit(1))

@@ -153,9 +153,27 @@ def _log_rows(
     quoted: bool,
 ) -> DataFrame:
     check_fields(fields)
-    schema = StructType([StructField(name, StringType()) for name in fields])
-    quoting = {"quote": '"', "escape": '"'} if quoted else {"quote": ""}
-    reader = reader.options(pathGlobFilter=name_glob, recursiveFileLookup=True, **quoting)
-    rows = reader.schema(schema).csv(folder, maxColumns=_MOST_FIELDS)
-    named = rows.select(F.col("_metadata.file_name").alias("log_file"), "*")
-    return named.withColumnsRenamed(COLUMN_NAMES)
+    reader = reader.options(pathGlobFilter=name_glob, recursiveFileLookup=True)
+    log_file = F.col("_metadata.file_name").alias("log_file")
+    if quoted:
+        schema = StructType([StructField(name, StringType()) for name in fields])
+        rows = reader.csv(folder, schema, escape='"', maxColumns=_MOST_FIELDS).select(log_file, "*")
+    else:
+        rows = _split_at_commas(reader.text(folder).select(log_file, "value"), fields)
+    return rows.withColumnsRenamed(COLUMN_NAMES)
+
+
+def _split_at_commas(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """What the CSV reader would make of unquoted lines, at less cost."""
+    # What follows the required fields is split further only if a job asks for some of it.
+    leading = max(map(fields.index, REQUIRED_FIELDS)) + 1
+    head = evaluated_once(F.split("value", ",", leading + 1))
+    values = [F.get("head", index) for index in range(leading)]
+    values += [F.get("tail", index) for index in range(len(fields) - leading)]
+    return (
+        lines.where(F.trim("value") != "")
+        .withColumn("head", head)
+        .withColumn("tail", F.split(F.get("head", leading), ","))
+        .select("log_file", *map(empty_to_null, values))
+        .toDF("log_file", *fields)
+    )

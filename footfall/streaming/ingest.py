@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,17 +18,20 @@ from footfall.streaming.job import StreamJob, UpdatingJob
 
 
 class LineIngest(StreamJob):
-    """Appends each line of a listing's daily files either to the requests or to the quarantine.
+    """Appends each line of the delivered daily files either to the requests or to the quarantine.
 
     Every batch has a partition of its own in both tables, which a replay replaces. Requests are
-    written by the tasks that parse them, without a shuffle.
+    written by the tasks that parse them, without a shuffle. The listing is read anew for each
+    batch, and must name a delivery before its lines land.
     """
 
     name = "line_ingest"
 
-    def __init__(self, spark: SparkSession, root: str, listing: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, read_listing: Callable[[], DataFrame]
+    ) -> None:
         super().__init__(spark, root)
-        self._listing = listing
+        self._read_listing = read_listing
         self.requests = Table(
             spark,
             f"{root}/streamed_requests",
@@ -54,18 +59,21 @@ class LineIngest(StreamJob):
         )
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        lines = deliveries.lines_of(source, deliveries.daily_deliveries(self._listing))
-        text_of_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-        parsed = deliveries.parse_lines(lines).withColumn("line_text", text_of_rejected)
-        return parsed.writeStream.foreachBatch(self._append)
+        return source.writeStream.foreachBatch(self._append)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.persist().withColumn("batch_id", F.lit(batch_id))
+        lines = deliveries.lines_of(batch, deliveries.daily_deliveries(self._read_listing()))
+        text_of_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+        parsed = (
+            deliveries.parse_lines(lines)
+            .withColumns({"line_text": text_of_rejected, "batch_id": F.lit(batch_id)})
+            .persist()
+        )
         try:
             self.requests.overwrite_partitions(deliveries.accepted(parsed))
             self.quarantine.overwrite_partitions(deliveries.rejected(parsed))
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
 
 class HourlyBytes(UpdatingJob):

@@ -113,11 +113,11 @@ class ClosedHours(StreamJob):
         return self._hours.read()
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        days_ahead = F.datediff(F.col("req_date").try_cast("date"), file_date("log_file"))
-        plausible = source.where(F.coalesce(days_ahead <= 1, F.lit(True)))
+        days_ahead = F.datediff(F.to_date("request_time"), file_date("log_file"))
         hour = F.window("event_time", "1 hour", startTime=f"{NEAREST.hour_shift_minutes} minutes")
         cells = (
-            tracked_visits_of(plausible, self._tracked)
+            tracked_visits_of(source, self._tracked)
+            .where(F.coalesce(days_ahead <= 1, F.lit(True)))
             .withColumn("event_time", F.timestamp_seconds(epoch_seconds("request_time")))
             .withWatermark("event_time", self._lateness)
             .groupBy(hour, "cik")

@@ -43,6 +43,15 @@ def test_damaged_lines_never_fail_the_scan(spark, tmp_path):
     ]
 
 
+def test_both_readers_agree_on_lines_without_quotes(spark, tmp_path):
+    whole = line(NOON, ACME, " é ", browser="mac")
+    lines = [whole, f"{whole},more", whole * 3000, whole[:40], "", " ", ",,", "#"]
+    write_log(tmp_path / "log20170605.csv", lines)
+    plain, quoted = (read_daily_logs(spark, str(tmp_path), quoted=flag) for flag in (False, True))
+    assert plain.columns == quoted.columns
+    assert tuples(plain) == tuples(quoted)
+
+
 def test_quotes_protect_commas_on_request(spark, tmp_path):
     write_log(tmp_path / "log20170605.csv", [line(NOON, ACME, "a", extention='"a,""b"".htm"')])
     requests = requests_of(read_daily_logs(spark, str(tmp_path), quoted=True))

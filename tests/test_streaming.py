@@ -146,14 +146,18 @@ def test_closed_hours_drop_late_rows_and_ignore_mistyped_years(spark, feed):
     ]
 
 
-def test_each_line_is_appended_once(spark, feed):
-    listing = [(1, "log20170605.csv", at("2017-06-06")), (2, "notes.txt", at("2017-06-06"))]
-    job = LineIngest(spark, feed.root, frame(spark, LISTING_SCHEMA, listing))
+def test_each_line_is_appended_once_also_for_files_listed_later(spark, feed):
+    listing = []
+    job = LineIngest(spark, feed.root, lambda: frame(spark, LISTING_SCHEMA, listing))
     feed.source = spark.readStream.schema(LINE_SCHEMA).parquet(str(feed.landing))
     text = line("2017-06-05 09:00:00", ACME, "a")
-    for number, rows in enumerate([[(1, 1, text), (2, 1, text)], [(1, 2, text), (1, 3, HEADER)]]):
-        pq.write_table(arrow_table(LINE_SCHEMA, rows), feed.landing / f"{number}.parquet")
+    files = {"log20170605.csv": [text, text], "notes": [text], "log20170606.csv": [HEADER, text]}
+    for file_id, (name, texts) in enumerate(files.items()):
+        listing.append((file_id, name, at("2017-06-07")))
+        rows = [(file_id, *numbered) for numbered in enumerate(texts)]
+        pq.write_table(arrow_table(LINE_SCHEMA, rows), feed.landing / f"{file_id}.parquet")
         job.catch_up(feed.source)
     feed.repeat_last_batch(job)
-    assert tuples(job.result()) == [(1, None, 1, 0.0), (1, date(2017, 6, 5), 2, 200.0)]
-    assert tuples(job.quarantine.read(), "line_no", "line_text") == [(3, HEADER)]
+    day = date(2017, 6, 5)
+    assert tuples(job.result()) == [(0, day, 2, 200.0), (2, None, 1, 0.0), (2, day, 1, 100.0)]
+    assert tuples(job.quarantine.read(), "reason", "line_text") == [("header", HEADER)]
