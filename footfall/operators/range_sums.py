@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from footfall.operators.joins import spread_join
 from footfall.operators.ranking import top_per_group
 from footfall.plans.cover import Run, aligned_blocks
-from footfall.sinks.scratch import materialize
+from footfall.sinks.scratch import materialize, materialize_measured
 
 # A range holds the cells of one grain that are numbered from `first` up to but excluding `stop`.
 RANGE = ["grain", "first", "stop"]
@@ -30,43 +30,55 @@ _BLOCK = ["grain", "width", "block"]
 _WIDTHS = [1, 4, 16, 64]
 
 
-def leading_sums(ranges: DataFrame, cells: DataFrame, n: int) -> DataFrame:
+def leading_sums(
+    ranges: DataFrame, cells: DataFrame, n: int, prune_from: int = 10_000
+) -> DataFrame:
     """For each of some distinct ranges, the `n` companies of highest `total` with their `rank`.
 
-    `cells` has a positive `value` per grain, `number` and `cik`. Ties go to the lower key.
+    `cells` has a positive `value` per grain, `number` and `cik`. Ties go to the lower key. If the
+    ranges need fewer than `prune_from` blocks in all, it is cheaper to add up every company.
     """
     in_blocks = aligned_blocks(Run(F.col("first"), F.col("stop")), _WIDTHS)
-    parts = materialize(ranges.select(*RANGE, F.inline(in_blocks)))
-    blocks = materialize(_block_sums(cells))
-
-    parts_with_bar = materialize(parts.join(_bars(parts, blocks, n), RANGE))
-    lowest_bars = parts_with_bar.groupBy(_BLOCK).agg(F.min("bar").alias("bar"))
-    clears_bar = F.col("value") / F.col("weight") >= F.col("bar")
-    contenders = blocks.join(lowest_bars, _BLOCK).where(clears_bar).drop("bar")
-    candidates = (
-        spread_join(parts_with_bar, materialize(contenders), _BLOCK)
-        .where(clears_bar)
-        .select(*RANGE, "cik")
-        .distinct()
-    )
-    totals = (
-        spread_join(materialize(candidates.join(parts, RANGE)), blocks, [*_BLOCK, "cik"])
-        .groupBy(*RANGE, "cik")
-        .agg(F.sum("value").alias("total"))
+    parts, counts = materialize_measured(
+        ranges.select(*RANGE, F.inline(in_blocks)), parts=F.count("*")
     )
+    blocks = _block_sums(cells)
+    if counts["parts"] < prune_from:
+        values = spread_join(parts, blocks, _BLOCK)
+    else:
+        blocks = materialize(_ranked_and_weighed(blocks))
+        wanted = materialize(_candidates(parts, blocks, n).join(parts, RANGE))
+        values = spread_join(wanted, blocks, [*_BLOCK, "cik"])
+    totals = values.groupBy(*RANGE, "cik").agg(F.sum("value").alias("total"))
     return top_per_group(totals, RANGE, [F.desc("total"), "cik"], n)
 
 
 def _block_sums(cells: DataFrame) -> DataFrame:
-    best_first = Window.partitionBy(_BLOCK).orderBy(F.desc("value"), "cik")
-    whole_block = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         cells.withColumn("width", F.explode(F.lit(_WIDTHS)))
         .withColumn("block", F.floor(F.col("number") / F.col("width")))
         .groupBy(*_BLOCK, "cik")
         .agg(F.sum("value").alias("value"))
-        .withColumn("place", F.row_number().over(best_first))
-        .withColumn("weight", F.ceil(F.sqrt(F.sum("value").over(whole_block))))
+    )
+
+
+def _ranked_and_weighed(blocks: DataFrame) -> DataFrame:
+    best_first = Window.partitionBy(_BLOCK).orderBy(F.desc("value"), "cik")
+    whole_block = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weight = F.ceil(F.sqrt(F.sum("value").over(whole_block)))
+    return blocks.withColumns({"place": F.row_number().over(best_first), "weight": weight})
+
+
+def _candidates(parts: DataFrame, blocks: DataFrame, n: int) -> DataFrame:
+    parts_with_bar = materialize(parts.join(_bars(parts, blocks, n), RANGE))
+    lowest_bars = parts_with_bar.groupBy(_BLOCK).agg(F.min("bar").alias("bar"))
+    clears_bar = F.col("value") / F.col("weight") >= F.col("bar")
+    contenders = blocks.join(lowest_bars, _BLOCK).where(clears_bar).drop("bar")
+    return (
+        spread_join(parts_with_bar, materialize(contenders), _BLOCK)
+        .where(clears_bar)
+        .select(*RANGE, "cik")
+        .distinct()
     )
 
 

@@ -73,7 +73,8 @@ def test_joins_spread_a_hot_key_over_tasks(spark, setting, join):
     assert rows_per_task.agg(F.max("count")).first()[0] < 16_000
 
 
-def test_leading_sums_weigh_steady_companies_against_bursty_ones(spark):
+@pytest.mark.parametrize("prune_from", [0, 10_000])
+def test_leading_sums_weigh_steady_companies_against_bursty_ones(spark, prune_from):
     random = Random(11)
     values = {(number, "steady"): 12 for number in range(-40, 100)}
     for number, company in product(range(-40, 100), range(40)):
@@ -94,6 +95,7 @@ def test_leading_sums_weigh_steady_companies_against_bursty_ones(spark):
         frame(spark, "grain string, first bigint, stop bigint", ranges),
         frame(spark, "grain string, number bigint, cik string, value bigint", cells),
         n=3,
+        prune_from=prune_from,
     )
     assert tuples(found) == sorted(expected)
 

@@ -57,6 +57,21 @@ def test_hourly_bytes_take_late_rows_once(spark, feed):
     assert tuples(job.result()) == [(at("2017-05-05 09:00"), 3, 205.0)]
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, feed, tmp_path):
+    job = HourlyBytes(spark, feed.root)
+    running = job.start(feed.source, interval="1 second")
+    try:
+        for requests, name in enumerate(["log20170605.csv", "log20170606.csv"], 1):
+            write_log(tmp_path / name, [line("2017-06-05 09:00:00", ACME, "a")])
+            (tmp_path / name).rename(feed.landing / name)
+            # The first wait can end on a listing that was taken just before the file landed.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert tuples(job.result(), "requests") == [(requests,)]
+    finally:
+        running.stop()
+
+
 def test_live_rollups_count_a_visitor_of_two_batches_once(spark, feed):
     job = LiveRollups(RollupStore(spark, feed.root), keys(spark, ACME))
     assert job.result().isEmpty()
