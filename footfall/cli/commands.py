@@ -193,7 +193,8 @@ def _retrack(spark: SparkSession, args: Namespace) -> dict:
 def _backfill(spark: SparkSession, args: Namespace) -> dict:
     """Build the daily table of a long history in portions; run it again after a stop."""
     rows, tracked = _log_rows(spark, args), read_tracked_keys(spark, args.tracked)
-    finished = Backfill(rows, tracked, args.store, args.portions, args.lg_k).run()
+    names = access_log.list_daily_logs(spark, args.logs, args.name_glob)
+    finished = Backfill(rows, tracked, args.store, args.portions, args.lg_k, names).run()
     return {"portions": [asdict(portion) for portion in finished]}
 
 

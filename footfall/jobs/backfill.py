@@ -36,6 +36,8 @@ class Backfill:
     The first run fixes the portions. Each portion's cells replace a partition of their own, so
     writing one again doubles nothing, and a marker file then records it as finished. Cells that
     several portions feed, through late rows or the half-day shift, are merged at the end.
+
+    Pass the `file_names` (log_file) where finding them in `rows` would mean reading the whole log.
     """
 
     def __init__(
@@ -45,9 +47,11 @@ class Backfill:
         root: str,
         portions: int,
         lg_k: int = DEFAULT_LG_K,
+        file_names: DataFrame | None = None,
     ) -> None:
         self._spark = rows.sparkSession
         self._rows = rows
+        self._file_names = rows if file_names is None else file_names
         self._tracked = tracked
         self._portions = portions
         self._lg_k = lg_k
@@ -106,7 +110,7 @@ class Backfill:
     def _split_files(self) -> list[list]:
         # The window sees one name per daily file.
         number = F.ntile(self._portions).over(Window.orderBy("log_file"))
-        names = self._rows.select("log_file").distinct().withColumn("number", number)
+        names = self._file_names.select("log_file").distinct().withColumn("number", number)
         bounds = names.groupBy("number").agg(F.min("log_file"), F.max("log_file"))
         return sorted(list(row) for row in bounds.collect())
 

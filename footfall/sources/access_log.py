@@ -79,6 +79,15 @@ def stream_daily_logs(
     return _log_rows(reader, folder, FIELDS, name_glob, quoted)
 
 
+def list_daily_logs(
+    spark: SparkSession, folder: str, name_glob: str = DAILY_FILE_GLOB
+) -> DataFrame:
+    """The names (`log_file`) of the files that `read_daily_logs` reads, without opening any."""
+    reader = spark.read.format("binaryFile")
+    found = reader.load(folder, pathGlobFilter=name_glob, recursiveFileLookup=True)
+    return found.select(F.col("_metadata.file_name").alias("log_file"))
+
+
 def is_daily_file(name: Column | str) -> Column:
     """Whether a file is named like a daily log."""
     return as_column(name).rlike(_DAILY_FILE_NAME)

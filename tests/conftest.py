@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from footfall.session import build_session
+from footfall.sources.dataset import SCHEMAS
 from tests.support.odd_dataset import write_odd_dataset
+from tests.support.samples import arrow_table
 
 _REPORTS_AT_ONCE = 6
 
@@ -48,10 +51,12 @@ def setting(spark):
 
 @pytest.fixture(scope="session")
 def folders(spark, tmp_path_factory):
-    """The folders of the given `sample` dataset and of the `odd` one that the tests build."""
-    odd = tmp_path_factory.mktemp("odd")
+    """The folders of the given `sample` dataset, and of an `odd` and an `empty` one built here."""
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
     write_odd_dataset(odd)
-    return {"sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01", "odd": str(odd)}
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, []), empty / f"{name}.parquet")
+    return {"sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01", "odd": str(odd), "empty": str(empty)}
 
 
 @pytest.fixture

@@ -54,6 +54,13 @@ def test_report_matches_its_sql(result, report, dataset, folders):
     assert_same_rows(result, expected, ESTIMATES.get(report.__name__, {}))
 
 
+@pytest.mark.parametrize("dataset", ["empty"])
+@pytest.mark.parametrize("report", list(REPORTS.values()))
+def test_report_copes_with_empty_tables(result, report, dataset):
+    fixed_rows = {"normalised_trends": 4, "rollup_publish_database": 4, "sketch_precision_audit": 2}
+    assert result.num_rows == fixed_rows.get(report.__name__, 0)
+
+
 def test_every_report_is_documented():
     catalogue = (Path(__file__).parents[1] / "docs" / "reports.md").read_text()
     assert [name for name in REPORTS if f"`{name}`" not in catalogue] == []

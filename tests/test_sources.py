@@ -19,6 +19,16 @@ def test_only_daily_files_are_read(spark, tmp_path):
         write_log(tmp_path / name, [line(NOON, ACME, "a")])
     requests = requests_of(read_daily_logs(spark, str(tmp_path)))
     assert tuples(requests, "log_file") == [("log20160605.csv",), ("log20170605.csv",)]
+    assert tuples(access_log.list_daily_logs(spark, str(tmp_path))) == tuples(requests, "log_file")
+
+
+@pytest.mark.parametrize("quoted", [False, True])
+def test_files_that_are_not_asked_for_stay_unopened(spark, tmp_path, quoted):
+    write_log(tmp_path / "log20170605.csv", [line(NOON, ACME, "a")])
+    (tmp_path / "log20170606.csv.gz").write_text("not compressed, so reading it would fail")
+    rows = read_daily_logs(spark, str(tmp_path), name_glob="log*", quoted=quoted)
+    assert requests_of(rows.where("log_file <= 'log20170605.csv'")).count() == 1
+    assert access_log.list_daily_logs(spark, str(tmp_path), "log*").count() == 2
 
 
 def test_compressed_files_are_read_under_another_glob(spark, tmp_path):
