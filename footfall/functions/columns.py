@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def evaluated_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once even where `body` uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def empty_to_null(text: Column | str) -> Column:
     """Null in place of the empty string."""
     text = as_column(text)

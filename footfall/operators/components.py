@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import spread_join
 from footfall.operators.kernels import local_components
-from footfall.sinks.scratch import materialize, materialize_measured
+from footfall.sinks.scratch import materialize, materialize_measured, release
 
 
 def connected_groups(
@@ -25,27 +25,33 @@ def connected_groups(
 ) -> DataFrame:
     """Each `node` with the lowest node of its component (`group`) and the component's `size`.
 
-    `nodes` holds distinct texts, and `edges` (a, b) undirected links between them.
+    `nodes` holds distinct texts or numbers, and `edges` (a, b) undirected links between them.
     """
+    node_type = nodes.schema["node"].dataType.simpleString()
     labels = nodes.select("node", F.col("node").alias("label"))
+    last_pass: list[DataFrame] = []
     for seed in itertools.count():
         edges, totals = materialize_measured(
             edges.where(F.col("a") != F.col("b")), rows=F.count("*")
         )
+        release(*last_pass)
         pieces = math.ceil(totals["rows"] / edges_per_task)
+        dealt = edges.repartition(pieces, "a", "b") if pieces > 1 else edges.coalesce(1)
+        ordered = dealt.withColumns({f"order_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
         stars = materialize(
-            edges.repartition(max(pieces, 1), "a", "b")
-            .withColumns({f"order_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-            .mapInArrow(local_components, "node string, root string")
+            ordered.mapInArrow(local_components, f"node {node_type}, root {node_type}")
         )
+        release(edges)
         if pieces <= 1:
             labels = _relabel(labels, stars)
+            release(stars)
             break
         first_root = F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("chosen")
         choices = materialize(stars.groupBy("node").agg(first_root))
         labels = _relabel(labels, choices)
         ends = F.least("root", "chosen").alias("a"), F.greatest("root", "chosen").alias("b")
         edges = stars.join(choices, "node").select(*ends).distinct()
+        last_pass = [stars, choices]
 
     groups = labels.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("size"))
     return spread_join(labels, groups, ["label"]).select("node", "group", "size")
@@ -53,4 +59,6 @@ def connected_groups(
 
 def _relabel(labels: DataFrame, replacements: DataFrame) -> DataFrame:
     joined = spread_join(labels, replacements.toDF("label", "replacement"), ["label"], "left")
-    return materialize(joined.select("node", F.coalesce("replacement", "label").alias("label")))
+    changed = materialize(joined.select("node", F.coalesce("replacement", "label").alias("label")))
+    release(labels)
+    return changed

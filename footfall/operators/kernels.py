@@ -146,12 +146,18 @@ def local_components(batches: Batches) -> Batches:
     nodes = ends.dictionary.take(by_order)
     a, b = np.split(np.argsort(by_order)[ends.indices], 2)
 
-    root = np.arange(len(nodes))
+    root = merged_roots(np.arange(len(nodes)), a, b)
+    yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+
+def merged_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node once every `a` is linked to its `b`, given those before."""
     while (root[a] != root[b]).any():
+        root = root.copy()
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+    return root
 
 
 def _whole(batches: Batches) -> pa.Table | None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,6 +14,8 @@ from footfall.sinks.files import hadoop_path
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -22,17 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
+    context.setCheckpointDir(_until_exit(spark, tempfile.mkdtemp(prefix="footfall-")))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder inside the shared one. It lasts until the application exits."""
-    folder = f"{shared_folder(spark)}/footfall-{uuid.uuid4().hex}"
-    file_system, location = hadoop_path(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    return _until_exit(spark, f"{shared_folder(spark)}/footfall-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,7 +42,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    _own_folders[written] = path
+    return written
 
 
 def materialize_measured(
@@ -53,3 +54,19 @@ def materialize_measured(
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of results of `materialize` that nothing reads any more; ignore others."""
+    for table in tables:
+        if folder := _own_folders.pop(table, None):
+            file_system, location = hadoop_path(table.sparkSession, folder)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    file_system, location = hadoop_path(spark, new_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return new_folder
