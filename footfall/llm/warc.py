@@ -232,6 +232,8 @@ def _register(spark: SparkSession) -> None:
     # Spark refuses a reader that takes filters without this, and looks only when a query runs.
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
+    # Sources are looked up in the calling thread's active session, which a new thread lacks.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:

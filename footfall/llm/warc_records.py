@@ -81,8 +81,13 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
         member = file.read(size)
         if len(member) < size:
             raise ValueError("a record is cut off")
-        if record := _next_record(gzip.GzipFile(fileobj=io.BytesIO(member))):
+        stream = gzip.GzipFile(fileobj=io.BytesIO(member))
+        if record := _next_record(stream):
+            block_start = stream.tell()
             yield record
+            if stream.tell() > block_start:
+                # Reading on to the member's end verifies its checksum.
+                stream.read()
     stream = gzip.GzipFile(fileobj=file, mode="rb") if _peek(file, 2) == _GZIP_MAGIC else file
     while record := _next_record(stream):
         last_byte = stream.tell() + record.length - 1
