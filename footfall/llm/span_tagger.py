@@ -15,11 +15,14 @@ from footfall.llm.texts import portions, text_bytes
 from footfall.sinks.scratch import materialize_measured, release
 
 _TAGGING = (
-    "struct<n_tokens: bigint, expected: double, peak: double, "
+    "struct<n_tokens: bigint, expected: double, "
     "spans: array<struct<start: bigint, end: bigint, probability: double>>>"
 )
 _BYTES_PER_SHARD = 4_000_000
 _UNTRAINED_BIAS = -30.0
+# Marginals below this are background noise, of which a text gathers at most so many tokens' worth.
+_FAINT = 0.05
+_FAINT_TOKENS = 100
 
 
 @dataclass(frozen=True)
@@ -31,9 +34,10 @@ class SpanTagger:
     def tag(self, text: Column | str) -> Column:
         """A struct of what the forward-backward marginals say about a whole text.
 
-        `n_tokens` counts its tokens, `expected` sums their marginals and `peak` is the largest.
-        `spans` are the runs of tokens that are likelier tagged than not: their start and exclusive
-        end in code points, and their highest probability. A null or empty text has zeros and none.
+        `n_tokens` counts its tokens. `expected` sums their marginals, with the faint ones scaled so
+        that length alone adds nothing. `spans` are the runs of tokens that are likelier tagged than
+        not: their start and exclusive end in code points, and their highest probability. A null or
+        empty text has zeros and no spans.
         """
         weights = self.weights
 
@@ -94,8 +98,9 @@ def _tags(tokens: Tokens, spans_by_text: list[list[dict] | None]) -> np.ndarray:
 
 
 def _summaries(tokens: Tokens, marginals: np.ndarray, texts: int) -> pa.StructArray:
-    peak = np.zeros(texts)
-    np.maximum.at(peak, tokens.text, marginals)
+    lengths = np.bincount(tokens.text, minlength=texts)
+    scale = np.where(marginals < _FAINT, np.minimum(_FAINT_TOKENS / lengths[tokens.text], 1), 1)
+    expected = np.bincount(tokens.text, marginals * scale, texts).astype(float).round(6)
 
     tagged = np.flatnonzero(marginals >= 0.5)
     opens = (np.diff(tagged, prepend=-2) > 1) | ~tokens.continues()[tagged]
@@ -107,11 +112,6 @@ def _summaries(tokens: Tokens, marginals: np.ndarray, texts: int) -> pa.StructAr
     )
     offsets = np.searchsorted(tokens.text[first], range(texts + 1)).astype(np.int32)
     return pa.StructArray.from_arrays(
-        [
-            np.bincount(tokens.text, minlength=texts),
-            np.bincount(tokens.text, marginals, texts).astype(float).round(6),
-            peak.round(6),
-            pa.ListArray.from_arrays(offsets, spans),
-        ],
-        ["n_tokens", "expected", "peak", "spans"],
+        [lengths, expected, pa.ListArray.from_arrays(offsets, spans)],
+        ["n_tokens", "expected", "spans"],
     )
