@@ -51,7 +51,7 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     )
 
 
-def find_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.7) -> DataFrame:
+def find_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.8) -> DataFrame:
     """The paragraphs that the classifier gives a known family, and whether a template confirms it.
 
     Returns doc_id, paragraph, family, probability, confirmed and `similarity`, the largest share of

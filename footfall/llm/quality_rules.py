@@ -38,7 +38,7 @@ def calibrate_threshold(labelled: DataFrame) -> float:
     """The highest `anomaly_score` to keep that misjudges the fewest rows; `label` 1 is good.
 
     All rows count, through a histogram. Of equally good thresholds the middle one is taken. Unless
-    rejecting some rows does better than keeping all, the threshold is 1.
+    some threshold does better than both keeping all and rejecting all, it is 1.
     """
     gain_if_kept = np.zeros(_SCORE_STEPS + 1, np.int64)
     step = F.round(F.col("anomaly_score") * _SCORE_STEPS).cast("int")
@@ -46,7 +46,7 @@ def calibrate_threshold(labelled: DataFrame) -> float:
         gain_if_kept[score] = gain
     gains = np.cumsum(gain_if_kept)
     best = np.flatnonzero(gains == gains.max())
-    return 1.0 if best[-1] == _SCORE_STEPS else int(best[len(best) // 2]) / _SCORE_STEPS
+    return int(best[len(best) // 2]) / _SCORE_STEPS if gains.max() > max(gains[-1], 0) else 1.0
 
 
 def apply_quality_rules(

@@ -3,7 +3,7 @@ WITH texts AS (
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
         list_filter(
             string_split(coalesce(text, ''), chr(10)),
-            line -> regexp_matches(line, '[^\x20\x09-\x0D]')
+            lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
         ) AS lines
     FROM documents
 ), words AS (
