@@ -8,6 +8,7 @@ import sys
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (ValueError, FileNotFoundError) as error:
         print(f"footfall: {error}", file=sys.stderr)
         return 2
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        print(f"footfall: nothing is at {error.getMessageParameters()['path']}", file=sys.stderr)
+        return 2
     if not isinstance(result, DataFrame):
         print(json.dumps(result))
     elif args.save:

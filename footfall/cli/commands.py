@@ -5,11 +5,13 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.cli.options import (
+    BY_DAY,
     DATASET,
     LABELLING,
     LANDING,
@@ -29,19 +31,24 @@ from footfall.functions.labels import LABELLINGS
 from footfall.jobs import dimensions
 from footfall.jobs.archive import create_dataset
 from footfall.jobs.backfill import Backfill
+from footfall.jobs.compaction import TARGET_BYTES, compact
 from footfall.jobs.corrections import CorrectableBytes, CorrectableRollups
-from footfall.jobs.ingest import ingest_landing_folder
+from footfall.jobs.ingest import ingest_landing_folder, requests_table, split_lines
 from footfall.jobs.merge import merge_deliveries
-from footfall.jobs.publish import publish, published_summary, verify
+from footfall.jobs.point_in_time import store_versions, visitors_as_known_on
+from footfall.jobs.publish import publish, published_summary
+from footfall.jobs.replay import replay_quarantine
 from footfall.jobs.retrack import retrack
 from footfall.jobs.rollup import run_rollup_job
 from footfall.jobs.shrink import shrink_rollups
+from footfall.plans.ranges import preset_ranges
+from footfall.quality.deliveries import check_headers
 from footfall.quality.rollups import find_faults
 from footfall.reports import all_reports
 from footfall.sinks.database import Database
 from footfall.sinks.rollups import RollupStore
 from footfall.sources import access_log, deliveries
-from footfall.sources.companies import read_name_file, read_tracked_keys, read_tracked_list
+from footfall.sources.companies import read_tracked_keys
 from footfall.streaming.counts import FirstVisits, MonthlyTopLists, SurgeAlerts
 from footfall.streaming.ingest import HourlyBytes
 from footfall.streaming.job import StreamJob
@@ -66,7 +73,7 @@ def _command(name: str, *options: ArgumentParser) -> Callable[[Command], Command
     return register
 
 
-@_command("rollup", LOGS, TRACKED, STORE, LG_K, LABELLING)
+@_command("rollup", LOGS, TRACKED, STORE, LG_K, LABELLING, BY_DAY)
 def _rollup(spark: SparkSession, args: Namespace) -> dict:
     """Build the three rollups and the hourly byte totals from the daily logs."""
     report = run_rollup_job(
@@ -78,6 +85,7 @@ def _rollup(spark: SparkSession, args: Namespace) -> dict:
         labelling=LABELLINGS[args.labelling],
         name_glob=args.name_glob,
         quoted=args.quoted,
+        by_day=args.by_day,
     )
     return asdict(report)
 
@@ -99,32 +107,32 @@ def _load_tracked(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("top", STORE, RANGE, ROWS)
 def _top(spark: SparkSession, args: Namespace) -> DataFrame:
     """The ten companies with most summed visitors in a range."""
-    return most_popular(RollupStore.open(spark, args.store), _names(spark, args), args.range)
+    return most_popular(RollupStore.open(spark, args.store), _names(spark, args), _range(args))
 
 
 @_command("top-reach", STORE, RANGE, ROWS)
 def _top_reach(spark: SparkSession, args: Namespace) -> DataFrame:
     """The ten of a range's leading companies with most distinct visitors."""
-    return widest_reach(RollupStore.open(spark, args.store), _names(spark, args), args.range)
+    return widest_reach(RollupStore.open(spark, args.store), _names(spark, args), _range(args))
 
 
 @_command("trend", STORE, option("--cik", required=True, help="a ten-character key"), RANGE, ROWS)
 def _trend(spark: SparkSession, args: Namespace) -> DataFrame:
     """One company's visitors over a range."""
-    return trend(RollupStore.open(spark, args.store), args.cik, args.range)
+    return trend(RollupStore.open(spark, args.store), args.cik, _range(args))
 
 
 @_command("chart", STORE, option("--ciks", required=True, nargs="+"), RANGE, ROWS)
 def _chart(spark: SparkSession, args: Namespace) -> DataFrame:
     """Several companies' trends on one scale."""
     store = RollupStore.open(spark, args.store)
-    return chart_series(store, _names(spark, args), args.ciks, args.range)
+    return chart_series(store, _names(spark, args), args.ciks, _range(args))
 
 
 @_command("reach", STORE, RANGE, ROWS)
 def _reach(spark: SparkSession, args: Namespace) -> DataFrame:
     """Every company's distinct visitors over a range of any length."""
-    reach = window_reach(RollupStore.open(spark, args.store), args.range)
+    reach = window_reach(RollupStore.open(spark, args.store), _range(args))
     return reach.orderBy(F.desc("window_uniques"), "cik")
 
 
@@ -136,22 +144,53 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("publish", STORE, ROWS)
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Copy the rollups and names to the configured database, and verify them."""
+    """Copy the rollups and names to the configured database, verify them, and swap them in."""
     database = Database.configured(spark)
     if database is None:
         raise ValueError("set FOOTFALL_DATABASE_URL or spark.footfall.database.url")
-    store, names = RollupStore.open(spark, args.store), _names(spark, args)
-    publish(store, names, database)
-    verify(store, names, database)
+    publish(RollupStore.open(spark, args.store), _names(spark, args), database)
     return published_summary(database)
 
 
-@_command("ingest", LANDING, STORE)
+@_command(
+    "ingest",
+    LANDING,
+    STORE,
+    option("--quarantine", action="store_true", help="number the lines and keep the rejected ones"),
+)
 def _ingest(spark: SparkSession, args: Namespace) -> dict:
     """Parse a landing folder into the table of typed requests."""
+    if args.quarantine:
+        return asdict(split_lines(*_landed_numbered(spark, args), args.store))
     return asdict(ingest_landing_folder(spark, args.landing, args.store))
 
 
+@_command("replay", LANDING, STORE, ROWS)
+def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move the quarantined lines that their delivery's header explains to the requests."""
+    return replay_quarantine(check_headers(*_landed_numbered(spark, args)), args.store)
+
+
+@_command("compact", STORE, option("--target-bytes", type=int, default=TARGET_BYTES), ROWS)
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files of the requests table; run it again after a stop."""
+    return compact(requests_table(spark, args.store), args.target_bytes).orderBy("request_date")
+
+
+@_command("store-versions", LOGS, TRACKED, STORE)
+def _store_versions(spark: SparkSession, args: Namespace) -> dict:
+    """Store every daily visitor count as it was known on each date."""
+    tracked = read_tracked_keys(spark, args.tracked)
+    visits = access_log.tracked_visits_of(_log_rows(spark, args), tracked)
+    return {"versions": store_versions(visits, args.store)}
+
+
+@_command("as-known", STORE, option("--on", required=True, type=date.fromisoformat), ROWS)
+def _as_known(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The daily visitor counts as they were known on a date."""
+    return visitors_as_known_on(spark, args.store, args.on).orderBy("day_label", "cik")
+
+
 @_command("merge", LANDING, TRACKED, STORE)
 def _merge(spark: SparkSession, args: Namespace) -> dict:
     """Add the visitors of new deliveries to the rollups."""
@@ -189,12 +228,15 @@ def _retrack(spark: SparkSession, args: Namespace) -> dict:
     return _cell_counts(store)
 
 
-@_command("backfill", LOGS, TRACKED, STORE, option("--portions", type=int, default=12), LG_K)
+@_command(
+    "backfill", LOGS, TRACKED, STORE, option("--portions", type=int, default=12), LG_K, BY_DAY
+)
 def _backfill(spark: SparkSession, args: Namespace) -> dict:
-    """Build the daily table of a long history in portions; run it again after a stop."""
-    rows, tracked = _log_rows(spark, args), read_tracked_keys(spark, args.tracked)
+    """Add a long history to the rollups in portions; run it again after a stop or for new files."""
     names = access_log.list_daily_logs(spark, args.logs, args.name_glob)
-    finished = Backfill(rows, tracked, args.store, args.portions, args.lg_k, names).run()
+    rows, tracked = _log_rows(spark, args), read_tracked_keys(spark, args.tracked)
+    store = _stored_or(RollupStore(spark, args.store, args.lg_k, by_day=args.by_day))
+    finished = Backfill(rows, tracked, store, args.portions, names).run()
     return {"portions": [asdict(portion) for portion in finished]}
 
 
@@ -224,13 +266,20 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result()
 
 
-@_command("create-dataset", LOGS, TRACKED, NAMES, DATASET)
+@_command(
+    "create-dataset",
+    LOGS,
+    TRACKED,
+    NAMES,
+    DATASET,
+    option("--landing", help="folder of deliveries, for the reports on updates"),
+    option("--revision", help="the tracked list's next edition, for the reports on its change"),
+    option("--forms", help="JSON lines of submitted forms, for the reports that answer them"),
+)
 def _create_dataset(spark: SparkSession, args: Namespace) -> dict:
     """Store the raw files as the Parquet tables that reports read."""
-    tracked_list = read_tracked_list(spark, args.tracked)
-    name_lines = read_name_file(spark, args.names)
-    dataset = create_dataset(_log_rows(spark, args), tracked_list, name_lines, args.dataset)
-    return {"log_rows": dataset.table("access_log").count()}
+    extras = args.landing, args.revision, args.forms
+    return create_dataset(_log_rows(spark, args), args.tracked, args.names, args.dataset, *extras)
 
 
 @_command(
@@ -255,6 +304,21 @@ def _landed(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]
     return listing, deliveries.read_landing_lines(spark, args.landing)
 
 
+def _landed_numbered(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    listing = deliveries.read_landing_listing(spark, args.landing)
+    return listing, deliveries.read_numbered_landing_lines(spark, args.landing)
+
+
+def _range(args: Namespace) -> str:
+    if args.preset is None:
+        return args.range
+    return str(preset_ranges((args.now or datetime.now()).replace(tzinfo=None))[args.preset])
+
+
+def _stored_or(new: RollupStore) -> RollupStore:
+    return RollupStore.open(new.spark, new.root) if new.grains() else new
+
+
 def _names(spark: SparkSession, args: Namespace) -> DataFrame:
     table = dimensions.names_table(spark, args.store)
     if not table.exists():
@@ -274,8 +338,7 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
         raise ValueError(f"{args.job} needs --tracked")
     tracked = read_tracked_keys(spark, args.tracked)
     if job is LiveRollups:
-        new = RollupStore(spark, args.store)
-        return job(RollupStore.open(spark, args.store) if new.grains() else new, tracked)
+        return job(_stored_or(RollupStore(spark, args.store, by_day=True)), tracked)
     if job is MonthlyTopLists:
         return job(spark, args.store, tracked, _names(spark, args))
     return job(spark, args.store, tracked)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.dashboard.top_lists import CANDIDATES, LIST_LENGTH
-from footfall.functions.clock import DAY, HOUR, epoch_millis, epoch_seconds
+from footfall.functions.clock import DAY, HOUR, epoch_millis, epoch_seconds, from_epoch_seconds
 from footfall.functions.labels import NEAREST, Grain, Labelling, cell_label
 from footfall.functions.sketches import merged_estimate
 from footfall.jobs.rollup import scratch_exact_rollups, scratch_rollups
@@ -38,7 +38,7 @@ def top_lists(
     `cells` holds `unique_requests` per grain, label and company. Forms that ask for the same labels
     share one answer.
     """
-    served = _served(forms).select("request_id", *RANGE)
+    served = _served(forms, cells).select("request_id", *RANGE)
     named = materialize(names.join(cells.select("cik").distinct(), "cik", "left_semi"))
     ranges, values = served.select(RANGE).distinct(), only_companies(_numbered(cells), named)
     leaders = leading_sums(ranges, values, n).withColumnRenamed("total", "sum_unique_requests")
@@ -53,7 +53,7 @@ def trend_charts(forms: DataFrame, cells: DataFrame) -> DataFrame:
     first_block = F.floor(F.col("first") / _CHART_BLOCK_WIDTH)
     blocks = Run(first_block, F.ceil(F.col("stop") / _CHART_BLOCK_WIDTH))
     wanted = (
-        _served(forms)
+        _served(forms, cells)
         .select("request_id", *RANGE, F.explode(F.array_distinct("checked_ciks")).alias("cik"))
         .withColumn("block", F.explode(blocks.numbers()))
     )
@@ -71,14 +71,18 @@ def trend_charts(forms: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def covers(forms: DataFrame, labelling: Labelling = NEAREST) -> DataFrame:
-    """The fewest month, day and hour cells that make up each form's range."""
-    cells = [
-        F.struct(
-            F.lit(grain.value).alias("grain"), run.first.alias("first"), run.stop.alias("stop")
-        )
-        for grain, run in calendar_runs(F.col("range_start"), F.col("range_end"), labelling)
-    ]
+def covers(
+    forms: DataFrame, labelling: Labelling = NEAREST, months: Run | None = None
+) -> DataFrame:
+    """The fewest month, day and hour cells that make up each form's range.
+
+    Whole months outside the numbered `months`, if those are given, are left out.
+    """
+    cells = []
+    for grain, run in calendar_runs(F.col("range_start"), F.col("range_end"), labelling):
+        run = run.within(months) if months and grain is Grain.MONTHLY else run
+        ends = run.first.alias("first"), run.stop.alias("stop")
+        cells.append(F.struct(F.lit(grain.value).alias("grain"), *ends))
     return (
         route_forms(forms)
         .where(F.col("status") == "ok")
@@ -99,11 +103,11 @@ def reach_lists(
     ranges = materialize(
         forms.groupBy("date_time_range").agg(F.min("request_id").alias("request_id"))
     )
-    cells = store.read_all()
-    leaders = top_lists(ranges, cells, names, CANDIDATES).drop("rank", "grain")
-    wanted = materialize(leaders.join(covers(ranges, store.labelling), "request_id"))
+    leaders = top_lists(ranges, store.read_all(), names, CANDIDATES).drop("rank", "grain")
+    cover = covers(ranges, store.labelling, _stored_months(store))
+    wanted = materialize(leaders.join(cover, "request_id"))
     reach = (
-        spread_join(wanted, cells, ["grain", "date_time", "cik"], "left")
+        spread_join(wanted, sketches_for(wanted, store), ["grain", "date_time", "cik"], "left")
         .groupBy(leaders.columns)
         .agg(merged_estimate().alias("window_uniques"))
     )
@@ -115,20 +119,32 @@ def reach_lists(
     )
 
 
-def range_totals(cells: DataFrame, ranges: Mapping[str, TimeRange]) -> DataFrame:
-    """Every company's summed visitors in each of a few named ranges (`preset`), in one scan."""
+def sketches_for(wanted: DataFrame, store: RollupStore) -> DataFrame:
+    """The stored cells whose company and whose label both occur among `wanted` cells.
+
+    The tracked list and the calendar bound those two, so they filter the scan before any shuffle.
+    """
+    labels = materialize(wanted.select("grain", "date_time").distinct())
+    companies = materialize(wanted.select("cik").distinct())
+    cells = store.read_all(store.table(Grain.HOURLY).months_of(labels))
+    return lookup_join(only_companies(cells, companies), labels, labels.columns, "left_semi")
+
+
+def cells_in_ranges(cells: DataFrame, ranges: Mapping[str, TimeRange]) -> DataFrame:
+    """Each cell once for each of a few named ranges (`preset`) that it serves."""
     presets = [
         F.when(
             (F.col("grain") == span.grain.value) & F.col("date_time").between(*span.bounds), name
         )
         for name, span in ranges.items()
     ]
-    return (
-        cells.withColumn("preset", F.explode(F.array(presets)))
-        .where(F.col("preset").isNotNull())
-        .groupBy("preset", "cik", "grain")
-        .agg(F.sum("unique_requests").alias("sum_unique_requests"))
-    )
+    return cells.withColumn("preset", F.explode(F.array(presets))).where("preset IS NOT NULL")
+
+
+def range_totals(cells: DataFrame, ranges: Mapping[str, TimeRange]) -> DataFrame:
+    """Every company's summed visitors in each of those ranges, in one scan."""
+    per_company = cells_in_ranges(cells, ranges).groupBy("preset", "cik", "grain")
+    return per_company.agg(F.sum("unique_requests").alias("sum_unique_requests"))
 
 
 def preset_totals(visits: DataFrame, now: datetime) -> DataFrame:
@@ -194,11 +210,24 @@ def _label_seconds() -> Column:
     return F.when(F.col("grain") == Grain.DAILY.value, DAY).otherwise(HOUR)
 
 
-def _served(forms: DataFrame) -> DataFrame:
-    """The forms with a valid range, with the numbers of its labels from `first` up to `stop`."""
-    labels = Run.of_labels(F.col("range_start"), F.col("range_end"), _label_seconds())
+def _served(forms: DataFrame, cells: DataFrame) -> DataFrame:
+    """The forms with a valid range, with the numbers of its labels from `first` up to `stop`.
+
+    Ranges are clamped to the labels of `cells`, so one of centuries costs no more than those do.
+    """
+    seconds = epoch_seconds("date_time")
+    extent = cells.agg(F.min(seconds), F.max(seconds)).first()
+    first, last = (from_epoch_seconds(F.lit(end or 0)) for end in extent)
+    asked = Run.of_labels(F.col("range_start"), F.col("range_end"), _label_seconds())
+    labels = asked.within(Run.of_labels(first, last, _label_seconds()))
     valid = route_forms(forms).where(F.col("status") == "ok")
-    return valid.withColumns({"first": labels.first, "stop": labels.stop})
+    return valid.withColumns({"first": labels.first, "stop": labels.stop}).where("first < stop")
+
+
+def _stored_months(store: RollupStore) -> Run:
+    months = store.table(Grain.MONTHLY).months()
+    numbers = [(month // 100 - 1970) * 12 + month % 100 - 1 for month in months]
+    return Run(F.lit(min(numbers, default=0)), F.lit(max(numbers, default=-1) + 1))
 
 
 def _numbered(cells: DataFrame) -> DataFrame:

@@ -1,13 +1,5 @@
 SELECT preset, cik, grain, sum(unique_requests)::BIGINT AS sum_unique_requests
-FROM (
-    VALUES
-        ('Today', 'hourly', '2017-06-16 08:00:00', '2017-06-16 08:00:00'),
-        ('Yesterday', 'hourly', '2017-06-15 08:00:00', '2017-06-15 08:00:00'),
-        ('Last 7 Days', 'hourly', '2017-06-10 08:00:00', '2017-06-16 08:00:00'),
-        ('Last 30 Days', 'daily', '2017-05-18 08:00:00', '2017-06-16 08:00:00'),
-        ('This Month', 'daily', '2017-06-01 00:00:00', '2017-06-30 23:59:00'),
-        ('Last Month', 'daily', '2017-05-01 00:00:00', '2017-05-31 23:59:00')
-) AS presets (preset, grain, range_start, range_end)
+FROM presets
 JOIN cells USING (grain)
 WHERE date_time BETWEEN range_start::TIMESTAMP AND range_end::TIMESTAMP
 GROUP BY ALL

@@ -5,10 +5,9 @@ from __future__ import annotations
 from datetime import date, datetime, time, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import time_literal
 from footfall.functions.labels import Grain
 from footfall.functions.sketches import merged_estimate
 from footfall.jobs.rollup import scratch_rollups
@@ -27,9 +26,16 @@ LONG_WINDOW = "2017-01-20 05:00 - 2017-06-10 17:00"
 
 def window_reach(store: RollupStore, range_text: str) -> DataFrame:
     """Each company's visitors over a range's hour labels, merged from the fewest stored cells."""
+    span = TimeRange.parse(range_text)
+    wanted = dict.fromkeys(Grain, F.lit(False))
+    for grain, run in calendar_runs(*span.bounds, store.labelling):
+        first, last = grain.label(run.first), grain.label(run.stop - 1)
+        wanted[grain] |= F.col("date_time").between(first, last)
+    # Days and hours are needed only in the range's first and last month.
+    edges = store.edge_months(span)
     cells = [
-        store.between(grain, grain.label(run.first), grain.label(run.stop - 1)).select("cik", "hll")
-        for grain, run in calendar_runs(*TimeRange.parse(range_text).bounds, store.labelling)
+        store.read(grain, None if grain is Grain.MONTHLY else edges).where(own).select("cik", "hll")
+        for grain, own in wanted.items()
     ]
     return (
         reduce(DataFrame.unionByName, cells)
@@ -40,7 +46,7 @@ def window_reach(store: RollupStore, range_text: str) -> DataFrame:
 
 def reach_to_date(store: RollupStore, first_month: date, last_month: date) -> DataFrame:
     """Each company's visitors from `first_month` through each month since its first visitor."""
-    cells = store.between(Grain.MONTHLY, _midnight(first_month), _midnight(last_month))
+    cells = store.between(Grain.MONTHLY, _midnights(first_month, last_month))
     later_months = F.sequence("date_time", F.lit(last_month), F.expr("INTERVAL 1 MONTH"))
     return (
         cells.withColumn("month_start", F.explode(later_months))
@@ -55,9 +61,7 @@ def rolling_reach(store: RollupStore, first_day: date, last_day: date) -> DataFr
     The sketches are shuffled once, by company (one per day each), and only then copied to the
     windows that they belong to.
     """
-    cells = store.between(
-        Grain.DAILY, _midnight(first_day - timedelta(days=29)), _midnight(last_day)
-    )
+    cells = store.between(Grain.DAILY, _midnights(first_day - timedelta(days=29), last_day))
     return (
         cells.repartition(shuffle_partitions(store.spark), "cik")
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(29))))
@@ -109,5 +113,5 @@ def industry_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return segment_reach(scratch_rollups(dataset, Grain.MONTHLY), dataset.tracked_companies())
 
 
-def _midnight(day: date) -> Column:
-    return time_literal(datetime.combine(day, time.min))
+def _midnights(first: date, last: date) -> TimeRange:
+    return TimeRange(datetime.combine(first, time.min), datetime.combine(last, time.min))

@@ -27,7 +27,7 @@ def most_popular(
 ) -> DataFrame:
     """The `n` named companies with most summed visitors, from the rollup that serves the range."""
     span = TimeRange.parse(range_text)
-    leaders = _leaders(store.between(span.grain, *span.bounds), names, n)
+    leaders = _leaders(store.between(span.grain, span), names, n)
     return leaders.select("cik", "company_name", "sum_unique_requests", "rank")
 
 
@@ -42,7 +42,7 @@ def widest_reach(
 
     Only the candidates' sketches are merged; choosing them reads no sketch at all.
     """
-    cells = store.between(Grain.HOURLY, *TimeRange.parse(range_text).bounds)
+    cells = store.between(Grain.HOURLY, TimeRange.parse(range_text))
     leaders = _leaders(cells, names, candidates).select("cik", "sum_unique_requests")
     reach = (
         cells.join(F.broadcast(leaders), "cik")

@@ -25,7 +25,7 @@ def trend(store: RollupStore, cik: str, range_text: str) -> DataFrame:
     Labels without a visitor have no point.
     """
     span = TimeRange.parse(range_text)
-    cells = store.between(span.grain, *span.bounds).where(F.col("cik") == cik)
+    cells = store.between(span.grain, span).where(F.col("cik") == cik)
     return cells.select(
         F.lit(span.grain.value).alias("grain"),
         "date_time",
@@ -46,7 +46,7 @@ def chart_series(
     chosen = F.col("cik").isin(ciks)
     point = F.struct(epoch_millis("date_time").alias("x"), F.col("unique_requests").alias("y"))
     series = (
-        store.between(span.grain, *span.bounds)
+        store.between(span.grain, span)
         .where(chosen)
         .groupBy("cik")
         .agg(

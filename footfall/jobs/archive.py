@@ -2,26 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.dataset import Dataset
+from footfall.sinks import files
+from footfall.sources import deliveries
+from footfall.sources.companies import read_name_file, read_tracked_list
+from footfall.sources.dataset import SCHEMAS, Dataset
+from footfall.sources.line_numbers import numbered
 
 
 def create_dataset(
-    log_rows: DataFrame, tracked_list: DataFrame, name_lines: DataFrame, folder: str
-) -> Dataset:
-    """Store the rows of the logs, the tracked list and the name file, uncleaned, in a new dataset.
-
-    It fails rather than replace a table that is there already.
+    log_rows: DataFrame,
+    tracked_list: str,
+    name_file: str,
+    folder: str,
+    landing: str | None = None,
+    revision: str | None = None,
+    forms: str | None = None,
+) -> dict[str, int]:
+    """Store the logs and the files at these paths, uncleaned, and count each table's rows.
+
+    Only some reports need the `landing` folder, the tracked list's next `revision` or the submitted
+    `forms`. It fails rather than replace a table that is there already.
     """
-    dataset = Dataset(log_rows.sparkSession, folder)
-    log_rows.write.parquet(dataset.path("access_log"))
-    _numbered(tracked_list).write.parquet(dataset.path("tracked_companies"))
-    _numbered(name_lines).write.parquet(dataset.path("name_lookup"))
-    return dataset
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Lines whose `line_no` is a plain number that rises in file order, with gaps."""
-    return lines.orderBy("line_no").withColumn("line_no", F.monotonically_increasing_id())
+    spark = log_rows.sparkSession
+    tables = {
+        "access_log": log_rows,
+        "tracked_companies": numbered(read_tracked_list(spark, tracked_list)),
+        "name_lookup": numbered(read_name_file(spark, name_file)),
+    }
+    if landing:
+        tables["log_files"] = deliveries.read_landing_listing(spark, landing)
+        tables["log_lines"] = deliveries.read_numbered_landing_lines(spark, landing)
+    if revision:
+        tables["tracked_revision"] = numbered(read_tracked_list(spark, revision))
+    if forms:
+        tables["range_requests"] = _read_forms(spark, forms)
+
+    dataset = Dataset(spark, folder)
+    if taken := [name for name in tables if files.exists(spark, dataset.path(name))]:
+        raise ValueError(f"the dataset at {folder} already has {', '.join(taken)}")
+    for name, rows in tables.items():
+        rows.write.parquet(dataset.path(name))
+    return {name: dataset.table(name).count() for name in tables}
+
+
+def _read_forms(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.json(path, SCHEMAS["range_requests"], mode="FAILFAST")

@@ -2,135 +2,166 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.labels import NEAREST
-from footfall.functions.sketches import DEFAULT_LG_K, visitor_sketch
+from footfall.functions.labels import Grain
+from footfall.functions.sketches import visitor_sketch
+from footfall.jobs.merge import merge_hourly_cells
+from footfall.operators.rollups import merge_cells
+from footfall.session import default_settings, run_together, sketch_settings
 from footfall.sinks import files
-from footfall.sinks.scratch import scratch_folder
-from footfall.sinks.tables import MonthlyTable, Table
+from footfall.sinks.rollups import RollupStore
+from footfall.sinks.scratch import materialize, release, scratch_folder
+from footfall.sinks.tables import DatedTable, Table, month_number
 from footfall.sources.access_log import tracked_visits_of
 from footfall.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
 
-_CELL_SCHEMA = "day_label date, cik string, requests bigint, hll binary"
+_CELL_SCHEMA = "date_time timestamp_ntz, cik string, requests bigint, hll binary"
 
 
 @dataclass(frozen=True)
 class Portion:
-    """The log files whose names lie between two names, both included."""
+    """Some whole log files, by name."""
 
     number: int
-    first_file: str
-    last_file: str
+    files: tuple[str, ...]
 
 
 class Backfill:
-    """Builds a daily table of requests and visitor sketches below `root` from log `rows`.
+    """Adds log `rows` to a store's three rollups, and keeps a `daily` table with exact requests.
 
-    The first run fixes the portions. Each portion's cells replace a partition of their own, so
-    writing one again doubles nothing, and a marker file then records it as finished. Cells that
-    several portions feed, through late rows or the half-day shift, are merged at the end.
+    Each run cuts the files that are not finished yet into `portions`, so files may land at any time
+    and under any name. A portion's hourly cells replace a folder of their own, and a marker then
+    records its files as finished. Cells without a marker count for nothing. At the end, the new
+    portions are merged into the tables; doing that again changes nothing.
 
     Pass the `file_names` (log_file) where finding them in `rows` would mean reading the whole log.
+    List them before `rows` is made, so that it holds every listed file.
     """
 
     def __init__(
         self,
         rows: DataFrame,
         tracked: DataFrame,
-        root: str,
+        store: RollupStore,
         portions: int,
-        lg_k: int = DEFAULT_LG_K,
         file_names: DataFrame | None = None,
     ) -> None:
-        self._spark = rows.sparkSession
+        if portions < 1:
+            raise ValueError("a backfill needs at least one portion")
+        store.check_open_to_updates()
+        store.create_missing()
+        self._spark = store.spark
         self._rows = rows
         self._file_names = rows if file_names is None else file_names
         self._tracked = tracked
+        self._store = store
         self._portions = portions
-        self._lg_k = lg_k
-        self._progress = f"{root}/backfill_progress"
-        self._parts = Table(
-            self._spark, f"{root}/backfill_portions", f"{_CELL_SCHEMA}, portion int", ["portion"]
-        )
-        self.daily = MonthlyTable(
+        schema = f"{_CELL_SCHEMA}, portion int"
+        self._parts = Table(self._spark, f"{store.root}/backfill_portions", schema, ["portion"])
+        self.daily = DatedTable(
             self._spark,
-            f"{root}/backfill_daily",
-            f"{_CELL_SCHEMA}, unique_requests bigint",
+            f"{store.root}/backfill_daily",
+            "day_label date, cik string, requests bigint, hll binary, unique_requests bigint",
             key=["day_label", "cik"],
             dated_by="day_label",
         )
 
     def run(self) -> list[Portion]:
-        """Work off the unfinished portions, write the daily table, and return those portions."""
+        """Work off the unfinished files, bring the tables up to date, and return the portions."""
         pending = self.pending()
         for portion in pending:
-            self.record(portion, cells=self.write(portion))
+            self.write(portion)
+            self.record(portion)
+        self._merge_finished()
+        return pending
+
+    def finished(self) -> list[Portion]:
+        """The portions that are recorded, in order."""
+        markers = (files.read_json(self._spark, self._marker(n)) for n in itertools.count())
+        recorded = itertools.takewhile(bool, markers)
+        return [Portion(number, tuple(names)) for number, names in enumerate(recorded)]
+
+    def pending(self) -> list[Portion]:
+        """The other files, in portions of neighbouring names. Record them in this order."""
+        finished = self.finished()
+        landed = {name for (name,) in self._file_names.select("log_file").distinct().collect()}
+        names = sorted(landed.difference(*(portion.files for portion in finished)))
+        size = max(1, math.ceil(len(names) / self._portions))
+        starts = enumerate(range(0, len(names), size), len(finished))
+        return [Portion(number, tuple(names[start : start + size])) for number, start in starts]
+
+    def write(self, portion: Portion) -> None:
+        """Store one portion's cells. The scan skips all other files."""
+        store = self._store
+        rows = self._rows.where(F.col("log_file").isin(*portion.files))
         cells = (
-            self._parts.read()
+            tracked_visits_of(rows, self._tracked)
+            .groupBy(store.labelling.number(Grain.HOURLY, "request_time").alias("hour"), "cik")
+            .agg(F.count("*").alias("requests"), visitor_sketch("ip", store.lg_k).alias("hll"))
+            .withColumn("date_time", Grain.HOURLY.label("hour"))
+        )
+        own = Table(self._spark, f"{self._parts.path}/portion={portion.number}", _CELL_SCHEMA)
+        with default_settings(self._spark, sketch_settings(store.lg_k)):
+            own.overwrite(cells, rebalance=False)
+
+    def record(self, portion: Portion) -> None:
+        """Mark a written portion's files as finished."""
+        files.write_json(self._spark, self._marker(portion.number), portion.files)
+        log.info("finished portion %d of %d files", portion.number, len(portion.files))
+
+    def _merge_finished(self) -> None:
+        store, note = self._store, self._store.note_path("portions.json")
+        merged, finished = files.read_json(self._spark, note) or 0, len(self.finished())
+        if merged == finished:
+            return
+        added = self._cells(range(merged, finished))
+        hourly = materialize(merge_cells(added, Grain.HOURLY, store.labelling))
+        months = store.table(Grain.HOURLY).months_of(hourly)
+        days = (
+            self._cells(range(finished))
+            .withColumn("day_label", store.labelling.day("date_time"))
+            .where(month_number("day_label").isin(months))
             .groupBy("day_label", "cik")
             .agg(F.sum("requests").alias("requests"), F.hll_union_agg("hll").alias("hll"))
+            .withColumn("unique_requests", F.hll_sketch_estimate("hll"))
         )
-        self.daily.overwrite(cells.withColumn("unique_requests", F.hll_sketch_estimate("hll")))
-        return pending
+        fill_store = partial(merge_hourly_cells, store, hourly)
+        run_together(self._spark, [fill_store, partial(self.daily.replace_months, days, months)])
+        files.write_json(self._spark, note, finished)
+        release(hourly)
 
-    def pending(self) -> list[Portion]:
-        """The portions that are not recorded as finished."""
-        path = f"{self._progress}/plan.json"
-        plan = files.read_json(self._spark, path)
-        if plan is None:
-            plan = self._split_files()
-            files.write_json(self._spark, path, plan)
-        portions = [Portion(*entry) for entry in plan]
-        return [each for each in portions if not files.read_json(self._spark, self._marker(each))]
-
-    def write(self, portion: Portion) -> int:
-        """Store one portion's cells and return their number. The scan skips all other files."""
-        rows = self._rows.where(F.col("log_file").between(portion.first_file, portion.last_file))
-        visits = tracked_visits_of(rows, self._tracked)
-        cells = visits.groupBy(NEAREST.day("request_time").alias("day_label"), "cik").agg(
-            F.count("*").alias("requests"), visitor_sketch("ip", self._lg_k).alias("hll")
-        )
-        return self._parts.overwrite_partitions(cells.withColumn("portion", F.lit(portion.number)))
+    def _cells(self, portions: Iterable[int]) -> DataFrame:
+        return self._parts.read_partitions([(str(number),) for number in portions])
 
-    def record(self, portion: Portion, cells: int) -> None:
-        """Mark a written portion as finished."""
-        files.write_json(self._spark, self._marker(portion), {"cells": cells})
-        log.info("finished %s with %d cells", portion, cells)
+    def _marker(self, number: int) -> str:
+        return f"{self._store.root}/backfill_progress/portion-{number}.json"
 
-    def _marker(self, portion: Portion) -> str:
-        return f"{self._progress}/finished-{portion.number}.json"
 
-    def _split_files(self) -> list[list]:
-        # The window sees one name per daily file.
-        number = F.ntile(self._portions).over(Window.orderBy("log_file"))
-        names = self._file_names.select("log_file").distinct().withColumn("number", number)
-        bounds = names.groupBy("number").agg(F.min("log_file"), F.max("log_file"))
-        return sorted(list(row) for row in bounds.collect())
+def stop_midway(backfill: Backfill) -> None:
+    """A recovery drill: finish one portion, and stop when the next is written but not recorded."""
+    for done, portion in enumerate(backfill.pending()[:2]):
+        backfill.write(portion)
+        if not done:
+            backfill.record(portion)
 
 
 def rollup_backfill_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily requests and visitors per company from a backfill in three portions.
-
-    It doubles as a recovery drill: the first run stops when its second portion is written but not
-    yet recorded, and a new run finishes the job.
-    """
+    """Daily requests and visitors per company, from a backfill that is stopped and run again."""
     dataset = Dataset(spark, sf_dir)
-    arguments = (dataset.table("access_log"), dataset.tracked_keys(), scratch_folder(spark), 3)
-
-    stopped = Backfill(*arguments)
-    for portion in stopped.pending():
-        cells = stopped.write(portion)
-        if portion.number == 2:
-            break
-        stopped.record(portion, cells)
-
-    restarted = Backfill(*arguments)
+    store = RollupStore(spark, scratch_folder(spark))
+    arguments = (dataset.table("access_log"), dataset.tracked_keys(), store)
+    stop_midway(Backfill(*arguments, portions=3))
+    restarted = Backfill(*arguments, portions=2)
     restarted.run()
     return restarted.daily.read().drop("hll")

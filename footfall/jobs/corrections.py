@@ -27,7 +27,7 @@ from footfall.operators.joins import lookup_join, only_companies
 from footfall.operators.rollups import merge_cells, merge_traffic, sketch_cells, traffic_per_hour
 from footfall.sinks.rollups import RollupStore
 from footfall.sinks.scratch import materialize, scratch_folder
-from footfall.sinks.tables import MonthlyTable, Table
+from footfall.sinks.tables import DatedTable, Table
 from footfall.sources import deliveries
 from footfall.sources.access_log import visits_of
 from footfall.sources.dataset import Dataset
@@ -43,7 +43,7 @@ class CorrectableTables(ABC):
         self.applied = Table(
             spark, f"{folder}/applied_deliveries", deliveries.LISTING_SCHEMA, rebalance=False
         )
-        self._contributions = MonthlyTable(
+        self._contributions = DatedTable(
             spark,
             f"{folder}/contributions",
             f"log_file string, file_id bigint, date_time timestamp_ntz, {values}",
@@ -131,6 +131,12 @@ class CorrectableRollups(CorrectableTables):
         self._store = store
         self._tracked = tracked
 
+    def update(self, listing: DataFrame, lines: DataFrame) -> DataFrame:
+        # Rebuilding a month from the contributions would erase whatever else has gone into it.
+        if not self._store.is_correctable():
+            raise ValueError(f"load the archive first: {self._store.root} takes no corrections")
+        return super().update(listing, lines)
+
     def _summarize(self, requests: DataFrame) -> DataFrame:
         visits = only_companies(visits_of(requests), self._tracked)
         store = self._store
@@ -140,6 +146,7 @@ class CorrectableRollups(CorrectableTables):
 
     def _build(self, contributions: DataFrame) -> None:
         store_cells(merge_cells(contributions, Grain.HOURLY, self._store.labelling), self._store)
+        self._store.mark_correctable()
 
     def _rebuild(self, contributions: DataFrame, months: Collection[int]) -> None:
         finer = contributions

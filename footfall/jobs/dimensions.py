@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.sinks.scratch import materialize, scratch_folder
@@ -40,11 +40,13 @@ def tracked_table(spark: SparkSession, root: str) -> Table:
 
 def load_company_names(spark: SparkSession, path: str, output: str) -> NameLoadReport:
     """Replace the name dimension below `output` by the content of the public name file."""
-    lines = companies.read_name_file(spark, path)
-    report = NameLoadReport(
-        companies=names_table(spark, output).overwrite(companies.company_names(lines)),
-        malformed_lines=lines.where(~companies.is_name_line()).count(),
-    )
+    lines = companies.parse_name_lines(companies.read_name_file(spark, path))
+    # Malformed lines form one group, which is counted in the stage that writes the others.
+    malformed = Observation()
+    keys = lines.groupBy("cik").agg(companies.first_name(), F.count("*").alias("lines"))
+    counted = keys.observe(malformed, F.max(F.when(F.isnull("cik"), F.col("lines"))).alias("lines"))
+    stored = names_table(spark, output).overwrite(counted.where("cik IS NOT NULL"), rebalance=False)
+    report = NameLoadReport(companies=stored, malformed_lines=malformed.get["lines"] or 0)
     log.info("loaded %s: %s", path, report)
     return report
 

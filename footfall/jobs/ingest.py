@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import empty_to_null
 from footfall.sinks.scratch import scratch_folder
 from footfall.sinks.tables import Table
 from footfall.sources import deliveries
@@ -15,9 +16,10 @@ from footfall.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
 
+# The origin, `file_id` and `line_no`, is null where the source does not give it.
 REQUEST_SCHEMA = (
-    "file_id bigint, request_time timestamp_ntz, ip string, accession string, cik string, "
-    "doc_size double, request_date date"
+    "file_id bigint, line_no bigint, request_time timestamp_ntz, ip string, accession string, "
+    "cik string, doc_size double, request_date date"
 )
 QUARANTINE_SCHEMA = "file_id bigint, line_no bigint, reason string, line_text string"
 
@@ -37,7 +39,7 @@ def requests_table(spark: SparkSession, root: str) -> Table:
 
 def quarantine_table(spark: SparkSession, root: str) -> Table:
     """Lines that hold no request, unchanged, with their origin and the reason."""
-    return Table(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    return Table(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, ["file_id"])
 
 
 def ingest_landing_folder(spark: SparkSession, landing: str, output: str) -> IngestReport:
@@ -47,6 +49,7 @@ def ingest_landing_folder(spark: SparkSession, landing: str, output: str) -> Ing
     rejects = Observation()
     by_date = (
         parsed.drop("line_text")
+        .withColumn("line_no", F.lit(None))
         .hint("rebalance", "request_date")
         .observe(rejects, F.count("reason").alias("lines"))
     )
@@ -66,9 +69,27 @@ def quarantine_lines(listing: DataFrame, lines: DataFrame, output: str) -> dict[
     return counts
 
 
+def split_lines(listing: DataFrame, lines: DataFrame, output: str) -> IngestReport:
+    """Replace both tables below `output` by the daily files among numbered `lines`."""
+    requests = deliveries.delivered_requests(lines, deliveries.daily_deliveries(listing))
+    stored = requests_table(lines.sparkSession, output).overwrite(_by_date(requests))
+    return IngestReport(stored, sum(quarantine_lines(listing, lines, output).values()))
+
+
+def append_requests(table: Table, requests: DataFrame) -> int:
+    """Add typed requests to the requests table, and return their count."""
+    return table.append(_by_date(requests))
+
+
 def log_line_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivered line that cannot be parsed, with its origin and the reason."""
     dataset = Dataset(spark, sf_dir)
     root = scratch_folder(spark)
     quarantine_lines(dataset.table("log_files"), dataset.table("log_lines"), root)
     return quarantine_table(spark, root).read()
+
+
+def _by_date(requests: DataFrame) -> DataFrame:
+    origin = {name: F.lit(None) for name in ("file_id", "line_no") if name not in requests.columns}
+    cleaned = {"accession": empty_to_null("accession"), "request_date": F.to_date("request_time")}
+    return requests.withColumns(origin | cleaned).hint("rebalance", "request_date")

@@ -15,9 +15,9 @@ from footfall.functions.labels import Grain
 from footfall.jobs.rollup import scratch_rollups
 from footfall.operators.joins import only_companies
 from footfall.operators.rollups import merge_cells, sketch_cells
-from footfall.session import run_together
+from footfall.session import default_settings, run_together, sketch_settings
 from footfall.sinks.rollups import RollupStore
-from footfall.sinks.scratch import materialize
+from footfall.sinks.scratch import materialize, release
 from footfall.sinks.tables import Table
 from footfall.sources import deliveries
 from footfall.sources.access_log import visits_of
@@ -25,15 +25,19 @@ from footfall.sources.dataset import Dataset
 
 
 def merge_hourly_cells(store: RollupStore, hourly: DataFrame) -> None:
-    """Add the visitors of written hourly cells to all three tables, rewriting only their months."""
-    months = store.table(Grain.HOURLY).months_of(hourly)
-    cells = {
-        Grain.HOURLY: hourly,
-        Grain.DAILY: merge_cells(hourly, Grain.DAILY, store.labelling),
-        Grain.MONTHLY: merge_cells(hourly, Grain.MONTHLY, store.labelling),
-    }
+    """Add the visitors of written hourly cells to all three tables, in their partitions only."""
+    fine = store.table(Grain.HOURLY).partitions_of(hourly)
+    months = {partition[:1] for partition in fine}
+    daily, monthly = (
+        merge_cells(hourly, grain, store.labelling) for grain in (Grain.DAILY, Grain.MONTHLY)
+    )
     run_together(
-        store.spark, [partial(store.unite, grain, cells[grain], months) for grain in Grain]
+        store.spark,
+        [
+            partial(store.unite, Grain.HOURLY, hourly, fine),
+            partial(store.unite, Grain.DAILY, daily, fine),
+            partial(store.unite, Grain.MONTHLY, monthly, months),
+        ],
     )
 
 
@@ -41,13 +45,15 @@ def merge_deliveries(
     store: RollupStore, listing: DataFrame, lines: DataFrame, tracked: DataFrame
 ) -> int:
     """Merge the daily files of a listing that have not been merged yet, and return their number."""
-    # The record lies within the hourly table, so rebuilding the rollups starts it afresh.
-    record = f"{store.table(Grain.HOURLY).path}/_merged/deliveries"
+    store.check_open_to_updates()
+    record = store.note_path("deliveries")
     merged = Table(store.spark, record, deliveries.LISTING_SCHEMA, rebalance=False)
     pending = deliveries.daily_deliveries(listing).join(merged.read(), "file_id", "left_anti")
     visits = only_companies(visits_of(deliveries.delivered_requests(lines, pending)), tracked)
-    hourly = sketch_cells(visits, Grain.HOURLY, store.lg_k, store.labelling)
-    merge_hourly_cells(store, materialize(hourly))
+    with default_settings(store.spark, sketch_settings(store.lg_k)):
+        hourly = materialize(sketch_cells(visits, Grain.HOURLY, store.lg_k, store.labelling))
+        merge_hourly_cells(store, hourly)
+    release(hourly)
     return merged.append(pending)
 
 

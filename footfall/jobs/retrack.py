@@ -21,6 +21,7 @@ def retrack(store: RollupStore, log_rows: DataFrame, old: DataFrame, new: DataFr
     `log_rows` is the whole history, of which only the added companies' rows are parsed. Other
     companies' sketches are carried over unchanged. Running it again gives the same tables.
     """
+    store.check_open_to_updates()
     grains = store.grains()
     added, kept = without_companies(new, old), only_companies(new, old)
     visits = tracked_visits_of(log_rows, added)

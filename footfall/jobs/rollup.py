@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,10 +17,10 @@ from footfall.functions.labels import CALENDAR, NEAREST, Grain, Labelling
 from footfall.functions.sketches import DEFAULT_LG_K, visitor_sketch
 from footfall.jobs.traffic import bytes_table
 from footfall.operators.joins import marked_companies
-from footfall.operators.rollups import exact_cells, merge_cells, merge_traffic, sketch_cells
-from footfall.session import run_together, tune
+from footfall.operators.rollups import exact_cells, merge_for_writing, merge_traffic, sketch_cells
+from footfall.session import default_settings, run_together, sketch_settings
 from footfall.sinks.rollups import RollupStore, exact_rollup_table
-from footfall.sinks.scratch import materialize_measured, scratch_folder
+from footfall.sinks.scratch import materialize, materialize_measured, release, scratch_folder
 from footfall.sinks.tables import Table
 from footfall.sources.access_log import DAILY_FILE_GLOB, is_header_row, read_daily_logs, typed_rows
 from footfall.sources.companies import read_tracked_keys
@@ -28,6 +29,7 @@ from footfall.sources.dataset import Dataset
 log = logging.getLogger(__name__)
 
 _HOURS_IN_REPORT = 25
+_MERGED_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,7 @@ class RollupReport:
     """What a run wrote. `first_hours` shows the bytes of the earliest of `byte_hours` hours."""
 
     header_lines: int
+    short_lines: int
     bad_times: int
     byte_hours: int
     first_hours: dict[str, float]
@@ -50,22 +53,22 @@ def run_rollup_job(
     labelling: Labelling = NEAREST,
     name_glob: str = DAILY_FILE_GLOB,
     quoted: bool = False,
+    by_day: bool = False,
 ) -> RollupReport:
     """Replace the three rollups, the hourly byte totals and the rejected rows below `output`.
 
     The CSV files are read once. A single aggregation reduces them to hourly cells, and everything
     that is stored is derived from those.
     """
-    tune(spark)
-    store = RollupStore(spark, output, lg_k, labelling)
+    store = RollupStore(spark, output, lg_k, labelling, by_day)
     rows = read_daily_logs(spark, log_folder, name_glob=name_glob, quoted=quoted)
     tracked = read_tracked_keys(spark, tracked_list)
-    reason = F.col("reject.reason")
-    summary, rejects = materialize_measured(
-        _summarize(rows, tracked, store),
-        header_lines=F.sum(F.when(reason == "header", F.col("requests"))),
-        bad_times=F.sum(F.when(reason == "bad_time", F.col("requests"))),
-    )
+    lines = {
+        reason: F.sum(F.when(F.col("reject.reason") == reason, F.col("requests")))
+        for reason in ("header", "short", "bad_time")
+    }
+    with default_settings(spark, sketch_settings(lg_k)):
+        summary, rejects = materialize_measured(_summarize(rows, tracked, store), **lines)
 
     timed = F.col("date_time").isNotNull()
     set_aside = summary.where(~timed).select("reject.*", F.col("requests").alias("copies"))
@@ -79,10 +82,12 @@ def run_rollup_job(
         ],
     )
 
+    release(summary)
     earliest = totals.read().orderBy("date_time").limit(_HOURS_IN_REPORT)
     report = RollupReport(
-        header_lines=rejects["header_lines"] or 0,
-        bad_times=rejects["bad_times"] or 0,
+        header_lines=rejects["header"] or 0,
+        short_lines=rejects["short"] or 0,
+        bad_times=rejects["bad_time"] or 0,
         byte_hours=byte_hours,
         first_hours=dict(earliest.select(time_text("date_time"), "total_size").collect()),
         cells=cells,
@@ -113,7 +118,7 @@ def store_cells(
 
 def derive_rollup(store: RollupStore, finer: Grain, coarser: Grain) -> int:
     """Replace a stored table by the merged sketches of a finer one, and return its row count."""
-    return store.overwrite(coarser, merge_cells(store.read(finer), coarser, store.labelling))
+    return store.overwrite(coarser, _merged(store, finer, coarser), rebalance=store.by_day)
 
 
 def build_rollups(
@@ -173,8 +178,9 @@ def _summarize(rows: DataFrame, tracked: DataFrame, store: RollupStore) -> DataF
     """
     valid = F.col("request_time").isNotNull()
     visit = valid & F.col("tracked") & F.col("ip").isNotNull()
-    reason = F.when(is_header_row(), "header").otherwise("bad_time").alias("reason")
-    reject = F.struct("log_file", reason, "ip", "req_date", "req_time", "accession")
+    reason = F.when(is_header_row(), "header").when(F.isnull("req_time"), "short")
+    content = ["log_file", "ip", "req_date", "req_time", "accession"]
+    reject = F.struct(reason.otherwise("bad_time").alias("reason"), *content)
     return (
         marked_companies(typed_rows(rows), tracked, "tracked")
         .groupBy(
@@ -191,15 +197,18 @@ def _summarize(rows: DataFrame, tracked: DataFrame, store: RollupStore) -> DataF
     )
 
 
+def _merged(store: RollupStore, finer: Grain, coarser: Grain) -> DataFrame:
+    tasks = math.ceil(store.table(finer).largest_month_bytes() / _MERGED_BYTES_PER_TASK)
+    return merge_for_writing(store.read(finer), coarser, store.labelling, max(tasks, 1))
+
+
 def _derived_cells(dataset: Dataset, finer: Grain, coarser: Grain, count_name: str) -> DataFrame:
-    store = scratch_rollups(dataset, finer, coarser)
-    cells = store.read(coarser)
-    label = store.labelling.label(coarser, "date_time").cast(cells.schema["date_time"].dataType)
-    merged = (
-        store.read(finer)
-        .groupBy(label.alias("date_time"), "cik")
-        .agg(F.count("*").alias(count_name))
-    )
-    return cells.join(merged, ["date_time", "cik"]).select(
-        "date_time", "cik", count_name, "unique_requests"
+    store = scratch_rollups(dataset, finer)
+    cells = materialize(_merged(store, finer, coarser))
+    store.overwrite(coarser, cells, rebalance=False)
+    return cells.select(
+        F.to_date("date_time").alias("date_time") if coarser is Grain.MONTHLY else "date_time",
+        "cik",
+        F.col("merged_cells").alias(count_name),
+        F.hll_sketch_estimate("hll").alias("unique_requests"),
     )

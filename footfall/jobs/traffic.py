@@ -11,16 +11,16 @@ from footfall.functions.labels import NEAREST, Grain
 from footfall.functions.sketches import DEFAULT_LG_K, visitor_sketch
 from footfall.operators.rollups import traffic_per_hour
 from footfall.sinks.scratch import materialize_measured, scratch_folder
-from footfall.sinks.tables import MonthlyTable, Table
+from footfall.sinks.tables import DatedTable, Table
 from footfall.sources.access_log import typed_rows
 from footfall.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
 
 
-def bytes_table(spark: SparkSession, root: str) -> MonthlyTable:
+def bytes_table(spark: SparkSession, root: str) -> DatedTable:
     """The requests and bytes of each hour."""
-    return MonthlyTable(
+    return DatedTable(
         spark,
         f"{root}/bytes_hourly",
         "date_time timestamp_ntz, requests bigint, total_size double",

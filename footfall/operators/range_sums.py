@@ -15,13 +15,16 @@ blocks, in which chance lets many companies stand out.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import spread_join
 from footfall.operators.ranking import top_per_group
 from footfall.plans.cover import Run, aligned_blocks
-from footfall.sinks.scratch import materialize, materialize_measured
+from footfall.session import run_together
+from footfall.sinks.scratch import materialize
 
 # A range holds the cells of one grain that are numbered from `first` up to but excluding `stop`.
 RANGE = ["grain", "first", "stop"]
@@ -30,25 +33,21 @@ _BLOCK = ["grain", "width", "block"]
 _WIDTHS = [1, 4, 16, 64]
 
 
-def leading_sums(
-    ranges: DataFrame, cells: DataFrame, n: int, prune_from: int = 10_000
-) -> DataFrame:
+def leading_sums(ranges: DataFrame, cells: DataFrame, n: int) -> DataFrame:
     """For each of some distinct ranges, the `n` companies of highest `total` with their `rank`.
 
-    `cells` has a positive `value` per grain, `number` and `cik`. Ties go to the lower key. If the
-    ranges need fewer than `prune_from` blocks in all, it is cheaper to add up every company.
+    `cells` has a positive `value` per grain, `number` and `cik`. Ties go to the lower key.
     """
     in_blocks = aligned_blocks(Run(F.col("first"), F.col("stop")), _WIDTHS)
-    parts, counts = materialize_measured(
-        ranges.select(*RANGE, F.inline(in_blocks)), parts=F.count("*")
+    parts, blocks = run_together(
+        ranges.sparkSession,
+        [
+            partial(materialize, ranges.select(*RANGE, F.inline(in_blocks))),
+            partial(materialize, _ranked_and_weighed(_block_sums(cells))),
+        ],
     )
-    blocks = _block_sums(cells)
-    if counts["parts"] < prune_from:
-        values = spread_join(parts, blocks, _BLOCK)
-    else:
-        blocks = materialize(_ranked_and_weighed(blocks))
-        wanted = materialize(_candidates(parts, blocks, n).join(parts, RANGE))
-        values = spread_join(wanted, blocks, [*_BLOCK, "cik"])
+    wanted = materialize(_candidates(parts, blocks, n).join(parts, RANGE))
+    values = spread_join(wanted, blocks, [*_BLOCK, "cik"])
     totals = values.groupBy(*RANGE, "cik").agg(F.sum("value").alias("total"))
     return top_per_group(totals, RANGE, [F.desc("total"), "cik"], n)
 

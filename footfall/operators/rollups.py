@@ -34,6 +34,24 @@ def merge_cells(cells: DataFrame, grain: Grain, labelling: Labelling = NEAREST)
     return cells.groupBy(label, "cik").agg(F.hll_union_agg("hll").alias("hll"))
 
 
+def merge_for_writing(
+    cells: DataFrame, grain: Grain, labelling: Labelling, tasks_per_month: int
+) -> DataFrame:
+    """`merge_cells` with the number of `merged_cells`, in a shuffle that also suits the writer.
+
+    Each task gets one month's cells of some companies, so its result can be written as it is.
+    """
+    month = labelling.number(Grain.MONTHLY, "date_time")
+    share = F.pmod(F.hash("cik"), F.lit(tasks_per_month))
+    return (
+        cells.withColumns({"in_month": month, "share": share})
+        .repartition("in_month", "share")
+        .groupBy("in_month", "share", labelling.label(grain, "date_time").alias("date_time"), "cik")
+        .agg(F.hll_union_agg("hll").alias("hll"), F.count("*").alias("merged_cells"))
+        .drop("in_month", "share")
+    )
+
+
 def traffic_per_hour(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `requests` and bytes (`total_size`) of each hour label (`date_time`)."""
     return (

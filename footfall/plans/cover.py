@@ -36,6 +36,10 @@ class Run:
         cells = F.sequence(self.first, self.stop - 1)
         return F.when(self.first < self.stop, cells).otherwise(F.array())
 
+    def within(self, bounds: Run) -> Run:
+        """The part of this run that lies inside another."""
+        return Run(F.greatest(self.first, bounds.first), F.least(self.stop, bounds.stop))
+
     def edges(self, inner_first: Column, inner_stop: Column) -> list[Run]:
         """What is left before and after an inner run, which may be empty or reversed."""
         return [

@@ -18,6 +18,9 @@ from footfall.functions.labels import Grain
 DEFAULT_RANGE = "2017-06-03 08:00 - 2017-06-16 08:00"
 LONGEST_HOURLY_SPAN = timedelta(days=7)
 
+# The names of the dashboard's relative ranges.
+PRESETS = ("Today", "Yesterday", "Last 7 Days", "Last 30 Days", "This Month", "Last Month")
+
 _MOMENT = r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-9]{2})"
 _RANGE = f"{_MOMENT} - {_MOMENT}"
 
@@ -41,6 +44,9 @@ class TimeRange:
             raise ValueError(f"expected a range like {DEFAULT_RANGE!r}, not {text!r}")
         return cls(*map(datetime.fromisoformat, match.groups()))
 
+    def __str__(self) -> str:
+        return " - ".join(end.isoformat(" ", "minutes") for end in (self.start, self.end))
+
     @property
     def grain(self) -> Grain:
         """The rollup that serves this range."""
@@ -56,14 +62,15 @@ def preset_ranges(now: datetime) -> dict[str, TimeRange]:
     """The dashboard's relative ranges. As in its date picker, the first two are single moments."""
     yesterday = now - timedelta(days=1)
     this_month = _whole_month(now)
-    return {
-        "Today": TimeRange(now, now),
-        "Yesterday": TimeRange(yesterday, yesterday),
-        "Last 7 Days": TimeRange(now - timedelta(days=6), now),
-        "Last 30 Days": TimeRange(now - timedelta(days=29), now),
-        "This Month": this_month,
-        "Last Month": _whole_month(this_month.start - timedelta(days=1)),
-    }
+    ranges = [
+        TimeRange(now, now),
+        TimeRange(yesterday, yesterday),
+        TimeRange(now - timedelta(days=6), now),
+        TimeRange(now - timedelta(days=29), now),
+        this_month,
+        _whole_month(this_month.start - timedelta(days=1)),
+    ]
+    return dict(zip(PRESETS, ranges, strict=True))
 
 
 def route_forms(forms: DataFrame) -> DataFrame:

@@ -11,12 +11,26 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from footfall.functions.sketches import DEFAULT_LG_K
+
 T = TypeVar("T")
 
+_SKETCH_BYTES_PER_TASK = 64 * 1024 * 1024
+_BYTES_PER_GROUP = 512
+
+
+def sketch_settings(lg_k: int) -> dict[str, str]:
+    """Let a task hold as many sketches as fit 64 MiB when full, before it falls back to sorting.
+
+    Spark's default is 128 groups, but an input split holds some hours of thousands of companies.
+    """
+    groups = _SKETCH_BYTES_PER_TASK // (2**lg_k + _BYTES_PER_GROUP)
+    return {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(groups)}
+
+
+# What `build_session` sets. It changes speed, not results.
 TUNING = {
-    # Sketch aggregation starts to sort its input after this many groups (Spark's default: 128).
-    # One input split holds a few hours of a few thousand companies, mostly with tiny sketches.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
+    **sketch_settings(DEFAULT_LG_K),
     # Sketches compress well, so a megabyte of them is much more work than Spark assumes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -36,24 +50,27 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    tune(spark)
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
-def tune(spark: SparkSession) -> None:
-    """Apply `TUNING` where the session has no value of its own. It changes speed, not results."""
-    _set_missing(spark, TUNING)
-
-
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of `settings` for which the session has no value of its own."""
-    applied = _set_missing(spark, settings)
+    """Within the block, apply those of `settings` for which the user has not chosen a value."""
+    current = {key: spark.conf.get(key, None) for key in settings}
+    replaced = {key: value for key, value in current.items() if value in (None, TUNING.get(key))}
+    for key in replaced:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in replaced.items():
+            if value is None:
+                spark.conf.unset(key)
+            elif value != settings[key]:
+                spark.conf.set(key, value)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -72,10 +89,3 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
         # Each thread needs its own copy of the caller's job group and other local properties.
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
-
-
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    return missing

@@ -24,6 +24,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below `path`."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def list_paths(spark: SparkSession, glob: str) -> list[str]:
+    """The files and folders that match."""
+    file_system, pattern = hadoop_path(spark, glob)
+    return [status.getPath().toString() for status in file_system.globStatus(pattern) or ()]
+
+
 def list_files(spark: SparkSession, glob: str) -> Iterator[tuple[str, str, datetime]]:
     """For each file that matches: its folder's name, its own, and when it last changed (UTC)."""
     file_system, pattern = hadoop_path(spark, glob)

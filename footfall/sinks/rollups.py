@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import calendar
+from collections.abc import Collection, Iterable
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +12,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.labels import LABELLINGS, NEAREST, Grain, Labelling
 from footfall.functions.sketches import DEFAULT_LG_K, checked_lg_k, united
+from footfall.plans.ranges import TimeRange
+from footfall.session import default_settings, sketch_settings
 from footfall.sinks import files
-from footfall.sinks.tables import MonthlyTable, month_number
+from footfall.sinks.tables import DatedTable, Partition, months_later
 
 _LAYOUT_FILE = "_layout.json"
 
@@ -22,6 +26,9 @@ class RollupStore:
     `date_time` is the cell's label (a date in the monthly table), `hll` the sketch of its visitors
     and `unique_requests` the sketch's estimate. Sketches of different sizes or labellings must not
     be merged, so each table records both.
+
+    With `by_day`, hourly and daily cells are filed by day instead of by month. That makes more
+    files, but an update rewrites only its own days, as a stream or a daily merge wants it.
     """
 
     def __init__(
@@ -30,35 +37,55 @@ class RollupStore:
         root: str,
         lg_k: int = DEFAULT_LG_K,
         labelling: Labelling = NEAREST,
+        by_day: bool = False,
     ) -> None:
         self.spark = spark
         self.root = root
         self.lg_k = checked_lg_k(lg_k)
         self.labelling = labelling
+        self.by_day = by_day
         self._day = labelling.day("date_time")
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> RollupStore:
-        """The store at `root`, with the sketch size and labelling that it was written with."""
-        paths = [f"{_table_path(root, grain)}/{_LAYOUT_FILE}" for grain in Grain]
-        layouts = [layout for path in paths if (layout := files.read_json(spark, path))]
+        """The store at `root`, with the layout that it was written with."""
+        layouts = [layout for grain in Grain if (layout := _read_layout(spark, root, grain))]
         if not layouts:
             raise FileNotFoundError(f"no rollups are stored at {root}")
-        if any(layout != layouts[0] for layout in layouts):
+        layout = layouts[0]
+        if any(other != layout for other in layouts):
             raise ValueError(f"the rollups at {root} differ in layout; rebuild them: {layouts}")
-        return cls(spark, root, layouts[0]["lg_k"], LABELLINGS[layouts[0]["labelling"]])
+        return cls(spark, root, layout["lg_k"], LABELLINGS[layout["labelling"]], layout["by_day"])
 
-    def table(self, grain: Grain) -> MonthlyTable:
-        """One grain's table. A cell is filed under the month label that it counts towards."""
+    def table(self, grain: Grain) -> DatedTable:
+        """One grain's table. A cell is filed under the day label that it counts towards."""
         label_type = "date" if grain is Grain.MONTHLY else "timestamp_ntz"
-        return MonthlyTable(
+        return DatedTable(
             self.spark,
             _table_path(self.root, grain),
             f"date_time {label_type}, cik string, hll binary, unique_requests bigint",
             key=["date_time", "cik"],
             dated_by=self._day,
+            by_day=self.by_day and grain is not Grain.MONTHLY,
         )
 
+    def note_path(self, name: str) -> str:
+        """Where a job may note what it has put into the store. A rebuild discards all notes."""
+        return f"{_table_path(self.root, Grain.HOURLY)}/_merged/{name}"
+
+    def mark_correctable(self) -> None:
+        """Note that the tables are derived from what each log file contributed."""
+        files.write_json(self.spark, self.note_path("correctable.json"), True)
+
+    def is_correctable(self) -> bool:
+        """Whether the tables were marked so since they were last rebuilt."""
+        return bool(files.read_json(self.spark, self.note_path("correctable.json")))
+
+    def check_open_to_updates(self) -> None:
+        """Refuse a change that the next correction would erase."""
+        if self.is_correctable():
+            raise ValueError(f"the rollups at {self.root} take corrections, and no other updates")
+
     def create_missing(self) -> None:
         """Start the tables that are not stored yet as empty ones, and check the others' layout."""
         for grain in Grain:
@@ -68,29 +95,37 @@ class RollupStore:
         """The grains that are stored, finest first."""
         return [grain for grain in Grain if files.exists(self.spark, _table_path(self.root, grain))]
 
-    def read(self, grain: Grain) -> DataFrame:
-        """All cells of one grain."""
-        return self._stored_table(grain).read()
+    def read(self, grain: Grain, months: Iterable[int] | None = None) -> DataFrame:
+        """The cells of one grain: all, or those filed under some months."""
+        table = self._stored_table(grain)
+        return table.read() if months is None else table.read_months(months)
 
-    def read_all(self) -> DataFrame:
-        """The cells of all three tables, told apart by `grain`, with timestamps as labels."""
+    def read_all(self, months: Collection[int] | None = None) -> DataFrame:
+        """The same of all three tables, told apart by `grain`, with timestamps as labels."""
         tables = [
-            self.read(grain)
+            self.read(grain, months)
             .withColumn("date_time", F.col("date_time").cast("timestamp_ntz"))
             .select(F.lit(grain.value).alias("grain"), "*")
             for grain in Grain
         ]
         return reduce(DataFrame.unionByName, tables)
 
-    def between(self, grain: Grain, first: Column, last: Column) -> DataFrame:
-        """The cells labelled from one constant moment to another, both included."""
-        months = (month_number(self.labelling.day(moment)) for moment in (first, last))
-        cells = self._stored_table(grain).read_span(*months)
-        return cells.where(F.col("date_time").between(first, last))
+    def edge_months(self, span: TimeRange) -> tuple[int, int]:
+        """The months under which the first and the last hour label of a range are filed."""
+        on_the_hour = span.start == span.start.replace(minute=0, second=0, microsecond=0)
+        shift = self.labelling.day_shift_hours
+        return _month_after(span.start, shift + (not on_the_hour)), _month_after(span.end, shift)
+
+    def between(self, grain: Grain, span: TimeRange) -> DataFrame:
+        """The cells that are labelled within a range."""
+        table, (first, last) = self._stored_table(grain), self.edge_months(span)
+        cells = table.read_months(month for month in table.months() if first <= month <= last)
+        return cells.where(F.col("date_time").between(*span.bounds))
 
-    def overwrite(self, grain: Grain, cells: DataFrame) -> int:
+    def overwrite(self, grain: Grain, cells: DataFrame, rebalance: bool = True) -> int:
         """Replace one table by `cells` (date_time, cik, hll) and return its row count."""
-        rows = self.table(grain).overwrite(_with_estimate(cells))
+        with default_settings(self.spark, sketch_settings(self.lg_k)):
+            rows = self.table(grain).overwrite(_with_estimate(cells), rebalance)
         self._record_layout(grain)
         return rows
 
@@ -104,23 +139,24 @@ class RollupStore:
         self._record_layout(grain)
         self.table(grain).revise_months(_with_estimate(cells), months)
 
-    def unite(self, grain: Grain, cells: DataFrame, months: Collection[int]) -> None:
-        """Add the visitors of `cells`, which lie in `months`. Adding them again changes nothing."""
+    def unite(
+        self, grain: Grain, cells: DataFrame, partitions: Collection[Partition] | None = None
+    ) -> None:
+        """Add the visitors of `cells`, which lie in `partitions`. Doing so twice adds nobody."""
         self._record_layout(grain)
-        self.table(grain).upsert(cells, unite_sketches, months)
+        self.table(grain).upsert(cells, unite_sketches, partitions)
 
-    def _stored_table(self, grain: Grain) -> MonthlyTable:
+    def _stored_table(self, grain: Grain) -> DatedTable:
         table = self.table(grain)
         if not table.exists():
             raise FileNotFoundError(f"no {grain} rollup is stored at {self.root}")
         return table
 
     def _record_layout(self, grain: Grain) -> None:
-        path = f"{_table_path(self.root, grain)}/{_LAYOUT_FILE}"
-        layout = {"lg_k": self.lg_k, "labelling": self.labelling.name}
-        stored = files.read_json(self.spark, path)
+        layout = {"lg_k": self.lg_k, "labelling": self.labelling.name, "by_day": self.by_day}
+        stored = _read_layout(self.spark, self.root, grain)
         if stored is None:
-            files.write_json(self.spark, path, layout)
+            files.write_json(self.spark, f"{_table_path(self.root, grain)}/{_LAYOUT_FILE}", layout)
         elif stored != layout:
             raise ValueError(f"cannot add cells of layout {layout} to a table of layout {stored}")
 
@@ -131,9 +167,9 @@ def unite_sketches(stored: Column, change: Column) -> dict[str, Column]:
     return {"hll": sketch, "unique_requests": F.hll_sketch_estimate(sketch)}
 
 
-def exact_rollup_table(spark: SparkSession, root: str) -> MonthlyTable:
+def exact_rollup_table(spark: SparkSession, root: str) -> DatedTable:
     """The table of exact visitors and requests of all grains. Its cells cannot be merged."""
-    return MonthlyTable(
+    return DatedTable(
         spark,
         f"{root}/exact_requests",
         "grain string, date_time timestamp_ntz, cik string, "
@@ -148,5 +184,16 @@ def _table_path(root: str, grain: Grain) -> str:
     return f"{root}/unique_requests_{grain}"
 
 
+def _read_layout(spark: SparkSession, root: str, grain: Grain) -> dict | None:
+    layout = files.read_json(spark, f"{_table_path(root, grain)}/{_LAYOUT_FILE}")
+    return layout and {"by_day": False, **layout}
+
+
+def _month_after(moment: datetime, hours: int) -> int:
+    """The month in which it is some `hours` later, at most 24. It may lie in the year 10000."""
+    on_last_day = moment.day == calendar.monthrange(moment.year, moment.month)[1]
+    return months_later(moment.year * 100 + moment.month, on_last_day and moment.hour + hours >= 24)
+
+
 def _with_estimate(cells: DataFrame) -> DataFrame:
     return cells.withColumn("unique_requests", F.hll_sketch_estimate("hll"))

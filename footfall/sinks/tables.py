@@ -1,8 +1,8 @@
-"""Parquet tables with a declared schema, and month-wise updates of them."""
+"""Parquet tables with a declared schema, and updates that rewrite only some of their partitions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,14 @@ from pyspark.sql.types import StructType
 from footfall.sinks import files
 
 MONTH = "month"
+DAY_OF_MONTH = "day_of_month"
 
 Combine = Callable[[Column, Column], Mapping[str, Column]]
 
+# The values of a table's partition columns as text. Those of the leading ones alone stand for all
+# partitions below them.
+Partition = tuple[str, ...]
+
 
 def month_number(day: Column | str) -> Column:
     """The month of a date or timestamp as one number, such as 201706."""
@@ -28,10 +33,11 @@ def months_later(month: int, count: int) -> int:
 
 
 class Table:
-    """A folder of Parquet files. One that was never written reads as empty.
+    """A folder of Parquet files, for one writer at a time. One that was never written is empty.
 
     Rows are rebalanced before they are written, which gives a small partition one file and splits
     a large one over many tasks. Turn that off where they already come in pieces of a good size.
+    Partition columns hold numbers or dates. `derived` ones are computed on writing and not read.
     """
 
     def __init__(
@@ -42,6 +48,7 @@ class Table:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         rebalance: bool = True,
+        derived: Mapping[str, Column] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -49,6 +56,9 @@ class Table:
         self._partition_by = list(partition_by)
         self._sort_by = [*partition_by, *(name for name in sort_by if name not in partition_by)]
         self._rebalance = rebalance
+        self._derived = dict(derived or {})
+        self._staged_rows = f"{path}/_update/rows"
+        self._staged_partitions = f"{path}/_update/partitions.json"
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -56,66 +66,140 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows that are stored now."""
-        return self._scan()
+        return self._scan([self.path] if self.exists() else []).drop(*self._derived)
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of some partitions. The table's other top folders are not even listed."""
+        tops = map(self._folder, sorted({partition[:1] for partition in partitions}))
+        rows = self._scan([folder for folder in tops if files.exists(self.spark, folder)])
+        return rows.where(self._within(partitions)).drop(*self._derived)
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that `rows` would be filed under."""
+        filed = rows.withColumns(self._derived).select(self._partition_by)
+        return _as_partitions(filed.distinct().collect())
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> int:
         """Replace the whole table and return its row count."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")["rows"]
+        return self._write(rows, "overwrite", "static", F.count("*"), rebalance)
 
-    def overwrite_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that `rows` fall into, keep the others, and return the count."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")["rows"]
+    def overwrite_partitions(self, rows: DataFrame) -> list[Partition]:
+        """Replace the partitions that `rows` fall into, and return those. The others stay."""
+        self.recover()
+        return self._overwrite_partitions(rows)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their count."""
-        return self._write(rows, "append")["rows"]
+        self.recover()
+        return self._write(rows, "append", "static", F.count("*"))
 
     def clear(self) -> None:
         """Leave the table without rows."""
         if self.exists():
-            self.overwrite(self._no_rows())
+            self.overwrite(self._scan([]))
 
-    def _scan(self) -> DataFrame:
-        if not self.exists():
-            return self._no_rows()
-        return (
-            self.spark.read.schema(self._schema).parquet(self.path).selectExpr(*self._schema.names)
-        )
+    def clear_partitions(self, partitions: Iterable[Partition]) -> None:
+        """Leave some stored partitions without rows."""
+        no_rows = self._scan([]).drop(*self._partition_by)
+        for partition in partitions:
+            no_rows.write.mode("overwrite").parquet(self._folder(partition))
 
-    def _no_rows(self) -> DataFrame:
-        nulls = self.spark.range(0).selectExpr([f"NULL AS {name}" for name in self._schema.names])
-        return self._typed(nulls).limit(0)
+    def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Make `partitions` hold exactly those of `rows` that belong to them, which may be none.
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        types = {field.name: field.dataType.simpleString() for field in self._schema}
-        return rows.selectExpr(
-            [f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()]
-        )
+        Spark replaces partitions one by one, so a stop can leave some of them missing until the
+        call is repeated. For rows that are computed from this table, use `revise`.
+        """
+        self.recover()
+        if partitions:
+            self._put(rows, partitions)
 
-    def _stored_form(self, rows: DataFrame) -> DataFrame:
-        return self._typed(rows)
+    def revise(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """`replace` for rows that a stop would make it impossible to compute again.
+
+        Call `recover` before reading the rows that a revision starts from.
+        """
+        if partitions:
+            self.commit(self.stage(rows), partitions)
 
-    def _measures(self) -> list[Column]:
-        return [F.count("*").alias("rows")]
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """The first half of `revise`: write rows aside, and return them as written."""
+        self._stored_form(rows).write.mode("overwrite").parquet(self._staged_rows)
+        return self._scan([self._staged_rows], self._staged_rows)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> dict:
+    def commit(self, staged: DataFrame, partitions: Collection[Partition]) -> None:
+        """The second half: note the partitions, so that `recover` can finish, and replace them."""
+        files.write_json(self.spark, self._staged_partitions, sorted(partitions))
+        self._put(staged, partitions)
+        files.write_json(self.spark, self._staged_partitions, [])
+
+    def recover(self) -> None:
+        """Finish a `commit` that was stopped, if there is one."""
+        if noted := files.read_json(self.spark, self._staged_partitions):
+            self._put(self._scan([self._staged_rows], self._staged_rows), _as_partitions(noted))
+            files.write_json(self.spark, self._staged_partitions, [])
+
+    def _put(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        inside = self._stored_form(rows).where(self._within(partitions))
+        written = set(self._overwrite_partitions(inside))
+        for partition in set(partitions) - written:
+            self.clear_partitions(set(self._stored(partition, len(self._partition_by))) - written)
+
+    def _overwrite_partitions(self, rows: DataFrame) -> list[Partition]:
+        written = F.collect_set(F.struct(self._partition_by))
+        return _as_partitions(self._write(rows, "overwrite", "dynamic", written))
+
+    def _write(
+        self, rows: DataFrame, mode: str, scope: str, measure: Column, rebalance: bool = True
+    ) -> int | list:
         rows = self._stored_form(rows)
-        if self._rebalance:
+        if self._rebalance and rebalance:
             rows = rows.hint("rebalance", *self._partition_by)
         observation = Observation()
-        rows = rows.observe(observation, *self._measures())
+        rows = rows.observe(observation, measure.alias("measure"))
         if self._sort_by:
             rows = rows.sortWithinPartitions(self._sort_by)
-        rows.write.mode(mode).options(**options).partitionBy(self._partition_by).parquet(self.path)
-        return observation.get
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
+        writer.partitionBy(self._partition_by).parquet(self.path)
+        return observation.get["measure"]
+
+    def _scan(self, folders: Sequence[str], base: str | None = None) -> DataFrame:
+        names = self._schema.names
+        if not folders:
+            nulls = self.spark.range(0).selectExpr([f"NULL AS {name}" for name in names])
+            return self._typed(nulls).limit(0)
+        reader = self.spark.read.schema(self._schema).option("basePath", base or self.path)
+        return reader.parquet(*folders).selectExpr(*names)
+
+    def _stored(self, parent: Partition, depth: int) -> list[Partition]:
+        """The partitions of some depth that have a folder, at or below `parent`."""
+        pattern = self._folder((*parent, *"*" * (depth - len(parent))))
+        found = (path.split("/")[-depth:] for path in files.list_paths(self.spark, pattern))
+        return [tuple(name.partition("=")[2] for name in names) for names in found]
+
+    def _folder(self, partition: Partition) -> str:
+        return "/".join([self.path, *map("=".join, zip(self._partition_by, partition))])
+
+    def _within(self, partitions: Collection[Partition]) -> Column:
+        leading = self._partition_by[: max(map(len, partitions), default=1)]
+        values = F.concat_ws("/", *(F.col(name).cast("string") for name in leading))
+        return values.isin(["/".join(partition) for partition in partitions])
 
+    def _stored_form(self, rows: DataFrame) -> DataFrame:
+        return self._typed(rows.withColumns(self._derived))
 
-class MonthlyTable(Table):
-    """A table partitioned by month, so that reads and updates touch only the months they concern.
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        types = {field.name: field.dataType.simpleString() for field in self._schema}
+        return rows.selectExpr(
+            [f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()]
+        )
+
+
+class DatedTable(Table):
+    """A table partitioned by month, and `by_day` within it if updates are small and frequent.
 
-    `dated_by` is the date or timestamp, computed from a row, whose month the row is filed under.
-    Files are sorted by `key`, which lets Parquet skip row groups on its leading column. A table
-    takes one writer at a time.
+    `dated_by` is the date or timestamp, computed from a row, that the row is filed under. Files
+    are sorted by `key`, which lets Parquet skip row groups on its leading column.
     """
 
     def __init__(
@@ -126,73 +210,56 @@ class MonthlyTable(Table):
         key: Sequence[str],
         dated_by: Column | str,
         partition_by: Sequence[str] = (),
+        by_day: bool = False,
     ) -> None:
-        super().__init__(spark, path, f"{schema}, {MONTH} int", [MONTH, *partition_by], key)
+        dates = {MONTH: month_number(dated_by)}
+        if by_day:
+            dates[DAY_OF_MONTH] = F.dayofmonth(F.to_date(dated_by))
+        stored = ", ".join([schema, *(f"{name} int" for name in dates)])
+        super().__init__(spark, path, stored, [*dates, *partition_by], key, derived=dates)
         self.key = list(key)
-        self._month = month_number(dated_by)
-        self._pending_rows = f"{path}/_update/rows"
-        self._pending_months = f"{path}/_update/months.json"
 
-    def read(self) -> DataFrame:
-        return self._scan().drop(MONTH)
-
-    def read_months(self, months: Collection[int]) -> DataFrame:
-        """The rows of some months, given by `month_number`."""
-        return self._scan().where(F.col(MONTH).isin(list(months))).drop(MONTH)
-
-    def read_span(self, first: Column | int, last: Column | int | None = None) -> DataFrame:
-        """The rows of all months from one constant month on, optionally through another."""
-        inside = F.col(MONTH) >= first if last is None else F.col(MONTH).between(first, last)
-        return self._scan().where(inside).drop(MONTH)
+    def months(self) -> list[int]:
+        """The months that have a folder, by `month_number`."""
+        return sorted(int(month) for (month,) in self._stored((), 1))
 
     def months_of(self, rows: DataFrame) -> list[int]:
         """The months that `rows` would be filed under."""
-        return sorted(row[0] for row in rows.select(self._month).distinct().collect())
+        return _months(self.partitions_of(rows))
 
-    def replace_months(self, rows: DataFrame, months: Collection[int]) -> None:
-        """Make `months` hold exactly those of `rows` that belong to them, which may be none.
-
-        Spark replaces partitions one by one, so a stop can leave some of the months missing until
-        the call is repeated. For rows that are computed from this table, use `revise_months`.
-        """
-        self.recover()
-        if months:
-            self._put(rows, months)
+    def largest_month_bytes(self) -> int:
+        """The size of the files of the largest month."""
+        folders = map(self._folder, _whole(self.months()))
+        return max((files.size(self.spark, folder) for folder in folders), default=0)
 
-    def revise_months(self, rows: DataFrame, months: Collection[int]) -> None:
-        """`replace_months` for rows that a stop would make it impossible to compute again.
+    def read_months(self, months: Iterable[int]) -> DataFrame:
+        """The rows of some months."""
+        return self.read_partitions(_whole(months))
 
-        They are written aside and noted first, so that `recover` can finish the update. Call
-        `recover` before reading the rows that a revision starts from.
-        """
-        if months:
-            self._stored_form(rows).write.mode("overwrite").parquet(self._pending_rows)
-            files.write_json(self.spark, self._pending_months, sorted(months))
-            self.recover()
+    def replace_months(self, rows: DataFrame, months: Iterable[int]) -> None:
+        """`replace` for whole months."""
+        self.replace(rows, _whole(months))
 
-    def recover(self) -> None:
-        """Put in place the months that a revision has written aside, if there are any."""
-        months = files.read_json(self.spark, self._pending_months)
-        if months:
-            self._put(self.spark.read.schema(self._schema).parquet(self._pending_rows), months)
-            files.write_json(self.spark, self._pending_months, [])
+    def revise_months(self, rows: DataFrame, months: Iterable[int]) -> None:
+        """`revise` for whole months."""
+        self.revise(rows, _whole(months))
 
     def upsert(
         self,
         changes: DataFrame,
         combine: Combine | None = None,
-        months: Collection[int] | None = None,
-    ) -> Collection[int]:
-        """Insert or update one row per key, leave all other rows as they are, return the months.
+        partitions: Collection[Partition] | None = None,
+    ) -> list[int]:
+        """Insert or update one row per key, and return the months that were touched.
 
         A change replaces the stored row, unless `combine` is given. That receives the stored row
         (null if there is none) and the change as structs, and returns the value columns to store.
-        `changes` is read twice unless its `months` are passed in.
+        Only the `partitions` of `changes` are read and written. Pass them to save reading it twice.
         """
         self.recover()
-        if months is None:
-            months = self.months_of(changes)
-        stored = self.read_months(months)
+        if partitions is None:
+            partitions = self.partitions_of(changes)
+        stored = self.read_partitions(partitions)
         values = [name for name in stored.columns if name not in self.key]
         old, new = F.col("old"), F.col("new")
         updated = combine(old, new) if combine else {name: new[name] for name in values}
@@ -200,28 +267,24 @@ class MonthlyTable(Table):
             name: F.when(new.isNull(), old[name]).otherwise(updated[name]) for name in values
         }
         pairs = self._keyed(stored, "old").join(self._keyed(changes, "new"), self.key, "full")
-        if any(files.exists(self.spark, self._partition(month)) for month in months):
-            self.revise_months(pairs.withColumns(columns), months)
+        if any(files.exists(self.spark, self._folder(partition)) for partition in partitions):
+            self.revise(pairs.withColumns(columns), partitions)
         else:
-            self.replace_months(pairs.withColumns(columns), months)
-        return months
-
-    def _put(self, rows: DataFrame, months: Collection[int]) -> None:
-        inside = rows.where(self._month.isin(list(months)))
-        written = self._write(inside, "overwrite", partitionOverwriteMode="dynamic")["months"]
-        for emptied in map(self._partition, set(months) - set(written)):
-            if files.exists(self.spark, emptied):
-                self._no_rows().drop(MONTH).write.mode("overwrite").parquet(emptied)
-
-    def _partition(self, month: int) -> str:
-        return f"{self.path}/{MONTH}={month}"
+            self.replace(pairs.withColumns(columns), partitions)
+        return _months(partitions)
 
     def _keyed(self, rows: DataFrame, name: str) -> DataFrame:
         values = [column for column in rows.columns if column not in self.key]
         return rows.select(*self.key, F.struct(values).alias(name))
 
-    def _stored_form(self, rows: DataFrame) -> DataFrame:
-        return self._typed(rows.withColumn(MONTH, self._month))
 
-    def _measures(self) -> list[Column]:
-        return [*super()._measures(), F.collect_set(MONTH).alias("months")]
+def _as_partitions(rows: Iterable[Iterable]) -> list[Partition]:
+    return sorted(tuple(map(str, values)) for values in rows)
+
+
+def _whole(months: Iterable[int]) -> list[Partition]:
+    return [(str(month),) for month in months]
+
+
+def _months(partitions: Iterable[Partition]) -> list[int]:
+    return sorted({int(partition[0]) for partition in partitions})

@@ -59,8 +59,9 @@ def read_daily_logs(
     """The rows of the daily CSV files in `folder` and its subfolders: `log_file` and text fields.
 
     The archive's own files are split at every comma, so that a stray quote in a file name cannot
-    swallow the rest of its line. Pass `quoted` for files made by a CSV writer. Short rows are
-    filled with nulls, and header lines are rows like any other, without a valid time.
+    swallow the rest of its line. A line of theirs that ends before the last required field was cut
+    off, and has a null time, so that it is no request. Pass `quoted` for files made by a CSV
+    writer. Missing fields are null, and header lines are rows like any other, without a valid time.
     """
     return _log_rows(spark.read, folder, fields, name_glob, quoted)
 
@@ -173,15 +174,16 @@ def _log_rows(
 
 
 def _split_at_commas(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """What the CSV reader would make of unquoted lines, at less cost."""
+    """The fields of unquoted lines, at less cost than the CSV reader's."""
     # What follows the required fields is split further only if a job asks for some of it.
     leading = max(map(fields.index, REQUIRED_FIELDS)) + 1
     head = evaluated_once(F.split("value", ",", leading + 1))
     values = [F.get("head", index) for index in range(leading)]
     values += [F.get("tail", index) for index in range(len(fields) - leading)]
+    time = fields.index("time")
+    values[time] = F.when(F.size("head") >= leading, values[time])
     return (
-        lines.where(F.trim("value") != "")
-        .withColumn("head", head)
+        lines.withColumn("head", head)
         .withColumn("tail", F.split(F.get("head", leading), ","))
         .select("log_file", *map(empty_to_null, values))
         .toDF("log_file", *fields)

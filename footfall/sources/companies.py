@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import trimmed
+from footfall.functions.columns import empty_to_null, evaluated_once, trimmed
 from footfall.functions.keys import list_key
+from footfall.sources.line_numbers import file_order
 
 # The header of the tracked list, and the column that each of its fields is read into.
 LIST_COLUMNS = {
@@ -27,13 +28,13 @@ LIST_SCHEMA = ", ".join(f"{column} string" for column in LIST_COLUMNS.values())
 
 NAME_FILE_ENCODING = "ISO-8859-1"
 
-# `NAME:0007300417:`. The key is the last field of digits, so a name may hold colons.
-_NAME_LINE = r"(?s)^(.*): *+([0-9]++) *+:?\z"
+# The end of `NAME:0007300417:`. The key is the last field of digits, so a name may hold colons.
+_KEY_FIELD = r": *+[0-9]++ *+:?\z"
 
 
 def read_tracked_list(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a tracked list, a CSV file with a header and quoted fields."""
-    return _list_rows(spark, path).select(_file_order().alias("line_no"), "*")
+    return _list_rows(spark, path).select(file_order().alias("line_no"), "*")
 
 
 def read_tracked_keys(spark: SparkSession, path: str) -> DataFrame:
@@ -64,37 +65,34 @@ def read_name_file(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the name file (line_no, line_text)."""
     # The text source has no encoding option, but it hands over each line's bytes untouched.
     text = F.decode(F.col("value").cast("binary"), NAME_FILE_ENCODING)
-    return spark.read.text(path).select(_file_order().alias("line_no"), text.alias("line_text"))
+    return spark.read.text(path).select(file_order().alias("line_no"), text.alias("line_text"))
 
 
-def is_name_line() -> Column:
-    """Whether a line of the name file is well-formed."""
-    return F.col("line_text").rlike(_NAME_LINE)
+def parse_name_lines(lines: DataFrame) -> DataFrame:
+    """Every line of the name file as (line_no, cik, company_name); a malformed one has no key."""
+    key_field = evaluated_once(F.regexp_extract("line_text", _KEY_FIELD, 0))
+    name = F.left("line_text", F.length("line_text") - F.length("key_field"))
+    return lines.withColumn("key_field", key_field).select(
+        "line_no",
+        empty_to_null(F.btrim("key_field", F.lit(": "))).alias("cik"),
+        F.trim(name).alias("company_name"),
+    )
 
 
 def name_entries(lines: DataFrame) -> DataFrame:
-    """Every well-formed line of the name file as (line_no, cik, company_name), keys unpadded."""
-    return lines.where(is_name_line()).select(
-        "line_no",
-        F.regexp_extract("line_text", _NAME_LINE, 2).alias("cik"),
-        F.trim(F.regexp_extract("line_text", _NAME_LINE, 1)).alias("company_name"),
-    )
+    """The well-formed ones of those lines. Keys are not padded."""
+    return parse_name_lines(lines).where(F.col("cik").isNotNull())
+
+
+def first_name() -> Column:
+    """Aggregate: the `company_name` on the first of some parsed lines."""
+    return F.min_by("company_name", "line_no").alias("company_name")
 
 
 def company_names(lines: DataFrame) -> DataFrame:
     """One name per key (cik, company_name): the one on the key's first well-formed line."""
-    first = F.min_by("company_name", "line_no").alias("company_name")
-    return name_entries(lines).groupBy("cik").agg(first)
+    return name_entries(lines).groupBy("cik").agg(first_name())
 
 
 def _list_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LIST_SCHEMA).csv(path, header=True, escape='"', multiLine=True)
-
-
-def _file_order() -> Column:
-    # Spark deals out splits by size, so the row id alone is in file order only within a split.
-    return F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row_id"),
-    )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.session import tune
+from footfall.sinks import files
 from footfall.sources import access_log, companies, deliveries
 
 SCHEMAS = {
@@ -30,15 +30,14 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     def path(self, name: str) -> str:
         """Where one table lies, as a file or a folder."""
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         """One table as it is stored."""
+        if not files.exists(self.spark, self.path(name)):
+            raise FileNotFoundError(f"the dataset at {self.folder} has no table {name}")
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def requests(self) -> DataFrame:

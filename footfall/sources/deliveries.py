@@ -7,7 +7,7 @@ lines of all deliveries (file_id, line_text) are kept as raw text.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,7 @@ from footfall.functions.responses import response_size
 from footfall.operators.joins import lookup_join
 from footfall.sinks.files import list_files
 from footfall.sources.access_log import DAILY_FILE_GLOB, FIELDS, REQUIRED_FIELDS, is_daily_file
+from footfall.sources.line_numbers import file_order, numbered
 
 LISTING_SCHEMA = "file_id bigint, file_name string, arrived_at timestamp_ntz"
 LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
@@ -33,6 +34,18 @@ def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(file_id.cast("bigint").alias("file_id"), F.col("value").alias("line_text"))
 
 
+def read_numbered_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in such a folder, each with its `line_no` in its delivery, from 1."""
+    lines = spark.read.text(folder)
+    file_id = F.col("file_id") if "file_id" in lines.columns else F.lit(None)
+    ordered = lines.select(
+        file_id.cast("bigint").alias("file_id"),
+        file_order().alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
+    return numbered(ordered, within=["file_id"])
+
+
 def read_landing_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The listing of such a folder; a delivery arrived when its file was last changed (UTC)."""
     # Spark's readers pass over empty files, but an empty delivery also replaces earlier ones.
@@ -80,7 +93,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     split = F.split("line_text", ",", _FEWEST_FIELDS + 1)
     field = {name: F.get("fields", FIELDS.index(name)) for name in REQUIRED_FIELDS}
     complete = F.size("fields") >= _FEWEST_FIELDS
-    request_time = F.when(complete, logged_time(field["date"], field["time"]))
     header = (field["ip"] == "ip") & (field["date"] == "date") & (field["time"] == "time")
     reason = (
         F.when(F.col("request_time").isNotNull(), None)
@@ -89,22 +101,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~complete, "short")
         .otherwise("bad_time")
     )
-    accession = empty_to_null(field["accession"])
-    return (
-        lines.withColumn("fields", evaluated_once(split))
-        .withColumn("request_time", evaluated_once(request_time))
-        .withColumns(
-            {
-                "reason": reason,
-                "request_date": F.to_date("request_time"),
-                "ip": empty_to_null(field["ip"]),
-                "accession": accession,
-                "cik": accession_key(accession),
-                "doc_size": response_size(field["size"]),
-            }
-        )
-        .drop("fields")
-    )
+    split_lines = lines.withColumn("fields", evaluated_once(split))
+    return _with_request(split_lines, field, complete).withColumn("reason", reason).drop("fields")
+
+
+def parse_at_positions(lines: DataFrame) -> DataFrame:
+    """Every line with the request that it holds at its `positions`, if any.
+
+    `positions` says where each of the required fields stands, from 0, and may be null.
+    """
+    field = {
+        name: F.get("fields", F.get("positions", index))
+        for index, name in enumerate(REQUIRED_FIELDS)
+    }
+    complete = F.size("fields") > F.array_max("positions")
+    split_lines = lines.withColumn("fields", evaluated_once(F.split("line_text", ",")))
+    return _with_request(split_lines, field, complete).drop("fields", "positions")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -125,3 +137,17 @@ def delivered_requests(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     lowest, highest = deliveries.agg(F.min("file_id"), F.max("file_id")).first()
     nearby = lines.where(F.col("file_id").between(F.lit(lowest), F.lit(highest)))
     return accepted(parse_lines(lines_of(nearby, deliveries)))
+
+
+def _with_request(lines: DataFrame, field: dict[str, Column], complete: Column) -> DataFrame:
+    request_time = F.when(complete, logged_time(field["date"], field["time"]))
+    accession = empty_to_null(field["accession"])
+    return lines.withColumn("request_time", evaluated_once(request_time)).withColumns(
+        {
+            "request_date": F.to_date("request_time"),
+            "ip": empty_to_null(field["ip"]),
+            "accession": accession,
+            "cik": accession_key(accession),
+            "doc_size": response_size(field["size"]),
+        }
+    )

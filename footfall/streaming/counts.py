@@ -14,7 +14,7 @@ from footfall.functions.labels import NEAREST
 from footfall.operators.joins import only_companies
 from footfall.operators.ranking import top_per_group
 from footfall.sinks.scratch import materialize
-from footfall.sinks.tables import MonthlyTable, months_later
+from footfall.sinks.tables import DatedTable, months_later
 from footfall.sources.access_log import tracked_visits_of
 from footfall.streaming.job import STATE_ON_DISK, UpdatingJob, add_counts, batch_mark, first_seen
 
@@ -31,14 +31,14 @@ class MonthlyTopLists(UpdatingJob):
         super().__init__(spark, root)
         self._named = materialize(only_companies(names, tracked))
         self._n = n
-        self._sums = MonthlyTable(
+        self._sums = DatedTable(
             spark,
             f"{root}/monthly_visitor_sums",
             "month_start date, cik string, sum_unique_requests bigint, batch_id bigint",
             key=["month_start", "cik"],
             dated_by="month_start",
         )
-        self._lists = MonthlyTable(
+        self._lists = DatedTable(
             spark,
             f"{root}/monthly_top_lists",
             "month_start date, rank int, cik string, company_name string, "
@@ -89,10 +89,10 @@ class SurgeAlerts(UpdatingJob):
         self._factor = factor
         self._min_visitors = min_visitors
         cell, key = "date_time timestamp_ntz, cik string, visitors bigint", ["date_time", "cik"]
-        self._visitors = MonthlyTable(
+        self._visitors = DatedTable(
             spark, f"{root}/hourly_visitors", f"{cell}, batch_id bigint", key, "date_time"
         )
-        self._alerts = MonthlyTable(
+        self._alerts = DatedTable(
             spark, f"{root}/surge_alerts", f"{cell}, previous_visitors bigint", key, "date_time"
         )
 
@@ -137,7 +137,7 @@ class FirstVisits(UpdatingJob):
     def __init__(self, spark: SparkSession, root: str, tracked: DataFrame) -> None:
         super().__init__(spark, root)
         self._tracked = tracked
-        self._days = MonthlyTable(
+        self._days = DatedTable(
             spark,
             f"{root}/first_visits",
             "day_label date, cik string, visitors bigint, new_visitors bigint, batch_id bigint",

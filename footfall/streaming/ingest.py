@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.jobs.ingest import QUARANTINE_SCHEMA, REQUEST_SCHEMA
 from footfall.jobs.traffic import bytes_table
+from footfall.operators.joins import lookup_join
 from footfall.operators.rollups import traffic_per_hour
 from footfall.sinks.tables import Table
 from footfall.sources import deliveries
@@ -20,9 +21,9 @@ from footfall.streaming.job import StreamJob, UpdatingJob
 class LineIngest(StreamJob):
     """Appends each line of the delivered daily files either to the requests or to the quarantine.
 
-    Every batch has a partition of its own in both tables, which a replay replaces. Requests are
-    written by the tasks that parse them, without a shuffle. The listing is read anew for each
-    batch, and must name a delivery before its lines land.
+    Every batch and delivery has a partition of its own in the tables, which a replay replaces.
+    Requests are written by the tasks that parse them, without a shuffle. Lines that land before
+    their delivery is listed are `parked`, and taken in by the first batch or `catch_up` after that.
     """
 
     name = "line_ingest"
@@ -32,19 +33,18 @@ class LineIngest(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self._read_listing = read_listing
-        self.requests = Table(
-            spark,
-            f"{root}/streamed_requests",
-            f"{REQUEST_SCHEMA}, batch_id bigint",
-            partition_by=["batch_id"],
-            rebalance=False,
-        )
-        self.quarantine = Table(
-            spark,
-            f"{root}/streamed_quarantine",
-            f"{QUARANTINE_SCHEMA}, batch_id bigint",
-            partition_by=["batch_id"],
-        )
+
+        def table(name: str, schema: str, rebalance: bool) -> Table:
+            schema = f"{schema}, batch_id bigint"
+            return Table(spark, f"{root}/{name}", schema, ["batch_id", "file_id"], (), rebalance)
+
+        self.requests = table("streamed_requests", REQUEST_SCHEMA, rebalance=False)
+        self.quarantine = table("streamed_quarantine", QUARANTINE_SCHEMA, rebalance=True)
+        self.parked = table("parked_lines", deliveries.LINE_SCHEMA, rebalance=False)
+
+    def catch_up(self, source: DataFrame) -> None:
+        super().catch_up(source)
+        self._take_in_parked(self._read_listing())
 
     def result(self) -> DataFrame:
         """The lines and bytes stored per delivery and date; quarantined lines have no date."""
@@ -62,13 +62,25 @@ class LineIngest(StreamJob):
         return source.writeStream.foreachBatch(self._append)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        lines = deliveries.lines_of(batch, deliveries.daily_deliveries(self._read_listing()))
+        # Both uses of the batch must see the same listing, also when a task is retried.
+        listing = self._staged("listing", self._read_listing())
+        lines = batch.withColumn("batch_id", F.lit(batch_id))
+        unlisted = lookup_join(lines, listing.select("file_id"), ["file_id"], "left_anti")
+        if not unlisted.isEmpty():
+            self.parked.overwrite_partitions(unlisted)
+        self._store(lines, listing)
+        self._take_in_parked(listing)
+
+    def _take_in_parked(self, listing: DataFrame) -> None:
+        listed = self.parked.read().join(listing, "file_id", "left_semi")
+        if partitions := self.parked.partitions_of(listed):
+            self._store(self.parked.read_partitions(partitions), listing)
+            self.parked.clear_partitions(partitions)
+
+    def _store(self, lines: DataFrame, listing: DataFrame) -> None:
+        daily = deliveries.lines_of(lines, deliveries.daily_deliveries(listing))
         text_of_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-        parsed = (
-            deliveries.parse_lines(lines)
-            .withColumns({"line_text": text_of_rejected, "batch_id": F.lit(batch_id)})
-            .persist()
-        )
+        parsed = deliveries.parse_lines(daily).withColumn("line_text", text_of_rejected).persist()
         try:
             self.requests.overwrite_partitions(deliveries.accepted(parsed))
             self.quarantine.overwrite_partitions(deliveries.rejected(parsed))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.session import default_settings, is_local
-from footfall.sinks.tables import MonthlyTable
+from footfall.sinks.tables import DatedTable
 
 # State with a key per visitor outgrows the heap, so such jobs keep it in RocksDB.
 STATE_ON_DISK = {
@@ -112,7 +112,7 @@ def first_seen(stream: DataFrame) -> DataFrame:
 
 
 def add_counts(
-    table: MonthlyTable, increments: DataFrame, counts: Sequence[str], batch_id: int
+    table: DatedTable, increments: DataFrame, counts: Sequence[str], batch_id: int
 ) -> Collection[int]:
     """Add one batch's increments to the `counts` of a table, and return the months touched.
 

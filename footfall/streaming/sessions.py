@@ -12,42 +12,45 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.clock import epoch_seconds, shifted
+from footfall.functions.clock import DAY, epoch_seconds, shifted
 from footfall.operators.sequences import LONGEST_PAUSE
-from footfall.sinks.tables import MonthlyTable, Table, month_number
+from footfall.sinks.tables import DatedTable, month_number
 from footfall.sources.access_log import requests_of, visits_of
 from footfall.streaming.job import StreamJob
 
-_SESSION = ["ip", "session_start", "session_end"]
+_KEY = ["ip", "session_start"]
 
 
 class VisitorSessions(StreamJob):
-    """Keeps one row per session, with its requests and distinct documents.
+    """Keeps one row per session, with its requests and distinct documents, filed by its last day.
 
-    Each batch has a partition of its own in the activity per address, slot and document. Only the
+    Each batch has partitions of its own in the activity per address, slot and document. Only the
     sessions that it extends or joins are counted again from that activity, so a replay gives the
-    same table.
+    same table. Only the days that gain or lose a session are rewritten.
     """
 
     name = "visitor_sessions"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._activity = Table(
+        self._activity = DatedTable(
             spark,
             f"{root}/session_activity",
             "ip string, slot bigint, accession string, requests bigint, "
-            "first_request timestamp_ntz, last_request timestamp_ntz, month int, batch_id bigint",
-            partition_by=["month", "batch_id"],
-            rebalance=False,
+            "first_request timestamp_ntz, last_request timestamp_ntz, batch_id bigint",
+            key=["ip", "slot"],
+            dated_by="first_request",
+            partition_by=["batch_id"],
+            by_day=True,
         )
-        self._sessions = MonthlyTable(
+        self._sessions = DatedTable(
             spark,
             f"{root}/sessions",
             "ip string, session_start timestamp_ntz, session_end timestamp_ntz, "
             "requests bigint, documents bigint",
-            key=["ip", "session_start"],
+            key=_KEY,
             dated_by="session_end",
+            by_day=True,
         )
 
     def result(self) -> DataFrame:
@@ -58,20 +61,44 @@ class VisitorSessions(StreamJob):
         return visits.writeStream.foreachBatch(self._on_batch)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._activity.overwrite_partitions(_activity_of(batch, batch_id)):
+        written = self._activity.overwrite_partitions(_activity_of(batch, batch_id))
+        if not written:
             return
-        activity = self._activity.read()
-        added = activity.where(F.col("batch_id") == batch_id)
-        within_reach = shifted(F.min("first_request"), -LONGEST_PAUSE)
+        slots = self._staged("slots", _slots_of(self._activity.read_partitions(written)))
         self._sessions.recover()
-        stored = self._sessions.read_span(added.agg(month_number(within_reach)).first()[0])
+        changed = self._staged("sessions", _merge(self._stored_near(slots), slots))
 
-        sessions = self._staged("sessions", _merge(stored, _slots_of(added)))
-        months = self._sessions.months_of(_spanned_months(sessions.where("changed")))
+        replaced = changed.select("ip", F.inline("replaces"))
+        ends = changed.select("session_end").union(replaced.select("session_end"))
+        days = self._sessions.partitions_of(ends)
+        staying = self._sessions.read_partitions(days).join(replaced, _KEY, "left_anti")
         joined = F.col("pieces") > 1
-        recounted = _recount(sessions.where(joined), activity.where(F.col("month").isin(months)))
-        single = sessions.where(~joined).select(recounted.columns)
-        self._sessions.revise_months(single.unionByName(recounted), months)
+        single = changed.where(~joined).select(staying.columns)
+        recounted = self._recount(changed.where(joined))
+        self._sessions.revise(staying.unionByName(single).unionByName(recounted), days)
+
+    def _stored_near(self, slots: DataFrame) -> DataFrame:
+        """The stored sessions of the slots' addresses that last into a day within their reach."""
+        edges = shifted("session_start", -LONGEST_PAUSE), shifted("session_end", LONGEST_PAUSE)
+        reached = slots.select(F.explode(F.array(*edges)).alias("edge"))
+        days, first = reached.agg(F.collect_set(_day("edge")), month_number(F.min("edge"))).first()
+        stored = self._sessions.read_months(m for m in self._sessions.months() if m >= first)
+        lasts_into = F.arrays_overlap(_days_spanned(), F.lit(days).cast("array<bigint>"))
+        return stored.where(lasts_into).join(slots.select("ip"), "ip", "left_semi")
+
+    def _recount(self, sessions: DataFrame) -> DataFrame:
+        """Count sessions anew from the activity of the days that they span."""
+        days = sessions.select(F.explode(_days_spanned()).alias("day"))
+        dates = days.select(F.date_from_unix_date(F.col("day").cast("int")).alias("session_end"))
+        activity = self._activity.read_partitions(self._sessions.partitions_of(dates))
+        slots = F.sequence(_slot("session_start"), _slot("session_end"))
+        documents = F.count_distinct("accession").alias("documents")
+        return (
+            sessions.select(*_KEY, "session_end", F.explode(slots).alias("slot"))
+            .join(activity, ["ip", "slot"])
+            .groupBy(*_KEY, "session_end")
+            .agg(F.sum("requests").alias("requests"), documents)
+        )
 
 
 def _activity_of(visits: DataFrame, batch_id: int) -> DataFrame:
@@ -82,7 +109,7 @@ def _activity_of(visits: DataFrame, batch_id: int) -> DataFrame:
             F.min("request_time").alias("first_request"),
             F.max("request_time").alias("last_request"),
         )
-        .withColumns({"month": month_number("first_request"), "batch_id": F.lit(batch_id)})
+        .withColumn("batch_id", F.lit(batch_id))
     )
 
 
@@ -97,9 +124,13 @@ def _slots_of(activity: DataFrame) -> DataFrame:
 
 
 def _merge(stored: DataFrame, slots: DataFrame) -> DataFrame:
-    """Join stored sessions and new slots where they touch. Counts hold only for a single piece."""
+    """The sessions that hold a new slot, each with the stored ones that it `replaces`.
+
+    Counts hold only for a session of a single piece.
+    """
     in_order = Window.partitionBy("ip").orderBy("session_start", "session_end")
     ended = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    stored_piece = F.when(F.col("slot").isNull(), F.struct("session_start", "session_end"))
     return (
         stored.unionByName(slots, allowMissingColumns=True)
         .withColumn("opens", epoch_seconds("session_start") - epoch_seconds(ended) > LONGEST_PAUSE)
@@ -111,27 +142,19 @@ def _merge(stored: DataFrame, slots: DataFrame) -> DataFrame:
             F.max("requests").alias("requests"),
             F.max("documents").alias("documents"),
             F.count("*").alias("pieces"),
-            (F.count("slot") > 0).alias("changed"),
+            F.collect_list(stored_piece).alias("replaces"),
         )
+        .where(F.col("pieces") > F.size("replaces"))
         .drop("number")
     )
 
 
-def _spanned_months(sessions: DataFrame) -> DataFrame:
-    """A `session_end` in each month that a session lasts into, where its pieces may be filed."""
-    first, last = F.trunc("session_start", "month"), F.trunc("session_end", "month")
-    months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
-    return sessions.select(F.explode(months).alias("session_end"))
+def _days_spanned() -> Column:
+    return F.sequence(_day("session_start"), _day("session_end"))
 
 
-def _recount(sessions: DataFrame, activity: DataFrame) -> DataFrame:
-    slots = F.sequence(_slot("session_start"), _slot("session_end"))
-    return (
-        sessions.select(*_SESSION, F.explode(slots).alias("slot"))
-        .join(activity, ["ip", "slot"])
-        .groupBy(_SESSION)
-        .agg(F.sum("requests").alias("requests"), F.count_distinct("accession").alias("documents"))
-    )
+def _day(moment: str) -> Column:
+    return F.floor(epoch_seconds(moment) / DAY)
 
 
 def _slot(moment: str) -> Column:

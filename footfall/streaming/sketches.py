@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.clock import DAY, HOUR, epoch_seconds, floored, from_epoch_seconds, shifted
 from footfall.functions.labels import NEAREST, Grain
-from footfall.functions.sketches import visitor_sketch
+from footfall.functions.sketches import DEFAULT_LG_K, visitor_sketch
 from footfall.jobs.merge import merge_hourly_cells
 from footfall.operators.rollups import sketch_cells
+from footfall.session import run_together, sketch_settings
+from footfall.sinks import files
 from footfall.sinks.rollups import RollupStore, unite_sketches
-from footfall.sinks.tables import MonthlyTable, Table
+from footfall.sinks.tables import DatedTable, Table
 from footfall.sources.access_log import file_date, tracked_visits_of
-from footfall.streaming.job import StreamJob, UpdatingJob
+from footfall.streaming.job import UpdatingJob
 
 
 class LiveRollups(UpdatingJob):
     """Keeps a store's hourly, daily and monthly tables current.
 
     The stored sketches are the only state, and uniting a batch with them twice changes nothing.
+    In a store that is filed `by_day`, a batch rewrites only its own days and their month's cells.
     """
 
     name = "live_rollups"
 
     def __init__(self, store: RollupStore, tracked: DataFrame) -> None:
         super().__init__(store.spark, store.root)
+        store.check_open_to_updates()
         store.create_missing()
+        self.settings = sketch_settings(store.lg_k)
         self._store = store
         self._tracked = tracked
 
@@ -51,6 +58,7 @@ class SlidingVisitors(UpdatingJob):
     """
 
     name = "sliding_visitors"
+    settings = sketch_settings(DEFAULT_LG_K)
 
     _LENGTH = DAY
     _SLIDE = 6 * HOUR
@@ -58,12 +66,13 @@ class SlidingVisitors(UpdatingJob):
     def __init__(self, spark: SparkSession, root: str, tracked: DataFrame) -> None:
         super().__init__(spark, root)
         self._tracked = tracked
-        self._windows = MonthlyTable(
+        self._windows = DatedTable(
             spark,
             f"{root}/sliding_visitors",
             "window_start timestamp_ntz, cik string, hll binary, unique_requests bigint",
             key=["window_start", "cik"],
             dated_by="window_start",
+            by_day=True,
         )
 
     def result(self) -> DataFrame:
@@ -87,46 +96,97 @@ class SlidingVisitors(UpdatingJob):
         self._windows.upsert(changes, unite_sketches)
 
 
-class ClosedHours(StreamJob):
+class ClosedHours(UpdatingJob):
     """Appends each hour's company sketches once, when the stream is `lateness` past the hour's end.
 
-    Rows that come for a closed hour are dropped, so the state holds only the last few hours. So are
-    rows dated more than a day after their own file: one mistyped year would otherwise close every
-    hour up to it.
+    The stream's clock is the latest request that is not dated after its own file, so a mistyped
+    date closes nothing. Such a row still counts when its hour closes. A file without a date in its
+    name is dated by its median request. Requests that come for a closed hour are left out of it,
+    and are counted and sketched in `too_late`. The state is the clock and the open hours' sketches.
     """
 
     name = "closed_hours"
+    settings = sketch_settings(DEFAULT_LG_K)
+
+    _CELL = "date_time timestamp_ntz, cik string, hll binary"
 
     def __init__(
-        self, spark: SparkSession, root: str, tracked: DataFrame, lateness: str = "2 hours"
+        self,
+        spark: SparkSession,
+        root: str,
+        tracked: DataFrame,
+        lateness: timedelta = timedelta(hours=2),
     ) -> None:
         super().__init__(spark, root)
         self._tracked = tracked
-        self._lateness = lateness
-        self._hours = Table(
-            spark,
-            f"{root}/closed_hours",
-            "date_time timestamp_ntz, cik string, hll binary, unique_requests bigint",
-        )
+        self._lateness = int(lateness.total_seconds())
+
+        def table(name: str, values: str) -> Table:
+            schema = f"{self._CELL}, {values}, batch_id bigint"
+            return Table(spark, f"{root}/{name}", schema, ["batch_id"])
+
+        self._hours = table("closed_hours", "unique_requests bigint")
+        self.too_late = table("closed_hours_too_late", "log_file string, requests bigint")
 
     def result(self) -> DataFrame:
-        return self._hours.read()
+        return self._hours.read().drop("batch_id")
+
+    def _stream(self, source: DataFrame) -> DataFrame:
+        visits = tracked_visits_of(source, self._tracked)
+        return visits.select("log_file", "request_time", "cik", "ip")
 
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        days_ahead = F.datediff(F.to_date("request_time"), file_date("log_file"))
-        hour = F.window("event_time", "1 hour", startTime=f"{NEAREST.hour_shift_minutes} minutes")
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        hour = NEAREST.hour("request_time").alias("date_time")
+        return batch.groupBy("log_file", hour, "cik").agg(
+            visitor_sketch().alias("hll"),
+            F.count("*").alias("requests"),
+            F.max(epoch_seconds("request_time")).alias("latest"),
+        )
+
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        # Batches take turns between two copies of the state, so a replay starts from the same one.
+        before, after = (
+            Table(self.spark, f"{self._progress}/open-{turn % 2}", self._CELL, rebalance=False)
+            for turn in (batch_id - 1, batch_id)
+        )
+        old_clock = files.read_json(self.spark, f"{before.path}/_clock.json")
+        clock = _latest_credible(changes, old_clock)
+
+        was_closed, closed = self._closed_at(old_clock), self._closed_at(clock)
         cells = (
-            tracked_visits_of(source, self._tracked)
-            .where(F.coalesce(days_ahead <= 1, F.lit(True)))
-            .withColumn("event_time", F.timestamp_seconds(epoch_seconds("request_time")))
-            .withWatermark("event_time", self._lateness)
-            .groupBy(hour, "cik")
-            .agg(visitor_sketch().alias("hll"))
-            .select(
-                NEAREST.hour(from_epoch_seconds(F.unix_seconds("window.start"))).alias("date_time"),
-                "cik",
-                "hll",
-                F.hll_sketch_estimate("hll").alias("unique_requests"),
-            )
+            before.read()
+            .unionByName(changes.where(~was_closed), allowMissingColumns=True)
+            .groupBy("date_time", "cik")
+            .agg(F.hll_union_agg("hll").alias("hll"))
+            .withColumn("unique_requests", F.hll_sketch_estimate("hll"))
+            .withColumn("batch_id", F.lit(batch_id))
+        )
+        late = changes.where(was_closed).withColumn("batch_id", F.lit(batch_id))
+        run_together(
+            self.spark,
+            [
+                partial(self._hours.overwrite_partitions, cells.where(closed)),
+                partial(self.too_late.overwrite_partitions, late),
+                partial(after.overwrite, cells.where(~closed)),
+            ],
         )
-        return cells.writeStream.format("parquet").option("path", self._hours.path)
+        files.write_json(self.spark, f"{after.path}/_clock.json", clock)
+
+    def _closed_at(self, clock: int | None) -> Column:
+        watermark = from_epoch_seconds(F.lit(clock).cast("bigint") - self._lateness)
+        return (F.col("date_time") < NEAREST.hour(watermark)).eqNullSafe(True)
+
+
+def _latest_credible(cells: DataFrame, so_far: int | None) -> int | None:
+    """The latest of a clock and of the requests that are not dated after their file."""
+    hours = cells.groupBy("log_file", "date_time").agg(
+        F.max("latest").alias("latest"), F.sum("requests").alias("requests")
+    )
+    day = F.floor(F.col("latest") / DAY)
+    file = Window.partitionBy("log_file")
+    past_half = 2 * F.sum("requests").over(file.orderBy("latest")) >= F.sum("requests").over(file)
+    median_day = F.min(F.when(F.col("past_half"), day)).over(file)
+    file_day = F.coalesce(F.unix_date(file_date("log_file")), median_day)
+    dated = hours.withColumn("past_half", past_half).withColumn("file_day", file_day)
+    latest = F.max(F.when(day <= F.col("file_day"), F.col("latest")))
+    return dated.agg(F.greatest(latest, F.lit(so_far))).first()[0]

@@ -16,6 +16,17 @@ from tests.support.samples import arrow_table
 _REPORTS_AT_ONCE = 6
 
 
+class _Folders(dict):
+    """Looks up the sample only when a test asks for it, so that the others need no setting."""
+
+    def __missing__(self, name):
+        if name != "sample":
+            raise KeyError(name)
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder of the sample datasets", pytrace=False)
+        return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -56,7 +67,7 @@ def folders(spark, tmp_path_factory):
     write_odd_dataset(odd)
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, []), empty / f"{name}.parquet")
-    return {"sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01", "odd": str(odd), "empty": str(empty)}
+    return _Folders(odd=str(odd), empty=str(empty))
 
 
 @pytest.fixture

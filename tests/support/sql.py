@@ -22,14 +22,23 @@ def has_sql(report: Report) -> bool:
     return files(_package(report)).joinpath(f"{report.__name__}.sql").is_file()
 
 
+def rows_of(text: str, folder: str) -> list[dict]:
+    """What a whole statement gives on a dataset."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        rows = database.sql(text)
+        return [dict(zip(rows.columns, row)) for row in rows.fetchall()]
+
+
 def defined_rows(report: Report, folder: str) -> list[dict]:
     """What a report's SQL gives on a dataset."""
-    return _run(statement(_package(report), report.__name__), folder)
+    return rows_of(statement(_package(report), report.__name__), folder)
 
 
 def query(folder: str, text: str) -> list[tuple]:
     """What a query over the cleaned views gives on a dataset."""
-    return [tuple(row.values()) for row in _run(with_views(text), folder)]
+    return [tuple(row.values()) for row in rows_of(with_views(text), folder)]
 
 
 def assert_same_rows(result: pa.Table, expected: list[dict], checks: Mapping[str, Check]) -> None:
@@ -74,11 +83,3 @@ def roughly_estimated(values: Sequence[int], truths: Sequence[int]) -> None:
 
 def _package(report: Report) -> str:
     return report.__module__.rpartition(".")[0]
-
-
-def _run(text: str, folder: str) -> list[dict]:
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        rows = database.sql(text)
-        return [dict(zip(rows.columns, row)) for row in rows.fetchall()]

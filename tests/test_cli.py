@@ -6,8 +6,10 @@ import shlex
 import pytest
 
 from footfall.cli import main
+from footfall.plans.ranges import DEFAULT_RANGE
 from footfall.sinks.database import embedded_database
-from tests.support.samples import ACME, BOLT, CORE, line, write_log, write_tracked_list
+from footfall.sources.dataset import SCHEMAS
+from tests.support.samples import ACME, BOLT, CORE, frame, line, write_log, write_tracked_list
 
 JUNE = "--range '2017-06-01 00:00 - 2017-06-30 00:00'"
 
@@ -48,6 +50,9 @@ def test_from_files_to_the_dashboard(spark, footfall, setting):
     assert [row["unique_requests"] for row in footfall(f"trend --store @store --cik {BOLT}")] == [2]
     chart = by_company(footfall(f"chart --store @store --ciks {ACME} {BOLT}"), "data")
     assert [point["y"] for point in chart[ACME]] == [0.5, 0.5]
+    preset = "--store @store --preset Yesterday --now '2017-06-07 09:00'"
+    assert by_company(footfall(f"top {preset}"), "sum_unique_requests") == {ACME: 1}
+    assert by_company(footfall(f"chart {preset} --ciks {BOLT}"), "data") == {BOLT: []}
     assert footfall("audit --store @store") == []
     assert "expected a range" in footfall("top --store @store --range today", status=2)
 
@@ -80,6 +85,19 @@ def test_loading_and_backfilling(footfall):
     assert by_company(changes, "action") == {ACME: "delete", CORE: "insert"}
     [finished] = footfall("backfill --logs @logs --tracked @list.csv --store @store")
     assert len(finished["portions"]) == 2
+    reach = footfall(f"reach --store @store {JUNE}")
+    assert by_company(reach, "window_uniques") == {ACME: 1, BOLT: 2}
+
+
+def test_tending_the_requests_and_the_versions(footfall):
+    assert "no quarantine" in footfall("replay --landing @landing --store @store", status=2)
+    footfall("ingest --landing @landing --store @store --quarantine")
+    [replayed] = footfall("replay --landing @landing --store @store")
+    assert replayed == {"file_id": 1, "recovered": 0, "remaining": 1}
+    assert [row["files_after"] for row in footfall("compact --store @store")] == [1]
+    footfall("store-versions --logs @logs --tracked @list.csv --store @store")
+    known = footfall("as-known --store @store --on 2017-06-05")
+    assert by_company(known, "visitors") == {ACME: 1, BOLT: 2}
 
 
 def test_reports_run_on_a_dataset_made_from_the_files(spark, footfall, tmp_path):
@@ -89,8 +107,24 @@ def test_reports_run_on_a_dataset_made_from_the_files(spark, footfall, tmp_path)
     assert len(footfall("report daily_leaderboard --dataset @data --limit 2")) == 2
     assert footfall("report daily_leaderboard --dataset @data --save @saved") == []
     assert spark.read.parquet(str(tmp_path / "saved")).count() == 3
+    assert "no table log_files" in footfall("report log_file_quality --dataset @data", status=2)
+
+
+def test_a_dataset_can_have_every_table_that_reports_read(spark, footfall, tmp_path):
+    form = {"request_id": 1, "submitted_at": "2017-07-01T08:00:00", "checked_ciks": [ACME]}
+    (tmp_path / "forms.json").write_text(json.dumps({**form, "date_time_range": DEFAULT_RANGE}))
+    footfall(
+        "create-dataset --logs @logs --tracked @list.csv --names @names.txt --dataset @data "
+        "--landing @landing --revision @next.csv --forms @forms.json"
+    )
+    for name, schema in SCHEMAS.items():
+        stored = spark.read.parquet(str(tmp_path / "data" / f"{name}.parquet"))
+        assert stored.dtypes == frame(spark, schema, []).dtypes and not stored.isEmpty()
+    assert footfall("report log_header_check --dataset @data")[0]["header_ok"]
+    assert footfall("report range_request_routing --dataset @data")[0]["grain"] == "daily"
 
 
 def test_missing_input_is_explained(footfall):
     assert "no rollups" in footfall("top --store @nowhere", status=2)
+    assert "nothing is at" in footfall("load-names --names @nothing --store @store", status=2)
     assert "--tracked" in footfall("stream surge_alerts --logs @logs --store @store", status=2)

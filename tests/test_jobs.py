@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from footfall.functions.labels import Grain
 from footfall.functions.sketches import merged_estimate
 from footfall.jobs import dimensions, ingest, publish
-from footfall.jobs.backfill import Backfill
+from footfall.jobs.backfill import Backfill, stop_midway
 from footfall.jobs.corrections import CorrectableBytes, CorrectableRollups
 from footfall.jobs.merge import merge_deliveries
+from footfall.jobs.point_in_time import store_versions, visitors_as_known_on
 from footfall.jobs.retrack import retrack
 from footfall.jobs.rollup import RollupReport, build_rollups, rejects_table, run_rollup_job
 from footfall.jobs.shrink import shrink_rollups
 from footfall.operators.joins import only_companies
 from footfall.quality.rollups import find_faults
-from footfall.sinks.database import embedded_database
+from footfall.sinks.database import Database, embedded_database
 from footfall.sinks.rollups import RollupStore
-from footfall.sources.access_log import requests_of
+from footfall.sources.access_log import requests_of, tracked_visits_of
 from footfall.sources.deliveries import LINE_SCHEMA, LISTING_SCHEMA
 from tests.support import samples
 from tests.support.samples import ACME, BOLT, CORE, UNLISTED, at, frame, keys, line, request, tuples
@@ -62,6 +63,7 @@ def test_the_main_job_reports_and_replaces_its_tables(spark, tmp_path):
         line(MORNING, UNLISTED, "c"),
         line(EVENING, ACME, "a"),
         *[line("2017-06-31 09:00:00", ACME, "d")] * 2,
+        line(MORNING, ACME, "cut off").rsplit(",", 7)[0],
     ]
     samples.write_log(logs / "log20170605.csv", lines)
     for listed in [(UNLISTED,), (ACME, ACME)]:
@@ -70,6 +72,7 @@ def test_the_main_job_reports_and_replaces_its_tables(spark, tmp_path):
 
     assert report == RollupReport(
         header_lines=1,
+        short_lines=1,
         bad_times=2,
         byte_hours=2,
         first_hours={MORNING: 400.0, EVENING: 100.0},
@@ -82,7 +85,7 @@ def test_the_main_job_reports_and_replaces_its_tables(spark, tmp_path):
     ]
     assert tuples(store.read(Grain.MONTHLY).drop("hll")) == [(date(2017, 6, 1), ACME, 2)]
     rejects = rejects_table(spark, output).read()
-    assert tuples(rejects, "reason", "copies") == [("bad_time", 2), ("header", 1)]
+    assert tuples(rejects, "reason", "copies") == [("bad_time", 2), ("header", 1), ("short", 1)]
 
 
 @pytest.mark.parametrize("requests", [[], [MORNING, MORNING, MAY]])
@@ -163,18 +166,27 @@ def test_corrections_need_the_archive(spark, tmp_path):
         CorrectableBytes(spark, str(tmp_path)).apply(*delivered(spark))
 
 
+def test_merges_and_corrections_cannot_be_mixed(spark, store, archive):
+    tracked, landed = keys(spark, ACME), delivered(spark)
+    job = CorrectableRollups(store, tracked)
+    job.load_archive(requests_of(archive))
+    with pytest.raises(ValueError, match="no other updates"):
+        merge_deliveries(store, *landed, tracked)
+    build_rollups(samples.visits(spark, [(MAY, ACME, "a")]), store)
+    with pytest.raises(ValueError, match="takes no corrections"):
+        job.apply(*landed)
+
+
 def test_a_backfill_redoes_only_what_it_has_not_recorded(spark, tmp_path, archive):
     def job(portions):
-        return Backfill(archive, keys(spark, ACME), str(tmp_path), portions)
+        return Backfill(archive, keys(spark, ACME), RollupStore(spark, str(tmp_path)), portions)
 
-    stopped = job(portions=3)
-    first, second, third = stopped.pending()
-    stopped.record(first, stopped.write(first))
-    stopped.write(second)
+    _, second, third = job(portions=3).pending()
+    stop_midway(job(portions=3))
 
     restarted = job(portions=2)
     assert restarted.run() == [second, third]
-    assert restarted.pending() == []
+    assert restarted.run() == []
     assert tuples(restarted.daily.read(), "day_label", "requests", "unique_requests") == [
         (date(2017, 4, 5), 1, 1),
         (date(2017, 5, 5), 1, 1),
@@ -182,6 +194,39 @@ def test_a_backfill_redoes_only_what_it_has_not_recorded(spark, tmp_path, archiv
     ]
 
 
+def test_a_backfill_takes_in_files_that_land_later_and_equals_one_run(spark, tmp_path, archive):
+    tracked = keys(spark, ACME, BOLT)
+    filled, built = (RollupStore(spark, str(tmp_path / name)) for name in ("filled", "built"))
+    stop_midway(Backfill(archive, tracked, filled, portions=3))
+    # The restart's first portion has no tracked request, yet must replace the unrecorded cells.
+    for name, cik in [("log20170101.csv", UNLISTED), ("log20170102.csv", BOLT)]:
+        archive = archive.union(samples.log_rows(spark, {name: [request(EVENING, cik, "new")]}))
+        restarted = Backfill(archive, tracked, filled, portions=3)
+        restarted.run()
+
+    build_rollups(tracked_visits_of(archive, tracked), built)
+    opened = RollupStore.open(spark, filled.root)
+    assert tuples(opened.read_all().drop("hll")) == tuples(built.read_all().drop("hll"))
+    assert restarted.daily.read().agg(F.sum("requests")).first()[0] == 6
+
+
+def test_counts_are_given_as_they_were_known(spark, tmp_path):
+    files = {
+        "log20170605.csv": [request(MORNING, ACME, "a"), request("2017-06-09 09:00:00", BOLT, "a")],
+        "log20170607.csv": [request(MORNING, ACME, "a")],
+        "log20170701.csv": [request(MORNING, ACME, "late")],
+        "undated.csv": [request(MORNING, ACME, "b")],
+    }
+    assert store_versions(requests_of(samples.log_rows(spark, files)), str(tmp_path)) == 3
+
+    def known(month, day):
+        counts = visitors_as_known_on(spark, str(tmp_path), date(2017, month, day))
+        return dict(tuples(counts, "cik", "visitors"))
+
+    assert [known(6, 4), known(6, 8)] == [{}, {ACME: 2}]
+    assert [known(6, 30), known(7, 1)] == [{ACME: 2, BOLT: 1}, {ACME: 3, BOLT: 1}]
+
+
 def test_retracking_keeps_the_staying_sketches_and_can_be_repeated(spark, store):
     def staying():
         return tuples(only_companies(store.read_all(), keys(spark, ACME)))
@@ -245,3 +290,24 @@ def test_publishing_keeps_sketches_and_notices_a_changed_one(spark, store):
         database.overwrite(table, daily.withColumn("hll", F.substring("hll", 1, 8)))
         with pytest.raises(publish.PublishError, match="daily"):
             publish.verify(store, names, database)
+
+
+def test_a_failed_publish_leaves_the_served_tables_and_their_indexes(spark, store, monkeypatch):
+    names = frame(spark, "cik string, company_name string", [(ACME, "Acme"), ("12", "Unpadded")])
+    overwrite, served = Database.overwrite, tuples(store.read(Grain.HOURLY))
+
+    def lose_a_name(database, table, rows):
+        overwrite(database, table, rows.where(F.col("cik") != "12"))
+
+    with embedded_database(spark) as database:
+        publish.publish(store, names, database)
+        build_rollups(samples.visits(spark, [(MAY, CORE, "c")]), store)
+        monkeypatch.setattr(Database, "overwrite", lose_a_name)
+        with pytest.raises(publish.PublishError, match="names"):
+            publish.publish(store, names, database)
+        assert tuples(database.read("unique_requests_hourly", cuts=[1, 2])) == served
+        indexes = database.query(
+            "SELECT c.isindex FROM sys.sysconglomerates c JOIN sys.systables t USING (tableid) "
+            "WHERE c.isindex AND t.tablename = 'UNIQUE_REQUESTS_HOURLY'"
+        )
+        assert indexes.count() == 2

@@ -73,8 +73,7 @@ def test_joins_spread_a_hot_key_over_tasks(spark, setting, join):
     assert rows_per_task.agg(F.max("count")).first()[0] < 16_000
 
 
-@pytest.mark.parametrize("prune_from", [0, 10_000])
-def test_leading_sums_weigh_steady_companies_against_bursty_ones(spark, prune_from):
+def test_leading_sums_weigh_steady_companies_against_bursty_ones(spark):
     random = Random(11)
     values = {(number, "steady"): 12 for number in range(-40, 100)}
     for number, company in product(range(-40, 100), range(40)):
@@ -95,7 +94,6 @@ def test_leading_sums_weigh_steady_companies_against_bursty_ones(spark, prune_fr
         frame(spark, "grain string, first bigint, stop bigint", ranges),
         frame(spark, "grain string, number bigint, cik string, value bigint", cells),
         n=3,
-        prune_from=prune_from,
     )
     assert tuples(found) == sorted(expected)
 
@@ -158,11 +156,18 @@ def test_communities_recover_planted_groups(spark):
         if random.random() < (0.8 if a[0] == b[0] else 0.1)
     }
     edges = [(*ends, weight) for link, weight in links.items() for ends in permutations(link)]
-    members, modularity = communities(nodes_of(spark, [*names, "z"]), frame(spark, EDGES, edges))
+    names.append("z")
+    adjacency = [(node, [], []) for node in range(len(names))]
+    for a, b, weight in edges:
+        _, peers, weights = adjacency[names.index(a)]
+        peers.append(names.index(b))
+        weights.append(weight)
+    schema = "node int, peer array<int>, weight array<bigint>"
+    members, modularity = communities(frame(spark, schema, adjacency))
 
     found = defaultdict(str)
     for node, community in tuples(members):
-        found[community] += node[0]
+        found[community] += names[node][0]
     assert sorted(found.values()) == ["a" * 8, "b" * 8, "c" * 8, "d" * 8, "z"]
     inside, strength = 0, Counter()
     for a, b, weight in edges:

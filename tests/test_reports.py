@@ -15,6 +15,12 @@ def same_charts(charts, true_charts):
         assert points == [pytest.approx(point, abs=0.03) for point in true_points]
 
 
+def same_pages(charts, true_charts):
+    for points, true_points in zip(charts, true_charts):
+        assert [point["x"] for point in points] == [point["x"] for point in true_points]
+        assert points == [pytest.approx(point, rel=0.05) for point in true_points]
+
+
 def sketched(*columns):
     return dict.fromkeys(columns or ["unique_requests"], estimated)
 
@@ -23,6 +29,7 @@ def sketched(*columns):
 ESTIMATES = {
     "audience_overlap": sketched("either_visitors", "shared_visitors"),
     "company_trend": sketched(),
+    "dashboard_preset_pages": {"data": same_pages, **sketched("sum_unique_requests")},
     "dashboard_reach_lists": sketched("sum_unique_requests", "window_uniques"),
     "document_uniques": sketched(),
     "industry_popularity": sketched(),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.analytics.visitors import heavy_addresses
 from footfall.audiences.pairs import leading_overlaps, store_audience_sketches
-from footfall.dashboard.forms import dashboard_trend_charts
+from footfall.dashboard.forms import _served, dashboard_trend_charts, reach_lists, sketches_for
 from footfall.dashboard.reach import window_reach
 from footfall.dashboard.top_lists import most_popular
 from footfall.dashboard.trends import chart_series, trend
@@ -18,11 +18,11 @@ from footfall.functions.labels import Grain
 from footfall.jobs.rollup import scratch_rollups
 from footfall.operators.joins import LOOKUP_LIMIT_SETTING
 from footfall.operators.ranking import top_per_group
-from footfall.operators.rollups import sketch_cells
+from footfall.operators.rollups import merge_for_writing, sketch_cells
 from footfall.plans.ranges import DEFAULT_RANGE
-from footfall.sources.dataset import Dataset
+from footfall.sources.dataset import SCHEMAS, Dataset
 from tests.support.odd_dataset import LEADER
-from tests.support.samples import at, tuples
+from tests.support.samples import at, frame, tuples
 
 
 def plan_of(rows):
@@ -36,6 +36,11 @@ def steps_of(rows):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
 
 
+def months_read(rows):
+    """The grains and months whose folders are listed."""
+    return set(re.findall(r"unique_requests_(\w+)/month=(\d+)", " ".join(rows.inputFiles())))
+
+
 @pytest.fixture(scope="module")
 def odd(spark, folders):
     return Dataset(spark, folders["odd"])
@@ -70,7 +75,7 @@ def test_a_tracked_list_beyond_the_limit_is_not_broadcast(odd, setting):
 
 def test_a_top_list_reads_one_month_and_no_sketch(odd, store):
     plan = plan_of(most_popular(store, odd.names(), DEFAULT_RANGE))
-    assert re.search(r"PartitionFilters: .*>= 201706\).*<= 201706\)", plan)
+    assert months_read(most_popular(store, odd.names(), DEFAULT_RANGE)) == {("daily", "201706")}
     assert "GreaterThanOrEqual(date_time,2017-06-03T08:00)" in plan
     assert "TakeOrderedAndProject" in plan and "hll" not in plan
 
@@ -88,6 +93,37 @@ def test_a_year_merges_twelve_sketches(store):
     assert dict(tuples(reach, "cik", "cells_merged"))[LEADER] == 12
 
 
+def test_a_window_scans_each_grain_once_and_fine_ones_only_at_its_ends(store):
+    reach = window_reach(store, "2017-01-20 05:00 - 2017-06-10 17:00")
+    assert steps_of(reach).count("Scan") == 3
+    fine = {month for grain, month in months_read(reach) if grain != "monthly"}
+    assert fine == {"201701", "201706"}
+
+
+def test_a_coarser_grain_takes_one_shuffle(store):
+    merged = merge_for_writing(store.read(Grain.HOURLY), Grain.DAILY, store.labelling, 3)
+    assert steps_of(merged).count("Exchange") == 1
+
+
+def test_sketches_are_filtered_before_any_shuffle(spark, store, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cell = ("monthly", at("2017-06-01"), LEADER)
+    wanted = frame(spark, "grain string, date_time timestamp_ntz, cik string", [cell])
+    sketches = sketches_for(wanted, store)
+    assert "Exchange" not in steps_of(sketches)
+    assert {month for _, month in months_read(sketches)} == {"201706"}
+    assert tuples(sketches, *wanted.columns) == [cell]
+
+
+def test_a_range_of_centuries_is_answered_like_the_stored_years(spark, odd, store):
+    ranges = ["0001-01-01 00:00 - 9999-12-31 23:59", "1900-01-01 00:00 - 2100-01-01 00:00"]
+    rows = [(number, None, text, [LEADER]) for number, text in enumerate(ranges)]
+    forms = frame(spark, SCHEMAS["range_requests"], rows)
+    assert _served(forms, store.read_all()).select("first", "stop").distinct().count() == 1
+    lists = tuples(reach_lists(forms, store, odd.names()))
+    assert [row[1:] for row in lists if row[0] == 0] == [row[1:] for row in lists if row[0]] != []
+
+
 def test_ranges_meet_cells_in_an_equi_join(spark, folders):
     steps = steps_of(dashboard_trend_charts(spark, folders["odd"]))
     assert not {"BroadcastNestedLoopJoin", "CartesianProduct"}.intersection(steps)

@@ -7,16 +7,17 @@ from footfall.jobs.rollup import build_rollups
 from footfall.operators.rollups import sketch_cells
 from footfall.sinks import database, files, scratch
 from footfall.sinks.rollups import RollupStore
-from footfall.sinks.tables import MonthlyTable, months_later
+from footfall.sinks.tables import DatedTable, months_later
+from footfall.sources.dataset import Dataset
 from tests.support.samples import ACME, data_files, frame, tuples, visits
 
 SCHEMA = "day string, total bigint"
 STORED = [("2017-05-31", 1), ("2017-06-01", 2), ("2017-06-02", 3)]
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    table = MonthlyTable(spark, str(tmp_path), SCHEMA, key=["day"], dated_by="day")
+@pytest.fixture(params=[False, True], ids=["by month", "by day"])
+def table(spark, tmp_path, request):
+    table = DatedTable(spark, str(tmp_path), SCHEMA, ["day"], "day", by_day=request.param)
     assert table.overwrite(frame(spark, SCHEMA, STORED)) == 3
     return table
 
@@ -34,15 +35,16 @@ def test_a_replaced_month_may_become_empty(spark, table):
     assert tuples(table.read()) == STORED[:1]
 
 
-def test_an_upsert_that_stops_while_replacing_a_month_loses_nothing(spark, table, tmp_path):
-    def stop_after_clearing(rows, months):
-        for path in data_files(tmp_path / "month=201706"):
-            path.unlink()
+def test_an_upsert_that_stops_while_replacing_a_month_loses_nothing(spark, table):
+    def stop_after_clearing(rows, partitions):
+        for partition in partitions:
+            for path in data_files(table._folder(partition)):
+                path.unlink()
         raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(table, "_put", stop_after_clearing)
-        table.upsert(frame(spark, SCHEMA, [("2017-06-03", 4)]))
+        table.upsert(frame(spark, SCHEMA, [STORED[1], ("2017-06-03", 4)]))
     table.upsert(frame(spark, SCHEMA, [("2017-06-04", 5)]))
     assert tuples(table.read()) == [*STORED, ("2017-06-03", 4), ("2017-06-04", 5)]
 
@@ -74,7 +76,7 @@ def test_a_store_remembers_and_enforces_its_layout(spark, tmp_path):
 
     other = RollupStore(spark, str(tmp_path))
     with pytest.raises(ValueError, match="layout"):
-        other.unite(Grain.DAILY, sketch_cells(rows, Grain.DAILY), [201706])
+        other.unite(Grain.DAILY, sketch_cells(rows, Grain.DAILY))
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -82,6 +84,22 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert written and all(spark.conf.get("spark.checkpoint.dir") in path for path in written)
 
 
+def test_only_intermediate_tables_are_released(spark, table):
+    written, kept = scratch.materialize(spark.range(3)), table.read()
+    paths = written.inputFiles()
+    scratch.release(written, kept, written)
+    assert not any(files.exists(spark, path) for path in paths)
+    assert tuples(kept) == STORED
+
+
+def test_a_job_leaves_the_sessions_settings_as_they_were(spark, folders, tmp_path):
+    for session in (spark, spark.newSession()):
+        before = session.conf.getAll
+        rows = Dataset(session, folders["odd"]).tracked_visits()
+        build_rollups(rows, RollupStore(session, str(tmp_path), lg_k=5), [Grain.MONTHLY])
+        assert session.conf.getAll == before
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -53,9 +53,17 @@ def test_damaged_lines_never_fail_the_scan(spark, tmp_path):
     ]
 
 
-def test_both_readers_agree_on_lines_without_quotes(spark, tmp_path):
+def test_a_line_that_ends_before_its_size_is_a_row_but_no_request(spark, tmp_path):
+    fields = line(NOON, ACME, "a").split(",")
+    lines = [",".join(fields[:9]), ",".join(fields[:8]), "", " ", ",,", "#"]
+    write_log(tmp_path / "log20170605.csv", lines)
+    rows = read_daily_logs(spark, str(tmp_path))
+    assert (rows.count(), requests_of(rows).count()) == (len(lines) + 1, 1)
+
+
+def test_both_readers_agree_on_whole_lines_without_quotes(spark, tmp_path):
     whole = line(NOON, ACME, " é ", browser="mac")
-    lines = [whole, f"{whole},more", whole * 3000, whole[:40], "", " ", ",,", "#"]
+    lines = [whole, f"{whole},more", whole * 3000, whole.rsplit(",", 4)[0], "," * 9, f"#{whole}"]
     write_log(tmp_path / "log20170605.csv", lines)
     plain, quoted = (read_daily_logs(spark, str(tmp_path), quoted=flag) for flag in (False, True))
     assert plain.columns == quoted.columns
@@ -147,3 +155,12 @@ def test_the_first_name_wins_across_splits_and_parts(spark, tmp_path, setting):
     (tmp_path / "part-2").write_text("".join(lines[50:]))
     names = companies.company_names(companies.read_name_file(spark, str(tmp_path)))
     assert dict(tuples(names)) == {str(key): f"NAME {key}" for key in range(150)}
+
+
+def test_lines_are_numbered_within_their_delivery_across_splits(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "500")
+    for file_id, name in [(1, "log20170605.csv"), (2, "notes.txt")]:
+        write_log(tmp_path / f"file_id={file_id}" / name, map(str, range(2, 600)))
+    lines = tuples(deliveries.read_numbered_landing_lines(spark, str(tmp_path)))
+    texts = [HEADER, *map(str, range(2, 600))]
+    assert lines == [(file_id, *numbered) for file_id in (1, 2) for numbered in enumerate(texts, 1)]

@@ -6,36 +6,25 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.sinks.rollups import RollupStore
-from footfall.sources.access_log import HEADER, stream_daily_logs
+from footfall.sources.access_log import HEADER
 from footfall.sources.deliveries import LINE_SCHEMA, LISTING_SCHEMA
 from footfall.streaming.counts import FirstVisits, MonthlyTopLists, SurgeAlerts
 from footfall.streaming.ingest import HourlyBytes, LineIngest
 from footfall.streaming.sessions import VisitorSessions
 from footfall.streaming.sketches import ClosedHours, LiveRollups, SlidingVisitors
-from tests.support.samples import ACME, BOLT, arrow_table, at, frame, keys, line, tuples, write_log
-
-
-class Feed:
-    """A folder in which files land, and from which a job that is stopped in between reads them."""
-
-    def __init__(self, spark, folder):
-        self.landing = folder / "landing"
-        self.landing.mkdir()
-        self.source = stream_daily_logs(spark, str(self.landing))
-        self.root = str(folder / "store")
-        self._folder = folder
-
-    def deliver(self, job, day, *lines):
-        write_log(self.landing / f"log{day}.csv", lines)
-        job.catch_up(self.source)
-
-    def repeat_last_batch(self, job):
-        """Restart as if the job had stopped after writing a batch but before committing it."""
-        last = max(self._folder.rglob("commits/[0-9]*"), key=lambda path: int(path.name))
-        for path in (last, last.with_name(f".{last.name}.crc")):
-            path.unlink()
-        job.catch_up(self.source)
-        assert last.exists()
+from tests.support.feed import Feed
+from tests.support.samples import (
+    ACME,
+    BOLT,
+    arrow_table,
+    at,
+    data_files,
+    frame,
+    keys,
+    line,
+    tuples,
+    write_log,
+)
 
 
 @pytest.fixture
@@ -159,6 +148,63 @@ def test_closed_hours_drop_late_rows_and_ignore_mistyped_years(spark, feed):
         (at(times[0]), 1),
         (at(times[1]), 2),
     ]
+    assert tuples(job.too_late.read(), "date_time", "requests") == [(at(times[0]), 1)]
+
+
+@pytest.mark.parametrize("name", ["20170605", "20179999"], ids=["dated", "undated"])
+def test_a_row_dated_after_its_file_closes_no_hour_and_still_counts(spark, feed, name):
+    job = ClosedHours(spark, feed.root, keys(spark, ACME))
+    early = line("2017-06-06 23:10:00", ACME, "early")
+    feed.deliver(job, name, *crowd("2017-06-05 09:00:00", ACME, "ab"), early)
+    hours = [f"2017-06-06 {hour:02}:00:00" for hour in range(24)]
+    feed.deliver(job, "20170606", *(line(hour, ACME, "a") for hour in hours))
+    feed.deliver(job, "20170607", line("2017-06-07 09:00:00", ACME, "a"))
+    closed = dict(tuples(job.result(), "date_time", "unique_requests"))
+    assert [closed.get(at(hour)) for hour in hours] == [1] * 23 + [2]
+    assert job.too_late.read().isEmpty()
+
+
+def test_extending_a_session_from_last_month_keeps_that_months_others(spark, feed):
+    job = VisitorSessions(spark, feed.root)
+    times = {"x": "2017-05-10 09:00:00", "y": "2017-05-20 09:00:00", "a": "2017-05-31 23:50:00"}
+    first = [line(time, ACME, ip) for ip, time in times.items()]
+    feed.deliver(job, "20170601", *first, line("2017-06-01 00:15:00", ACME, "a"))
+    feed.deliver(job, "20170602", line("2017-06-01 00:40:00", ACME, "a"))
+    assert tuples(job.result(), "ip", "requests") == [("a", 3), ("x", 1), ("y", 1)]
+
+
+@pytest.mark.parametrize("kind", [LiveRollups, SlidingVisitors, VisitorSessions])
+def test_a_small_batch_leaves_the_files_of_other_days_alone(spark, feed, kind):
+    job = {
+        LiveRollups: lambda: kind(RollupStore(spark, feed.root, by_day=True), keys(spark, ACME)),
+        SlidingVisitors: lambda: kind(spark, feed.root, keys(spark, ACME)),
+        VisitorSessions: lambda: kind(spark, feed.root),
+    }[kind]()
+
+    def files_of(day):
+        return {path for path in data_files(feed.root) if f"day_of_month={day}" in path.parts}
+
+    feed.deliver(job, "20170609", *(line(f"2017-06-0{day} 09:00:00", ACME, "a") for day in (5, 9)))
+    fifth, ninth = files_of(5), files_of(9)
+    feed.deliver(job, "20170610", line("2017-06-09 09:20:00", ACME, "a"))
+    assert fifth and files_of(5) == fifth and files_of(9) != ninth
+
+
+def test_lines_that_land_before_their_listing_wait_for_it(spark, feed):
+    listing = []
+    job = LineIngest(spark, feed.root, lambda: frame(spark, LISTING_SCHEMA, listing))
+    feed.source = spark.readStream.schema(LINE_SCHEMA).parquet(str(feed.landing))
+    rows = [(1, 0, HEADER), (1, 1, line("2017-06-05 09:00:00", ACME, "a")), (2, 0, "a note")]
+    pq.write_table(arrow_table(LINE_SCHEMA, rows), feed.landing / "early.parquet")
+    job.catch_up(feed.source)
+    assert (job.result().count(), job.parked.read().count()) == (0, 3)
+
+    listing += [(1, "log20170605.csv", at("2017-06-07")), (2, "notes", at("2017-06-07"))]
+    expected = [(1, None, 1, 0.0), (1, date(2017, 6, 5), 1, 100.0)]
+    job.catch_up(feed.source)
+    assert tuples(job.result()) == expected and job.parked.read().isEmpty()
+    feed.repeat_last_batch(job)
+    assert tuples(job.result()) == expected
 
 
 def test_each_line_is_appended_once_also_for_files_listed_later(spark, feed):
