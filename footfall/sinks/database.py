@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -56,19 +57,61 @@ class Database:
         writer = rows.write.format("jdbc").options(**self.options, dbtable=table)
         writer.mode("overwrite").save()
 
-    def read(self, table: str) -> DataFrame:
-        """Read a table in parallel, split by the last character of the company key."""
-        by_digit = [f"\"cik\" LIKE '%{digit}'" for digit in range(10)]
-        predicates = [*by_digit, f"NOT ({' OR '.join(by_digit)})"]
+    def read(self, table: str, cuts: Sequence[int] = ()) -> DataFrame:
+        """Read a table in parallel, in ranges of company keys that meet at rising `cuts`."""
+        keys = [f"'{cut:010d}'" for cut in cuts]
+        starts = ["1 = 1", *(f'"cik" >= {key}' for key in keys)]
+        stops = [*(f'"cik" < {key}' for key in keys), "1 = 1"]
+        predicates = [f"{start} AND {stop}" for start, stop in zip(starts, stops)]
         properties = {key: value for key, value in self.options.items() if key != "url"}
         return self.spark.read.jdbc(
             self.options["url"], table, predicates=predicates, properties=properties
         )
 
+    def add_index(self, table: str, columns: Sequence[str]) -> None:
+        """Index a table. The name is new, because an index keeps it when its table is renamed."""
+        quoted = ", ".join(f'"{column}"' for column in columns)
+        name = f"footfall_{uuid.uuid4().hex[:16]}"
+        with self._transaction() as connection:
+            _execute(connection, f"CREATE INDEX {name} ON {table} ({quoted})")
+
+    def swap_in(self, replacements: Mapping[str, str]) -> None:
+        """Give tables the names of those they replace, in one transaction."""
+        gateway = self.spark.sparkContext._gateway
+        sql = gateway.jvm.org.apache.spark.sql
+        dialect = sql.jdbc.JdbcDialects.get(self.options["url"])
+        no_schema = gateway.new_array(gateway.jvm.java.lang.String, 0)
+        with self._transaction() as connection:
+            as_stored = str.upper if connection.getMetaData().storesUpperCaseIdentifiers() else str
+            for served, replacement in replacements.items():
+                if _has_table(connection, as_stored(served)):
+                    _execute(connection, f"DROP TABLE {served}")
+                old, new = (
+                    sql.connector.catalog.Identifier.of(no_schema, as_stored(name))
+                    for name in (replacement, served)
+                )
+                _execute(connection, dialect.renameTable(old, new))
+
     def query(self, statement: str) -> DataFrame:
         """The result of a statement that the database itself evaluates."""
         return self.spark.read.format("jdbc").options(**self.options, query=statement).load()
 
+    @contextmanager
+    def _transaction(self) -> Iterator[Any]:
+        """A connection made as Spark's own are, which commits unless the block fails."""
+        jvm = self.spark.sparkContext._jvm
+        sql = jvm.org.apache.spark.sql
+        settings = jvm.PythonUtils.toScalaMap({**self.options, "dbtable": "unused"})
+        options = sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connect = sql.jdbc.JdbcDialects.get(self.options["url"]).createConnectionFactory(options)
+        with closing(connect.apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            finally:
+                connection.rollback()
+
 
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
@@ -87,3 +130,14 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         # Derby confirms that it has freed a database by raising an exception.
         with suppress(Py4JJavaError):
             context._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+
+def _execute(connection: Any, text: str) -> None:
+    with closing(connection.createStatement()) as statement:
+        statement.executeUpdate(text)
+
+
+def _has_table(connection: Any, table: str) -> bool:
+    catalogue = connection.getMetaData()
+    with closing(catalogue.getTables(None, connection.getSchema(), table, None)) as found:
+        return found.next()
