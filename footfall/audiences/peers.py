@@ -26,22 +26,18 @@ def mutual_peer_groups(visits: DataFrame, closest: int = 3) -> DataFrame:
     return groups.toDF("cik", "group_cik", "group_size")
 
 
-def attention_sectors(visits: DataFrame, min_shared: int = 2) -> tuple[DataFrame, float]:
+def attention_sectors(visits: DataFrame) -> tuple[DataFrame, float]:
     """Communities of companies that the same visitors read, and the modularity that they reach.
 
-    Two companies are linked, by the similarity of their audiences, if they share `min_shared`
-    visitors; a single one may be a robot that reads everything. A community is named after its
-    most visited company, and an unlinked company is a community of one.
+    Every shared visitor links two companies. A reader of k companies adds 1 / (k - 1) to each of
+    their pairs (Newman, 2001), so a robot that reads everything weighs no more on a company than
+    anyone else. A community is named after its most visited company, and an unlinked company is a
+    community of one.
     """
     audiences = Audiences.of(visits)
-    links = (
-        audiences.pairs()
-        .where(F.col("shared_visitors") >= min_shared)
-        .select("company", "peer", F.ceil(F.col("similarity") * 1_000_000))
-        .toDF("src", "dst", "weight")
-    )
+    links = audiences.overlap_rows(damped=True).select("company", "peer", "shared")
+    members, modularity = communities(links.toDF("node", "peer", "weight"))
     companies = audiences.companies.withColumnRenamed("company", "node")
-    members, modularity = communities(companies.select("node"), links)
     community = Window.partitionBy("community")
     sectors = members.join(companies, "node").select(
         "cik",

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE, epoch_seconds
-from footfall.functions.columns import single_bit
 from footfall.functions.vectors import dot
 from footfall.sinks.scratch import materialize_measured
 from footfall.sources.access_log import is_declared_crawler
@@ -30,9 +29,8 @@ def behaviour(visits: DataFrame) -> DataFrame:
         return F.count_if(condition) / F.count("*")
 
     def variety(values: Column | str) -> Column:
-        # The values are hashed to the bits of one number. That tells few from many, and unlike
-        # several distinct counts it needs no copies of the rows.
-        return F.log(F.bit_count(F.bit_or(single_bit(F.pmod(F.hash(values), F.lit(64))))))
+        # Unlike several exact distinct counts, sketches need no copies of the rows.
+        return F.log1p(F.approx_count_distinct(values, rsd=0.1))
 
     features = [
         F.log(F.count("*")),

@@ -22,8 +22,18 @@ def embed_companies(visits: DataFrame, dimensions: int = 32, context: int = 3) -
     """An `embedding` of length 1 for each company read within `context` requests of another.
 
     The dot product of two embeddings is high for companies that are read in similar surroundings.
-    `contexts` counts the observations behind a vector.
+    `contexts` counts the observations behind a vector; a company without any has a null one.
     """
+    learnt = _learn_vectors(visits, dimensions, context)
+    return visits.select("cik").distinct().join(learnt, "cik", "left").fillna({"contexts": 0})
+
+
+def company_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A vector per tracked company, for similarity search and as input to other models."""
+    return embed_companies(Dataset(spark, sf_dir).reader_visits())
+
+
+def _learn_vectors(visits: DataFrame, dimensions: int, context: int) -> DataFrame:
     both_ways = F.array(
         F.struct(F.col("from_cik").alias("cik"), F.col("to_cik").alias("neighbour")),
         F.struct(F.col("to_cik").alias("cik"), F.col("from_cik").alias("neighbour")),
@@ -68,8 +78,3 @@ def embed_companies(visits: DataFrame, dimensions: int = 32, context: int = 3) -
     return materialize(
         lookup_join(vectors, companies, ["id"]).select("cik", "contexts", "embedding")
     )
-
-
-def company_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A vector per tracked company, for similarity search and as input to other models."""
-    return embed_companies(Dataset(spark, sf_dir).reader_visits())

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-import math
 from datetime import datetime
+from functools import partial, reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import time_literal
@@ -15,60 +15,35 @@ from footfall.operators.joins import lookup_join
 from footfall.operators.kernels import best_unread
 from footfall.operators.overlap import Audiences
 from footfall.operators.ranking import top_per_group
-from footfall.sinks.scratch import materialize
+from footfall.sinks.scratch import materialize, release
 from footfall.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
 
 
-def recommend(audiences: Audiences, n: int = 5, cells_per_task: int = 1 << 24) -> DataFrame:
+def recommend(audiences: Audiences, n: int = 5, cells_per_block: int = 1 << 24) -> DataFrame:
     """Each visitor's `n` best unread companies as (ip, rank, cik).
 
     Every company is scored for every visitor, as a product of the readings with the matrix of
-    shared visitors. A task gets one shard of visitors and a block of that matrix's columns with at
-    most `cells_per_task` cells, and passes on only each visitor's best `n`.
+    shared visitors. That matrix goes to each executor once, in blocks of columns with at most
+    `cells_per_block` cells (64 MiB), one after another. One block holds a list of 4,096 companies.
     """
-    count, shards = audiences.company_count, audiences.shards
-    width = max(1, cells_per_task // max(count, 1))
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(max(1, math.ceil(count / width)) - 1)))
-
-    before = F.size(F.filter("peer", lambda peer: peer < F.col("block") * width))
-    through = F.size(F.filter("peer", lambda peer: peer < (F.col("block") + 1) * width))
-    follow = F.transform("shared", lambda shared: (shared / F.col("audience")).cast("float"))
-    columns = (
-        audiences.overlap_rows()
-        .withColumn("follow", follow)
-        .withColumn("block", blocks)
-        .select(
-            "block",
-            "company",
-            "audience",
-            F.slice("peer", before + 1, through - before).alias("peer"),
-            F.slice("follow", before + 1, through - before).alias("follow"),
-        )
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    )
-    # New aliases keep Spark from confusing the two sides of the cogroup, which share a source.
-    readings = audiences.readings.select(
-        F.col("ip").alias("ip"),
-        F.col("company").alias("company"),
-        F.pmod(F.hash("ip"), F.lit(shards)).alias("shard"),
-        blocks.alias("block"),
-    )
-
-    def score_tile(key: tuple, shard: pa.Table, overlaps: pa.Table) -> pa.Table:
-        start = key[1].as_py() * width
-        return best_unread(range(start, min(start + width, count)), n, shard, overlaps)
-
-    def tiles(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(shards, "shard").groupBy("shard", "block")
-
-    scored = (
-        tiles(readings)
-        .cogroup(tiles(columns))
-        .applyInArrow(score_tile, "ip string, company int, score float")
-    )
-    best = top_per_group(scored, ["ip"], [F.desc("score"), "company"], n)
+    count = audiences.company_count
+    width = max(1, cells_per_block // max(count, 1))
+    overlaps = materialize(audiences.overlap_rows())
+    # The tracked list bounds a visitor's basket.
+    read = F.sort_array(F.collect_list("company")).alias("basket")
+    baskets = audiences.readings.repartition(audiences.shards, "ip").groupBy("ip").agg(read)
+
+    scored = []
+    for start in range(0, max(count, 1), width):
+        block = range(start, min(start + width, count))
+        matrix = overlaps.sparkSession.sparkContext.broadcast(_follow_rates(overlaps, block))
+        score = partial(best_unread, matrix, start, n)
+        scored.append(materialize(baskets.mapInArrow(score, "ip string, company int, score float")))
+        matrix.destroy()
+    release(overlaps)
+    best = top_per_group(reduce(DataFrame.union, scored), ["ip"], [F.desc("score"), "company"], n)
     return lookup_join(best, audiences.companies, ["company"]).select("ip", "rank", "cik")
 
 
@@ -118,3 +93,24 @@ def company_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     log.info("suggestions that were read later: %s", hits)
     return suggestions
+
+
+def _follow_rates(overlaps: DataFrame, block: range) -> tuple[np.ndarray, np.ndarray]:
+    """For a block of companies: the share of each company's readers that they have, and of all.
+
+    A company's rate for itself is minus infinity, so that it is never suggested to its readers.
+    """
+    before, through = (
+        F.size(F.filter("peer", lambda peer: peer < end)) for end in (block.start, block.stop)
+    )
+    peer, shared = (F.slice(name, before + 1, through - before) for name in ("peer", "shared"))
+    rate = F.transform(shared, lambda visitors: (visitors / F.col("audience")).cast("float"))
+    rows = overlaps.select("company", "audience", peer.alias("peer"), rate.alias("rate")).toArrow()
+
+    rates, audiences = np.zeros((len(rows), len(block)), np.float32), np.zeros(len(rows))
+    for batch in rows.to_batches():
+        owners = np.repeat(batch["company"].to_numpy(), batch["peer"].value_lengths())
+        rates[owners, batch["peer"].flatten().to_numpy() - block.start] = batch["rate"].flatten()
+        audiences[batch["company"].to_numpy()] = batch["audience"]
+    rates[block, range(len(block))] = -np.inf
+    return rates, (audiences[block] / max(audiences.sum(), 1)).astype(np.float32)

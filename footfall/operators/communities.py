@@ -1,102 +1,90 @@
-"""Communities of a weighted graph, by the Louvain method (Blondel et al., 2008) in joins.
+"""Communities of a dense weighted graph, by the Louvain method (Blondel et al., 2008).
 
 In each sweep, all nodes work out at once which neighbouring community would raise the modularity
-most. Only some of them, drawn by a hash, then move, so that neighbours do not keep trading places.
+most. Only some of them, drawn at random, then move, so that neighbours do not keep trading places.
 When sweeps stop helping, each community becomes one node and the same is done on that graph.
+
+The edges stay in the cluster as one row of arrays per node. Like the centres in k-means, the split
+itself, one number per node, goes out with each sweep, which is a single job without a shuffle. That
+suits graphs of few nodes and many edges, such as that of the tracked companies.
 """
 
 from __future__ import annotations
 
-import itertools
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.graphs import pinned_edges
 from footfall.operators.joins import lookup_join
-from footfall.sinks.scratch import materialize, materialize_measured
+from footfall.operators.kernels import best_moves
+from footfall.sinks.scratch import materialize, materialize_measured, release
 
-_SMALLEST_GAIN = 0.002
+_MOST_NODES = 1_000_000
+_SMALLEST_GAIN = 0.001
+_MOVING_SHARE = 2 / 3
+_MOVES_SCHEMA = "node int, best int, gain double, modularity double"
 
 
-def communities(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, float]:
-    """Each `node` with its `community`, named after some member, and the split's modularity.
+def communities(adjacency: DataFrame, seed: int = 0) -> tuple[DataFrame, float]:
+    """Each `node` with the number of its `community`, and the split's modularity.
 
-    `edges` (src, dst, weight) lists each link in both directions and has no loops. The weights are
-    integers, so that sums, and with them the result, do not depend on partitioning.
+    `adjacency` has one row for each node, numbered from 0, with the arrays `peer` and `weight`. It
+    lists each link at both ends. The weights are integers, so that sums, and with them the result,
+    do not depend on partitioning.
     """
-    # Every node gets a loop, which later holds the weight inside a merged community.
-    loops = nodes.select(
-        F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("weight")
-    )
-    graph, totals = materialize_measured(edges.unionByName(loops), weight=F.sum("weight"))
-    members = nodes.select("node", F.col("node").alias("community"))
-    if not totals["weight"]:
-        return members, 0.0
-
+    spark = adjacency.sparkSession
+    graph, totals = materialize_measured(adjacency, nodes=F.count("*"))
+    if totals["nodes"] > _MOST_NODES:
+        raise ValueError(f"a split of {totals['nodes']} nodes is too large to send to every task")
+    members, random = np.arange(totals["nodes"]), np.random.default_rng(seed)
     while True:
-        moved, before, after = _move_nodes(graph, float(totals["weight"]))
-        members = materialize(_renamed(members, "community", moved))
+        split, before, after = _move_nodes(graph, random)
+        members = split[members]
         if after - before < _SMALLEST_GAIN:
-            return members.select("node", "community"), after
-        merged = _renamed(_renamed(graph, "src", moved), "dst", moved)
-        graph = materialize(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+            release(graph)
+            return _as_frame(spark, members), after
+        finer, graph = graph, materialize(_contracted(graph, _as_frame(spark, split)))
+        release(finer)
 
 
-def _move_nodes(graph: DataFrame, total: float) -> tuple[DataFrame, float, float]:
+def _move_nodes(graph: DataFrame, random: np.random.Generator) -> tuple[np.ndarray, float, float]:
     """The best split that sweeps find from single nodes, and the modularity before and after."""
-    strengths = graph.withColumn("strength", F.sum("weight").over(Window.partitionBy("src")))
-    with pinned_edges(strengths, "src") as edges:
-        alone = edges.where(F.col("src") == F.col("dst")).select("src", "dst", "strength")
-        split = materialize(alone.toDF("node", "community", "community_strength"))
-        tried = []
-        for sweep in itertools.count():
-            following, measured = materialize_measured(
-                _sweep(edges, split, total, sweep),
-                modularity=F.sum("modularity"),
-                gain=F.sum("gain"),
-            )
-            tried.append((measured["modularity"], split))
-            stalled = sweep >= 3 and tried[-1][0] - tried[-4][0] < 3 * _SMALLEST_GAIN
-            if stalled or measured["gain"] < _SMALLEST_GAIN:
-                break
-            split = following
-    modularity, best = max(tried, key=lambda entry: entry[0])
-    return best.select("node", "community"), tried[0][0], modularity
-
-
-def _sweep(edges: DataFrame, split: DataFrame, total: float, seed: int) -> DataFrame:
-    """The next split, with each node's part in the old `modularity` and its possible `gain`."""
-    candidates = split.select(F.col("node").alias("dst"), "community", "community_strength")
-    links = (
-        lookup_join(edges, candidates, ["dst"])
-        .groupBy("src", "strength", "community", "community_strength")
-        .agg(
-            F.sum("weight").alias("link"),
-            F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))).alias("loop"),
-        )
-    )
-    own, share = F.col("loop").isNotNull(), F.col("strength") / total
-    surplus = (F.col("link") - share * F.col("community_strength")) / total
-    surplus_alone = (F.col("loop") - share * F.col("strength")) / total
-    pull = F.when(own, surplus - surplus_alone).otherwise(surplus)
-    option = F.struct(pull.alias("pull"), own.alias("own"), "community", surplus.alias("surplus"))
-    choices = links.groupBy(F.col("src").alias("node"), "strength").agg(
-        F.max(option).alias("best"), F.max(F.when(own, option)).alias("current")
+    total = F.aggregate("weight", F.lit(0.0), lambda total, weight: total + weight).alias("total")
+    strength = graph.select("node", total).toArrow().sort_by("node")["total"].to_numpy()
+    split, tried = np.arange(len(strength)), []
+    if not strength.any():
+        return split, 0.0, 0.0
+    while True:
+        sweep = partial(best_moves, split, np.bincount(split, strength))
+        moves = graph.mapInArrow(sweep, _MOVES_SCHEMA).toArrow().sort_by("node")
+        tried.append((float(moves["modularity"].to_numpy().sum()), split))
+        stalled = len(tried) > 3 and tried[-1][0] - tried[-4][0] < 3 * _SMALLEST_GAIN
+        if stalled or moves["gain"].to_numpy().sum() < _SMALLEST_GAIN:
+            modularity, best = max(tried, key=lambda entry: entry[0])
+            return best, tried[0][0], modularity
+        moving = random.random(len(split)) < _MOVING_SHARE
+        split = np.unique(np.where(moving, moves["best"], split), return_inverse=True)[1]
+
+
+def _contracted(graph: DataFrame, split: DataFrame) -> DataFrame:
+    """The graph of the communities. The weight inside one becomes a loop."""
+    # A loop without weight keeps an unlinked node in the graph.
+    loop = F.struct(F.col("node").alias("peer"), F.lit(0).cast("bigint").alias("weight"))
+    links = F.inline(F.array_append(F.arrays_zip("peer", "weight"), loop))
+    edges = lookup_join(graph, split, ["node"]).select(F.col("community").alias("own"), links)
+    return (
+        lookup_join(edges, split.toDF("peer", "community"), ["peer"])
+        .groupBy(F.col("own").alias("node"), F.col("community").alias("peer"))
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("peer", "weight")).alias("links"))
+        .select("node", "links.peer", "links.weight")
     )
-    may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(3)) > 0
-    return choices.select(
-        "node",
-        "strength",
-        F.when(may_move, F.col("best.community"))
-        .otherwise(F.col("current.community"))
-        .alias("community"),
-        F.col("current.surplus").alias("modularity"),
-        (2 * (F.col("best.pull") - F.col("current.pull"))).alias("gain"),
-    ).withColumn("community_strength", F.sum("strength").over(Window.partitionBy("community")))
-
-
-def _renamed(rows: DataFrame, column: str, split: DataFrame) -> DataFrame:
-    """`rows` with the node in `column` replaced by its community."""
-    joined = lookup_join(rows, split.toDF(column, "renamed"), [column])
-    return joined.drop(column).withColumnRenamed("renamed", column)
+
+
+def _as_frame(spark: SparkSession, split: np.ndarray) -> DataFrame:
+    table = pa.table({"node": np.arange(len(split)), "community": split})
+    return spark.createDataFrame(table, "node int, community int")

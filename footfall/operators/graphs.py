@@ -1,4 +1,4 @@
-"""What the iterative graph operators share."""
+"""Keeping a graph's edges in place while an algorithm iterates over them."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sinks.scratch import materialize_measured
+from footfall.sinks.scratch import materialize_measured, release
 
 _EDGES_PER_PARTITION = 100_000
 
@@ -30,3 +30,4 @@ def pinned_edges(edges: DataFrame, end: str) -> Iterator[DataFrame]:
         yield pinned
     finally:
         pinned.unpersist()
+        release(written)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -24,6 +24,7 @@ OVERLAP_SCHEMA = (
 )
 
 _CELLS_PER_STEP = 1 << 20
+_WHOLE_VISITOR = 1 << 20
 
 
 class OverlapRow(NamedTuple):
@@ -36,8 +37,11 @@ class OverlapRow(NamedTuple):
     shared: np.ndarray
 
 
-def multiply_shard(batches: Batches) -> Batches:
-    """The overlap rows of one shard of visitors, from their (ip, company, audience) readings."""
+def multiply_shard(damped: bool, batches: Batches) -> Batches:
+    """The overlap rows of one shard of visitors, from their (ip, company, audience) readings.
+
+    If `damped`, a reader of k companies adds 1 / (k - 1) to each pair, in units of 2 ** -20.
+    """
     readings = _whole(batches)
     if readings is None:
         return
@@ -50,9 +54,12 @@ def multiply_shard(batches: Batches) -> Batches:
     sizes = np.bincount(visitor)
     starts = np.cumsum(sizes) - sizes
     readers = np.split(visitor[np.argsort(column)], np.cumsum(np.bincount(column))[:-1])
+    shares = np.ceil(_WHOLE_VISITOR / np.maximum(sizes - 1, 1))
 
     def row(index: int, members: np.ndarray) -> OverlapRow:
-        shared = np.bincount(baskets[_concatenated_ranges(starts[members], sizes[members])])
+        weights = np.repeat(shares[members], sizes[members]) if damped else None
+        also_read = baskets[_concatenated_ranges(starts[members], sizes[members])]
+        shared = np.bincount(also_read, weights).astype(np.int64)
         shared[index] = 0
         peers = np.flatnonzero(shared)
         return OverlapRow(
@@ -81,42 +88,58 @@ def add_shards(company_count: int, closest: int | None, batches: Batches) -> Bat
     yield from _write_rows(total(parts) for _, parts in by_company)
 
 
-def best_unread(block: range, n: int, readings: pa.Table, overlaps: pa.Table) -> pa.Table:
-    """Each visitor's `n` best unread companies within one block of company numbers.
+def best_unread(matrix: Broadcast, first_company: int, n: int, batches: Batches) -> Batches:
+    """Each visitor's `n` best companies, given their (ip, basket), within one block of companies.
 
-    A company scores the sum, over the companies a visitor has read, of the share of their readers
-    who read it too (`follow`), plus its own share of all readings.
+    A company scores the sum of its rates over the basket, plus its own share of all readings.
     """
-    follow = np.zeros((overlaps.num_rows, len(block)), np.float32)
-    audiences = np.zeros(overlaps.num_rows)
-    audiences[overlaps["company"]] = overlaps["audience"]
-    peers, shares = (overlaps[name].combine_chunks() for name in ("peer", "follow"))
-    owners = np.repeat(overlaps["company"].to_numpy(), peers.value_lengths())
-    follow[owners, peers.flatten().to_numpy() - block.start] = shares.flatten()
-    follow[block, range(len(block))] = -np.inf
-    prior = (audiences[block] / audiences.sum()).astype(np.float32)
-
-    baskets = (
-        readings.sort_by("company")
-        .group_by("ip", use_threads=False)
-        .aggregate([("company", "list")])
-    )
-    n = min(n, len(block))
-    best = np.empty((baskets.num_rows, n), np.int32)
-    scores = np.empty((baskets.num_rows, n), np.float32)
-    for visitor, basket in enumerate(_lists(baskets["company_list"].combine_chunks())):
-        score = prior + follow[basket].sum(axis=0)
-        for place in range(n):
-            best[visitor, place] = choice = score.argmax()
-            scores[visitor, place], score[choice] = score[choice], -np.inf
-    visitors, places = np.nonzero(np.isfinite(scores))
-    return pa.table(
-        {
-            "ip": baskets["ip"].take(visitors),
-            "company": best[visitors, places] + block.start,
-            "score": scores[visitors, places],
-        }
-    )
+    rates, prior = matrix.value
+    at_once = max(1, _CELLS_PER_STEP // max(len(prior), 1))
+    for batch in batches:
+        # With the largest baskets first, those that have a k-th reading are a chunk's first rows.
+        batch = batch.take(np.argsort(-batch["basket"].value_lengths().to_numpy()))
+        for chunk in (batch.slice(start, at_once) for start in range(0, len(batch), at_once)):
+            sizes, read = chunk["basket"].value_lengths().to_numpy(), chunk["basket"].flatten()
+            starts, read = np.cumsum(sizes) - sizes, read.to_numpy()
+            scores = np.tile(prior, (len(chunk), 1))
+            for step, readers in enumerate(np.searchsorted(-sizes, -np.arange(sizes[0]))):
+                scores[:readers] += rates[read[starts[:readers] + step]]
+
+            visitors = np.arange(len(chunk))
+            for _ in range(min(n, len(prior))):
+                best = scores.argmax(axis=1).astype(np.int32)
+                score, scores[visitors, best] = scores[visitors, best], -np.inf
+                found = {"ip": chunk["ip"], "company": best + first_company, "score": score}
+                yield pa.record_batch(found).filter(np.isfinite(score))
+
+
+def best_moves(community: np.ndarray, strengths: np.ndarray, batches: Batches) -> Batches:
+    """For each (node, peer, weight) row, the community whose joining raises the modularity most.
+
+    `strengths` is the weight of all edges of each community. Also returns that `gain`, and the
+    node's part in the present `modularity`.
+    """
+    total, size = strengths.sum(), len(strengths)
+    at_once = max(1, _CELLS_PER_STEP // size)
+    for batch in batches:
+        for chunk in (batch.slice(start, at_once) for start in range(0, len(batch), at_once)):
+            node, rows = chunk["node"].to_numpy(), np.arange(len(chunk))
+            peer, weight = (chunk[name].flatten().to_numpy() for name in ("peer", "weight"))
+            row = np.repeat(rows, chunk["peer"].value_lengths())
+            links = np.bincount(row * size + community[peer], weight, len(chunk) * size)
+            links = links.reshape(len(chunk), size)
+            loop = np.bincount(row, weight * (peer == node[row]), len(chunk))
+            strength, own = links.sum(axis=1), community[node]
+
+            surplus = (links - np.outer(strength / total, strengths)) / total
+            stay = surplus[rows, own] - (loop - strength * strength / total) / total
+            pull = np.where(links > 0, surplus, -np.inf)
+            pull[rows, own] = stay
+            best = np.where(pull.max(axis=1) > stay, pull.argmax(axis=1), own).astype(np.int32)
+            gain = 2 * (pull[rows, best] - stay)
+            yield pa.record_batch(
+                {"node": node, "best": best, "gain": gain, "modularity": surplus[rows, own]}
+            )
 
 
 def correlate_tile(threshold: float, rows: pa.Table, columns: pa.Table) -> pa.Table:

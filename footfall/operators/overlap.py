@@ -51,45 +51,35 @@ class Audiences:
         readings = lookup_join(pairs, companies, ["cik"]).drop("cik")
         return cls(companies, readings, totals["companies"], shards)
 
-    def overlap_rows(self, closest: int | None = None) -> DataFrame:
+    def overlap_rows(self, closest: int | None = None, damped: bool = False) -> DataFrame:
         """One row per company, with arrays of its peers, their audiences and the shared visitors.
 
         With `closest`, only that many are kept: those most similar, then first by key, in order.
+        If `damped`, `shared` is a weight to which a visitor adds less the more companies they read.
         """
         add_shards = partial(kernels.add_shards, self.company_count, closest)
         return (
             self.readings.repartition(self.shards, "ip")
-            .mapInArrow(kernels.multiply_shard, kernels.OVERLAP_SCHEMA)
+            .mapInArrow(partial(kernels.multiply_shard, damped), kernels.OVERLAP_SCHEMA)
             .repartition(self.shards, "company")
             .sortWithinPartitions("company")
             .mapInArrow(add_shards, kernels.OVERLAP_SCHEMA)
         )
 
-    def pairs(self, closest: int | None = None) -> DataFrame:
-        """`overlap_rows` as (company, rank, peer, shared_visitors, similarity).
+    def closest_peers(self, n: int) -> DataFrame:
+        """Each company's `n` most similar peers: cik, rank, peer_cik, shared_visitors, similarity.
 
-        The similarity of two audiences is their intersection divided by their union. `rank` is the
-        peer's position in its row, which is by similarity if `closest` is given.
+        The similarity of two audiences is their intersection divided by their union.
         """
         cells = F.posexplode(F.arrays_zip("peer", "peer_audience", "shared")).alias("place", "cell")
-        shared = F.col("cell.shared")
-        either = F.col("audience") + F.col("cell.peer_audience") - shared
-        return (
-            self.overlap_rows(closest)
-            .select("company", "audience", cells)
-            .select(
-                "company",
-                (F.col("place") + 1).alias("rank"),
-                "cell.peer",
-                shared.alias("shared_visitors"),
-                (shared / either).alias("similarity"),
-            )
-        )
-
-    def closest_peers(self, n: int) -> DataFrame:
-        """Each company's `n` most similar `pairs`, under their keys `cik` and `peer_cik`."""
+        pairs = self.overlap_rows(n).select("company", "audience", cells).select("*", "cell.*")
         keys = self.companies.select("company", "cik")
-        keyed = lookup_join(self.pairs(n), keys, ["company"])
+        keyed = lookup_join(pairs, keys, ["company"])
+        either = F.col("audience") + F.col("peer_audience") - F.col("shared")
         return lookup_join(keyed, keys.toDF("peer", "peer_cik"), ["peer"]).select(
-            "cik", "rank", "peer_cik", "shared_visitors", "similarity"
+            "cik",
+            (F.col("place") + 1).alias("rank"),
+            "peer_cik",
+            F.col("shared").alias("shared_visitors"),
+            (F.col("shared") / either).alias("similarity"),
         )

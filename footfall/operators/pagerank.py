@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.graphs import pinned_edges
 from footfall.operators.joins import fits_broadcast
-from footfall.sinks.scratch import materialize_measured
+from footfall.sinks.scratch import materialize_measured, release
 
 _STEPS_PER_CHECK = 6
 
@@ -36,6 +36,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
     with pinned_edges(
         edges.select("src", "dst", share.alias("share")).unionByName(loops), "dst"
     ) as links:
+        superseded: list[DataFrame] = []
         while True:
             for _ in range(_STEPS_PER_CHECK):
                 scores = _step(links, F.broadcast(scores) if small else scores, damping)
@@ -45,6 +46,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -
                 growth=F.sum(F.col("x") - F.col("previous")),
                 change=F.max(F.abs(F.col("x") - F.col("previous"))),
             )
+            release(*superseded)
+            superseded = [scores]
             if step["change"] <= tolerance / 2:
                 return scores.select("node", (F.col("x") / step["total"]).alias("score"))
             # Jump to the scale at which the total stops growing, which it would approach slowly.

@@ -1,5 +1,6 @@
 """The models on made-up logs with a known pattern: what they find, and what they must not see."""
 
+from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 from random import Random
@@ -8,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.learning.crawlers import score_crawlers
+from footfall.audiences.peers import attention_sectors
+from footfall.learning.crawlers import behaviour, score_crawlers
 from footfall.learning.embeddings import embed_companies
 from footfall.learning.forecast import forecast_visitors
 from footfall.learning.recommendations import recommend, recommend_as_of
@@ -35,7 +37,30 @@ def test_suggestions_stay_in_the_sector_however_the_work_is_split(sector_visits)
     audiences = Audiences.of(sector_visits)
     suggestions = tuples(recommend(audiences, n=3))
     assert len(suggestions) == 360 and all(ip[0] == cik[0] for ip, _, cik in suggestions)
-    assert tuples(recommend(audiences, n=3, cells_per_task=80)) == suggestions
+    assert tuples(recommend(audiences, n=3, cells_per_block=120)) == suggestions
+
+
+def test_suggestions_equal_a_direct_computation(spark):
+    read = np.random.default_rng(3).random((60, 14)) < np.linspace(0.1, 1, 60)[:, None]
+    rows = [("2017-05-05", f"{cik:02}", f"{ip:02}") for ip, cik in zip(*read.nonzero())]
+    audience = read.sum(axis=0)
+    scores = read @ (read.T.astype(int) @ read / audience[:, None]) + audience / audience.sum()
+    found = defaultdict(list)
+    for ip, _, cik in tuples(recommend(Audiences.of(visits(spark, rows)))):
+        assert not read[int(ip), int(cik)]
+        found[int(ip)].append(scores[int(ip), int(cik)])
+    for ip in np.flatnonzero(read.any(axis=1)):
+        assert found[ip] == pytest.approx(sorted(scores[ip][~read[ip]], reverse=True)[:5])
+
+
+def test_sectors_use_single_links_and_withstand_a_robot(spark, sector_visits):
+    companies = [f"{sector}{number}" for sector in "abc" for number in range(6)] + ["d0", "d1"]
+    others = [("2017-05-05", cik, "robot") for cik in companies]
+    others += [("2017-05-05", cik, f"{cik[0]}-only-reader") for cik in ("d0", "d1", "e0", "e1")]
+    sectors, _ = attention_sectors(sector_visits.union(visits(spark, others)))
+    members = tuples(sectors, "cik", "community_cik")
+    assert all(cik[0] == leader[0] for cik, leader in members)
+    assert len({leader for _, leader in members}) == 5
 
 
 def test_hits_are_counted_for_the_model_and_for_the_guess(spark):
@@ -84,6 +109,14 @@ def test_held_out_labels_do_not_change_the_scores(spark):
     assert (area, area_if_lying) == (1, 0)
 
 
+def test_features_tell_many_documents_from_very_many(spark):
+    rows = [request("2017-06-05 09:00:00", ACME, ip) for ip in ("1000", "100000")]
+    documents = F.sequence(F.lit(1), F.col("ip").cast("int")).cast("array<string>")
+    log = log_rows(spark, {"log20170605.csv": rows}).withColumn("accession", F.explode(documents))
+    for ip, features in tuples(behaviour(requests_of(log)), "ip", "features"):
+        assert np.exp(features[2]) == pytest.approx(int(ip), rel=0.3)
+
+
 def test_without_a_declared_crawler_nobody_is_suspected(spark):
     rows = log_rows(spark, {"log20170605.csv": [request("2017-06-05 09:00:00", ACME, "a")]})
     scores, area = score_crawlers(requests_of(rows), F.lit(False))
@@ -103,6 +136,7 @@ def test_companies_read_at_the_same_hours_share_a_cluster(spark):
     assert {cluster for _, cluster in clusters} == {0, 1, 2, 3}
 
 
-@pytest.mark.parametrize("model", [embed_companies, rhythm_clusters])
-def test_too_little_to_learn_from_gives_no_rows(spark, model):
-    assert model(visits(spark, [("2017-06-05", ACME, "a")])).isEmpty()
+def test_a_single_visit_gives_no_cluster_and_no_vector(spark):
+    visit = visits(spark, [("2017-06-05", ACME, "a")])
+    assert rhythm_clusters(visit).isEmpty()
+    assert tuples(embed_companies(visit)) == [(ACME, 0, None)]
