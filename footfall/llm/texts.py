@@ -26,13 +26,17 @@ def text_bytes(text: Column | str = "text") -> Column:
     return whole_text(text).cast("binary")
 
 
-def portions(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The whole texts of a batch, in order, about a megabyte at a time to bound working memory."""
+def portion_slices(texts: pa.Array, size: int = _BYTES_AT_ONCE) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts of about `size` bytes, to bound working memory."""
     sizes = pc.binary_length(texts).to_numpy()
-    portion = (np.cumsum(sizes) - sizes) // _BYTES_AT_ONCE
+    portion = (np.cumsum(sizes) - sizes) // size
     starts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
-    for start, stop in zip(starts, [*starts[1:], len(texts)]):
-        yield texts[start:stop].to_pylist()
+    return map(slice, starts, [*starts[1:], len(texts)])
+
+
+def portions(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts of a batch, in order, about a megabyte at a time."""
+    return (texts[portion].to_pylist() for portion in portion_slices(texts))
 
 
 def each_text(texts: pa.Array) -> Iterator[bytes]:

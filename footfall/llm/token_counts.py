@@ -1,81 +1,26 @@
-"""How many word pieces each text has, without building the pieces.
-
-A word is split greedily, longest piece first. Done naively, that takes time quadratic in the word's
-length. A trie with failure links (Song et al., "Fast WordPiece Tokenization", 2021) reads each byte
-once, and where that method stores the pieces that a failure completes, this one stores how many.
-"""
+"""How many word pieces each text has, without building the pieces."""
 
 from __future__ import annotations
 
 import base64
 import os
 from collections.abc import Iterable
-from dataclasses import dataclass
-from functools import lru_cache
+from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm.corpus import read_table
-from footfall.llm.texts import each_text, text_bytes
+from footfall.llm.piece_automaton import WORD_START, PieceAutomaton
+from footfall.llm.texts import portion_slices, text_bytes
 from footfall.operators.kernels import Batches
 
-WORD_START = b" "
-
 _DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-_REMEMBERED_WORDS = 1 << 18
-_REMEMBERED_WORD_BYTES = 64
-_ROOT = 0
-_NO_NODE = -1
-
-
-@dataclass(frozen=True)
-class PieceAutomaton:
-    """A vocabulary's trie. `edges` is keyed by `node << 8 | byte`.
-
-    Where a node has no edge for the next byte, `popped[node]` pieces are complete, and matching
-    goes on at `failure[node]`, which spells what is left after them.
-    """
-
-    edges: dict[int, int]
-    failure: list[int]
-    popped: list[int]
-
-    @classmethod
-    def of(cls, vocabulary: Iterable[bytes]) -> PieceAutomaton:
-        """Build it from pieces, of which those that begin a word start with `WORD_START`."""
-        pieces = set(vocabulary)
-        prefixes = {piece[:length] for piece in pieces for length in range(1, len(piece) + 1)}
-        nodes, edges, failure, popped = {b"": _ROOT}, {}, [_NO_NODE], [0]
-        for prefix in sorted(prefixes, key=lambda prefix: (len(prefix), prefix)):
-            parent, byte = nodes[prefix[:-1]], prefix[-1]
-            nodes[prefix] = edges[parent << 8 | byte] = len(failure)
-            if prefix in pieces:
-                target, count = _ROOT, 1
-            else:
-                rest, count = failure[parent], popped[parent]
-                while rest != _NO_NODE and rest << 8 | byte not in edges:
-                    rest, count = failure[rest], count + popped[rest]
-                target = edges.get(rest << 8 | byte, _NO_NODE)
-            failure.append(target)
-            popped.append(count)
-        return cls(edges, failure, popped)
-
-    def count(self, word: bytes) -> int:
-        """The number of pieces of a word; 0 if greedy matching cannot spell it."""
-        edges, failure, popped = self.edges, self.failure, self.popped
-        node, pieces = _ROOT, 0
-        for byte in WORD_START + word:
-            while (child := edges.get(node << 8 | byte)) is None:
-                node, pieces = failure[node], pieces + popped[node]
-                if node == _NO_NODE:
-                    return 0
-            node = child
-        while node not in (_ROOT, _NO_NODE):
-            node, pieces = failure[node], pieces + popped[node]
-        return pieces if node == _ROOT else 0
+_BYTES_AT_ONCE = 4 << 20
 
 
 def read_vocabulary(path: str | None = None) -> list[bytes]:
@@ -103,27 +48,9 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[bytes]) -> DataFrame:
     Words are split at ASCII white space. One that the vocabulary cannot spell is a single unknown
     token, however long. Null and empty texts have no tokens; null and repeated ids pass through.
     """
-    automaton = PieceAutomaton.of(vocabulary)
-
-    def count_batches(batches: Batches) -> Batches:
-        count, remembered = automaton.count, lru_cache(_REMEMBERED_WORDS)(automaton.count)
-        for batch in batches:
-            totals = {"n_words": [], "n_tokens": [], "n_unknown": []}
-            for text in each_text(batch["text"]):
-                pieces = [
-                    remembered(word) if len(word) <= _REMEMBERED_WORD_BYTES else count(word)
-                    for word in text.split()
-                ]
-                unknown = pieces.count(0)
-                totals["n_words"].append(len(pieces))
-                totals["n_tokens"].append(sum(pieces) + unknown)
-                totals["n_unknown"].append(unknown)
-            columns = {name: pa.array(values, pa.int64()) for name, values in totals.items()}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
-
     texts = docs.select(docs["doc_id"].cast("bigint"), text_bytes().alias("text"))
     schema = "doc_id bigint, n_words bigint, n_tokens bigint, n_unknown bigint"
-    return texts.mapInArrow(count_batches, schema)
+    return texts.mapInArrow(partial(_count_batches, PieceAutomaton.of(vocabulary)), schema)
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,6 +58,24 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return count_tokens(read_table(spark, sf_dir, "documents"), read_vocabulary())
 
 
+def _count_batches(automaton: PieceAutomaton, batches: Batches) -> Batches:
+    """Walk each distinct word of some megabytes of text once, and add up the counts per text."""
+    for batch in batches:
+        for rows in (batch[portion] for portion in portion_slices(batch["text"], _BYTES_AT_ONCE)):
+            split = pc.ascii_split_whitespace(rows["text"].cast(pa.string(), safe=False))
+            words = split.flatten().cast(pa.binary()).dictionary_encode()
+            # Splitting leaves an empty string where a text is empty or has white space at an end.
+            is_word = pc.binary_length(words.dictionary).to_numpy() > 0
+            pieces = automaton.count(words.dictionary)
+            per_word = {"n_words": 1, "n_tokens": np.maximum(pieces, 1), "n_unknown": pieces == 0}
+            occurrences, starts = words.indices.to_numpy(), split.offsets.to_numpy()[:-1]
+            totals = {
+                name: np.add.reduceat((values * is_word)[occurrences], starts, dtype=np.int64)
+                for name, values in per_word.items()
+            }
+            yield pa.record_batch({"doc_id": rows["doc_id"], **totals})
+
+
 def _sentence_pieces(file: Path) -> Iterable[bytes]:
     model = sentencepiece.SentencePieceProcessor(model_file=str(file))
     for index in range(len(model)):

@@ -3,17 +3,19 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
-from footfall.llm.token_counts import PieceAutomaton, count_tokens, read_vocabulary
+from footfall.llm.piece_automaton import PieceAutomaton
+from footfall.llm.token_counts import count_tokens, read_vocabulary
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose
 from tests.support.samples import tuples
 
 
-def greedy_pieces(word, vocabulary, longest=40):
+def greedy_pieces(word, vocabulary, longest):
     """The number of pieces of a word, or 0 if it cannot be spelled."""
     word, start, pieces = b" " + word, 0, 0
     while start < len(word):
@@ -25,11 +27,16 @@ def greedy_pieces(word, vocabulary, longest=40):
     return pieces
 
 
-@settings(database=None, deadline=None, max_examples=500)
-@given(st.sets(st.from_regex(rb" ?[ab]{0,4}", fullmatch=True)), st.text("ab", min_size=1))
-def test_the_automaton_counts_what_greedy_matching_builds(vocabulary, word):
-    count = PieceAutomaton.of(vocabulary).count(word.encode())
-    assert count == greedy_pieces(word.encode(), vocabulary)
+@settings(database=None, deadline=None, max_examples=200)
+@given(
+    st.sets(st.from_regex(rb" ?[ab]{0,4}", fullmatch=True)),
+    st.sampled_from([(), (b" ", b"a"), (b" ", b"a", b"b")]),
+    st.lists(st.from_regex(rb"[ab]{1,9}", fullmatch=True), max_size=5),
+)
+def test_the_automaton_counts_what_greedy_matching_builds(pieces, letters, words):
+    vocabulary, words = pieces.union(letters), [*words, b"".join(words) * 100 + b"a"]
+    counts = PieceAutomaton.of(vocabulary).count(pa.array(words))
+    assert counts.tolist() == [greedy_pieces(word, vocabulary, 5) for word in words]
 
 
 def test_a_word_piece_list_gives_the_librarys_counts(spark, tmp_path):
