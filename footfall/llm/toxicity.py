@@ -24,6 +24,7 @@ THRESHOLD = 0.3
 
 _WORD = r"[\p{L}\p{N}]++"
 _WORD_OR_GAP = rf"{_WORD}|[^\p{{L}}\p{{N}}]++"
+_STEM_LENGTH = 5
 _CUE_PRECISION = 0.95
 _LEAST_EVIDENCE = math.log(100)
 _LEAST_SHARE_OF_STRONGEST = 0.5
@@ -60,9 +61,9 @@ def mark_toxic_words(sample: DataFrame) -> DataFrame:
     """Turn labelled texts (text, label) into token examples (text, spans).
 
     A word's evidence is the log likelihood ratio of the labels of its texts: nearly all toxic,
-    against as toxic as any text. A word is marked, in toxic texts only, if its evidence is strong
-    and in some text not overshadowed by another word's. That leaves out the innocent words that
-    near copies of one toxic text share.
+    against as toxic as any text. Forms of one stem may pool theirs. A word is marked, in toxic
+    texts only, if its evidence is strong and in some text not overshadowed by another word's. That
+    leaves out the innocent words that near copies of one toxic text share.
     """
     texts = sample.withColumn("id", F.xxhash64("text"))
     [base_rate] = texts.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()
@@ -76,7 +77,7 @@ def mark_toxic_words(sample: DataFrame) -> DataFrame:
         math.log((1 - _CUE_PRECISION) / (1 - base_rate))
     )
     weighed = words_of(texts).groupBy("word").agg(F.sum(evidence).alias("evidence"))
-    suspects = materialize(weighed.where(F.col("evidence") >= _LEAST_EVIDENCE))
+    suspects = materialize(_pooled_by_stem(weighed).where(F.col("evidence") >= _LEAST_EVIDENCE))
     share = F.col("evidence") / F.max("evidence").over(Window.partitionBy("id"))
     rivals = lookup_join(words_of(toxic), suspects, ["word"]).withColumn("share", share)
     cues = rivals.where(F.col("share") >= _LEAST_SHARE_OF_STRONGEST).select("word").distinct()
@@ -133,6 +134,14 @@ def _score(tags: Column, allowance: Column | float, growth: Column | float) -> C
     return odds / (1 + odds)
 
 
+def _pooled_by_stem(words: DataFrame) -> DataFrame:
+    """The words with some `evidence`, raised to that of all words that begin alike."""
+    stemmed = words.withColumn("stem", F.substring("word", 1, _STEM_LENGTH))
+    stems = stemmed.groupBy("stem").agg(F.sum("evidence").alias("pooled")).where("pooled > 0")
+    suspected = stemmed.where("evidence > 0").join(stems, "stem", "left")
+    return suspected.select("word", F.greatest("evidence", "pooled").alias("evidence"))
+
+
 def _spans_of(texts: DataFrame, words: DataFrame) -> DataFrame:
     """Where in each text (id, text) the given words stand."""
     split = F.posexplode(F.regexp_extract_all("text", F.lit(_WORD_OR_GAP), 0))

@@ -79,7 +79,7 @@ def test_near_copies_equal_brute_force(result, dataset, folders):
 @pytest.mark.parametrize("dataset", ["sample"])
 @pytest.mark.parametrize(
     "report, label, folds, fold, accuracy",
-    [(quality_scores, "quality", 3, 1, 0.98), (toxicity_scores, "toxic", 4, 2, 0.93)],
+    [(quality_scores, "quality", 3, 1, 0.98), (toxicity_scores, "toxic", 4, 2, 0.97)],
 )
 def test_scores_predict_held_out_labels(result, dataset, folders, label, folds, fold, accuracy):
     labels, rows = column_by_id(folders[dataset], "labels", label), result.to_pylist()
