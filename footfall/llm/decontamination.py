@@ -14,14 +14,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import single_bit
 from footfall.llm.corpus import join_by_id, read_table
 from footfall.llm.templates import Slot, template_windows, tokens_of
 from footfall.operators.joins import lookup_join
-from footfall.sinks.scratch import materialize
+from footfall.sinks.scratch import materialize, materialize_measured
 
 # A copy in upper or lower case shows no names, and one in title case nothing else. Items are
 # therefore indexed with all their slots, without those for names, and without any.
 _INDEXED_SLOTS = (set(Slot), set(Slot) - {Slot.NAME}, set())
+_MOST_FILTER_BLOCKS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -56,9 +58,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     forms = (template_windows(items, widths, slots) for slots in _INDEXED_SLOTS)
     index = reduce(DataFrame.union, forms).where(F.col("width") == item_width).distinct()
-    index = index.withColumnsRenamed({"start": "item_start", "fillers": "item_fillers"})
+    index, totals = materialize_measured(
+        index.withColumnsRenamed({"start": "item_start", "fillers": "item_fillers"}),
+        windows=F.count("*"),
+    )
     windows = template_windows(docs.select("doc_id", tokens_of("text").alias("tokens")), widths)
-    matches = lookup_join(windows.drop("width"), materialize(index), ["key"])
+    candidates = _possibly_in(windows.drop("width"), index, totals["windows"])
+    matches = lookup_join(candidates, index, ["key"])
 
     leaks = (
         _alignments(matches)
@@ -100,6 +106,21 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _possibly_in(windows: DataFrame, index: DataFrame, index_size: int) -> DataFrame:
+    """The windows whose key passes a Bloom filter of the index, as all do that it holds.
+
+    The filter is a broadcast table of at most `_MOST_FILTER_BLOCKS` numbers. If the index itself is
+    too large to broadcast, the corpus's other windows are thus still not shuffled.
+    """
+    blocks = min(2 ** index_size.bit_length(), _MOST_FILTER_BLOCKS)
+    block = F.shiftright("key", 24).bitwiseAND(blocks - 1).alias("block")
+    probes = (single_bit(F.shiftright("key", at).bitwiseAND(63).cast("int")) for at in (0, 6, 12))
+    bits = reduce(lambda bits, bit: bits.bitwiseOR(bit), probes)
+    bloom = index.groupBy(block).agg(F.bit_or(bits).alias("bits"))
+    probed = windows.select("*", block).join(F.broadcast(bloom), "block")
+    return probed.where(F.col("bits").bitwiseAND(bits) == bits).select(windows.columns)
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """Per document, item and shift: the item's tokens that are covered, and how the slots agree."""
     item_start = F.col("item_start")
