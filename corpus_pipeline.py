@@ -7,6 +7,8 @@ batches, and rows that share a `doc_id`, null included, count as one document.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from footfall.llm.packing import pack_documents
 from footfall.llm.quality_classifier import drop_low_quality, training_labels
 from footfall.llm.simhash import drop_near_duplicates
 from footfall.llm.token_counts import read_vocabulary
-from footfall.sinks.scratch import materialize, release
+from footfall.session import build_session
+from footfall.sinks import files
+from footfall.sinks.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +61,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a corpus's documents, writing each one's result to the shared folder."""
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Write each stage's result to `output/<stage>`, and return the last.
+
+    The batches refer to the texts that the stage before them holds. After a stop, call it again
+    with the same `output`; finished stages are read rather than repeated.
+    """
     rows = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        before, rows = rows, materialize(stage(spark, rows, sf_dir))
-        release(before)
+    for name, stage in STAGES:
+        path = f"{output}/{name}"
+        if not files.exists(spark, f"{path}/_SUCCESS"):
+            stage(spark, rows, sf_dir).write.mode("overwrite").parquet(path)
+        rows = spark.read.parquet(path)
     return rows
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to a corpus's documents, in a new folder inside the shared one."""
+    return write_stages(spark, sf_dir, scratch_folder(spark))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean a corpus and pack it into training batches.")
+    parser.add_argument("corpus", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the stages' results; name it again to resume")
+    arguments = parser.parse_args()
+    write_stages(build_session(), arguments.corpus, arguments.output)
