@@ -1,6 +1,7 @@
 """The pipeline on a made-up corpus in which every stage has something to do."""
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -44,3 +45,19 @@ def test_each_stages_decisions_take_effect(spark, tmp_path):
 def test_no_documents_give_no_batches(spark, folders):
     batches = corpus_pipeline.run(spark, folders["empty"])
     assert "batch_id" in batches.columns and batches.isEmpty()
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, folders, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.limit(3)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.write_stages(spark, folders["odd"], str(tmp_path))
+    assert corpus_pipeline.write_stages(spark, folders["odd"], str(tmp_path)).count() == 3
+    assert calls[1:] == [3, 3]
