@@ -16,7 +16,7 @@ from footfall.sinks.rollups import RollupStore
 from footfall.streaming.counts import FirstVisits, MonthlyTopLists, SurgeAlerts
 from footfall.streaming.ingest import HourlyBytes
 from footfall.streaming.sessions import VisitorSessions
-from footfall.streaming.sketches import LiveRollups, SlidingVisitors
+from footfall.streaming.sketches import ClosedHours, LiveRollups, SlidingVisitors
 from tests.support.feed import Feed
 from tests.support.samples import ACME, BOLT, UNLISTED, at, frame, keys, line, tuples
 
@@ -148,6 +148,18 @@ EXPECTED = {
 }
 
 
+def closed_hours(batches):
+    """The visitors of the closed hours, and the requests that came too late for theirs."""
+    first_open, seen, too_late = datetime.min, set(), 0
+    for batch in ([each for each in batch if each.cik != UNLISTED] for batch in batches):
+        on_time = [each for each in batch if hour_of(each) >= first_open]
+        seen.update((hour_of(each), each.cik, each.ip) for each in on_time)
+        too_late += len(batch) - len(on_time)
+        first_open = max([first_open, *(hour_of(each) - 2 * HOUR for each in batch)])
+    counts = Counter((hour, cik) for hour, cik, _ in seen if hour < first_open)
+    return sorted((*cell, count) for cell, count in counts.items()), too_late
+
+
 def new_job(kind, spark, root):
     tracked = keys(spark, ACME, BOLT)
     if kind in (HourlyBytes, VisitorSessions):
@@ -170,7 +182,7 @@ def running_streams(request, spark, tmp_path_factory):
         for number, batch in enumerate(BATCHINGS[batching], 1):
             lines = [line(str(time), cik, ip, accession=name) for time, cik, ip, name in batch]
             feed.deliver(job, f"2017070{number}", *lines)
-        return tuples(job.result().drop("hll"))
+        return job
 
     cases = [
         (item.callspec.params["kind"], item.callspec.params["batching"])
@@ -185,5 +197,13 @@ def running_streams(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("batching", BATCHINGS)
 @pytest.mark.parametrize("kind", EXPECTED)
 def test_a_stream_does_not_depend_on_its_batches(running_streams, kind, batching):
-    expected = sorted(EXPECTED[kind]())
-    assert expected and running_streams[kind, batching].result() == expected
+    job, expected = running_streams[kind, batching].result(), sorted(EXPECTED[kind]())
+    assert expected and tuples(job.result().drop("hll")) == expected
+
+
+@pytest.mark.parametrize("batching", BATCHINGS)
+@pytest.mark.parametrize("kind", [ClosedHours])
+def test_closed_hours_leave_out_and_count_exactly_the_late_rows(running_streams, kind, batching):
+    job = running_streams[kind, batching].result()
+    too_late = sum(requests for (requests,) in tuples(job.too_late.read(), "requests"))
+    assert (tuples(job.result().drop("hll")), too_late) == closed_hours(BATCHINGS[batching])
