@@ -10,147 +10,134 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.clock import DAY, epoch_seconds, shifted
+from footfall.operators.joins import spread_join
 from footfall.operators.sequences import LONGEST_PAUSE
 from footfall.sinks.tables import DatedTable, month_number
 from footfall.sources.access_log import requests_of, visits_of
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import UpdatingJob
 
 _KEY = ["ip", "session_start"]
 
 
-class VisitorSessions(StreamJob):
+class VisitorSessions(UpdatingJob):
     """Keeps one row per session, with its requests and distinct documents, filed by its last day.
 
-    Each batch has partitions of its own in the activity per address, slot and document. Only the
-    sessions that it extends or joins are counted again from that activity, so a replay gives the
-    same table. Only the days that gain or lose a session are rewritten.
+    A second table lists all of a session's documents under that day. Extending or joining sessions
+    therefore reads and rewrites only the days on which they end, however long ago they began.
+    Each session remembers the batch that last changed it, so a replayed batch adds nothing.
     """
 
     name = "visitor_sessions"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._activity = DatedTable(
-            spark,
-            f"{root}/session_activity",
-            "ip string, slot bigint, accession string, requests bigint, "
-            "first_request timestamp_ntz, last_request timestamp_ntz, batch_id bigint",
-            key=["ip", "slot"],
-            dated_by="first_request",
-            partition_by=["batch_id"],
-            by_day=True,
-        )
         self._sessions = DatedTable(
             spark,
             f"{root}/sessions",
             "ip string, session_start timestamp_ntz, session_end timestamp_ntz, "
-            "requests bigint, documents bigint",
+            "requests bigint, documents bigint, batch_id bigint",
             key=_KEY,
             dated_by="session_end",
             by_day=True,
         )
+        # `listed_at` is where the session ended at the time, and so lies within it for good.
+        self._documents = DatedTable(
+            spark,
+            f"{root}/session_documents",
+            "ip string, listed_at timestamp_ntz, accession string, batch_id bigint",
+            key=["ip", "listed_at"],
+            dated_by="listed_at",
+            partition_by=["batch_id"],
+            by_day=True,
+        )
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().drop("batch_id")
 
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        visits = visits_of(requests_of(source)).select("ip", "accession", "request_time")
-        return visits.writeStream.foreachBatch(self._on_batch)
+    def _stream(self, source: DataFrame) -> DataFrame:
+        return visits_of(requests_of(source)).select("ip", "accession", "request_time")
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        written = self._activity.overwrite_partitions(_activity_of(batch, batch_id))
-        if not written:
-            return
-        slots = self._staged("slots", _slots_of(self._activity.read_partitions(written)))
-        self._sessions.recover()
-        changed = self._staged("sessions", _merge(self._stored_near(slots), slots))
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("ip", _slot("request_time").alias("slot"), "accession").agg(
+            F.count("*").alias("requests"),
+            F.min("request_time").alias("session_start"),
+            F.max("request_time").alias("session_end"),
+        )
 
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        self._sessions.recover()
+        slots = changes.groupBy("ip", "slot").agg(*_extent_and_requests())
+        changed = self._staged("sessions", _merge(self._stored_near(changes), slots))
         replaced = changed.select("ip", F.inline("replaces"))
-        ends = changed.select("session_end").union(replaced.select("session_end"))
-        days = self._sessions.partitions_of(ends)
+        if not replaced.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+
+        old_days = self._sessions.partitions_of(replaced)
+        listed = self._documents.read_partitions(old_days).where(F.col("batch_id") < batch_id)
+        documents = self._staged("documents", _documents_of(changed, changes, listed))
+        unlisted = documents.where(~F.col("listed")).withColumnRenamed("session_end", "listed_at")
+        self._documents.overwrite_partitions(unlisted.withColumn("batch_id", F.lit(batch_id)))
+
+        counts = documents.groupBy(_KEY).agg(F.count("*").alias("documents"))
+        counted = changed.join(counts, _KEY, "left").fillna({"documents": 0})
+        days = {*old_days, *self._sessions.partitions_of(changed)}
         staying = self._sessions.read_partitions(days).join(replaced, _KEY, "left_anti")
-        joined = F.col("pieces") > 1
-        single = changed.where(~joined).select(staying.columns)
-        recounted = self._recount(changed.where(joined))
-        self._sessions.revise(staying.unionByName(single).unionByName(recounted), days)
+        updated = counted.withColumn("batch_id", F.lit(batch_id)).select(staying.columns)
+        self._sessions.revise(staying.union(updated), days)
 
-    def _stored_near(self, slots: DataFrame) -> DataFrame:
-        """The stored sessions of the slots' addresses that last into a day within their reach."""
+    def _stored_near(self, changes: DataFrame) -> DataFrame:
+        """The stored sessions of a batch's addresses that last into a day within its reach."""
         edges = shifted("session_start", -LONGEST_PAUSE), shifted("session_end", LONGEST_PAUSE)
-        reached = slots.select(F.explode(F.array(*edges)).alias("edge"))
+        reached = changes.select(F.explode(F.array(*edges)).alias("edge"))
         days, first = reached.agg(F.collect_set(_day("edge")), month_number(F.min("edge"))).first()
-        stored = self._sessions.read_months(m for m in self._sessions.months() if m >= first)
-        lasts_into = F.arrays_overlap(_days_spanned(), F.lit(days).cast("array<bigint>"))
-        return stored.where(lasts_into).join(slots.select("ip"), "ip", "left_semi")
-
-    def _recount(self, sessions: DataFrame) -> DataFrame:
-        """Count sessions anew from the activity of the days that they span."""
-        days = sessions.select(F.explode(_days_spanned()).alias("day"))
-        dates = days.select(F.date_from_unix_date(F.col("day").cast("int")).alias("session_end"))
-        activity = self._activity.read_partitions(self._sessions.partitions_of(dates))
-        slots = F.sequence(_slot("session_start"), _slot("session_end"))
-        documents = F.count_distinct("accession").alias("documents")
-        return (
-            sessions.select(*_KEY, "session_end", F.explode(slots).alias("slot"))
-            .join(activity, ["ip", "slot"])
-            .groupBy(*_KEY, "session_end")
-            .agg(F.sum("requests").alias("requests"), documents)
-        )
-
-
-def _activity_of(visits: DataFrame, batch_id: int) -> DataFrame:
-    return (
-        visits.groupBy("ip", _slot("request_time").alias("slot"), "accession")
-        .agg(
-            F.count("*").alias("requests"),
-            F.min("request_time").alias("first_request"),
-            F.max("request_time").alias("last_request"),
-        )
-        .withColumn("batch_id", F.lit(batch_id))
-    )
-
-
-def _slots_of(activity: DataFrame) -> DataFrame:
-    """One batch's slots, each as a session of its own."""
-    return activity.groupBy("ip", "slot").agg(
-        F.min("first_request").alias("session_start"),
-        F.max("last_request").alias("session_end"),
-        F.sum("requests").alias("requests"),
-        F.count("accession").alias("documents"),
-    )
+        months = [month for month in self._sessions.months() if days and month >= first]
+        spanned = F.sequence(_day("session_start"), _day("session_end"))
+        near = F.arrays_overlap(spanned, F.lit(days).cast("array<bigint>"))
+        addresses = changes.select("ip").distinct()
+        return self._sessions.read_months(months).where(near).join(addresses, "ip", "left_semi")
 
 
 def _merge(stored: DataFrame, slots: DataFrame) -> DataFrame:
-    """The sessions that hold a new slot, each with the stored ones that it `replaces`.
-
-    Counts hold only for a session of a single piece.
-    """
+    """The sessions that hold a new slot, each with the stored ones that it `replaces`."""
     in_order = Window.partitionBy("ip").orderBy("session_start", "session_end")
     ended = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    stored_piece = F.when(F.col("slot").isNull(), F.struct("session_start", "session_end"))
+    piece = F.struct("session_start", "session_end", "batch_id")
     return (
         stored.unionByName(slots, allowMissingColumns=True)
         .withColumn("opens", epoch_seconds("session_start") - epoch_seconds(ended) > LONGEST_PAUSE)
         .withColumn("number", F.count_if("opens").over(in_order))
         .groupBy("ip", "number")
         .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.max("requests").alias("requests"),
-            F.max("documents").alias("documents"),
-            F.count("*").alias("pieces"),
-            F.collect_list(stored_piece).alias("replaces"),
+            *_extent_and_requests(),
+            F.count("slot").alias("new_slots"),
+            F.collect_list(F.when(F.isnull("slot"), piece)).alias("replaces"),
         )
-        .where(F.col("pieces") > F.size("replaces"))
-        .drop("number")
+        .where(F.col("new_slots") > 0)
+        .drop("number", "new_slots")
+    )
+
+
+def _documents_of(sessions: DataFrame, requested: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each session's distinct documents, and whether they are `listed` under its last day yet."""
+    known = listed.select("ip", _slot("listed_at").alias("slot"), "accession", "listed_at")
+    new = requested.where(F.col("accession").isNotNull()).select("ip", "slot", "accession")
+    slots = F.sequence(_slot("session_start"), _slot("session_end"))
+    by_slot = sessions.select(*_KEY, "session_end", F.explode(slots).alias("slot"))
+    return (
+        spread_join(known.unionByName(new, allowMissingColumns=True), by_slot, ["ip", "slot"])
+        .groupBy(*_KEY, "session_end", "accession")
+        .agg(F.bool_or(_day("listed_at").eqNullSafe(_day("session_end"))).alias("listed"))
     )
 
 
-def _days_spanned() -> Column:
-    return F.sequence(_day("session_start"), _day("session_end"))
+def _extent_and_requests() -> list[Column]:
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("requests").alias("requests"),
+    ]
 
 
 def _day(moment: str) -> Column:

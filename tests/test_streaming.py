@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.sinks.rollups import RollupStore
+from footfall.sinks.tables import DatedTable
 from footfall.sources.access_log import HEADER
 from footfall.sources.deliveries import LINE_SCHEMA, LISTING_SCHEMA
 from footfall.streaming.counts import FirstVisits, MonthlyTopLists, SurgeAlerts
@@ -173,6 +174,27 @@ def test_extending_a_session_from_last_month_keeps_that_months_others(spark, fee
     assert tuples(job.result(), "ip", "requests") == [("a", 3), ("x", 1), ("y", 1)]
 
 
+def test_a_long_session_grows_without_its_earlier_days_and_across_a_stop(spark, feed, monkeypatch):
+    def polls(day):
+        times = (f"2017-06-0{day} {step // 2}:{step % 2 * 30}:00" for step in range(48))
+        return [line(time, ACME, "robot", accession=f"{day}-{len(time)}") for time in times]
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    job = VisitorSessions(spark, feed.root)
+    for day in (1, 2):
+        feed.deliver(job, f"2017060{day}", *polls(day))
+    for path in data_files(feed.root):
+        if "day_of_month=1" in path.parts and "session_documents" in path.parts:
+            path.write_text("made unreadable, because it must not be needed again")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
+        patch.setattr(DatedTable, "revise", stop)
+        feed.deliver(job, "20170603", *polls(3), *polls(1))
+    job.catch_up(feed.source)
+    assert tuples(job.result()) == [("robot", at("2017-06-01"), at("2017-06-03 23:30"), 4 * 48, 9)]
+
+
 @pytest.mark.parametrize("kind", [LiveRollups, SlidingVisitors, VisitorSessions])
 def test_a_small_batch_leaves_the_files_of_other_days_alone(spark, feed, kind):
     job = {
