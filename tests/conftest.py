@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -11,27 +10,18 @@ import pytest
 from footfall.session import build_session
 from footfall.sources.dataset import SCHEMAS
 from tests.support.odd_dataset import write_odd_dataset
-from tests.support.samples import arrow_table
+from tests.support.samples import Folders, arrow_table
 
 _REPORTS_AT_ONCE = 6
 
 
-class _Folders(dict):
-    """Looks up the sample only when a test asks for it, so that the others need no setting."""
-
-    def __missing__(self, name):
-        if name != "sample":
-            raise KeyError(name)
-        if "TEST_DATA_DIR" not in os.environ:
-            pytest.fail("set TEST_DATA_DIR to the folder of the sample datasets", pytrace=False)
-        return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the zone, so the tests run in one with daylight saving.
@@ -67,7 +57,7 @@ def folders(spark, tmp_path_factory):
     write_odd_dataset(odd)
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, []), empty / f"{name}.parquet")
-    return _Folders(odd=str(odd), empty=str(empty))
+    return Folders(odd=str(odd), empty=str(empty))
 
 
 @pytest.fixture

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +20,17 @@ ACME, BOLT, CORE, UNLISTED = "0000000001", "0000000002", "0000000003", "00000000
 at = datetime.fromisoformat
 
 
+class Folders(dict):
+    """Dataset folders by name. The given `sample` is looked up only when a test asks for it."""
+
+    def __missing__(self, name):
+        if name != "sample":
+            raise KeyError(name)
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder of the sample datasets", pytrace=False)
+        return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows of values under a schema in Spark's DDL."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
