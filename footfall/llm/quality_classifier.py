@@ -1,7 +1,7 @@
 """Scoring quality with a regularised quadratic discriminant (Friedman, 1989).
 
-Good and bad documents are each modelled as a Gaussian over `text_statistics` features. One
-aggregation over all labelled rows gives the moments, and the score is a plain column expression.
+Good and bad documents are each modelled as a Gaussian over features of their `text_counts`. One
+aggregation over all labelled rows gives the moments, and documents are scored where they are read.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import with_value
 from footfall.functions.vectors import dot
-from footfall.llm.corpus import HeldOut, binary_labels, join_by_id, read_table
-from footfall.llm.text_statistics import FEATURE_COUNT, text_statistics
-from footfall.sinks.scratch import materialize
+from footfall.llm.corpus import HeldOut, binary_labels, read_table
+from footfall.llm.text_statistics import FEATURE_COUNT, features_of, text_counts
+from footfall.operators.joins import fits_broadcast
+from footfall.sinks.scratch import materialize, release
 
 HELD_OUT = HeldOut(folds=3, fold=1)
 THRESHOLD = 0.5
@@ -91,25 +93,30 @@ def fit_discriminant(
     return Discriminant(densities)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per row: doc_id and the `score` of its text, learnt from all `labels` (doc_id, quality).
+def fit_quality(docs: DataFrame, labels: DataFrame) -> Discriminant:
+    """Fit on all documents that `labels` (doc_id, quality) marks 0 or 1. No text is shuffled.
 
-    Null and empty texts are scored by their zero statistics. Null labels teach nothing, and a
-    repeated row teaches once. Rows with a null or repeated id are scored like any other.
+    Null labels and ids teach nothing, and a repeated row teaches once.
     """
-    statistics = materialize(text_statistics(docs).select("doc_id", "features"))
-    examples = statistics.distinct().join(binary_labels(labels, "quality"), "doc_id")
-    model = fit_discriminant(examples, FEATURE_COUNT)
-    return statistics.select("doc_id", model.score(F.col("features")).alias("score"))
+    known = materialize(binary_labels(labels, "quality"))
+    texts = docs.select("doc_id", "text")
+    if fits_broadcast(known):
+        # Unlabelled texts then need not even be measured.
+        texts = texts.join(F.broadcast(known), "doc_id", "left_semi")
+    measured = texts.select("doc_id", features_of(text_counts("text")).alias("features"))
+    model = fit_discriminant(measured.distinct().join(known, "doc_id"), FEATURE_COUNT)
+    release(known)
+    return model
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score at least `threshold`, with all their columns.
+def quality_score(model: Discriminant, text: Column | str = "text") -> Column:
+    """The probability that a whole text is good. Null and empty ones have counts of zero."""
+    return with_value(features_of(text_counts(text)), model.score)
 
-    Rows that share an id, null included, are one document, which goes if any of them scores less.
-    """
-    rejected = score_quality(docs, labels).where(F.col("score") < threshold)
-    return join_by_id(docs, materialize(rejected.select("doc_id").distinct()), "left_anti")
+
+def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows whose text scores at least `threshold`, whatever their id and other columns."""
+    return docs.where(quality_score(fit_quality(docs, labels)) >= threshold)
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,9 +127,9 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality score and verdict, and whether its label was held out."""
     docs = read_table(spark, sf_dir, "documents")
-    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-    scores = score_quality(docs, training_labels(spark, sf_dir))
-    return scores.select("doc_id", HELD_OUT.flag(), "score", predicted)
+    model = fit_quality(docs, training_labels(spark, sf_dir))
+    scores = docs.select("doc_id", HELD_OUT.flag(), quality_score(model).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def _covariance(mean: list[float], upper_products: list[float]) -> np.ndarray:

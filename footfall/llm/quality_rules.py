@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.corpus import binary_labels, read_table
 from footfall.llm.isolation_forest import IsolationForest
-from footfall.llm.text_statistics import FEATURE_COUNT, text_statistics
+from footfall.llm.text_statistics import FEATURE_COUNT, features_of, text_counts
 from footfall.sinks.scratch import materialize, release
 
 _REPORTED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -57,7 +57,7 @@ def apply_quality_rules(
     trees: int = 64,
     rows_per_tree: int = 256,
 ) -> DataFrame:
-    """Per row: doc_id, five counts of `text_statistics`, base_failed, kept and anomaly_score.
+    """Per row: doc_id, five of its `text_counts`, base_failed, kept and anomaly_score.
 
     A document fails the base rules with fewer than `min_words`, as null and empty texts do, or with
     over `max_repeat_percent` of them in repeated windows. The others are kept unless an isolation
@@ -68,7 +68,11 @@ def apply_quality_rules(
     """
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < min_words) | too_repetitive
-    statistics = materialize(text_statistics(docs).withColumn("base_failed", base_failed))
+    statistics = materialize(
+        docs.select("doc_id", text_counts("text").alias("counts"))
+        .select("doc_id", "counts.*", features_of(F.col("counts")).alias("features"))
+        .withColumn("base_failed", base_failed)
+    )
     known = binary_labels(labels, "quality")
 
     def labelled(rows: DataFrame) -> DataFrame:

@@ -8,11 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.llm.texts import each_text, text_bytes
-from footfall.operators.kernels import Batches
 
 # In UTF-8, each code point beyond ASCII has exactly one of these bytes.
 _LEADING_BYTES = bytes(range(0xC0, 0x100))
@@ -31,6 +30,7 @@ _WORD_COUNTS = (
     "n_echo_words",
     "n_top_word",
 )
+_COUNTS = (*_WORD_COUNTS, *_CHARACTER_COUNTS)
 
 # Each rate is a count over a total. Padding the total keeps a few characters, or one repeated
 # sentence, in a short text from looking like a habit.
@@ -48,8 +48,8 @@ _RATES = (
 FEATURE_COUNT = len(_RATES)
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """Per row: its doc_id, counts over its whole text, and an array of `features`.
+def text_counts(text: Column | str) -> Column:
+    """A struct of counts over a whole text, all zero if it is null or empty.
 
     Words are split at ASCII white space, and lines at line feeds.
 
@@ -58,30 +58,27 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     - `n_lines`: lines with a word. `n_dup_lines` of them equal an earlier line.
     - `n_words`. Of those, `n_repeat_words` lie in a three-word window that occurs twice or more,
       `n_echo_words` equal the word before, and `n_top_word` are the commonest word.
-
-    The features are square roots of rates, which evens out their variance. A null or empty text
-    has zeros throughout; null and repeated ids pass through.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
-    schema = ", ".join(f"{name} bigint" for name in ("doc_id", *_WORD_COUNTS, *_CHARACTER_COUNTS))
-    features = F.array(*(F.sqrt(_rate(*rate)) for rate in _RATES))
-    return texts.mapInArrow(_count_batches, schema).withColumn("features", features)
-
-
-def _rate(count: str, total: str, padding: int) -> Column:
-    return F.col(count) / F.greatest(F.col(total) + padding, F.lit(1))
-
-
-def _count_batches(batches: Batches) -> Batches:
-    classes = np.array([np.isin(range(256), list(chars)) for chars in _CHARACTER_COUNTS.values()])
-    classes = classes.astype(np.int64)
-    names = (*_WORD_COUNTS, *_CHARACTER_COUNTS)
-    for batch in batches:
-        counts = np.empty((len(names), len(batch)), np.int64)
-        for row, text in enumerate(each_text(batch["text"])):
-            characters = classes @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-            counts[:, row] = *_count_words(text), *characters
-        yield pa.record_batch({"doc_id": batch["doc_id"], **dict(zip(names, counts))})
+    schema = ", ".join(f"{name} bigint" for name in _COUNTS)
+    return F.arrow_udf(_count_texts, schema)(text_bytes(text))
+
+
+def features_of(counts: Column) -> Column:
+    """An array of the square roots of some rates. The root evens out their variance."""
+    rates = (
+        counts[count] / F.greatest(counts[total] + padding, F.lit(1))
+        for count, total, padding in _RATES
+    )
+    return F.array(*map(F.sqrt, rates))
+
+
+def _count_texts(texts: pa.Array) -> pa.Array:
+    classes = [np.isin(range(256), list(chars)) for chars in _CHARACTER_COUNTS.values()]
+    in_class, counts = np.array(classes, np.int64), np.empty((len(_COUNTS), len(texts)), np.int64)
+    for row, text in enumerate(each_text(texts)):
+        characters = in_class @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+        counts[:, row] = *_count_words(text), *characters
+    return pa.StructArray.from_arrays(list(counts), _COUNTS)
 
 
 def _count_words(text: bytes) -> tuple[int, ...]:

@@ -5,9 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm.isolation_forest import IsolationForest, IsolationTree
-from footfall.llm.quality_classifier import drop_low_quality, fit_discriminant, score_quality
+from footfall.llm.quality_classifier import (
+    drop_low_quality,
+    fit_discriminant,
+    fit_quality,
+    quality_score,
+)
 from footfall.llm.quality_rules import apply_quality_rules, calibrate_threshold
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, plan_of, prose
 from tests.support.samples import frame, tuples
 
 LABELS = "doc_id bigint, quality int"
@@ -87,10 +92,12 @@ def test_scores_equal_the_gaussian_posterior(spark):
 def test_the_classifier_drops_unlabelled_junk_and_keeps_other_columns(corpus):
     docs, labels = corpus
     kept = drop_low_quality(docs.union(docs).withColumn("score", F.lit("own")), labels)
+    assert "Exchange" not in plan_of(kept)
     assert tuples(kept, "doc_id", "score") == sorted([(n, "own") for n in range(300) if n % 5] * 2)
 
 
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 1)], 1.0), ([(1, 0)], 0.0)])
 def test_fewer_than_two_classes_give_a_constant_score(spark, labels, score):
-    scores = score_quality(documents(spark, [(1, "a"), (None, None)]), frame(spark, LABELS, labels))
-    assert tuples(scores) == [(None, score), (1, score)]
+    docs = documents(spark, [(1, "a"), (None, None)])
+    model = fit_quality(docs, frame(spark, LABELS, labels))
+    assert tuples(docs.select("doc_id", quality_score(model))) == [(None, score), (1, score)]
