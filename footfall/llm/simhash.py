@@ -91,8 +91,10 @@ def drop_near_duplicates(
     components = near_duplicate_components(docs, shingle_words, max_distance)
     firsts = components.select(F.col("component_id").alias("doc_id")).distinct()
     copy = unused_name(docs, "copy")
+    # These are the keys of the null-safe join, so the window needs no shuffle of its own.
+    same_id = Window.partitionBy(F.coalesce("doc_id", F.lit(0)), F.isnull("doc_id"))
     numbered = join_by_id(docs, firsts, "left_semi").withColumn(
-        copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+        copy, F.row_number().over(same_id.orderBy("text"))
     )
     return numbered.where(F.col(copy) == 1).drop(copy)
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from footfall.llm import grid_join
 from footfall.llm.grid_join import GridJoin, unary_embedding
 from footfall.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_components
-from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.llm.support import ODD_TEXTS, documents, plan_of, prose
 from tests.support.samples import frame, tuples
 
 BITS = st.integers(0, 2**64 - 1)
@@ -99,7 +99,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
         (6, "", "no words either", "x"),
     ]
     docs = frame(spark, "doc_id bigint, text string, copy string, FACT_ID string", rows)
-    assert tuples(drop_near_duplicates(docs)) == [rows[0], rows[4], rows[5]]
+    kept = drop_near_duplicates(docs)
+    assert "Exchange" not in plan_of(kept).partition("ShuffledHashJoin")[0]
+    assert tuples(kept) == [rows[0], rows[4], rows[5]]
 
 
 @pytest.mark.parametrize("arguments", [(-1,), (4, 3), (4, 4, 15)])
