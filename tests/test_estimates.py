@@ -86,9 +86,12 @@ def test_close_peers_share_a_community(result, folder):
 
 
 @on(company_embeddings)
-def test_embeddings_have_length_one(result):
-    vectors = np.array(result["embedding"].to_pylist())
-    assert vectors.shape == (len(result["cik"].unique()), 32)
+def test_every_company_with_a_context_has_a_vector_of_length_one(result, folder):
+    read = query(folder, "SELECT DISTINCT cik FROM readings")
+    assert sorted(result["cik"].to_pylist()) == sorted(cik for (cik,) in read)
+    assert np.array_equal(result["embedding"].is_valid(), result["contexts"].to_numpy() > 0)
+    vectors = np.array(result["embedding"].drop_null().to_pylist())
+    assert vectors.shape[1] == 32
     np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), 1, rtol=1e-4)
 
 
