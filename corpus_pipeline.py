@@ -1,8 +1,8 @@
 """From raw documents to training batches, in five stages.
 
 Each stage takes what its predecessor kept. All but the last return the columns they were given, so
-extra columns pass through, whatever their names. A null text counts as empty, no documents give no
-batches, and rows that share a `doc_id`, null included, count as one document.
+extra columns pass through, whatever their names. A null text counts as empty, and no documents give
+no batches. Of rows that share a `doc_id`, null included, near-dedup lets at most one through.
 """
 
 from __future__ import annotations
