@@ -65,8 +65,18 @@ def _move_nodes(graph: DataFrame, random: np.random.Generator) -> tuple[np.ndarr
         if stalled or moves["gain"].to_numpy().sum() < _SMALLEST_GAIN:
             modularity, best = max(tried, key=lambda entry: entry[0])
             return best, tried[0][0], modularity
-        moving = random.random(len(split)) < _MOVING_SHARE
-        split = np.unique(np.where(moving, moves["best"], split), return_inverse=True)[1]
+        split = _after_moves(split, moves, random)
+
+
+def _after_moves(split: np.ndarray, moves: pa.Table, random: np.random.Generator) -> np.ndarray:
+    """The next split, numbered without gaps. The node with most to gain is always drawn."""
+    target = moves["best"].to_numpy()
+    drawn = random.random(len(split)) < _MOVING_SHARE
+    drawn[moves["gain"].to_numpy().argmax()] = True
+    # Two communities that would only trade all their members merge into the lower one instead.
+    abandoned = np.bincount(split, ~drawn | (target == split)) == 0
+    moving = drawn & ~(abandoned[target] & (target > split))
+    return np.unique(np.where(moving, target, split), return_inverse=True)[1]
 
 
 def _contracted(graph: DataFrame, split: DataFrame) -> DataFrame:

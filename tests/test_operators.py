@@ -24,6 +24,7 @@ from footfall.operators.set_similarity import similar_sets
 from tests.support.samples import at, frame, tuples, visits
 
 EDGES = "src string, dst string, weight bigint"
+ADJACENCY = "node int, peer array<int>, weight array<bigint>"
 
 
 @pytest.fixture(autouse=True, params=["broadcast", "shuffled"])
@@ -162,8 +163,7 @@ def test_communities_recover_planted_groups(spark):
         _, peers, weights = adjacency[names.index(a)]
         peers.append(names.index(b))
         weights.append(weight)
-    schema = "node int, peer array<int>, weight array<bigint>"
-    members, modularity = communities(frame(spark, schema, adjacency))
+    members, modularity = communities(frame(spark, ADJACENCY, adjacency))
 
     found = defaultdict(str)
     for node, community in tuples(members):
@@ -177,6 +177,13 @@ def test_communities_recover_planted_groups(spark):
     assert modularity == pytest.approx(inside / strength.total() - by_chance)
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_two_linked_nodes_do_not_keep_trading_places(spark, seed):
+    pair = frame(spark, ADJACENCY, [(0, [1], [5]), (1, [0], [5])])
+    members, modularity = communities(pair, seed)
+    assert (tuples(members), modularity) == ([(0, 0), (1, 0)], 0)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
 def test_similar_sets_misses_no_pair(spark, audiences, threshold):
     rows = [(name, member) for name, members in audiences.items() for member in members] * 2
