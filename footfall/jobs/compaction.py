@@ -17,7 +17,6 @@ log = logging.getLogger(__name__)
 TARGET_BYTES = 128 * 1024 * 1024
 
 _DATE = "request_date"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class CompactionError(RuntimeError):
@@ -74,9 +73,10 @@ def requests_per_date(requests: DataFrame) -> DataFrame:
 
 def _inventory(table: Table, target_bytes: int) -> DataFrame:
     """Each date's files, their bytes, and a hash of their `names`. No file is opened."""
-    listed = table.spark.read.format("binaryFile").schema(f"{_FILE_SCHEMA}, {_DATE} date")
+    listed = table.spark.read.format("binaryFile").load(table.path)
+    folder_date = F.regexp_extract("path", rf"/{_DATE}=([^/]+)/[^/]+\z", 1).try_cast("date")
     return materialize(
-        listed.load(table.path)
+        listed.withColumn(_DATE, folder_date)
         .where(F.col(_DATE).isNotNull())
         .groupBy(_DATE)
         .agg(

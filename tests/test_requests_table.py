@@ -78,6 +78,11 @@ def test_compaction_rewrites_only_dates_with_several_small_files(loaded):
     assert (tuples(loaded.read()), files_of(5), files_of(6)) == (rows, fifth, sixth)
 
 
+def test_a_table_without_rows_needs_no_compaction(loaded):
+    loaded.clear()
+    assert compact(loaded).isEmpty()
+
+
 def test_a_stopped_compaction_loses_and_doubles_nothing(loaded):
     rows = tuples(loaded.read())
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):

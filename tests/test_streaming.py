@@ -1,6 +1,8 @@
 """The streaming jobs on made-up daily files: late rows, restarts, and batches that run twice."""
 
+from collections import Counter
 from datetime import date
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -229,6 +231,21 @@ def test_lines_that_land_before_their_listing_wait_for_it(spark, feed):
     assert tuples(job.result()) == expected
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_lines_and_their_listing_may_land_in_any_order(spark, feed, seed):
+    random, listing = Random(seed), []
+    job = LineIngest(spark, feed.root, lambda: frame(spark, LISTING_SCHEMA, listing))
+    feed.source = spark.readStream.schema(LINE_SCHEMA).parquet(str(feed.landing))
+    dates = {line("2017-06-05 09:00:00", ACME, "a"): date(2017, 6, 5), HEADER: None, "": None}
+    rows = [(random.randrange(3), number, random.choice([*dates])) for number in range(60)]
+    for batch, file_id in enumerate(random.sample(range(3), 3)):
+        listing.append((file_id, f"log2017060{file_id}.csv", at("2017-06-07")))
+        pq.write_table(arrow_table(LINE_SCHEMA, rows[batch::3]), feed.landing / f"{batch}.parquet")
+        job.catch_up(feed.source)
+    stored = {(file_id, day): count for file_id, day, count, _ in tuples(job.result())}
+    assert stored == Counter((file_id, dates[text]) for file_id, _, text in rows)
+
+
 def test_each_line_is_appended_once_also_for_files_listed_later(spark, feed):
     listing = []
     job = LineIngest(spark, feed.root, lambda: frame(spark, LISTING_SCHEMA, listing))
