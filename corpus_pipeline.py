@@ -2,7 +2,7 @@
 
 Each stage takes what its predecessor kept. All but the last return the columns they were given, so
 extra columns pass through, whatever their names. A null text counts as empty, and no documents give
-no batches. Of rows that share a `doc_id`, null included, near-dedup lets at most one through.
+no batches. Each text is judged by itself, whether its `doc_id` is null or repeated.
 """
 
 from __future__ import annotations

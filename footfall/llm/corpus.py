@@ -1,4 +1,4 @@
-"""A corpus folder's tables, their labels, and filtering documents by id."""
+"""A corpus folder's tables, their labels, and joining results back to the documents."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What results are keyed by, so that texts with the same id, or with none, are judged apart.
+TEXT_KEY = ["doc_id", "text_hash"]
+
 
 @dataclass(frozen=True)
 class HeldOut:
@@ -39,11 +42,20 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max(label).alias("label"))
 
 
-def join_by_id(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    """Join documents to a narrow table by `doc_id`, null matching null, without sorting texts."""
-    key = unused_name(docs, "fact_id")
-    keyed = facts.withColumnRenamed("doc_id", key).hint("shuffle_hash")
-    return docs.join(keyed, F.col("doc_id").eqNullSafe(F.col(key)), how).drop(key)
+def text_hash() -> Column:
+    """The second half of a document's `TEXT_KEY`."""
+    return F.xxhash64("text").alias("text_hash")
+
+
+def facts_per_row(docs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each row's `doc_id` with the `facts` under its `TEXT_KEY`, or nulls. No text is shuffled."""
+    keys = docs.select("doc_id", text_hash())
+    return _join(keys, F.col("text_hash"), facts.hint("shuffle_hash"), "left").drop("text_hash")
+
+
+def join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    """Join whole documents to a written table by `TEXT_KEY`, without sorting texts."""
+    return _join(docs, text_hash(), verdicts.hint("shuffle_hash"), how)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -52,3 +64,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name = f"_{name}"
     return name
+
+
+def _join(rows: DataFrame, own_hash: Column, facts: DataFrame, how: str) -> DataFrame:
+    fact_id, fact_hash = (unused_name(rows, name) for name in ("fact_id", "fact_hash"))
+    keyed = facts.withColumnsRenamed({"doc_id": fact_id, "text_hash": fact_hash})
+    same_text = F.col("doc_id").eqNullSafe(F.col(fact_id)) & (own_hash == F.col(fact_hash))
+    return rows.join(keyed, same_text, how).drop(fact_id, fact_hash)

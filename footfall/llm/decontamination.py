@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import single_bit
-from footfall.llm.corpus import join_by_id, read_table
+from footfall.llm.corpus import TEXT_KEY, facts_per_row, join_verdicts, read_table, text_hash
 from footfall.llm.templates import Slot, template_windows, tokens_of
 from footfall.operators.joins import lookup_join
 from footfall.sinks.scratch import materialize, materialize_measured
@@ -46,9 +46,9 @@ class LeakRule:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row per document and item of `benchmark` (item_id, text) that it holds.
 
-    Returns doc_id, item_id, matched_tokens, coverage and `reparameterised`, which is true if some
-    slot has another value. Null and empty texts match nothing. On either side, rows that share an
-    id, null included, count as one.
+    Returns doc_id, text_hash, item_id, matched_tokens, coverage and `reparameterised`, which is
+    true if some slot has another value. Null and empty texts match nothing. Each text is judged by
+    itself, whether its id is null or repeated. Items that share an id count as one.
     """
     items = benchmark.select("item_id", tokens_of("text").alias("tokens"))
     items = items.withColumn("item_tokens", F.size("tokens"))
@@ -62,14 +62,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         index.withColumnsRenamed({"start": "item_start", "fillers": "item_fillers"}),
         windows=F.count("*"),
     )
-    windows = template_windows(docs.select("doc_id", tokens_of("text").alias("tokens")), widths)
+    texts = docs.select("doc_id", text_hash(), tokens_of("text").alias("tokens"))
+    windows = template_windows(texts, widths)
     candidates = _possibly_in(windows.drop("width"), index, totals["windows"])
     matches = lookup_join(candidates, index, ["key"])
 
     leaks = (
         _alignments(matches)
         .where(F.col("consistency") >= rule.min_consistency)
-        .groupBy("doc_id", "item_id")
+        .groupBy(*TEXT_KEY, "item_id")
         .agg(
             F.size(_union("covered")).alias("matched_tokens"),
             (F.size(_union("covered")) / F.max("item_tokens")).alias("coverage"),
@@ -84,20 +85,20 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The documents in which `find_leaks` finds no item, with all their rows and columns."""
-    contaminated = materialize(find_leaks(docs, benchmark, rule).select("doc_id").distinct())
-    return join_by_id(docs, contaminated, "left_anti")
+    contaminated = materialize(find_leaks(docs, benchmark, rule).select(TEXT_KEY).distinct())
+    return join_verdicts(docs, contaminated, "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: whether it holds benchmark items, which, and the best covered one's share."""
     docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
-    leaks = find_leaks(docs, benchmark).groupBy("doc_id")
+    leaks = find_leaks(docs, benchmark).groupBy(TEXT_KEY)
     found = leaks.agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max("coverage").alias("coverage"),
         F.bool_or("reparameterised").alias("reparameterised"),
     )
-    return join_by_id(docs.select("doc_id"), found, "left").select(
+    return facts_per_row(docs, found).select(
         "doc_id",
         F.col("coverage").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -126,7 +127,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
     item_start = F.col("item_start")
     values = (F.array_remove(F.split(name, " "), "") for name in ("item_fillers", "fillers"))
     paired = F.zip_with(*values, lambda old, new: F.struct(old.alias("old"), new.alias("new")))
-    aligned = matches.groupBy("doc_id", "item_id", "item_tokens", F.col("start") - item_start).agg(
+    aligned = matches.groupBy(*TEXT_KEY, "item_id", "item_tokens", F.col("start") - item_start).agg(
         _union(F.sequence(item_start, item_start + F.col("width") - 1)).alias("covered"),
         _union(paired).alias("pairs"),
     )

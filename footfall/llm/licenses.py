@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import join_by_id, read_table
+from footfall.llm.corpus import TEXT_KEY, facts_per_row, read_table, text_hash
 from footfall.llm.license_model import (
     UNKNOWN,
     LicenseModel,
@@ -28,14 +28,15 @@ _PARAGRAPH_END = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)\s*+|[ \t\r]*+\n\s*+)"
 def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """The likeliest `family` and its `probability`, for each paragraph with a known n-gram.
 
-    Also returns doc_id, `paragraph` (from 0) and those `grams`. All other paragraphs are unknown.
+    Also returns doc_id, text_hash, `paragraph` (from 0) and those `grams`. All other paragraphs
+    are unknown.
     """
     split = F.posexplode(F.split(whole_text(), _PARAGRAPH_END)).alias("paragraph", "text")
-    paragraphs = docs.select("doc_id", split)
-    grams = paragraphs.select("doc_id", "paragraph", F.explode(word_grams("text")).alias("gram"))
+    paragraphs = docs.select("doc_id", text_hash(), "text").select(*TEXT_KEY, split)
+    grams = paragraphs.select(*TEXT_KEY, "paragraph", F.explode(word_grams("text")).alias("gram"))
     # The size of the model's vocabulary is bounded when it is fitted.
     features = grams.join(F.broadcast(model.weights), "gram")
-    found = features.groupBy("doc_id", "paragraph").agg(
+    found = features.groupBy(*TEXT_KEY, "paragraph").agg(
         F.collect_set("gram").alias("grams"),
         F.array(*(F.avg(F.col("weights")[at]) for at in range(len(model.families)))).alias("mean"),
     )
@@ -43,7 +44,7 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     logits = F.zip_with("mean", F.lit(model.intercepts), lambda w, base: base + w * F.size("grams"))
     best = F.array_position("probabilities", F.array_max("probabilities")).cast("int")
     return found.withColumn("probabilities", softmax(logits)).select(
-        "doc_id",
+        *TEXT_KEY,
         "paragraph",
         "grams",
         F.element_at(F.lit(model.families), best).alias("family"),
@@ -54,9 +55,9 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
 def find_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.8) -> DataFrame:
     """The paragraphs that the classifier gives a known family, and whether a template confirms it.
 
-    Returns doc_id, paragraph, family, probability, confirmed and `similarity`, the largest share of
-    a template's n-grams that the paragraph holds. Null and empty texts have no findings. Rows that
-    share an id, null included, are one document.
+    Returns doc_id, paragraph, family, probability, `similarity` (the largest share of a template's
+    n-grams that the paragraph holds), confirmed and text_hash. Null and empty texts have no
+    findings. Each text is judged by itself and once, whether its id is null or repeated.
     """
 
     def share_held(template: Column) -> Column:
@@ -66,7 +67,9 @@ def find_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
     named = lookup_join(classify_paragraphs(docs, model), model.templates, ["family"])
     findings = named.withColumn("similarity", similarity)
     confirmed = (F.col("similarity") >= min_similarity).alias("confirmed")
-    return findings.select("doc_id", "paragraph", "family", "probability", "similarity", confirmed)
+    return findings.select(
+        "doc_id", "paragraph", "family", "probability", "similarity", confirmed, "text_hash"
+    )
 
 
 def document_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -76,12 +79,13 @@ def document_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """
     findings = find_licenses(docs, model)
     likeliest = F.max(F.when(F.col("confirmed"), F.struct("probability", "family")))
-    summaries = findings.groupBy("doc_id").agg(
+    finding = F.struct(*findings.drop(*TEXT_KEY).columns)
+    summaries = findings.groupBy(TEXT_KEY).agg(
         likeliest["family"].alias("license"),
         F.sort_array(F.collect_set(F.when(F.col("confirmed"), F.col("family")))).alias("families"),
-        F.sort_array(F.collect_list(F.struct(*findings.drop("doc_id").columns))).alias("findings"),
+        F.sort_array(F.collect_list(finding)).alias("findings"),
     )
-    return join_by_id(docs.select("doc_id"), summaries, "left").select(
+    return facts_per_row(docs, summaries).select(
         "doc_id",
         F.coalesce("license", F.lit(UNKNOWN)).alias("license"),
         *(F.coalesce(name, F.array()).alias(name) for name in ("families", "findings")),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import with_value
-from footfall.llm.corpus import join_by_id, read_table, unused_name
+from footfall.llm.corpus import TEXT_KEY, join_verdicts, read_table, text_hash, unused_name
 from footfall.llm.texts import each_text, text_bytes, whole_text
 from footfall.operators.kernels import Batches
 from footfall.sinks.scratch import materialize, release
@@ -25,7 +25,8 @@ MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 
 _HASH = ["hash_high", "hash_low"]
-_COLUMNS = [*_HASH, "doc_id", "position"]
+_PLACE = [*TEXT_KEY, "position"]
+_COLUMNS = [*_HASH, *_PLACE]
 _SCHEMA = ", ".join(f"{name} bigint" for name in _COLUMNS)
 
 
@@ -34,15 +35,16 @@ def keep_bitmaps(
 ) -> DataFrame:
     """The run-length encoded bitmap of lines to keep, for each document that loses any.
 
-    Returns doc_id and `flips`: the bitmap starts with "keep", and flips at each listed line number.
+    Returns doc_id, text_hash and `flips`: the bitmap starts with "keep", and flips at each listed
+    line number.
 
     A line's key is the line without outer ASCII white space, with A-Z lower-cased; keys are told
     apart by a 128-bit hash. A key of at least `min_chars` code points that `min_documents` hold
     stays only in the one with the highest id, as often as it occurs there. Rows that share an id
-    are one document and share a bitmap. Rows without an id take no part.
+    count as one document, but each text has its own bitmap. Rows without an id take no part.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("bigint"), text_bytes().alias("text")
+        F.col("doc_id").cast("bigint"), text_hash(), text_bytes().alias("text")
     )
     # Range partitioning samples its input first, which would otherwise hash every text twice.
     hashes = materialize(texts.mapInArrow(partial(_hash_lines, min_chars), _SCHEMA))
@@ -55,9 +57,12 @@ def keep_bitmaps(
     release(hashes)
 
     at_edges = _dropped_at_edges(verdicts.where(~F.col("settled")), min_documents)
-    dropped = verdicts.where("settled").select("doc_id", "position").union(at_edges)
+    dropped = verdicts.where("settled").select(_PLACE).union(at_edges)
     positions = F.sort_array(F.collect_set(F.col("position").cast("int")))
-    return dropped.groupBy("doc_id").agg(with_value(positions, _run_edges).alias("flips"))
+    flips = with_value(positions, _run_edges).alias("flips")
+    bitmaps = materialize(dropped.groupBy(TEXT_KEY).agg(flips))
+    release(verdicts)
+    return bitmaps
 
 
 def lines_of(text: Column | str) -> Column:
@@ -90,13 +95,13 @@ def drop_shared_lines(
     bitmaps = keep_bitmaps(docs, min_chars, min_documents).withColumnRenamed("flips", name)
     shortened = F.array_join(kept_lines(lines_of("text"), F.col(name)), "\n")
     text = F.when(F.col(name).isNull(), F.col("text")).otherwise(shortened)
-    return join_by_id(docs, bitmaps, "left").withColumn("text", text).drop(name)
+    return join_verdicts(docs, bitmaps, "left").withColumn("text", text).drop(name)
 
 
 def line_dedup_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its lines, how many of them go, and the SHA-256 of the text that stays."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    marked = join_by_id(docs, keep_bitmaps(docs), "left").withColumn("lines", lines_of("text"))
+    marked = join_verdicts(docs, keep_bitmaps(docs), "left").withColumn("lines", lines_of("text"))
     return marked.withColumn("kept", kept_lines(F.col("lines"), F.col("flips"))).select(
         "doc_id",
         F.size("lines").cast("bigint").alias("n_lines"),
@@ -107,17 +112,18 @@ def line_dedup_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _hash_lines(min_chars: int, batches: Batches) -> Batches:
     for batch in batches:
-        digests, doc_ids, positions = bytearray(), [], []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), each_text(batch["text"])):
+        digests, rows, positions = bytearray(), [], []
+        for row, text in enumerate(each_text(batch["text"])):
             for position, key in enumerate(map(bytes.strip, text.lower().split(b"\n"))):
                 # A code point takes at most four bytes.
                 if len(key) >= 4 * min_chars or len(key.decode(errors="replace")) >= min_chars:
                     digests += xxhash.xxh3_128_digest(key)
-                    doc_ids.append(doc_id)
+                    rows.append(row)
                     positions.append(position)
         if digests:
             halves = np.frombuffer(digests, "<i8").reshape(-1, 2)
-            yield _as_batch(np.column_stack([halves, doc_ids, positions]))
+            owners = (batch[name].to_numpy()[rows] for name in TEXT_KEY)
+            yield _as_batch(np.column_stack([halves, *owners, positions]))
 
 
 def _later_occurrences(min_documents: int, batches: Batches) -> Batches:
@@ -151,7 +157,7 @@ def _dropped_at_edges(unsettled: DataFrame, min_documents: int) -> DataFrame:
     ranked = unsettled.withColumn("rank", F.dense_rank().over(same_hash.orderBy(F.desc("doc_id"))))
     counted = ranked.withColumn("documents", F.max("rank").over(same_hash))
     dropped = counted.where((F.col("rank") > 1) & (F.col("documents") >= min_documents))
-    return dropped.select("doc_id", "position")
+    return dropped.select(_PLACE)
 
 
 def _run_edges(dropped: Column) -> Column:

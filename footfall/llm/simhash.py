@@ -7,15 +7,15 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import join_by_id, read_table, unused_name
+from footfall.llm.corpus import TEXT_KEY, join_verdicts, read_table, text_hash
 from footfall.llm.grid_join import GridJoin
 from footfall.llm.texts import each_text, text_bytes
 from footfall.operators.components import connected_groups
 from footfall.operators.joins import spread_join
-from footfall.sinks.scratch import materialize, release
+from footfall.sinks.scratch import materialize, materialize_measured, release
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -84,19 +84,24 @@ def near_duplicate_components(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the lowest id of each component, with all its columns.
+    """Exactly one row of each component, with all its columns: that with the lowest id.
 
-    Rows that share an id, null included, are one document, and that with the least text stays.
+    A null id ranks last, and `text_hash` breaks ties. Unrelated texts all stay, even if they share
+    an id or have none. Of rows with the same id and text, any one stays.
     """
-    components = near_duplicate_components(docs, shingle_words, max_distance)
-    firsts = components.select(F.col("component_id").alias("doc_id")).distinct()
-    copy = unused_name(docs, "copy")
-    # These are the keys of the null-safe join, so the window needs no shuffle of its own.
-    same_id = Window.partitionBy(F.coalesce("doc_id", F.lit(0)), F.isnull("doc_id"))
-    numbered = join_by_id(docs, firsts, "left_semi").withColumn(
-        copy, F.row_number().over(same_id.orderBy("text"))
+    rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", text_hash()).alias("doc_id")
+    members = near_duplicate_components(docs.select(rank, "text"), shingle_words, max_distance)
+    is_first = (F.col("doc_id") == F.col("component_id")).alias("is_first")
+    copies = members.where(F.col("component_size") > 1).groupBy("doc_id", is_first).count()
+    surplus, totals = materialize_measured(
+        copies.where(~F.col("is_first") | (F.col("count") > 1)).select("doc_id.*", "is_first"),
+        repeated_firsts=F.count_if("is_first"),
     )
-    return numbered.where(F.col(copy) == 1).drop(copy)
+    kept = join_verdicts(docs, surplus.select(TEXT_KEY), "left_anti")
+    if not totals["repeated_firsts"]:
+        return kept
+    repeated = join_verdicts(docs, surplus.where("is_first").select(TEXT_KEY), "left_semi")
+    return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

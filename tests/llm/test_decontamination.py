@@ -74,3 +74,9 @@ def test_dropping_keeps_clean_rows_with_their_columns(spark, benchmark):
     docs = frame(spark, "doc_id bigint, text string, tokens string", rows)
     assert tuples(drop_contaminated(docs, benchmark)) == clean
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def test_a_clean_text_stays_though_a_leak_has_its_id(spark, benchmark):
+    clean = [(None, prose(1)), (1, prose(2))]
+    docs = documents(spark, [*clean, (None, QUESTION), (1, QUESTION)])
+    assert tuples(drop_contaminated(docs, benchmark)) == clean

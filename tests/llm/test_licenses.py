@@ -64,3 +64,10 @@ def test_a_prediction_without_a_template_is_not_confirmed(spark, model):
 def test_examples_must_name_a_family(spark):
     with pytest.raises(ValueError, match="no licence family"):
         fit_license_model(frame(spark, "family string, text string", [("X", None), (None, "x")]))
+
+
+def test_texts_that_share_an_id_keep_their_own_licences(spark, model):
+    texts = ["Released under the MIT License.", "All rights reserved.", prose(1)]
+    docs = documents(spark, [(doc_id, text) for doc_id in (None, 1) for text in texts])
+    found = tuples(document_licenses(docs, model), "doc_id", "license")
+    assert [family for _, family in found] == ["MIT", "proprietary", UNKNOWN] * 2

@@ -47,7 +47,7 @@ def test_the_result_does_not_depend_on_the_cuts(spark, setting, ranges, batch_ro
 def test_bitmaps_hold_only_the_edges_of_runs(spark):
     long = "\n".join(["own"] * 500 + [SHARED] * 500 + ["own", SHARED])
     bitmaps = keep_bitmaps(documents(spark, [(1, long), (2, SHARED), (3, SHARED)]))
-    assert tuples(bitmaps) == [(1, [500, 1000, 1001, 1002]), (2, [0, 1])]
+    assert tuples(bitmaps, "doc_id", "flips") == [(1, [500, 1000, 1001, 1002]), (2, [0, 1])]
 
 
 def test_nulls_repeated_rows_and_clashing_columns(spark):
@@ -57,3 +57,9 @@ def test_nulls_repeated_rows_and_clashing_columns(spark):
     docs = frame(spark, "doc_id bigint, text string, flips int", [(*row, 7) for row in rows])
     emptied = [(doc_id, "" if doc_id in (1, 2) else text, 7) for doc_id, text in rows]
     assert tuples(drop_shared_lines(docs)) == emptied
+
+
+def test_a_text_loses_no_line_to_another_with_the_same_id(spark):
+    rows = [(1, f"{SHARED}\nown"), (1, f"other\n{SHARED}"), (1, "clean"), (2, SHARED), (3, SHARED)]
+    found = tuples(drop_shared_lines(documents(spark, rows)))
+    assert found == [(1, "clean"), (1, "other"), (1, "own"), (2, ""), (3, SHARED)]

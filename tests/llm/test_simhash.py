@@ -100,7 +100,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     ]
     docs = frame(spark, "doc_id bigint, text string, copy string, FACT_ID string", rows)
     kept = drop_near_duplicates(docs)
-    assert "Exchange" not in plan_of(kept).partition("ShuffledHashJoin")[0]
+    assert "Exchange" not in plan_of(kept).partition("HashJoin")[0]
     assert tuples(kept) == [rows[0], rows[4], rows[5]]
 
 
@@ -108,3 +108,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_unusable_grids_are_refused(arguments):
     with pytest.raises(ValueError):
         GridJoin(*arguments)
+
+
+def test_unrelated_texts_stay_though_they_share_an_id_or_have_none(spark):
+    distinct = [(None, prose(1)), (None, prose(2)), (1, prose(3)), (1, prose(4)), (2, prose(5))]
+    copies = [(None, prose(1)), (2, prose(3)), (2, prose(4))]
+    kept = drop_near_duplicates(documents(spark, distinct + copies))
+    assert sorted(tuples(kept), key=repr) == sorted(distinct, key=repr)
