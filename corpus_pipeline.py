@@ -61,17 +61,30 @@ STAGES = [
 ]
 
 
+def stage_folder(spark: SparkSession, output: str, name: str) -> str:
+    """The folder of a stage's finished result, or else a free name for it.
+
+    That is `output/<name>`. Nothing is ever overwritten, so where a stopped run has left that
+    folder unfinished it is `<name>.2`, and so on.
+    """
+    path, attempt = f"{output}/{name}", 1
+    while files.exists(spark, path) and not files.exists(spark, f"{path}/_SUCCESS"):
+        attempt += 1
+        path = f"{output}/{name}.{attempt}"
+    return path
+
+
 def write_stages(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
-    """Write each stage's result to `output/<stage>`, and return the last.
+    """Write each stage's result to its `stage_folder`, and return the last.
 
     The batches refer to the texts that the stage before them holds. After a stop, call it again
     with the same `output`; finished stages are read rather than repeated.
     """
     rows = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = f"{output}/{name}"
-        if not files.exists(spark, f"{path}/_SUCCESS"):
-            stage(spark, rows, sf_dir).write.mode("overwrite").parquet(path)
+        path = stage_folder(spark, output, name)
+        if not files.exists(spark, path):
+            stage(spark, rows, sf_dir).write.parquet(path)
         rows = spark.read.parquet(path)
     return rows
 

@@ -61,3 +61,13 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, folders, tmp
         corpus_pipeline.write_stages(spark, folders["odd"], str(tmp_path))
     assert corpus_pipeline.write_stages(spark, folders["odd"], str(tmp_path)).count() == 3
     assert calls[1:] == [3, 3]
+
+
+def test_an_unfinished_folder_is_left_alone(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", lambda _, docs, __: docs.limit(3))])
+    (tmp_path / "first").mkdir()
+    (tmp_path / "first" / "notes.txt").write_text("someone's own")
+    for _ in range(2):
+        assert corpus_pipeline.write_stages(spark, folders["odd"], str(tmp_path)).count() == 3
+    assert (tmp_path / "first" / "notes.txt").exists()
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["first", "first.2"]
