@@ -66,6 +66,8 @@ _COMPARISONS = {
     source.StringEndsWith: str.endswith,
     source.StringContains: operator.contains,
 }
+# As for Spark's own sources, a file or folder is hidden if its name starts with `_` or `.`.
+_VISIBLE_ARCHIVE = re.compile(r"([^_./][^/]*/)*[^_./][^/]*\.warc(\.gz)?")
 _BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 4096
@@ -247,8 +249,8 @@ def _archives(path: str) -> list[fs.FileInfo]:
     if (named := file_system.get_file_info(location)).is_file:
         return [named]
     listed = file_system.get_file_info(fs.FileSelector(location, recursive=True))
-    is_archive = re.compile(r"[^_.].*\.warc(\.gz)?").fullmatch
-    return [file for file in listed if file.is_file and is_archive(file.base_name)]
+    below = ((file, file.path.removeprefix(location).lstrip("/")) for file in listed)
+    return [file for file, name in below if file.is_file and _VISIBLE_ARCHIVE.fullmatch(name)]
 
 
 def _condition(offered: source.Filter) -> Callable[[Fields], bool | None] | None:

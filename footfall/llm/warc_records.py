@@ -77,25 +77,37 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
 
     They are not even inflated, unless the file's gzip members do not state their sizes.
     """
-    while size := _member_size(_peek(file, _SIZED_HEADER_BYTES)):
+    while sizes := _member_sizes(_peek(file, _SIZED_HEADER_BYTES)):
+        size, inflated_size = sizes
         member = file.read(size)
         if len(member) < size:
             raise ValueError("a record is cut off")
-        stream = gzip.GzipFile(fileobj=io.BytesIO(member))
-        if record := _next_record(stream):
-            block_start = stream.tell()
-            yield record
-            if stream.tell() > block_start:
-                # Reading on to the member's end verifies its checksum.
-                stream.read()
+        yield from _member_records(member, inflated_size)
     stream = gzip.GzipFile(fileobj=file, mode="rb") if _peek(file, 2) == _GZIP_MAGIC else file
     while record := _next_record(stream):
-        last_byte = stream.tell() + record.length - 1
+        block_end = stream.tell() + record.length
         yield record
-        if stream.tell() <= last_byte:
-            stream.seek(last_byte)
-            if not stream.read(1):
-                raise ValueError("a record is cut off")
+        _skip_to(stream, block_end)
+
+
+def _member_records(member: bytes, inflated_size: int) -> Iterator[Record]:
+    """A gzip member's records, usually just one. The last block is only inflated on demand."""
+    stream = gzip.GzipFile(fileobj=io.BytesIO(member))
+    while record := _next_record(stream):
+        block_start = stream.tell()
+        block_end = block_start + record.length
+        yield record
+        if stream.tell() == block_start and block_end + 2 * len(_LINE_END) == inflated_size:
+            return
+        # Reading on to the member's end also verifies its checksum.
+        _skip_to(stream, block_end)
+
+
+def _skip_to(stream: BinaryIO, block_end: int) -> None:
+    if stream.tell() < block_end:
+        stream.seek(block_end - 1)
+        if not stream.read(1):
+            raise ValueError("a record is cut off")
 
 
 def _peek(file: BinaryIO, size: int) -> bytes:
@@ -104,11 +116,11 @@ def _peek(file: BinaryIO, size: int) -> bytes:
     return ahead
 
 
-def _member_size(header: bytes) -> int | None:
+def _member_sizes(header: bytes) -> tuple[int, int] | None:
     if len(header) < _SIZED_HEADER_BYTES:
         return None
-    *marks, size, _ = struct.unpack(_SIZED_HEADER, header)
-    return size if tuple(marks) == _SIZED_MARKS else None
+    *marks, size, inflated_size = struct.unpack(_SIZED_HEADER, header)
+    return (size, inflated_size) if size and tuple(marks) == _SIZED_MARKS else None
 
 
 def _next_record(stream: BinaryIO) -> Record | None:

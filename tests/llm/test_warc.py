@@ -108,3 +108,18 @@ def test_a_failed_write_reveals_nothing_and_files_roll_over(spark, tmp_path):
     write_warc(records, str(tmp_path), file_bytes=500)
     archives = tuples(read_warc(spark, str(tmp_path), ["archive"]))
     assert len(archives) == 40 and len(set(archives)) > 2
+
+
+@pytest.mark.parametrize("columns", [["record_type"], ["record_type", "payload"]])
+def test_a_sized_member_may_hold_several_records(spark, tmp_path, columns):
+    (tmp_path / "packed.warc.gz").write_bytes(gzip_member(b"".join(FOREIGN)) * 2)
+    kinds = tuples(read_warc(spark, str(tmp_path), columns), "record_type")
+    assert kinds == sorted([("request",), ("response",), ("warcinfo",)] * 2)
+
+
+def test_archives_in_hidden_folders_are_not_read(spark, tmp_path):
+    top = tmp_path / "_crawl"
+    for folder in ("2017/06", "_temporary/0", "2017/.trash"):
+        (top / folder).mkdir(parents=True)
+        (top / folder / "part.warc").write_bytes(FOREIGN[0])
+    assert tuples(read_warc(spark, f"{top}/", ["archive"])) == [(f"{top}/2017/06/part.warc",)]
