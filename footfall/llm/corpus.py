@@ -8,6 +8,8 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import fits_broadcast
+
 # What results are keyed by, so that texts with the same id, or with none, are judged apart.
 TEXT_KEY = ["doc_id", "text_hash"]
 
@@ -54,8 +56,13 @@ def facts_per_row(docs: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    """Join whole documents to a written table by `TEXT_KEY`, without sorting texts."""
-    return _join(docs, text_hash(), verdicts.hint("shuffle_hash"), how)
+    """Join whole documents to a written table by `TEXT_KEY`.
+
+    If the table's files are small enough to broadcast, the texts stay where they are read.
+    Otherwise they are shuffled once, and not sorted.
+    """
+    strategy = "broadcast" if fits_broadcast(verdicts) else "shuffle_hash"
+    return _join(docs, text_hash(), verdicts.hint(strategy), how)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
