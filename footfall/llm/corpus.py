@@ -13,6 +13,8 @@ from footfall.operators.joins import fits_broadcast
 # What results are keyed by, so that texts with the same id, or with none, are judged apart.
 TEXT_KEY = ["doc_id", "text_hash"]
 
+_MOST_BROADCAST_VALUES = 2_000_000
+
 
 @dataclass(frozen=True)
 class HeldOut:
@@ -56,13 +58,14 @@ def facts_per_row(docs: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    """Join whole documents to a written table by `TEXT_KEY`.
+    """Join whole documents by `TEXT_KEY` to a written table of numbers and arrays of numbers.
 
-    If the table's files are small enough to broadcast, the texts stay where they are read.
-    Otherwise they are shuffled once, and not sorted.
+    If the table is small enough to broadcast, the texts stay where they are read. Otherwise they
+    are shuffled once, and not sorted. Small files are no proof of that, because the equal verdicts
+    of copies compress to almost nothing, so the values in them are counted too.
     """
-    strategy = "broadcast" if fits_broadcast(verdicts) else "shuffle_hash"
-    return _join(docs, text_hash(), verdicts.hint(strategy), how)
+    small = fits_broadcast(verdicts) and _count_values(verdicts) <= _MOST_BROADCAST_VALUES
+    return _join(docs, text_hash(), verdicts.hint("broadcast" if small else "shuffle_hash"), how)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -73,6 +76,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def _count_values(table: DataFrame) -> int:
+    arrays = [name for name, kind in table.dtypes if kind.startswith("array")]
+    elements = (F.coalesce(F.array_size(name), F.lit(0)) for name in arrays)
+    (total,) = table.agg(F.sum(sum(elements, F.lit(len(table.columns))))).first()
+    return total or 0
+
+
 def _join(rows: DataFrame, own_hash: Column, facts: DataFrame, how: str) -> DataFrame:
     fact_id, fact_hash = (unused_name(rows, name) for name in ("fact_id", "fact_hash"))
     keyed = facts.withColumnsRenamed({"doc_id": fact_id, "text_hash": fact_hash})

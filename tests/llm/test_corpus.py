@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import join_verdicts, text_hash
-from footfall.operators.joins import LOOKUP_LIMIT_SETTING
+from footfall.operators.joins import LOOKUP_LIMIT_SETTING, fits_broadcast
 from footfall.sinks.scratch import materialize
 from tests.llm.support import plan_of
 from tests.support.samples import frame, tuples
@@ -22,3 +22,13 @@ def test_texts_are_shuffled_only_if_the_verdicts_are_too_large(spark, setting, f
     assert ("Exchange hashpartitioning" in plan_of(kept)) != fits
     assert "Sort" not in plan_of(kept)
     assert tuples(kept) == others
+
+
+def test_verdicts_that_are_small_only_when_compressed_are_not_broadcast(spark):
+    copies = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    flips = F.sequence(F.lit(1), F.lit(1000)).alias("flips")
+    verdicts = materialize(copies.select("doc_id", text_hash(), flips))
+    assert fits_broadcast(verdicts)
+    sizes = join_verdicts(copies, verdicts, "left").select(F.size("flips"))
+    assert [size for (size,) in sizes.collect()] == [1000] * 3000
+    assert "Broadcast" not in plan_of(sizes)
