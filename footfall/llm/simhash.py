@@ -15,6 +15,7 @@ from footfall.llm.grid_join import GridJoin
 from footfall.llm.texts import each_text, text_bytes
 from footfall.operators.components import connected_groups
 from footfall.operators.joins import spread_join
+from footfall.session import shuffle_partitions
 from footfall.sinks.scratch import materialize, materialize_measured, release
 
 SHINGLE_WORDS = 4
@@ -46,7 +47,10 @@ def fingerprint_components(fingerprints: DataFrame, join: GridJoin) -> DataFrame
 
     Equal fingerprints enter the join as one point, however many documents have them.
     """
-    points = materialize(fingerprints.select("fingerprint").distinct())
+    # The join makes over a dozen rows of each point. Left to size the partitions by their few
+    # bytes, Spark would give all that work to a handful of tasks.
+    tasks = shuffle_partitions(fingerprints.sparkSession)
+    points = materialize(fingerprints.select("fingerprint").distinct().repartition(tasks))
     links = join.spanning_links(points)
     linked = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     groups = materialize(
