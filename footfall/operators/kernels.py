@@ -24,8 +24,12 @@ OVERLAP_SCHEMA = (
 )
 
 _CELLS_PER_STEP = 1 << 20
+_OVERLAPS_PER_STEP = 1 << 17
 _WHOLE_VISITOR = 1 << 20
 
+# Spark hands a task thousands of rows at once, so only short rows keep its batches small.
+_CELLS_PER_PIECE = 128
+
 
 class OverlapRow(NamedTuple):
     """One company's non-zero cells in the matrix of shared visitors."""
@@ -37,36 +41,37 @@ class OverlapRow(NamedTuple):
     shared: np.ndarray
 
 
-def multiply_shard(damped: bool, batches: Batches) -> Batches:
-    """The overlap rows of one shard of visitors, from their (ip, company, audience) readings.
+def multiply_shard(company_count: int, damped: bool, batches: Batches) -> Batches:
+    """One shard's overlap rows in short pieces, from each visitor's (company, audience) arrays.
 
     If `damped`, a reader of k companies adds 1 / (k - 1) to each pair, in units of 2 ** -20.
     """
-    readings = _whole(batches)
-    if readings is None:
-        return
-    visitor = readings["ip"].combine_chunks().dictionary_encode().indices.to_numpy()
-    companies, first, column = np.unique(
-        readings["company"], return_index=True, return_inverse=True
-    )
-    audiences = readings["audience"].to_numpy()[first]
-    baskets = column[np.argsort(visitor)]
-    sizes = np.bincount(visitor)
+    baskets, sizes, audiences = _read_baskets(company_count, batches)
     starts = np.cumsum(sizes) - sizes
-    readers = np.split(visitor[np.argsort(column)], np.cumsum(np.bincount(column))[:-1])
-    shares = np.ceil(_WHOLE_VISITOR / np.maximum(sizes - 1, 1))
-
-    def row(index: int, members: np.ndarray) -> OverlapRow:
-        weights = np.repeat(shares[members], sizes[members]) if damped else None
-        also_read = baskets[_concatenated_ranges(starts[members], sizes[members])]
-        shared = np.bincount(also_read, weights).astype(np.int64)
-        shared[index] = 0
-        peers = np.flatnonzero(shared)
-        return OverlapRow(
-            companies[index], audiences[index], companies[peers], audiences[peers], shared[peers]
-        )
-
-    yield from _write_rows(row(index, members) for index, members in enumerate(readers))
+    readers = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[np.argsort(baskets)]
+
+    def shared_by(members: np.ndarray) -> np.ndarray:
+        lengths, weights = sizes[members], None
+        if damped:
+            weights = np.repeat(np.ceil(_WHOLE_VISITOR / np.maximum(lengths - 1, 1)), lengths)
+        also_read = baskets[_concatenated_ranges(starts[members], lengths)]
+        return np.bincount(also_read, weights, company_count).astype(np.int64)
+
+    def pieces() -> Iterator[OverlapRow]:
+        for company, members in enumerate(np.split(readers, np.cumsum(np.bincount(baskets)))):
+            if not len(members):
+                continue
+            step = np.cumsum(sizes[members]) // _OVERLAPS_PER_STEP
+            shared = sum(map(shared_by, np.split(members, np.flatnonzero(np.diff(step)) + 1)))
+            shared[company] = 0
+            all_peers = np.flatnonzero(shared)
+            for start in range(0, max(len(all_peers), 1), _CELLS_PER_PIECE):
+                peers = all_peers[start : start + _CELLS_PER_PIECE]
+                yield OverlapRow(
+                    company, audiences[company], peers, audiences[peers], shared[peers]
+                )
+
+    yield from _write_rows(pieces())
 
 
 def add_shards(company_count: int, closest: int | None, batches: Batches) -> Batches:
@@ -204,6 +209,18 @@ def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
     return (values[start:stop] for start, stop in zip(offsets, offsets[1:]))
 
 
+def _read_baskets(company_count: int, batches: Batches) -> tuple[np.ndarray, ...]:
+    """All visitors' companies end to end, how many each has, and every company's audience."""
+    audiences = np.zeros(company_count, np.int64)
+    baskets, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+    for batch in batches:
+        # A view would keep the whole batch in memory.
+        baskets.append(batch["company"].flatten().to_numpy().copy())
+        sizes.append(batch["company"].value_lengths().to_numpy())
+        audiences[baskets[-1]] = batch["audience"].flatten().to_numpy()
+    return np.concatenate(baskets), np.concatenate(sizes), audiences
+
+
 def _read_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[OverlapRow]:
     for batch in batches:
         cells = (_lists(batch[name]) for name in ("peer", "peer_audience", "shared"))
@@ -217,7 +234,7 @@ def _write_rows(rows: Iterable[OverlapRow]) -> Batches:
     for row in rows:
         pending.append(row)
         cells += len(row.peer) + 1
-        if cells >= _CELLS_PER_STEP:
+        if cells >= _OVERLAPS_PER_STEP:
             yield _as_batch(pending)
             pending, cells = [], 0
     if pending:

@@ -3,7 +3,7 @@
 Joining readings with themselves would make a row for every two companies of every visitor: nine
 million for one robot that reads the whole list. Instead visitors are split into shards of a bounded
 size, each task multiplies its sparse shard with itself, and only one summed row per company and
-shard is shuffled. No visitor is left out, however many companies they read.
+shard is shuffled, in short pieces. No visitor is left out, however many companies they read.
 """
 
 from __future__ import annotations
@@ -57,10 +57,14 @@ class Audiences:
         With `closest`, only that many are kept: those most similar, then first by key, in order.
         If `damped`, `shared` is a weight to which a visitor adds less the more companies they read.
         """
+        multiply_shard = partial(kernels.multiply_shard, self.company_count, damped)
         add_shards = partial(kernels.add_shards, self.company_count, closest)
         return (
             self.readings.repartition(self.shards, "ip")
-            .mapInArrow(partial(kernels.multiply_shard, damped), kernels.OVERLAP_SCHEMA)
+            .groupBy("ip")
+            .agg(F.collect_list(F.struct("company", "audience")).alias("basket"))
+            .select("basket.company", "basket.audience")
+            .mapInArrow(multiply_shard, kernels.OVERLAP_SCHEMA)
             .repartition(self.shards, "company")
             .sortWithinPartitions("company")
             .mapInArrow(add_shards, kernels.OVERLAP_SCHEMA)
