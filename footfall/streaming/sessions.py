@@ -3,7 +3,8 @@
 Spark's session windows need a watermark, which would drop late rows, and they sort all of an
 address's requests in one task. Here requests are first reduced to slots as long as the longest
 pause. All requests in a slot belong to one session, so sessions are found by merging intervals, and
-even the busiest robot has at most 48 of those a day.
+even the busiest robot has at most 48 of those a day. A slot is one row that holds its distinct
+documents, so documents are compared again only where a session is made of several parts.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ class VisitorSessions(UpdatingJob):
             dated_by="session_end",
             by_day=True,
         )
-        # `listed_at` is where the session ended at the time, and so lies within it for good.
+        # `listed_at` is the time of one of the session's requests, and so lies within it for good.
         self._documents = DatedTable(
             spark,
             f"{root}/session_documents",
@@ -60,15 +61,17 @@ class VisitorSessions(UpdatingJob):
         return visits_of(requests_of(source)).select("ip", "accession", "request_time")
 
     def _changes(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("ip", _slot("request_time").alias("slot"), "accession").agg(
+        slots = batch.groupBy("ip", _slot("request_time").alias("slot")).agg(
             F.count("*").alias("requests"),
             F.min("request_time").alias("session_start"),
             F.max("request_time").alias("session_end"),
+            F.sort_array(F.collect_set("accession")).alias("accessions"),
         )
+        return slots.withColumn("documents", F.size("accessions").cast("bigint"))
 
     def _apply(self, changes: DataFrame, batch_id: int) -> None:
         self._sessions.recover()
-        slots = changes.groupBy("ip", "slot").agg(*_extent_and_requests())
+        slots = changes.drop("accessions")
         changed = self._staged("sessions", _merge(self._stored_near(changes), slots))
         replaced = changed.select("ip", F.inline("replaces"))
         if not replaced.where(F.col("batch_id") == batch_id).isEmpty():
@@ -76,12 +79,16 @@ class VisitorSessions(UpdatingJob):
 
         old_days = self._sessions.partitions_of(replaced)
         listed = self._documents.read_partitions(old_days).where(F.col("batch_id") < batch_id)
-        documents = self._staged("documents", _documents_of(changed, changes, listed))
-        unlisted = documents.where(~F.col("listed")).withColumnRenamed("session_end", "listed_at")
+        joined = changed.where(F.col("parts") > 1).drop("documents")
+        documents = self._staged("documents", _documents_of(joined, changes, listed))
+        requested = changes.select("ip", "session_end", F.explode("accessions").alias("accession"))
+        carried = documents.where(~F.col("listed")).select(requested.columns)
+        unlisted = requested.union(carried).withColumnRenamed("session_end", "listed_at")
         self._documents.overwrite_partitions(unlisted.withColumn("batch_id", F.lit(batch_id)))
 
         counts = documents.groupBy(_KEY).agg(F.count("*").alias("documents"))
-        counted = changed.join(counts, _KEY, "left").fillna({"documents": 0})
+        recounted = joined.join(counts, _KEY, "left").fillna({"documents": 0})
+        counted = changed.where(F.col("parts") == 1).unionByName(recounted)
         days = {*old_days, *self._sessions.partitions_of(changed)}
         staying = self._sessions.read_partitions(days).join(replaced, _KEY, "left_anti")
         updated = counted.withColumn("batch_id", F.lit(batch_id)).select(staying.columns)
@@ -100,7 +107,10 @@ class VisitorSessions(UpdatingJob):
 
 
 def _merge(stored: DataFrame, slots: DataFrame) -> DataFrame:
-    """The sessions that hold a new slot, each with the stored ones that it `replaces`."""
+    """The sessions that hold a new slot, each with the stored ones that it `replaces`.
+
+    Slots and stored sessions are its `parts`. With several, its `documents` are still unknown.
+    """
     in_order = Window.partitionBy("ip").orderBy("session_start", "session_end")
     ended = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     piece = F.struct("session_start", "session_end", "batch_id")
@@ -111,6 +121,8 @@ def _merge(stored: DataFrame, slots: DataFrame) -> DataFrame:
         .groupBy("ip", "number")
         .agg(
             *_extent_and_requests(),
+            F.count("*").alias("parts"),
+            F.when(F.count("*") == 1, F.max("documents")).alias("documents"),
             F.count("slot").alias("new_slots"),
             F.collect_list(F.when(F.isnull("slot"), piece)).alias("replaces"),
         )
@@ -120,13 +132,19 @@ def _merge(stored: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def _documents_of(sessions: DataFrame, requested: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each session's distinct documents, and whether they are `listed` under its last day yet."""
-    known = listed.select("ip", _slot("listed_at").alias("slot"), "accession", "listed_at")
-    new = requested.where(F.col("accession").isNotNull()).select("ip", "slot", "accession")
+    """Each session's distinct documents, and whether they are `listed` under its last day.
+
+    Those of a `requested` slot count as listed under the slot's own day.
+    """
+    known = listed.withColumn("slot", _slot("listed_at")).drop("batch_id")
+    new = requested.select("ip", "slot", F.col("session_end").alias("listed_at"), "accessions")
     slots = F.sequence(_slot("session_start"), _slot("session_end"))
     by_slot = sessions.select(*_KEY, "session_end", F.explode(slots).alias("slot"))
     return (
-        spread_join(known.unionByName(new, allowMissingColumns=True), by_slot, ["ip", "slot"])
+        new.join(by_slot, ["ip", "slot"])
+        .withColumn("accession", F.explode("accessions"))
+        .drop("accessions")
+        .unionByName(spread_join(known, by_slot, ["ip", "slot"]))
         .groupBy(*_KEY, "session_end", "accession")
         .agg(F.bool_or(_day("listed_at").eqNullSafe(_day("session_end"))).alias("listed"))
     )

@@ -140,6 +140,39 @@ def test_a_late_row_joins_sessions_of_two_months(spark, feed):
     ]
 
 
+def test_documents_are_compared_again_only_in_sessions_of_several_parts(spark, feed):
+    def reads(time, ip, documents):
+        return [line(time, ACME, ip, accession=document) for document in documents]
+
+    def staged(name):
+        return spark.read.parquet(f"{feed.root}/streams/{job.name}/{name}")
+
+    job = VisitorSessions(spark, feed.root)
+    feed.deliver(
+        job,
+        "20170605",
+        *reads("2017-06-05 09:00:00", "brief", "abcabc"),
+        *reads("2017-06-05 09:00:00", "lost", [None]),
+        *reads("2017-06-05 23:50:00", "night", "ab"),
+        *reads("2017-06-06 00:10:00", "night", "bc"),
+    )
+    counts = [("brief", 6, 3), ("lost", 1, 0), ("night", 4, 3)]
+    assert tuples(job.result(), "ip", "requests", "documents") == counts
+    assert staged("changes").count() == 4
+    assert tuples(staged("documents"), "ip", "accession") == [("night", name) for name in "abc"]
+
+    feed.deliver(
+        job,
+        "20170606",
+        *reads("2017-06-05 09:10:00", "brief", "cd"),
+        *reads("2017-06-05 09:10:00", "lost", [None]),
+        *reads("2017-06-05 23:25:00", "night", "ad"),
+    )
+    feed.repeat_last_batch(job)
+    counts = [("brief", 8, 4), ("lost", 2, 0), ("night", 6, 4)]
+    assert tuples(job.result(), "ip", "requests", "documents") == counts
+
+
 def test_closed_hours_drop_late_rows_and_ignore_mistyped_years(spark, feed):
     job = ClosedHours(spark, feed.root, keys(spark, ACME))
     times = ["2017-06-05 19:00:00", "2017-06-05 22:00:00", "2071-06-05 22:00:00"]
