@@ -260,9 +260,9 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Feed a streaming job the daily logs that it has not seen yet."""
     job = _stream_job(spark, args)
     rows = access_log.stream_daily_logs(
-        spark, args.logs, args.files_per_batch, args.name_glob, args.quoted
+        spark, args.logs, args.files_per_batch, args.name_glob, args.quoted, job.bytes_per_batch()
     )
-    job.start(rows, args.interval).awaitTermination()
+    job.run(rows, args.interval)
     return job.result()
 
 

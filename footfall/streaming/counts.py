@@ -16,14 +16,13 @@ from footfall.operators.ranking import top_per_group
 from footfall.sinks.scratch import materialize
 from footfall.sinks.tables import DatedTable, months_later
 from footfall.sources.access_log import tracked_visits_of
-from footfall.streaming.job import STATE_ON_DISK, UpdatingJob, add_counts, batch_mark, first_seen
+from footfall.streaming.job import VisitorStateJob, add_counts, batch_mark, first_seen
 
 
-class MonthlyTopLists(UpdatingJob):
+class MonthlyTopLists(VisitorStateJob):
     """Keeps each month's `n` named companies with most summed daily visitors."""
 
     name = "monthly_top_lists"
-    settings = STATE_ON_DISK
 
     def __init__(
         self, spark: SparkSession, root: str, tracked: DataFrame, names: DataFrame, n: int = 10
@@ -67,14 +66,13 @@ class MonthlyTopLists(UpdatingJob):
         self._lists.replace_months(leaders.join(self._named, "cik"), months)
 
 
-class SurgeAlerts(UpdatingJob):
+class SurgeAlerts(VisitorStateJob):
     """Keeps the hours in which a company has `factor` times the visitors of the hour before.
 
     Late rows can raise an alert, change it, or withdraw it by filling the hour before.
     """
 
     name = "surge_alerts"
-    settings = STATE_ON_DISK
 
     def __init__(
         self,
@@ -124,7 +122,7 @@ class SurgeAlerts(UpdatingJob):
         self._alerts.replace_months(alerts, months)
 
 
-class FirstVisits(UpdatingJob):
+class FirstVisits(VisitorStateJob):
     """Keeps each company's new and returning visitors per day.
 
     The state holds the days on which a visitor read a company, each with the batch that reported
@@ -132,7 +130,6 @@ class FirstVisits(UpdatingJob):
     """
 
     name = "first_visits"
-    settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, root: str, tracked: DataFrame) -> None:
         super().__init__(spark, root)
