@@ -1,5 +1,6 @@
 """However much has landed, a stream's task gets only a bounded piece. The logs are made up."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.cli import main
 from footfall.sinks.rollups import RollupStore
+from footfall.streaming import sketches
 from footfall.streaming.counts import FirstVisits
 from footfall.streaming.sketches import LiveRollups
 from tests.support.feed import Feed
@@ -64,3 +66,29 @@ def test_a_backlog_reaches_the_state_in_several_batches(spark, feed, tmp_path, o
         (date(2017, 6, 5), ACME, 10, 30),
         (date(2017, 6, 6), ACME, 10, 30),
     ]
+
+
+def test_days_and_months_are_merged_from_bounded_pieces_of_the_hours(
+    spark, feed, setting, monkeypatch
+):
+    setting("spark.sql.shuffle.partitions", "1")
+    setting(TASK_LIMIT, "4000")
+    merge, cells_per_task = sketches.merge_hourly_cells, []
+
+    def noted(store, hourly):
+        cells_per_task.extend(tuples(hourly.groupBy(F.spark_partition_id()).count(), "count"))
+        merge(store, hourly)
+
+    monkeypatch.setattr(sketches, "merge_hourly_cells", noted)
+    ciks = [f"{number:010}" for number in range(200)]
+    job = LiveRollups(RollupStore(spark, feed.root), keys(spark, *ciks))
+    cells = [(f"2017-06-05 0{hour}:00:00", cik) for hour in range(10) for cik in ciks]
+    feed.deliver(job, "20170605", *(line(*cell, f"v{n}") for n, cell in enumerate(cells)))
+
+    assert sum(count for (count,) in cells_per_task) == 2000
+    assert max(count for (count,) in cells_per_task) <= 1000
+    assert Counter(tuples(job.result(), "grain", "unique_requests")) == {
+        ("hourly", 1): 2000,
+        ("daily", 10): 200,
+        ("monthly", 10): 200,
+    }
